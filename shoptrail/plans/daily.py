@@ -23,6 +23,8 @@ from shoptrail.sources import feed, storage
 
 logger = logging.getLogger(__name__)
 
+STAGES = ("ingest", "validate", "prepare", "transform", "feature_store", "train")
+
 
 def daily_stages(
     workspace: Workspace,
@@ -32,14 +34,15 @@ def daily_stages(
     stop_on_failed_check: bool = False,
 ) -> dict[str, Callable[[], object]]:
     """The stages by name, in order. Each can be run again without doubling its output."""
-    return {
-        "ingest": lambda: ingest(workspace, sources, as_of),
-        "validate": lambda: validate(workspace, as_of, stop_on_failed_check),
-        "prepare": lambda: prepare(workspace),
-        "transform": lambda: transform(workspace),
-        "feature_store": lambda: publish_features(workspace, as_of),
-        "train": lambda: train(workspace, as_of, training),
-    }
+    steps = (
+        lambda: ingest(workspace, sources, as_of),
+        lambda: validate(workspace, as_of, stop_on_failed_check),
+        lambda: prepare(workspace),
+        lambda: transform(workspace),
+        lambda: publish_features(workspace, as_of),
+        lambda: train(workspace, as_of, training),
+    )
+    return dict(zip(STAGES, steps, strict=True))
 
 
 def run_daily(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail.session import build_session
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,38 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def large_scale_plans(spark, monkeypatch):
+    """Shrinks every size limit, so that small tables take the paths meant for huge ones."""
+    limits = {
+        "operators.skew.ROWS_PER_SHARD": 5,
+        "operators.skew.MAX_HOT_KEYS": 6,
+        "operators.matching.MAX_BROADCAST_BYTES": 1_000,
+        "operators.matching.CANDIDATES_PER_TASK": 4,
+        "operators.matching.QUERIES_PER_TASK": 10,
+        "operators.coviews.BASKET_ITEMS": 4,
+        "operators.coviews.MAX_BROAD_VISITORS": 3,
+        "operators.coviews.VISITORS_PER_SHARD": 6,
+        "operators.coviews.PRODUCTS_PER_BLOCK": 50,
+        "sources.raw_zone.LINES_PER_SEGMENT": 17,
+        "sources.raw_zone.BYTES_PER_SEGMENT": 100,
+        "sources.csv_records.MAX_BROADCAST_HEADER_BYTES": 0,
+        "sources.incremental.MAX_PENDING_BATCHES": 1,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"shoptrail.{name}", value)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
