@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.feature_store.views import STAMP, FeatureView
 from shoptrail.functions.times import naive_utc, time_literal
-from shoptrail.sources.incremental import KeyedTable
+from shoptrail.sources.incremental import KeyedTable, next_batch
 
 # A load reaches this far past its as-of time.
 LOOK_AHEAD = timedelta(days=1)
@@ -38,8 +38,8 @@ class OnlineTable:
 
     def loaded_until(self) -> datetime | None:
         """The end of the last completed load."""
-        runs = self._table.log.batches()
-        return datetime.fromisoformat(self._table.log.note(runs[-1])["end"]) if runs else None
+        runs = self._table.batches()
+        return datetime.fromisoformat(self._table.note(runs[-1])["end"]) if runs else None
 
     def materialize(self, log: DataFrame, as_of: datetime) -> None:
         """Upsert the newest rows stamped since the last load ended. Repeating a run does nothing.
@@ -51,12 +51,12 @@ class OnlineTable:
             self.reload(log, as_of)
         elif start < end:
             new = (F.col(STAMP) > time_literal(start)) & (F.col(STAMP) <= time_literal(end))
-            run_no = self._table.log.next_batch()
+            run_no = next_batch(self._table)
             rows = self.view.newest(log.where(new)).withColumn("run_no", F.lit(run_no))
             self._table.upsert(rows, run_no, {"end": end.isoformat()})
 
     def reload(self, log: DataFrame, as_of: datetime) -> None:
         """Empty the table and do a first load, in one step."""
-        run_no = self._table.log.next_batch()
+        run_no = next_batch(self._table)
         rows = online_rows(self.view, log, as_of).withColumn("run_no", F.lit(run_no))
         self._table.replace(rows, run_no, {"end": (naive_utc(as_of) + LOOK_AHEAD).isoformat()})

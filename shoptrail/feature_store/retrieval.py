@@ -46,21 +46,15 @@ def point_in_time_join(requests: DataFrame, logs: ViewRows) -> DataFrame:
 
 
 def feature_freshness(requests: DataFrame, view: FeatureView, log: DataFrame) -> DataFrame:
-    """Per date, how many requests found fresh, expired or no features, and how old fresh ones were."""
-    questions = requests.where(F.isnotnull(STAMP)).groupBy(view.entity, STAMP).count()
+    """Per date, the requests that found fresh, expired or no features, and the fresh ones' age."""
     stamps = log.select(view.entity, STAMP, F.col(STAMP).alias("stamped"))
-    answered = as_of_join(questions, stamps, [view.entity], STAMP, profile=requests)
-    age = seconds_between(F.col("stamped"), F.col(STAMP))
+    answered = as_of_join(requests.where(F.isnotnull(STAMP)), stamps, [view.entity], STAMP)
+    age_seconds = seconds_between(F.col("stamped"), F.col(STAMP)).cast("double")
     fresh = F.col(STAMP) - F.col("stamped") <= F.lit(view.ttl)
-
-    def requests_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    fresh_hours = F.sum(F.when(fresh, age.cast("double") * F.col("count"))) / 3600
     return answered.groupBy(F.col(STAMP).cast("date").alias("date")).agg(
-        F.sum("count").alias("request_count"),
-        requests_where(fresh).alias("fresh_count"),
-        requests_where(~fresh).alias("expired_count"),
-        requests_where(F.isnull("stamped")).alias("missing_count"),
-        F.try_divide(fresh_hours, requests_where(fresh)).alias("mean_age_hours"),
+        F.count("*").alias("request_count"),
+        F.count_if(fresh).alias("fresh_count"),
+        F.count_if(~fresh).alias("expired_count"),
+        F.count_if(F.isnull("stamped")).alias("missing_count"),
+        (F.avg(F.when(fresh, age_seconds)) / 3600).alias("mean_age_hours"),
     )

@@ -26,6 +26,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def has_more_fields(line: Column, width: Column) -> Column:
+    """Whether a well-quoted line has more than ``width`` fields."""
+    unquoted = F.call_function("substring_index", line, F.lit(","), width) != line
+    return F.when(line.contains('"'), F.size(split_fields(line)) > width).otherwise(unquoted)
+
+
 def field_text(field: Column) -> Column:
     """A field's text without its quotes, null if it stands for a missing value."""
     missing = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]

@@ -1,6 +1,6 @@
 """What the shop's event types mean. Names match exactly, including case and white space."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 VIEW, CART, TRANSACTION = "view", "addtocart", "transaction"
 EVENT_TYPES = (VIEW, CART, TRANSACTION)
 EVENT_WEIGHTS = {VIEW: 1, CART: 2, TRANSACTION: 3}
+# What the counts of those types are called where a table has no names of its own for them.
+FUNNEL = ("views", "carts", "transactions")
 
 
 def is_event(event_type: str) -> Column:
@@ -21,7 +23,7 @@ def event_weight(weights: Mapping[str, int] = EVENT_WEIGHTS) -> Column:
     return F.coalesce(*(F.when(is_event(name), weight) for name, weight in weights.items()))
 
 
-def funnel_flags(*names: str) -> list[Column]:
+def funnel_flags(names: Sequence[str]) -> list[Column]:
     """0/1 columns for a view, a cart and a transaction, under the three given names."""
     return [
         is_event(event_type).cast("int").alias(name)
@@ -29,9 +31,14 @@ def funnel_flags(*names: str) -> list[Column]:
     ]
 
 
-def funnel_counts(*names: str) -> list[Column]:
+def funnel_counts(names: Sequence[str] = FUNNEL) -> list[Column]:
     """Aggregates counting views, carts and transactions, under the three given names."""
     return [
         F.count_if(is_event(event_type)).alias(name)
         for event_type, name in zip(EVENT_TYPES, names, strict=True)
     ]
+
+
+def funnel_sums(names: Sequence[str] = FUNNEL) -> list[Column]:
+    """Aggregates adding up the ``FUNNEL`` columns, under the three given names."""
+    return [F.sum(count).alias(name) for count, name in zip(FUNNEL, names, strict=True)]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import times
 from shoptrail.functions.events import TRANSACTION
-from shoptrail.operators.cleaning import distinct_events, events_of_type
-from shoptrail.operators.features import VISITOR_FUNNEL, visitor_features
+from shoptrail.operators.cleaning import events_of_type
+from shoptrail.operators.features import VISITOR_FUNNEL, visitor_features_from_clicks
 from shoptrail.sources.scratch import materialize
 
 HORIZON = timedelta(days=30)
@@ -25,7 +25,7 @@ def features_at(clicks: DataFrame, cutoff: datetime) -> DataFrame:
     amounts = ["total_events", *VISITOR_FUNNEL, "unique_items_viewed", "session_days"]
     # Logarithms keep a crawler's counts from deciding the fit.
     inputs = F.array(*map(F.log1p, [*amounts, idle_seconds.cast("double") / 86_400]))
-    features = visitor_features(distinct_events(earlier), min_rows=2)
+    features = visitor_features_from_clicks(earlier)
     return features.select("visitorid", "total_events", inputs.alias("inputs"))
 
 

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
@@ -15,6 +15,7 @@ from shoptrail.sources.tables import replace_table
 logger = logging.getLogger(__name__)
 
 EVENT_COLUMNS = schemas.EVENTS.names
+EVENT_NUMBERS = ("timestamp", "itemid", "transactionid")
 NO_TRANSACTION = -1
 
 
@@ -33,30 +34,26 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(EVENT_COLUMNS).dropDuplicates()
 
 
-def one_off_visitors(events: DataFrame) -> DataFrame:
-    """The visitors whose rows are all copies of one event, with that event's time and item.
+def all_copies() -> Column:
+    """An aggregate that tells whether a visitor's rows are all copies of one event.
 
     Copies show as a minimum equal to the maximum in every column. That combines map-side, so the
-    events need no de-duplication first.
+    rows need no de-duplication first. The event's name and the pattern of nulls enter as one
+    64-bit hash, because Spark would sort the rows to aggregate text.
     """
-    numbers = ["timestamp", "itemid", "transactionid"]
-    # The event name and the null pattern enter as one number, which keeps this a hash aggregate.
-    shape = F.xxhash64("event", *(F.isnull(name) for name in ["event", *numbers]))
-    compared = [*numbers, shape]
-    return (
-        events.where(F.isnotnull("visitorid"))
-        .groupBy("visitorid")
-        .agg(
-            F.max("timestamp").alias("timestamp"),
-            F.max("itemid").alias("itemid"),
-            (F.array(*map(F.min, compared)) == F.array(*map(F.max, compared))).alias("one_off"),
-        )
-        .where("one_off")
-        .drop("one_off")
-    )
+    shape = F.xxhash64("event", *map(F.isnull, ["event", *EVENT_NUMBERS]))
+    compared = [*EVENT_NUMBERS, shape]
+    return F.array(*map(F.min, compared)) == F.array(*map(F.max, compared))
 
 
-def with_visitor_activity(rows: DataFrame, one_off: DataFrame) -> DataFrame:
+def one_off_visitors(events: DataFrame) -> DataFrame:
+    """The visitors who have only one distinct event, with that event's time and item."""
+    event = F.max("timestamp").alias("timestamp"), F.max("itemid").alias("itemid")
+    by_visitor = events.where(F.isnotnull("visitorid")).groupBy("visitorid")
+    return by_visitor.agg(*event, all_copies().alias("one_off")).where("one_off").drop("one_off")
+
+
+def _with_activity(rows: DataFrame, one_off: DataFrame) -> DataFrame:
     """Add ``active``: whether the event has a visitor who is not among ``one_off_visitors``.
 
     The join also matches on a hash of time and item. A one-off visitor has only one of those,
@@ -69,10 +66,14 @@ def with_visitor_activity(rows: DataFrame, one_off: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, active.alias("active"))
 
 
+def without_events_of(distinct: DataFrame, one_off: DataFrame) -> DataFrame:
+    """The distinct events that have a visitor who is not among the given one-off visitors."""
+    return _with_activity(distinct, one_off).where("active").drop("active")
+
+
 def active_events(events: DataFrame) -> DataFrame:
     """The distinct events of visitors who have at least two; the columns are unchanged."""
-    flagged = with_visitor_activity(distinct_events(events), one_off_visitors(events))
-    return flagged.where("active").drop("active")
+    return without_events_of(distinct_events(events), one_off_visitors(events))
 
 
 def fill_transaction_id(events: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def write_clean_events(events: DataFrame, path: str) -> tuple[DataFrame, Cleanin
     """Overwrite the cleaned event table, counting the removed rows in the same pass."""
     counts = Observation()
     copies = events.groupBy(EVENT_COLUMNS).count()
-    flagged = with_visitor_activity(copies, one_off_visitors(events)).observe(
+    flagged = _with_activity(copies, one_off_visitors(events)).observe(
         counts,
         sum_or_zero("count").alias("raw"),
         F.count("*").alias("distinct"),
@@ -122,7 +123,7 @@ def write_clean_events(events: DataFrame, path: str) -> tuple[DataFrame, Cleanin
 
 def with_event_flags(events: DataFrame) -> DataFrame:
     """Add the 0/1 columns ``is_view``, ``is_cart`` and ``is_transaction``."""
-    return events.select("*", *funnel_flags("is_view", "is_cart", "is_transaction"))
+    return events.select("*", *funnel_flags(["is_view", "is_cart", "is_transaction"]))
 
 
 def events_of_type(events: DataFrame, event_type: str) -> DataFrame:

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.blocks import run_starts
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.functions.vectors import dot
-from shoptrail.operators.cleaning import distinct_events, item_views
+from shoptrail.operators.activity import PAIR
 from shoptrail.operators.matching import best_matches
 from shoptrail.operators.ordering import top_k_per_key
 from shoptrail.operators.popularity import TOP_ITEMS
-from shoptrail.operators.ratings import PAIR, without_one_off_visitors
 from shoptrail.operators.skew import shard_of, skew_join
 from shoptrail.session import run_together, shuffle_partitions
 from shoptrail.sources.scratch import materialize
@@ -34,15 +33,9 @@ VISITORS_PER_SHARD = 10_000
 PRODUCTS_PER_BLOCK = 2_000_000
 
 
-def view_matrix(events: DataFrame) -> DataFrame:
-    """The ``views`` per visitor and item among cleaned events."""
-    return item_views(events).groupBy(PAIR).agg(F.count("*").alias("views"))
-
-
-def view_matrix_from_clicks(clicks: DataFrame) -> DataFrame:
-    """The same from the raw clickstream, filtering visitors after the views are counted."""
-    matrix = view_matrix(distinct_events(clicks.where(F.isnotnull("visitorid"))))
-    return without_one_off_visitors(matrix, clicks)
+def view_matrix(activity: DataFrame) -> DataFrame:
+    """The ``views`` per visitor and viewed item in ``pair_activity``."""
+    return activity.where(F.isnotnull("itemid") & (F.col("views") > 0)).select(*PAIR, "views")
 
 
 def _most_viewed(matrix: DataFrame, count: int) -> DataFrame:

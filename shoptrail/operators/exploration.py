@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions import times
-from shoptrail.functions.events import CART, EVENT_TYPES, TRANSACTION, VIEW, is_event
-from shoptrail.operators.cleaning import events_of_type
-from shoptrail.operators.skew import skew_join
+from shoptrail.functions.events import EVENT_TYPES, is_event
 
 
 def _events_per(events: DataFrame, column: str) -> DataFrame:
@@ -39,37 +36,3 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         for number, stage in enumerate(EVENT_TYPES, start=1)
     )
     return events.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
-
-
-def conversion_chains(events: DataFrame) -> DataFrame:
-    """Per visitor and viewed item: the first view, the first cart since, the first purchase since.
-
-    Times are epoch milliseconds, null from the first missing step on. Each step is a minimum, so
-    repeated rows do no harm and no visitor's events are ever sorted.
-    """
-    pair = ["visitorid", "itemid"]
-
-    def steps(event_type: str) -> DataFrame:
-        timed = events_of_type(events, event_type).select(*pair, times.valid_ms().alias("at"))
-        return timed.dropna()
-
-    def follow(chains: DataFrame, previous: str, event_type: str, name: str) -> DataFrame:
-        candidates = skew_join(steps(event_type).distinct(), chains, pair, profile=steps(event_type))
-        in_order = candidates.where(F.col("at") >= F.col(previous))
-        return in_order.groupBy(chains.columns).agg(F.min("at").alias(name))
-
-    viewed = steps(VIEW).groupBy(pair).agg(F.min("at").alias("viewed_at"))
-    carted = follow(viewed, "viewed_at", CART, "carted_at").drop("viewed_at")
-    bought = follow(carted, "carted_at", TRANSACTION, "bought_at").drop("carted_at")
-    return viewed.join(carted.join(bought, pair, "left"), pair, "left")
-
-
-def conversion_velocity(chains: DataFrame) -> DataFrame:
-    """Per visitor, how many items reached each step and how many seconds after the view."""
-    return chains.groupBy("visitorid").agg(
-        F.count("*").alias("items_viewed"),
-        F.count("carted_at").alias("items_carted"),
-        F.count("bought_at").alias("items_bought"),
-        (F.avg(F.col("carted_at") - F.col("viewed_at")) / 1000).alias("mean_seconds_to_cart"),
-        (F.avg(F.col("bought_at") - F.col("viewed_at")) / 1000).alias("mean_seconds_to_purchase"),
-    )

@@ -1,30 +1,21 @@
-"""Visitor and item feature tables, current and day by day.
-
-The inputs are cleaned events. Exact distinct counts shuffle on the (visitor, item) pair first,
-so neither a crawler nor a best seller gathers in one task.
-"""
+"""Visitor and item feature tables: current ones from ``pair_activity``, and their history."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions import times
-from shoptrail.functions.events import funnel_counts
+from shoptrail.functions.events import FUNNEL, funnel_counts, funnel_sums
 from shoptrail.functions.numbers import per_view_rate
+from shoptrail.operators.activity import pair_activity
+from shoptrail.operators.cleaning import distinct_events
 
 VISITOR_FUNNEL = ("total_views", "total_carts", "total_transactions")
 ITEM_FUNNEL = ("total_views", "total_carts", "total_purchases")
 
 
-def _activity_span() -> list[Column]:
-    return [
-        times.to_time(F.min(times.valid_ms())).alias("first_event"),
-        times.to_time(F.max(times.valid_ms())).alias("last_event"),
-    ]
-
-
 def with_visitor_rates(totals: DataFrame) -> DataFrame:
     """Derive a visitor's conversion rates and active days from their totals."""
     days = times.whole_days_between(F.col("first_event"), F.col("last_event"))
@@ -47,32 +38,33 @@ def with_item_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def visitor_features(events: DataFrame, min_rows: int = 1) -> DataFrame:
-    """Activity totals, time span and conversion rates of visitors with at least ``min_rows`` rows.
+def visitor_features(activity: DataFrame, min_rows: int = 1) -> DataFrame:
+    """Totals, time span and conversion rates of the visitors with at least ``min_rows`` rows.
 
-    ``unique_items_viewed`` counts the items of all events, not only of views. On merely distinct
-    events, ``min_rows=2`` applies the cleaning's visitor filter without its join.
+    ``unique_items_viewed`` counts the items of all events, not only of views.
     """
-    totals = (
-        events.where(F.isnotnull("visitorid"))
-        .groupBy("visitorid")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("event").alias("total_events"),
-            *funnel_counts(*VISITOR_FUNNEL),
-            F.count_distinct("itemid").alias("unique_items_viewed"),
-            *_activity_span(),
-        )
-        .where(F.col("rows") >= min_rows)
+    totals = activity.groupBy("visitorid").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("events").alias("total_events"),
+        *funnel_sums(VISITOR_FUNNEL),
+        F.count("itemid").alias("unique_items_viewed"),
+        times.to_time(F.min("first_ms")).alias("first_event"),
+        times.to_time(F.max("last_ms")).alias("last_event"),
     )
-    return with_visitor_rates(totals).select(schemas.VISITOR_FEATURES.names)
+    active = totals.where(F.col("rows") >= min_rows)
+    return with_visitor_rates(active).select(schemas.VISITOR_FEATURES.names)
+
+
+def visitor_features_from_clicks(clicks: DataFrame) -> DataFrame:
+    """The same for the cleaned events of raw clicks; here the visitor filter needs no join."""
+    return visitor_features(pair_activity(distinct_events(clicks)), min_rows=2)
 
 
-def item_demand(events: DataFrame) -> DataFrame:
+def item_demand(activity: DataFrame) -> DataFrame:
     """Each item's funnel, conversion rates and distinct visitors over all its events."""
-    reach = F.count_distinct("visitorid").alias("unique_visitors")
-    by_item = events.where(F.isnotnull("itemid")).groupBy("itemid")
-    return with_item_rates(by_item.agg(*funnel_counts(*ITEM_FUNNEL), reach))
+    by_item = activity.where(F.isnotnull("itemid")).groupBy("itemid")
+    totals = by_item.agg(*funnel_sums(ITEM_FUNNEL), F.count("*").alias("unique_visitors"))
+    return with_item_rates(totals)
 
 
 def enrich_items(items: DataFrame, details: DataFrame) -> DataFrame:
@@ -80,53 +72,64 @@ def enrich_items(items: DataFrame, details: DataFrame) -> DataFrame:
     return items.join(details, "itemid", "left")
 
 
-def item_features(events: DataFrame, attributes: DataFrame) -> DataFrame:
+def item_features(activity: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each clicked item's demand and current attributes."""
-    return enrich_items(item_demand(events), attributes)
+    return enrich_items(item_demand(activity), attributes)
 
 
-def _running_totals(
-    events: DataFrame, key: str, partner: str, funnel: Sequence[str], distinct_partners: str
-) -> DataFrame:
-    """Totals per key up to each midnight that follows one of its active days.
+def _daily_totals(events: DataFrame, key: str, partner: str) -> DataFrame:
+    """Per key and active day: its events, and the partners that it met for the first time.
 
-    A running distinct count is the running sum of partners met for the first time. The window
-    sees one row per key and day, so its groups are bounded by the calendar.
+    Grouping sets give the days' counts and each partner's first day in one pass over the events.
     """
-    midnight = times.floor_ms(times.valid_ms(), times.DAY_MS) + times.DAY_MS
-    dated = events.withColumn("day_end", midnight).where(F.isnotnull(key) & F.isnotnull("day_end"))
-    daily = dated.groupBy(key, "day_end").agg(
-        F.count("event").alias("total_events"), *funnel_counts(*funnel), *_activity_span()
+    at = F.col("at")
+    dated = events.select(key, partner, "event", times.valid_ms().alias("at"))
+    dated = dated.dropna(subset=[key, "at"]).withColumn("day", times.floor_ms(at, times.DAY_MS))
+    both = dated.groupingSets([[key, "day"], [key, partner]], key, "day", partner).agg(
+        F.count("event").alias("events"),
+        *funnel_counts(),
+        F.min(at).alias("first_ms"),
+        F.max(at).alias("last_ms"),
     )
-    first_met = (
-        dated.where(F.isnotnull(partner))
-        .groupBy(key, partner)
-        .agg(F.min("day_end").alias("day_end"))
-        .groupBy(key, "day_end")
-        .agg(F.count("*").alias(distinct_partners))
+    day_end = times.floor_ms(F.col("first_ms"), times.DAY_MS) + times.DAY_MS
+    of_the_day = (
+        F.max(F.when(F.isnotnull("day"), F.col(name))).alias(name)
+        for name in ("events", *FUNNEL, "first_ms", "last_ms")
     )
+    by_day = both.groupBy(key, day_end.alias("day_end"))
+    return by_day.agg(*of_the_day, F.count(partner).alias("new_partners"))
+
+
+def _running_totals(daily: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Events, funnel and distinct partners, under the given names, up to each day's end.
+
+    The window sees one row per key and day, so its groups are bounded by the calendar.
+    """
     so_far = (
         Window.partitionBy(key)
         .orderBy("day_end")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counts = ["total_events", *funnel, distinct_partners]
-    return daily.join(first_met, [key, "day_end"], "left").select(
+    counts = zip(("events", *FUNNEL, "new_partners"), names, strict=True)
+    return daily.select(
         key,
         times.to_time(F.col("day_end")).alias("event_timestamp"),
-        *(F.sum(F.coalesce(name, F.lit(0))).over(so_far).alias(name) for name in counts),
-        F.min("first_event").over(so_far).alias("first_event"),
-        "last_event",
+        *(F.sum(count).over(so_far).alias(name) for count, name in counts),
+        times.to_time(F.min("first_ms").over(so_far)).alias("first_event"),
+        times.to_time(F.col("last_ms")).alias("last_event"),
     )
 
 
 def visitor_feature_history(events: DataFrame) -> DataFrame:
-    """Each visitor's features as they stood at the midnight after every active day."""
-    totals = _running_totals(events, "visitorid", "itemid", VISITOR_FUNNEL, "unique_items_viewed")
+    """Each visitor's features at the midnight after every day on which they have cleaned events."""
+    daily = _daily_totals(events, "visitorid", "itemid")
+    names = ("total_events", *VISITOR_FUNNEL, "unique_items_viewed")
+    totals = _running_totals(daily, "visitorid", names)
     return with_visitor_rates(totals).drop("first_event", "last_event")
 
 
 def item_feature_history(events: DataFrame) -> DataFrame:
-    """Each item's demand as it stood at the midnight after every day with events."""
-    totals = _running_totals(events, "itemid", "visitorid", ITEM_FUNNEL, "unique_visitors")
+    """Each item's demand at the midnight after every day on which it has cleaned events."""
+    daily = _daily_totals(events, "itemid", "visitorid")
+    totals = _running_totals(daily, "itemid", ("total_events", *ITEM_FUNNEL, "unique_visitors"))
     return with_item_rates(totals).drop("total_events", "first_event", "last_event")

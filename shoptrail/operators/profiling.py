@@ -62,7 +62,7 @@ def event_summary(events: DataFrame) -> DataFrame:
     first, last = (times.to_date(edge(times.valid_ms())).cast("string") for edge in (F.min, F.max))
     totals = events.agg(
         F.count("*").alias("total_events"),
-        *funnel_counts("views", "carts", "transactions"),
+        *funnel_counts(),
         F.count_if(~F.col("event").isin(*EVENT_TYPES)).alias("other_events"),
         F.concat(first, F.lit(" to "), last).alias("date_range"),
     )

@@ -5,15 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import EVENT_WEIGHTS, event_weight
-from shoptrail.operators.cleaning import one_off_visitors
+from shoptrail.functions.events import EVENT_TYPES, EVENT_WEIGHTS, FUNNEL, event_weight
+from shoptrail.operators.activity import PAIR, without_one_off_visitors
 from shoptrail.operators.ordering import with_position
 from shoptrail.operators.skew import skew_join
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize, working_folder
 
-PAIR = ["visitorid", "itemid"]
-
 
 def implicit_ratings(events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFrame:
     """The greatest event weight per visitor and item, null if no event of theirs has one."""
@@ -22,9 +20,14 @@ def implicit_ratings(events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGH
     return known.groupBy(PAIR).agg(strongest)
 
 
-def without_one_off_visitors(pairs: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Apply the cleaning's visitor filter to a table with one row per visitor and item."""
-    return pairs.join(one_off_visitors(clicks), PAIR, "left_anti")
+def ratings_from_activity(activity: DataFrame) -> DataFrame:
+    """``implicit_ratings`` read off ``pair_activity``, without another shuffle."""
+    weights = (
+        F.when(F.col(count) > 0, EVENT_WEIGHTS[event_type])
+        for count, event_type in zip(FUNNEL, EVENT_TYPES, strict=True)
+    )
+    named = activity.where(F.isnotnull("itemid"))
+    return named.select(*PAIR, F.greatest(*weights).alias("implicit_rating"))
 
 
 def ratings_from_clicks(clicks: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions import times
-from shoptrail.functions.events import funnel_counts
+from shoptrail.functions.events import FUNNEL, funnel_counts, funnel_sums
 
 SESSION_GAP_MS = 30 * times.MINUTE_MS
-FUNNEL = ("views", "carts", "transactions")
 SESSIONS = schemas.table(
     visitorid=schemas.LONG,
     session_start=schemas.TIME,
@@ -30,7 +29,7 @@ def session_fragments(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
             times.to_time(F.min("at")).alias("session_start"),
             times.to_time(F.max("at")).alias("session_end"),
             F.count("*").alias("event_count"),
-            *funnel_counts(*FUNNEL),
+            *funnel_counts(),
         )
         .select(SESSIONS.names)
     )
@@ -48,7 +47,8 @@ def merge_sessions(pieces: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *(F.sum(name).alias(name) for name in ("event_count", *FUNNEL)),
+            F.sum("event_count").alias("event_count"),
+            *funnel_sums(),
         )
         .drop("visit_no")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import times
-from shoptrail.operators import features, popularity
+from shoptrail.operators import popularity
 from shoptrail.operators.cleaning import item_views
 from shoptrail.sources.scratch import materialize
 
@@ -73,16 +73,23 @@ def top_items(events: DataFrame, count: int = popularity.TOP_ITEMS) -> DataFrame
     )
 
 
-def feature_quantiles(events: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Percentiles of events and items per visitor and of views per item, over cleaned events."""
-    visitors = features.visitor_features(events).selectExpr(
-        "stack(2, 'visitor_events', total_events, 'visitor_items', unique_items_viewed)"
-        " AS (measure, value)"
+def feature_quantiles(activity: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of events and items per visitor and of views per item, from ``pair_activity``."""
+    pairs = activity.withColumn("named", F.isnotnull("itemid"))
+    totals = pairs.groupingSets([["visitorid"], ["itemid"]], "visitorid", "itemid").agg(
+        F.sum("events").alias("events"),
+        F.count_if("named").alias("items"),
+        F.sum("views").alias("views"),
+    )
+    measures = totals.select(
+        F.when(F.isnotnull("visitorid"), F.col("events")).alias("visitor_events"),
+        F.when(F.isnotnull("visitorid"), F.col("items")).alias("visitor_items"),
+        F.when(F.isnotnull("itemid"), F.col("views")).alias("item_views"),
     )
-    items = features.item_demand(events).select(F.lit("item_views"), "total_views")
     estimates = F.percentile_approx("value", [p / 100 for p in percentiles], RANK_ACCURACY)
     return (
-        visitors.union(items)
+        measures.unpivot([], None, "measure", "value")
+        .dropna()
         .groupBy("measure")
         .agg(F.count("*").alias("population"), estimates.alias("estimates"))
         .select("*", F.posexplode("estimates").alias("position", "estimate"))

@@ -11,14 +11,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.session import shuffle_partitions
+from shoptrail.session import is_small, shuffle_partitions
 
-SHARD = "_shard"
 SHARDS = "_shards"
-ROWS_PER_SHARD = 50_000
-# Bounds the broadcast. A key beyond this many hotter ones holds under 0.01% of the rows and is
-# joined unsplit.
-MAX_HOT_KEYS = 10_000
+ESTIMATED_ROWS = "_estimated_rows"
+MIN_ROWS_PER_SHARD = 50_000
+SAMPLED_ROWS_PER_SHARD = 50
+SHARDS_PER_PARTITION = 4
+# Rows with a null key match nothing, so any task may take them.
+KEYLESS_SHARDS = 2**30
+_SHARD = "_shard"
 
 
 def shard_of(columns: Sequence[str], shards: Column | int) -> Column:
@@ -31,38 +33,32 @@ def every_shard(shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), shards.cast("int") - 1))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of shards it needs."""
-    most = 4 * shuffle_partitions(rows.sparkSession)
-    shards = F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(most))
-    return (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SHARD)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, shards.alias(SHARDS))
-    )
+def lacks_key(keys: Sequence[str]) -> Column:
+    """Whether any of the key columns is null."""
+    return reduce(or_, map(F.isnull, keys))
 
 
-def spread(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profile: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``SHARD`` to both sides, so that grouping by keys and shard splits the hot keys.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, with ``ESTIMATED_ROWS`` and ``SHARDS``; or None.
 
-    A hot key's facts are dealt over its shards and its lookup rows are copied to each. Facts
-    with a null key match nothing and are scattered. Hot keys are counted in ``profile``, a
-    cheaper table with about the same key frequencies, or else in the facts themselves.
+    They are counted in a sample and then fixed, so the estimate affects balance but no result.
+    The table has at most ``SHARDS_PER_PARTITION`` rows per shuffle partition; any key beyond
+    that many hotter ones is smaller than a partition.
     """
-    keys = list(keys)
-    hot = F.broadcast(hot_keys(facts if profile is None else profile, keys))
-    shards = F.coalesce(SHARDS, F.lit(1))
-    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    dealt = shard_of(facts.columns, F.when(keyless, 2**30).otherwise(shards))
-    return (
-        facts.join(hot, keys, "left").select(*facts.columns, dealt.alias(SHARD)),
-        lookup.join(hot, keys, "left").select(*lookup.columns, every_shard(shards).alias(SHARD)),
-    )
+    if is_small(rows):
+        return None
+    spark = rows.sparkSession
+    budget = SHARDS_PER_PARTITION * shuffle_partitions(spark)
+    share = min(1.0, SAMPLED_ROWS_PER_SHARD / MIN_ROWS_PER_SHARD)
+    size = F.col(ESTIMATED_ROWS)
+    sample = rows.select(*keys).sample(share, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / share).alias(ESTIMATED_ROWS))
+    hottest = sizes.where(size > MIN_ROWS_PER_SHARD).orderBy(size.desc()).limit(budget).toArrow()
+    if not hottest:
+        return None
+    rows_per_shard = max(MIN_ROWS_PER_SHARD, sum(hottest[ESTIMATED_ROWS].to_pylist()) / budget)
+    hot = spark.createDataFrame(hottest, sizes.schema)
+    return F.broadcast(hot.withColumn(SHARDS, F.ceil(size / rows_per_shard)))
 
 
 def skew_join(
@@ -72,10 +68,22 @@ def skew_join(
     how: str = "inner",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of skewed facts to a table with few rows per key."""
+    """An inner, left, semi or anti join of skewed facts to a table with few rows per key.
+
+    A small lookup table is left to Spark's broadcast join. Otherwise a hot key's facts are dealt
+    over its shards and its lookup rows are copied to each. Hot keys are sought in ``profile``, a
+    cheaper table with about the same key frequencies, or else in the facts themselves.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup rows of hot keys")
-    dealt, copied = spread(facts, lookup, keys, profile)
-    joined = dealt.join(copied, [*keys, SHARD], how)
-    added = [name for name in joined.columns if name not in dealt.columns]
-    return joined.select(*facts.columns, *added)
+    keys, columns = list(keys), facts.columns
+    hot = None if is_small(lookup) else hot_keys(facts if profile is None else profile, keys)
+    if hot is not None:
+        shards = F.coalesce(SHARDS, F.lit(1))
+        dealt = shard_of(columns, F.when(lacks_key(keys), KEYLESS_SHARDS).otherwise(shards))
+        copied = every_shard(shards)
+        facts = facts.join(hot, keys, "left").select(*columns, dealt.alias(_SHARD))
+        lookup = lookup.join(hot, keys, "left").select(*lookup.columns, copied.alias(_SHARD))
+        keys.append(_SHARD)
+    joined = facts.join(lookup, keys, how).drop(_SHARD)
+    return joined.select(*columns, *(name for name in joined.columns if name not in columns))

@@ -1,11 +1,13 @@
 """The category tree: paths to the root, and totals over whole branches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import funnel_counts
+from shoptrail.functions.events import FUNNEL, funnel_sums
+from shoptrail.operators.activity import PAIR
 from shoptrail.operators.features import ITEM_FUNNEL
 from shoptrail.operators.skew import skew_join
+from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
 OK, ORPHAN, CYCLE = "ok", "orphan", "cycle"
@@ -55,27 +57,35 @@ def category_paths(tree: DataFrame) -> DataFrame:
     )
 
 
-def category_rollup(events: DataFrame, attributes: DataFrame, tree: DataFrame) -> DataFrame:
+def _per_ancestor(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("categoryid", F.explode("lineage")).groupBy("categoryid")
+
+
+def category_rollup(activity: DataFrame, attributes: DataFrame, tree: DataFrame) -> DataFrame:
     """Items, funnel and distinct visitors of every category together with all below it.
 
-    Events are reduced to one row per category and visitor before they are repeated for the
-    category's ancestors.
+    The ``pair_activity`` is reduced to one row per category and visitor before it is repeated
+    for the category's ancestors.
     """
-    ancestry = category_ancestry(tree)
+    assigned = attributes.select("itemid", F.col("categoryid").alias("category")).dropna()
+    ancestry, items, pairs = run_together(
+        tree.sparkSession,
+        [
+            lambda: category_ancestry(tree),
+            lambda: materialize(assigned),
+            lambda: materialize(activity.select(*PAIR, *FUNNEL)),
+        ],
+    )
     lineages = ancestry.select(F.col("categoryid").cast("string").alias("category"), "lineage")
-    items = materialize(attributes.select("itemid", F.col("categoryid").alias("category")).dropna())
-
-    def per_ancestor(rows: DataFrame):
-        return rows.withColumn("categoryid", F.explode("lineage")).groupBy("categoryid")
-
-    sums = [F.sum(name).alias(name) for name in ITEM_FUNNEL]
-    pairs = events.groupBy("itemid", "visitorid").agg(*funnel_counts(*ITEM_FUNNEL))
-    visits = skew_join(materialize(pairs), items, ["itemid"])
-    visits = materialize(visits.groupBy("category", "visitorid").agg(*sums))
-    demand = per_ancestor(skew_join(visits, lineages, ["category"])).agg(
-        *sums, F.count_distinct("visitorid").alias("unique_visitors")
+    visits = skew_join(pairs, items, ["itemid"]).groupBy("category", "visitorid").agg(*funnel_sums())
+    demand = _per_ancestor(skew_join(visits, lineages, ["category"])).agg(
+        *funnel_sums(ITEM_FUNNEL), F.count_distinct("visitorid").alias("unique_visitors")
     )
     listed = items.groupBy("category").count().join(lineages, "category")
-    supply = per_ancestor(listed).agg(F.sum("count").alias("item_count"))
-    categories = ancestry.select("categoryid")
-    return categories.join(supply, "categoryid", "left").join(demand, "categoryid", "left").fillna(0)
+    supply = _per_ancestor(listed).agg(F.sum("count").alias("item_count"))
+    return (
+        ancestry.select("categoryid")
+        .join(supply, "categoryid", "left")
+        .join(demand, "categoryid", "left")
+        .fillna(0)
+    )

@@ -1,75 +1,89 @@
 """As-of joins and validity intervals over change logs.
 
-Both sort each key's rows by time. So that a key with a huge log does not end up in one task, a
-bounded sample of the log's own times cuts such keys into slices, and every slice starts with a
+Both are one window over each key's rows in time order. So that a hot key does not end up in one
+task, a bounded sample of its own times cuts it into slices. Every slice starts with an undated
 row that carries over the state in which the slice before it ended.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import SHARD, spread
-from shoptrail.session import shuffle_partitions
+from shoptrail.operators import skew
 
-CUTS_PER_PARTITION = 16
+CUTS_PER_SHARD = 4
 _SLICE = "_slice"
-_CARRIED = "_carried"
-_UNCUT = -1
-
-
-class _Slicer:
-    """Assigns rows to time slices that hold about equal shares of a log."""
-
-    def __init__(self, log: DataFrame, keys: Sequence[str], time: str):
-        self.keys, self.time = list(keys), time
-        self.cut_count = CUTS_PER_PARTITION * shuffle_partitions(log.sparkSession)
-        # Taking the smallest hashes draws the same sample in every plan and on every retry.
-        sample = log.select(*keys, time).orderBy(F.xxhash64(*keys, time), *keys, time)
-        self.cuts = (
-            sample.limit(self.cut_count)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(time)).alias("_cuts"))
+_PROBE = "_probe"
+# Probes at one and the same time are told apart by a number below this, so cuts can split them.
+_TIES = 2**30
+
+
+@dataclass(frozen=True)
+class _Slices:
+    """The hot keys, each with its ascending ``_cuts`` of (time, tie)."""
+
+    cuts: DataFrame
+    most_cuts: int
+    keys: list[str]
+    time: str
+
+    @classmethod
+    def draw(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "_Slices | None":
+        """Slices that hold about equal numbers of the rows, or None if no key needs any."""
+        keys, hot = list(keys), skew.hot_keys(rows, keys)
+        if hot is None:
+            return None
+        chance = CUTS_PER_SHARD * F.col(skew.SHARDS) / F.col(skew.ESTIMATED_ROWS)
+        drawn = (
+            rows.join(hot, keys)
+            .where(F.rand(1) < chance)
+            .withColumn("tie", (F.rand(2**32) * _TIES).cast("int"))
+            .groupBy(keys)
+            .agg(F.sort_array(F.collect_list(F.struct(time, "tie"))).alias("_cuts"))
         )
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice: how many of the key's cuts the row's time has reached."""
-        steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
-
-        def halve(reached, step):
-            passed = F.get("_cuts", reached + step - 1) <= F.col(self.time)
-            return F.when(passed, reached + step).otherwise(reached)
-
-        search = F.aggregate(steps, F.lit(0), halve)
-        number = F.when(F.isnull("_cuts"), _UNCUT).otherwise(search)
-        with_cuts = rows.join(F.broadcast(self.cuts), self.keys, "left")
-        return with_cuts.select(*rows.columns, number.alias(_SLICE))
-
-    def cut_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of the keys that have more than one slice."""
-        return rows.join(F.broadcast(self.cuts), self.keys, "left_semi")
-
-    def states(self, log: DataFrame, values: Sequence[str]) -> DataFrame:
-        """One sliced row per key and time; of several values at a time the greatest counts."""
-        greatest = (F.max(name).alias(name) for name in values)
-        states = self.assign(log).groupBy(*self.keys, _SLICE, self.time).agg(*greatest)
-        return states.withColumn(_CARRIED, F.lit(False))
-
-    def carried_over(self, log: DataFrame, values: Sequence[str]) -> DataFrame:
-        """For each slice after a key's first, the last non-null values before it."""
-        last_values = (
-            F.max_by(name, F.when(F.isnotnull(name), F.col(self.time))).alias(name)
-            for name in values
+        fixed = drawn.toArrow()
+        cuts = F.broadcast(rows.sparkSession.createDataFrame(fixed, drawn.schema))
+        return cls(cuts, max(map(len, fixed["_cuts"])), keys, time) if fixed else None
+
+    def assign(self, rows: DataFrame, tie: Column) -> DataFrame:
+        """Add the slice: how many of its key's cuts the row has reached, by binary search."""
+        position = F.struct(self.time, tie.alias("tie")).alias("_position")
+        searched = rows.select("*", position, F.lit(0).alias(_SLICE))
+        searched = searched.join(self.cuts, self.keys, "left")
+        for power in reversed(range(self.most_cuts.bit_length())):
+            further = F.col(_SLICE) + 2**power
+            reached = F.get("_cuts", further - 1) <= F.col("_position")
+            searched = searched.withColumn(_SLICE, F.coalesce(F.when(reached, further), _SLICE))
+        return searched.select(*rows.columns, _SLICE)
+
+    def uncut(self, log: DataFrame) -> DataFrame:
+        """The log rows of the ordinary keys, in their only slice."""
+        return log.join(self.cuts, self.keys, "left_anti").withColumn(_SLICE, F.lit(0))
+
+    def cut(self, log: DataFrame, values: Sequence[str]) -> DataFrame:
+        """The hot keys' greatest values per time, in their slices, and the carried-over rows."""
+        states = (
+            log.join(self.cuts, self.keys, "left_semi")
+            .groupBy(*self.keys, self.time)
+            .agg(*(F.max(name).alias(name) for name in values))
         )
-        closing = (
-            self.states(self.cut_rows(log), values)
+        states = self.assign(states, tie=F.lit(-1))
+        numbers = self.cuts.select(*self.keys, skew.every_shard(F.size("_cuts")).alias(_SLICE))
+        so_far = Window.partitionBy(self.keys).orderBy(_SLICE)
+
+        def last_so_far(name: str) -> Column:
+            closing = F.max_by(name, F.when(F.isnotnull(name), F.col(self.time)))
+            return F.last(closing, ignorenulls=True).over(so_far).alias(name)
+
+        carried = (
+            states.unionByName(numbers, allowMissingColumns=True)
             .groupBy(*self.keys, _SLICE)
-            .agg(F.max(self.time).alias(self.time), *last_values)
+            .agg(*map(last_so_far, values))
+            .withColumn(_SLICE, F.col(_SLICE) + 1)
         )
-        so_far = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        filled = closing.withColumns({name: F.last(name, True).over(so_far) for name in values})
-        return filled.withColumns({_SLICE: F.col(_SLICE) + 1, _CARRIED: F.lit(True)})
+        return states.unionByName(carried, allowMissingColumns=True)
 
 
 def as_of_join(
@@ -81,31 +95,32 @@ def as_of_join(
 ) -> DataFrame:
     """Give every probe the values that its key had at its time, that time included.
 
-    Both tables have the key and time columns; the log's other columns are the values. Each is
-    carried forward on its own, and a null reports nothing, so wrap a value in a struct if its
-    null should hide older ones. Of several values at one time the greatest counts. Every probe
-    is returned once, with nulls if nothing was known. ``profile`` is as in ``spread``.
+    Both tables have the key and time columns. The log's other columns are the values, of which
+    a row reports one and leaves the others null; wrap a value in a struct if its null should
+    hide older ones. Of several reports at one time the greatest counts. Every probe is returned
+    once, with nulls where nothing was known. ``profile`` is as in ``skew_join``.
     """
     values = [name for name in log.columns if name not in (*keys, time)]
     log = log.dropna(subset=[*keys, time])
-    slicer = _Slicer(log, keys, time)
-    timeline = slicer.states(log, values).unionByName(slicer.carried_over(log, values))
-    dealt, copied = spread(
-        slicer.assign(probes),
-        timeline,
-        [*keys, _SLICE],
-        None if profile is None else slicer.assign(profile),
-    )
-    is_probe = F.isnull(_CARRIED)
+    traffic = (probes if profile is None else profile).select(*keys, time)
+    slices = _Slices.draw(traffic.union(log.select(*keys, time)), keys, time)
+    tie = skew.shard_of(probes.columns, _TIES)
+    if slices:
+        asked = slices.assign(probes, tie)
+        known = slices.uncut(log).unionByName(slices.cut(log, values))
+    else:
+        asked, known = (rows.withColumn(_SLICE, F.lit(0)) for rows in (probes, log))
+    scattered = F.when(skew.lacks_key(keys), tie).otherwise(F.col(_SLICE))
     so_far = (
-        Window.partitionBy(*keys, _SLICE, SHARD)
-        .orderBy(time, is_probe)
+        Window.partitionBy(*keys, _SLICE)
+        .orderBy(time, _PROBE, *values)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        dealt.unionByName(copied, allowMissingColumns=True)
-        .withColumns({name: F.last(name, True).over(so_far) for name in values})
-        .where(is_probe)
+        asked.withColumns({_SLICE: scattered, _PROBE: F.lit(True)})
+        .unionByName(known, allowMissingColumns=True)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
+        .where(_PROBE)
         .select(*probes.columns, *values)
     )
 
@@ -116,32 +131,28 @@ def validity_intervals(log: DataFrame, keys: Sequence[str], time: str, value: st
     Null is a value like any other, the lowest of those at one time. The last run has no end.
     """
     log = log.dropna(subset=[*keys, time]).select(*keys, time, F.struct(value).alias("state"))
-    slicer = _Slicer(log, keys, time)
-    carried = slicer.carried_over(log, ["state"])
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(time)
-
-    def changes(rows: DataFrame) -> DataFrame:
-        timeline = slicer.states(rows, ["state"]).unionByName(carried)
-        repeated = F.col("state").eqNullSafe(F.lag("state").over(in_slice))
-        return timeline.withColumn("_changed", ~repeated & ~F.col(_CARRIED)).where("_changed")
-
-    # The run that is open at the end of a slice ends with the first change of a later slice.
-    # There are at most two slices per cut, which bounds the broadcast.
-    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    slice_ends = (
-        changes(slicer.cut_rows(log))
-        .groupBy(*keys, _SLICE)
-        .agg(F.min(time).alias(time))
-        .select(*keys, _SLICE, F.lead(time).over(by_slice).alias("_slice_end"))
-    )
-    return (
-        changes(log)
-        .withColumn("_next_change", F.lead(time).over(in_slice))
-        .join(F.broadcast(slice_ends), [*keys, _SLICE], "left")
-        .select(
-            *keys,
-            F.col(time).alias("valid_from"),
-            F.coalesce("_next_change", "_slice_end").alias("valid_to"),
-            f"state.{value}",
+    in_order = Window.partitionBy(*keys, _SLICE).orderBy(time, "state")
+
+    def runs(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("outdone", F.col(time).eqNullSafe(F.lead(time).over(in_order)))
+            .where(~F.col("outdone"))
+            .withColumn("repeated", F.col("state").eqNullSafe(F.lag("state").over(in_order)))
+            .where(~F.col("repeated") & F.isnotnull(time))
+            .withColumn("valid_to", F.lead(time).over(in_order))
         )
-    )
+
+    if slices := _Slices.draw(log, keys, time):
+        # The run that is open at the end of a slice ends with the first run of a later slice.
+        # There is one such end per cut at most, which bounds the broadcast.
+        cut_runs = runs(slices.cut(log, ["state"]))
+        next_start = F.lead(F.min(time)).over(Window.partitionBy(*keys).orderBy(_SLICE))
+        ends = cut_runs.groupBy(*keys, _SLICE).agg(next_start.alias("slice_end"))
+        intervals = (
+            cut_runs.join(F.broadcast(ends), [*keys, _SLICE], "left")
+            .withColumn("valid_to", F.coalesce("valid_to", "slice_end"))
+            .unionByName(runs(slices.uncut(log)), allowMissingColumns=True)
+        )
+    else:
+        intervals = runs(log.withColumn(_SLICE, F.lit(0)))
+    return intervals.select(*keys, F.col(time).alias("valid_from"), "valid_to", f"state.{value}")

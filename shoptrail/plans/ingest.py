@@ -12,7 +12,6 @@ from shoptrail.functions.times import run_id
 from shoptrail.plans.workspace import Workspace
 from shoptrail.session import run_together
 from shoptrail.sources import feed
-from shoptrail.sources.csv_records import CsvLines
 from shoptrail.sources.lake import sync_to_lake
 from shoptrail.sources.raw_zone import RawZone
 from shoptrail.sources.tables import is_complete, read_table, replace_table
@@ -86,7 +85,7 @@ def typed_records(workspace: Workspace, source_type: str, snapshot_id: str) -> D
         f"{workspace.root}/{area}/{source_type}/{snapshot_id}" for area in ("typed", "quarantine")
     )
     if not (is_complete(spark, records) and is_complete(spark, quarantine)):
-        lines = CsvLines(*workspace.raw.read_lines(source_type, [snapshot_id]))
+        lines = workspace.raw.open(source_type, [snapshot_id])
         run_together(
             spark,
             [

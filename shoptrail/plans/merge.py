@@ -14,34 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas
+from shoptrail.functions import times
 from shoptrail.operators import features
-from shoptrail.operators.ratings import PAIR, implicit_ratings
-from shoptrail.plans.visitor_gate import VisitorGate
+from shoptrail.operators.activity import PAIR, pair_activity
+from shoptrail.operators.cleaning import distinct_events, without_events_of
+from shoptrail.operators.ratings import implicit_ratings
+from shoptrail.operators.skew import skew_join
+from shoptrail.plans.visitor_gate import Admission, VisitorGate
 from shoptrail.sources.incremental import AppendTable, KeyedTable
-from shoptrail.sources.scratch import working_folder
 
 
 class MergedTable(ABC):
     """A keyed table that is derived from cleaned events, one numbered delivery at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        self.spark = spark
         self.table = KeyedTable(spark, f"{folder}/table", schema, keys)
         self._gate = VisitorGate(spark, f"{folder}/visitors")
 
     def merge(self, delivery: DataFrame, number: int) -> None:
         """Merge a delivery. Numbers ascend; one that failed midway must be given again first."""
-        merged = self.table.log.batches()
+        merged = self.table.batches()
         if number in merged:
             return
-        begun = self._gate.visitors.log.batches()
+        begun = self._gate.visitors.batches()
         if unfinished := set(begun) - {*merged, number}:
             raise ValueError(f"Delivery {min(unfinished)} did not finish and must be merged first")
         if merged and number < merged[-1]:
             raise ValueError(f"Delivery {number} is older than the merged delivery {merged[-1]}")
-        with working_folder(self.spark, "merge") as folder:
-            cleaned = self._gate.admit(delivery, number, folder)
-            self.table.upsert(self._changed_rows(cleaned, number), number)
+        self.table.upsert(self._changed_rows(self._gate.admit(delivery, number), number), number)
 
     def changes(self, number: int) -> DataFrame:
         """The table after a delivery, with each row's ``previous`` values and ``change_type``."""
@@ -57,8 +57,8 @@ class MergedTable(ABC):
         return after.join(before, keys, "left").withColumn("change_type", change_type)
 
     @abstractmethod
-    def _changed_rows(self, cleaned: DataFrame, number: int) -> DataFrame:
-        """The rows that cleaned events, some perhaps delivered before, insert or change."""
+    def _changed_rows(self, admitted: Admission, number: int) -> DataFrame:
+        """The rows that the events, some perhaps delivered before, insert or change."""
 
 
 class MergedRatings(MergedTable):
@@ -67,11 +67,12 @@ class MergedRatings(MergedTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, schemas.RATINGS, PAIR)
 
-    def _changed_rows(self, cleaned: DataFrame, number: int) -> DataFrame:
+    def _changed_rows(self, admitted: Admission, number: int) -> DataFrame:
         strength = F.coalesce("implicit_rating", F.lit(0))
         stored = self.table.read().select(*PAIR, strength.alias("stored"))
-        offered = implicit_ratings(cleaned).join(stored, PAIR, "left")
-        return offered.where(F.isnull("stored") | (strength > F.col("stored")))
+        offered = implicit_ratings(admitted.events).join(admitted.one_off, PAIR, "left_anti")
+        compared = offered.join(stored, PAIR, "left")
+        return compared.where(F.isnull("stored") | (strength > F.col("stored")))
 
 
 class MergedVisitorFeatures(MergedTable):
@@ -81,24 +82,22 @@ class MergedVisitorFeatures(MergedTable):
         super().__init__(spark, folder, schemas.VISITOR_FEATURES, ["visitorid"])
         self._ledger = AppendTable(spark, f"{folder}/counted_events", schemas.EVENTS)
 
-    def _changed_rows(self, cleaned: DataFrame, number: int) -> DataFrame:
+    def _changed_rows(self, admitted: Admission, number: int) -> DataFrame:
+        cleaned = without_events_of(distinct_events(admitted.events), admitted.one_off)
         if not self._ledger.batches(before=number):
             self._ledger.append(cleaned, number)
-            return features.visitor_features(cleaned)
+            return features.visitor_features(pair_activity(self._ledger.read()))
 
         counted = self._ledger.read(before=number)
-        self._ledger.append(_not_among(cleaned, counted), number)
+        self._ledger.append(_not_among(cleaned, _same_days(counted, admitted.events)), number)
         fresh = self._ledger.read_batches([number])
-        fresh_pairs, counted_pairs = (rows.select(PAIR).distinct() for rows in (fresh, counted))
-        met_before = fresh_pairs.join(counted_pairs, PAIR, "left_semi")
-        parts = [
-            self.table.read().join(fresh.select("visitorid").distinct(), "visitorid", "left_semi"),
-            features.visitor_features(fresh),
-            met_before.select("visitorid", F.lit(-1).alias("unique_items_viewed")),
-        ]
+        stored = self.table.read().join(fresh.select("visitorid").distinct(), "visitorid", "left_semi")
+        met_before = skew_join(counted, fresh.select(PAIR).distinct(), PAIR, "left_semi")
+        counted_twice = met_before.groupBy(PAIR).agg(F.lit(-1).alias("unique_items_viewed"))
         counts = ["total_events", *features.VISITOR_FUNNEL, "unique_items_viewed"]
         totals = (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+            stored.unionByName(features.visitor_features(pair_activity(fresh)))
+            .unionByName(counted_twice, allowMissingColumns=True)
             .groupBy("visitorid")
             .agg(
                 *(F.sum(name).alias(name) for name in counts),
@@ -109,9 +108,14 @@ class MergedVisitorFeatures(MergedTable):
         return features.with_visitor_rates(totals)
 
 
+def _same_days(counted: DataFrame, events: DataFrame) -> DataFrame:
+    """The part of the ledger that could hold copies of the events, so the rest is not shuffled."""
+    day = F.coalesce(times.floor_ms(times.valid_ms(), times.DAY_MS), F.lit(0)).alias("day")
+    # Valid times span about 214,000 days, which bounds the broadcast.
+    days = F.broadcast(events.select(day).distinct())
+    return counted.select("*", day).join(days, "day", "left_semi")
+
+
 def _not_among(events: DataFrame, counted: DataFrame) -> DataFrame:
-    """The events absent from the ledger, of which only the events' own period is shuffled."""
-    first, last = events.agg(F.min("timestamp"), F.max("timestamp")).first()
-    same_period = counted.where(F.col("timestamp").between(first, last) | F.isnull("timestamp"))
     same = (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in events.columns)
-    return events.alias("new").join(same_period.alias("old"), reduce(and_, same), "left_anti")
+    return events.alias("new").join(counted.alias("old"), reduce(and_, same), "left_anti")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators import coviews, features
+from shoptrail.operators.activity import pair_activity
 from shoptrail.operators.profiling import stack_labelled
-from shoptrail.operators.ratings import implicit_ratings
+from shoptrail.operators.ratings import ratings_from_activity
 from shoptrail.operators.sampling import earliest_events
 from shoptrail.plans.workspace import Workspace
 from shoptrail.session import run_together
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, working_folder
 from shoptrail.sources.warehouse import require_valid_keys
 
 # The column of each table whose sum shows that a load is complete.
@@ -24,22 +25,26 @@ CONTROL_COLUMNS = {
 }
 
 
-def feature_tables(events: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
-    """The four tables by name, from cleaned events and item attributes."""
+def feature_tables(activity: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
+    """The four tables by name, from the cleaned events' stored ``pair_activity``."""
     return {
-        "user_features": features.visitor_features(events),
-        "item_features": features.item_features(events, attributes),
-        "user_item_interactions": implicit_ratings(events),
-        "item_cooccurrence": coviews.item_cooccurrence(coviews.view_matrix(events)),
+        "user_features": features.visitor_features(activity),
+        "item_features": features.item_features(activity, attributes),
+        "user_item_interactions": ratings_from_activity(activity),
+        "item_cooccurrence": coviews.item_cooccurrence(coviews.view_matrix(activity)),
     }
 
 
 def transform(workspace: Workspace, trial_events: int | None = None) -> None:
-    """Run the stage on all prepared events, or for a trial on the earliest ``trial_events``."""
-    events = workspace.read("events_cleaned")
+    """Run the stage on all prepared events, or for a trial on the earliest ``trial_events``.
+
+    The events are shuffled once for all four tables.
+    """
+    events, attributes = workspace.read("events_cleaned"), workspace.read("item_attributes")
     if trial_events is not None:
-        events = materialize(earliest_events(events, trial_events))
-    workspace.write_all(feature_tables(events, workspace.read("item_attributes")))
+        events = earliest_events(events, trial_events)
+    with working_folder(workspace.spark, "transform") as folder:
+        workspace.write_all(feature_tables(materialize(pair_activity(events), folder), attributes))
     load_warehouse(workspace)
 
 

@@ -1,43 +1,63 @@
 """The cleaning's visitor filter for events that arrive in batches."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from shoptrail import schemas
-from shoptrail.operators import cleaning
+from shoptrail.operators.cleaning import EVENT_COLUMNS, EVENT_NUMBERS, all_copies
 from shoptrail.sources.incremental import KeyedTable
-from shoptrail.sources.scratch import materialize
+
+STANDING = schemas.table(visitorid=schemas.LONG, active=schemas.FLAG, held=schemas.EVENTS)
+
+
+class Admission(NamedTuple):
+    """A batch's ``events`` with the earlier ones that it releases, and the ``one_off`` ones.
+
+    The caller removes the latter, wherever in its own plan that join is cheapest.
+    """
+
+    events: DataFrame
+    one_off: DataFrame
+
+
+def _sole_events(events: DataFrame) -> DataFrame:
+    """Per visitor, the ``sole`` event of which all their rows are copies, or else null.
+
+    Grouping by the name first leaves only numbers to aggregate over the many rows.
+    """
+    numbers = (F.max(name).alias(name) for name in EVENT_NUMBERS)
+    per_name = events.groupBy("visitorid", "event").agg(*numbers, all_copies().alias("copies"))
+    alone = (F.count("*") == 1) & F.bool_and("copies")
+    sole = F.when(alone, F.max(F.struct(EVENT_COLUMNS))).alias("sole")
+    return per_name.groupBy("visitorid").agg(sole)
 
 
 class VisitorGate:
     """Holds back a visitor's first event until a different one arrives.
 
-    The state is one row per visitor: the held event, or just the fact that they are active.
+    The state is one row per visitor: whether they are active, and the event that was held.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = schemas.table(*schemas.EVENTS, active=BooleanType())
-        self.visitors = KeyedTable(spark, path, schema, ["visitorid"])
-
-    def admit(self, events: DataFrame, batch: int, folder: str) -> DataFrame:
-        """The batch's distinct events of active visitors, and the held events that it releases.
-
-        Admitting the same batch again gives the same rows. They are stored in ``folder``.
-        """
-        arrived = events.select(cleaning.EVENT_COLUMNS).where(F.isnotnull("visitorid"))
-        known = self.visitors.read(before=batch)
-        if self.visitors.log.batches(before=batch):
-            present = arrived.select("visitorid").distinct()
-            known = materialize(known.join(present, "visitorid", "left_semi"), folder)
-        was_active = known.where("active").select("visitorid")
-        rows = arrived.unionByName(known.where(~F.col("active")).drop("active"))
-        one_off = cleaning.one_off_visitors(rows).join(was_active, "visitorid", "left_anti")
-        flagged = cleaning.with_visitor_activity(cleaning.distinct_events(rows), one_off)
-        flagged = materialize(flagged, folder)
-
-        released, held = flagged.where("active"), flagged.where(~F.col("active"))
-        active = released.select("visitorid", "active").distinct()
-        activated = active.join(was_active, "visitorid", "left_anti")
-        self.visitors.upsert(held.unionByName(activated, allowMissingColumns=True), batch)
-        return released.drop("active")
+        self.visitors = KeyedTable(spark, path, STANDING, ["visitorid"])
+
+    def admit(self, events: DataFrame, batch: int) -> Admission:
+        """Record a batch's visitors. Admitting the same batch again gives the same result."""
+        arrived = events.select(EVENT_COLUMNS).where(F.isnotnull("visitorid"))
+        present = arrived.select("visitorid").distinct()
+        known = self.visitors.read(before=batch).join(present, "visitorid", "left_semi")
+        held = F.coalesce("held", "sole")
+        standing = (
+            _sole_events(arrived)
+            .join(known, "visitorid", "left")
+            .where(~F.col("active").eqNullSafe(True))
+            .withColumns({"active": F.isnull("sole") | (F.col("sole") != held), "held": held})
+        )
+        self.visitors.upsert(standing, batch)
+
+        changed = self.visitors.upserted(batch).where(F.isnotnull("held"))
+        released = changed.where("active").select("held.*")
+        one_off = changed.where(~F.col("active")).select("held.*")
+        return Admission(arrived.unionByName(released), one_off)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import catalog, cleaning, coviews, features, ratings
+from shoptrail.operators import catalog, coviews, features, ratings
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
 from shoptrail.sources import feed
@@ -11,8 +11,7 @@ from shoptrail.sources.scratch import materialize
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each active visitor's activity totals, time span and conversion rates."""
-    distinct = cleaning.distinct_events(inputs.clicks(spark, data_dir))
-    return features.visitor_features(distinct, min_rows=2)
+    return features.visitor_features_from_clicks(inputs.clicks(spark, data_dir))
 
 
 USER_FEATURES_SQL = f"WITH {sql.CLEANED}, {sql.FEATURES} SELECT * FROM visitor_totals"
@@ -21,7 +20,7 @@ USER_FEATURES_SQL = f"WITH {sql.CLEANED}, {sql.FEATURES} SELECT * FROM visitor_t
 def item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each item's demand and conversion rates and attach its current attributes."""
     attributes = catalog.item_attributes(inputs.properties(spark, data_dir))
-    return features.item_features(inputs.cleaned_events(spark, data_dir), attributes)
+    return features.item_features(inputs.item_activity(spark, data_dir), attributes)
 
 
 ITEM_FEATURES_SQL = f"""WITH {sql.CLEANED}, {sql.FEATURES}, {sql.ATTRIBUTES}
@@ -30,7 +29,7 @@ SELECT * FROM item_totals LEFT JOIN attributes USING (itemid)"""
 
 def item_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the latest feed's popularity and sentiment next to each item's own demand."""
-    demand = features.item_demand(inputs.cleaned_events(spark, data_dir))
+    demand = features.item_demand(inputs.item_activity(spark, data_dir))
     records = materialize(feed.feed_records(inputs.feed_responses(spark, data_dir)))
     own = demand.select("itemid", "total_views", "total_purchases")
     return features.enrich_items(own, feed.latest_item_signals(records))
@@ -55,7 +54,7 @@ IMPLICIT_RATINGS_SQL = f"WITH {sql.CLEANED} SELECT * FROM interactions"
 
 def top_item_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each visitor's views of each of the 50 most viewed items."""
-    matrix = coviews.view_matrix_from_clicks(inputs.clicks(spark, data_dir))
+    matrix = coviews.view_matrix(inputs.item_activity(spark, data_dir))
     return coviews.top_item_views(matrix)
 
 
@@ -64,7 +63,7 @@ TOP_ITEM_VIEWS_SQL = f"WITH {sql.CLEANED}, {sql.FEATURES} SELECT * FROM top_view
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often pairs of the 50 most viewed items are viewed by the same visitor."""
-    matrix = coviews.view_matrix_from_clicks(inputs.clicks(spark, data_dir))
+    matrix = coviews.view_matrix(inputs.item_activity(spark, data_dir))
     return coviews.item_cooccurrence(matrix)
 
 

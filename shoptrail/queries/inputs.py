@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.models.factor_model import FactorModel
-from shoptrail.operators import cleaning, ratings, sampling
+from shoptrail.operators import activity, cleaning, ratings, sampling
 from shoptrail.plans.workspace import Workspace
 from shoptrail.sources.raw_zone import latest_only
 from shoptrail.sources.scratch import materialize, new_folder
@@ -52,6 +52,11 @@ def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(clicks(spark, data_dir))
 
 
+def item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned events counted per visitor and item."""
+    return activity.item_activity_from_clicks(clicks(spark, data_dir))
+
+
 def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-null implicit ratings."""
     return ratings.rated(ratings.ratings_from_clicks(clicks(spark, data_dir)))

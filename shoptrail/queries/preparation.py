@@ -157,9 +157,9 @@ FROM walks QUALIFY row_number() OVER (PARTITION BY categoryid ORDER BY len(trail
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the items, funnel and reach of every category, including all below it."""
-    events = cleaning.active_events(inputs.clicks(spark, data_dir))
+    activity = inputs.item_activity(spark, data_dir)
     attributes = catalog.item_attributes(inputs.properties(spark, data_dir))
-    return taxonomy.category_rollup(events, attributes, inputs.categories(spark, data_dir))
+    return taxonomy.category_rollup(activity, attributes, inputs.categories(spark, data_dir))
 
 
 CATEGORY_ROLLUP_SQL = f"""WITH RECURSIVE {_WALKS}, {sql.CLEANED}, {sql.ATTRIBUTES},

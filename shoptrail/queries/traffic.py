@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import exploration, popularity, ratings, sketches
+from shoptrail.operators import conversion, exploration, popularity, sketches
+from shoptrail.operators.activity import pair_activity
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
 from shoptrail.sources.scratch import new_folder
@@ -70,9 +71,7 @@ LEFT JOIN cleaned ON event = stage GROUP BY ALL"""
 
 def conversion_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far and how fast each visitor moves from viewing an item to buying it."""
-    clicks = inputs.clicks(spark, data_dir)
-    chains = ratings.without_one_off_visitors(exploration.conversion_chains(clicks), clicks)
-    return exploration.conversion_velocity(chains)
+    return conversion.conversion_velocity(inputs.clicks(spark, data_dir))
 
 
 CONVERSION_VELOCITY_SQL = f"""WITH {sql.CLEANED},
@@ -128,4 +127,4 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe visitor activity and item demand by approximate percentiles."""
-    return sketches.feature_quantiles(inputs.cleaned_events(spark, data_dir))
+    return sketches.feature_quantiles(pair_activity(inputs.cleaned_events(spark, data_dir)))

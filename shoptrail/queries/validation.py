@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.operators import catalog, cleaning, profiling, quality
+from shoptrail.operators import catalog, profiling, quality
+from shoptrail.operators.activity import pair_activity
 from shoptrail.plans.transform import feature_tables
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
@@ -270,9 +271,9 @@ FROM click_log WHERE {sql.UNKNOWN_EVENT} OR {sql.MISSING_ORDER}"""
 
 def warehouse_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the four feature tables against the warehouse's declared keys and types."""
-    events = materialize(cleaning.active_events(inputs.clicks(spark, data_dir)))
+    activity = materialize(pair_activity(inputs.cleaned_events(spark, data_dir)))
     attributes = catalog.item_attributes(inputs.properties(spark, data_dir))
-    return warehouse.check_tables(feature_tables(events, attributes))
+    return warehouse.check_tables(feature_tables(activity, attributes))
 
 
 WAREHOUSE_CONTRACT_SQL = f"""WITH {sql.CLEANED}, {sql.FEATURES}, {sql.ATTRIBUTES},

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()

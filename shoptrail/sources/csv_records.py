@@ -1,6 +1,7 @@
 """CSV lines as typed records, with each file's columns bound by the names in its own header."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,16 @@ from pyspark.sql.types import LongType, StructType
 
 from shoptrail import schemas
 from shoptrail.functions import csv_fields
+from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators import quality
 from shoptrail.operators.skew import skew_join
+from shoptrail.session import is_small
 
 FILE_KEY = schemas.SOURCE_FILE.names
 REPEATED_HEADER, BROKEN_QUOTING, EXTRA_FIELDS = "repeated_header", "broken_quoting", "extra_fields"
-MAX_BROADCAST_HEADER_BYTES = 32 << 20
+_EMPTY = "empty"
+# Headers up to this size in all are broadcast to the lines.
+MAX_HEADER_BYTES = 32 << 20
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -22,41 +27,42 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select(*FILE_KEY, F.col("line").alias("header"))
 
 
+def _reason() -> Column:
+    """Why a line next to its file's header and width is no record; null if it is one."""
+    line = F.col("line")
+    return (
+        F.when(line == "", _EMPTY)
+        .when(line == F.col("header"), REPEATED_HEADER)
+        .when(csv_fields.breaks_quoting(line), BROKEN_QUOTING)
+        .when(csv_fields.has_more_fields(line, F.col("width")), EXTRA_FIELDS)
+    )
+
+
+def _position(name: str | Column) -> Column:
+    """Where a file's header has the column, counted from 0; -1 if nowhere."""
+    return F.array_position(F.split("header", ","), name).cast("int") - 1
+
+
 class CsvLines:
-    """The lines of some CSV files, header lines included, each next to its file's header.
+    """The lines of some CSV files, header lines included, and the header of each file.
 
-    ``headers`` has one row per file: the columns that identify it, and ``header``. ``lines`` has
-    the same identifying columns and ``line``.
+    ``lines`` has ``line`` and the columns that tell its file. ``headers`` has one row per file
+    with those columns, ``header``, and the ``labels`` by which results name the file.
     """
 
-    def __init__(self, lines: DataFrame, headers: DataFrame):
-        self.file_key = [name for name in headers.columns if name != "header"]
-        size = headers.select(F.sum(F.octet_length(F.concat(*headers.columns)))).first()[0]
-        if (size or 0) <= MAX_BROADCAST_HEADER_BYTES:
-            headed = lines.join(F.broadcast(headers), self.file_key)
-        else:
-            headed = skew_join(lines, headers, self.file_key)
-        line = F.col("line")
-        reason = (
-            F.when(line == F.col("header"), REPEATED_HEADER)
-            .when(csv_fields.breaks_quoting(line), BROKEN_QUOTING)
-            .when(F.size("fields") > F.size("names"), EXTRA_FIELDS)
-        )
-        # The one-row generator keeps Spark from splitting the line again in every later filter.
-        parts = F.struct(
-            csv_fields.split_fields(line).alias("fields"), F.split("header", ",").alias("names")
-        )
-        self._lines = headed.select("*", F.inline(F.array(parts))).withColumn("reason", reason)
-        self._is_record = (line != "") & F.isnull("reason")
+    def __init__(self, lines: DataFrame, headers: DataFrame, labels: Sequence[str]):
+        self._lines, self._labels = lines, list(labels)
+        self._keys = [name for name in lines.columns if name != "line"]
+        self._headers = headers.select(*dict.fromkeys([*self._keys, *labels]), "header")
 
     @classmethod
     def from_numbered_lines(cls, lines: DataFrame) -> "CsvLines":
         """The files held in a table of lines, in which line 1 is a file's header."""
-        return cls(lines, file_headers(lines))
+        return cls(lines.select(*FILE_KEY, "line"), file_headers(lines), FILE_KEY)
 
     @classmethod
     def from_files(cls, spark: SparkSession, paths: str | list[str]) -> "CsvLines":
-        """Any CSV files, identified by ``file_path``."""
+        """Any CSV files, named by ``file_path``."""
         text = spark.read.text(paths).select("_metadata.*", F.col("value").alias("line"))
         headers = (
             text.where(F.col("file_block_start") == 0)
@@ -64,7 +70,7 @@ class CsvLines:
             .groupBy("file_path")
             .agg(F.min_by("line", "position").alias("header"))
         )
-        return cls(text.select("file_path", "line"), headers)
+        return cls(text.select("file_path", "line"), headers, ["file_path"])
 
     def records(self, schema: StructType) -> DataFrame:
         """One row per sound line, with its file and the schema's integer and text columns.
@@ -72,42 +78,57 @@ class CsvLines:
         Unknown columns are ignored. Absent columns, the rest of a short line and integers that
         do not parse are null.
         """
-        texts = self._lines.where(self._is_record).select(
-            *self.file_key, *(self._text(name).alias(name) for name in schema.names)
-        )
-        return texts.withColumns(
-            {name: csv_fields.to_integer(F.col(name)) for name in _integer_columns(schema)}
+        positions = {name: _position(name) for name in schema.names}
+        return (
+            self._with_headers(positions)
+            .where(_reason().isNull())
+            .withColumn("fields", csv_fields.split_fields(F.col("line")))
+            .withColumns({name: F.get("fields", name) for name in positions})
+            .withColumns({name: csv_fields.field_text(F.col(name)) for name in positions})
+            .withColumns({name: csv_fields.to_integer(F.col(name)) for name in _integers(schema)})
+            .select(*self._labels, *schema.names)
         )
 
     def rejected(self) -> DataFrame:
         """Each file's damaged lines with their ``reason`` and number of ``copies``."""
-        damaged = self._lines.where((F.col("line") != "") & F.isnotnull("reason"))
+        judged = self._with_headers({}).withColumn("reason", _reason())
         rightful_header = (F.col("reason") == REPEATED_HEADER).cast("long")
         return (
-            damaged.groupBy(*self.file_key, "line", "reason")
+            judged.where(F.col("reason") != _EMPTY)
+            .groupBy(*self._labels, "line", "reason")
             .agg((F.count("*") - rightful_header).alias("copies"))
             .where(F.col("copies") > 0)
         )
 
     def type_errors(self, expected: Mapping[str, StructType] = schemas.SOURCE_SCHEMAS) -> DataFrame:
         """Per snapshot, source type and integer column: its values, and those that do not fit."""
-        integers = _per_source({name: _integer_columns(kind) for name, kind in expected.items()})
-        values = self._lines.withColumn("is_record", self._is_record).withColumn(
-            "column_name", F.explode(integers)
+        names = _per_source({source: _integers(schema) for source, schema in expected.items()})
+        columns = F.transform(
+            names, lambda name: F.struct(name.alias("column_name"), _position(name).alias("place"))
         )
-        value = F.when(F.col("is_record"), self._text(F.col("column_name")))
-        bad = F.count("value") - F.count(csv_fields.to_integer(F.col("value")))
+        fields = F.when(_reason().isNull(), csv_fields.split_fields(F.col("line")))
+        bad = F.count("text") - F.count(csv_fields.to_integer(F.col("text")))
         return (
-            values.withColumn("value", value)
+            self._with_headers({"columns": columns})
+            .withColumn("fields", fields)
+            .select("snapshot_id", "source_type", "fields", F.inline("columns"))
+            .withColumn("text", csv_fields.field_text(F.get("fields", "place")))
             .groupBy("snapshot_id", "source_type", "column_name")
-            .agg(F.count("value").alias("value_count"), bad.alias("bad_count"))
+            .agg(F.count("text").alias("value_count"), bad.alias("bad_count"))
             .withColumn("status", quality.status(F.col("bad_count"), quality.FAIL))
         )
 
-    @staticmethod
-    def _text(name: str | Column) -> Column:
-        position = F.array_position("names", name).cast("int")
-        return csv_fields.field_text(F.get("fields", position - 1))
+    def _with_headers(self, per_file: dict[str, Column]) -> DataFrame:
+        """The lines next to their file's header, its width and other columns derived from it."""
+        files = self._headers.withColumns({"width": F.size(F.split("header", ",")), **per_file})
+        if self._headers_fit_broadcast:
+            return self._lines.join(F.broadcast(files), self._keys)
+        return skew_join(self._lines, files, self._keys)
+
+    @cached_property
+    def _headers_fit_broadcast(self) -> bool:
+        size = sum_or_zero(F.octet_length(F.concat(*self._headers.columns)))
+        return is_small(self._headers) or self._headers.agg(size).first()[0] <= MAX_HEADER_BYTES
 
 
 def header_drift(
@@ -130,7 +151,7 @@ def header_drift(
     )
 
 
-def _integer_columns(schema: StructType) -> list[str]:
+def _integers(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, LongType)]
 
 

@@ -9,13 +9,15 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.sources import storage
 
+Note = Mapping[str, Any]
+
 DELETED = "_deleted"
 MAX_PENDING_BATCHES = 16
 
@@ -26,17 +28,18 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
+    @property
+    def file_pattern(self) -> str:
+        """Matches the loaded batches, for a stream that follows this table."""
+        return f"{self.path}/batch-*"
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the loaded batches, ascending."""
         names = storage.list_names(self.spark, self.path)
         numbers = (int(name.removeprefix("batch-")) for name in names if name.startswith("batch-"))
         return sorted(number for number in numbers if before is None or number < before)
 
-    def next_batch(self) -> int:
-        """The number after the last loaded one; the first is 1."""
-        return max(self.batches(), default=0) + 1
-
-    def append(self, rows: DataFrame, batch: int, note: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int, note: Note | None = None) -> None:
         """Load a batch unless it is there. Its note becomes visible together with its rows."""
         if storage.exists(self.spark, self._folder(batch)):
             return
@@ -46,7 +49,7 @@ class AppendTable:
             storage.write_json(self.spark, f"{staged}/_note.json", note)
         storage.publish_folder(self.spark, staged, self._folder(batch))
 
-    def note(self, batch: int) -> dict[str, Any]:
+    def note(self, batch: int) -> Note:
         """The note stored with a batch."""
         return storage.read_json(self.spark, f"{self._folder(batch)}/_note.json")
 
@@ -56,12 +59,9 @@ class AppendTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
-
-    @property
-    def file_pattern(self) -> str:
-        """Matches the loaded batches, for a stream that follows this table."""
-        return f"{self.path}/batch-*"
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        # The limit lets Spark drop the joins of a first load while it plans them.
+        return rows if batches else rows.limit(0)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:010d}"
@@ -70,55 +70,65 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per non-null key, kept current by upserts.
 
-    An upsert writes only the changed rows. After ``MAX_PENDING_BATCHES`` of them the whole table
-    is written again, which bounds the work of a read. Older batches are left for retention rules.
+    An upsert writes only the changed rows. After ``MAX_PENDING_BATCHES`` of them a whole copy is
+    written too, which bounds the work of a read. Older batches are left for retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.columns, self.keys = schema.names, list(keys)
-        stored = schemas.table(*schema, _batch=schemas.LONG, _deleted=BooleanType())
-        self.log = AppendTable(spark, path, stored)
+        tagged = schemas.table(*schema, _batch=schemas.LONG, _deleted=schemas.FLAG)
+        self._changes = AppendTable(spark, f"{path}/changes", tagged)
+        self._copies = AppendTable(spark, f"{path}/copies", schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        live = self._live_batches(before)
-        base = self.log.read_batches(live[:1]).select(self.columns)
-        return self._apply(base, self.log.read_batches(live[1:])) if live[1:] else base
+    def batches(self) -> list[int]:
+        """The numbers of the loaded batches, ascending."""
+        return sorted({*self._changes.batches(), *self._copies.batches()})
+
+    def note(self, batch: int) -> Note:
+        """The note stored with a batch."""
+        return (self._changes if batch in self._changes.batches() else self._copies).note(batch)
 
-    def replace(self, rows: DataFrame, batch: int, note: Mapping[str, Any] | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int, note: Note | None = None) -> None:
         """Make the rows the table's whole content."""
-        self.log.append(self._tagged(rows, batch), batch, {**(note or {}), "whole": True})
+        self._copies.append(rows, batch, note)
 
-    def upsert(self, changes: DataFrame, batch: int, note: Mapping[str, Any] | None = None) -> None:
+    def upsert(self, changes: DataFrame, batch: int, note: Note | None = None) -> None:
         """Insert or replace one row per key; a true ``DELETED`` column removes the key."""
-        live = self._live_batches(batch)
-        changes = self._tagged(changes, batch)
-        if not live:
-            self.replace(changes.where(~F.col(DELETED)), batch, note)
-        elif len(live) <= MAX_PENDING_BATCHES:
-            self.log.append(changes, batch, {**(note or {}), "whole": False})
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        tagged = changes.withColumns({"_batch": F.lit(batch), DELETED: deleted})
+        self._changes.append(tagged.select(self._changes.schema.names), batch, note)
+        if len(self._copy_and_pending(before=batch + 1)[1]) > MAX_PENDING_BATCHES:
+            self.replace(self.read(before=batch + 1), batch)
+
+    def upserted(self, batch: int) -> DataFrame:
+        """The rows that an upsert inserted or replaced."""
+        return self._kept(self._changes.read_batches([batch]))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a batch."""
+        copy, pending = self._copy_and_pending(before)
+        if pending and not copy:
+            base, pending = self.upserted(pending[0]), pending[1:]
         else:
-            base = self.log.read_batches(live[:1]).select(self.columns)
-            pending = changes.unionByName(self.log.read_batches(live[1:]))
-            self.replace(self._apply(base, pending), batch, note)
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        """The last whole copy of the table and the changes loaded since."""
-        live = []
-        for batch in reversed(self.log.batches(before)):
-            live.insert(0, batch)
-            if self.log.note(batch)["whole"]:
-                break
-        return live
-
-    def _tagged(self, rows: DataFrame, batch: int) -> DataFrame:
-        deleted: Column = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        number = F.lit(batch).cast("long")
-        return rows.select(*self.columns, number.alias("_batch"), deleted.alias(DELETED))
-
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.columns, DELETED), "_batch").alias("row")
-        changed = changes.groupBy(self.keys).agg(newest).select("row.*")
-        untouched = base.join(changes.select(self.keys), self.keys, "left_anti")
-        kept = changed.where(~F.col(DELETED)).select(self.columns)
-        return kept.unionByName(untouched)
+            base = self._copies.read_batches(copy)
+        if not pending:
+            return base
+        changes = self._changes.read_batches(pending)
+        untouched = base.join(changes, self.keys, "left_anti")
+        if len(pending) > 1:
+            newest = F.max_by(F.struct(changes.columns), "_batch").alias("row")
+            changes = changes.groupBy(self.keys).agg(newest).select("row.*")
+        return self._kept(changes).unionByName(untouched)
+
+    def _copy_and_pending(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The last whole copy, if there is one, and the upserts since."""
+        copy = self._copies.batches(before)[-1:]
+        return copy, [batch for batch in self._changes.batches(before) if not copy or batch > copy[0]]
+
+    def _kept(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(DELETED)).select(self.columns)
+
+
+def next_batch(table: AppendTable | KeyedTable) -> int:
+    """The number after the last loaded one; the first is 1."""
+    return max(table.batches(), default=0) + 1

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources import storage, task_files
-from shoptrail.sources.incremental import AppendTable
+from shoptrail.sources.csv_records import CsvLines
+from shoptrail.sources.incremental import AppendTable, next_batch
 
 logger = logging.getLogger(__name__)
 
@@ -96,6 +97,8 @@ class RawZone:
         self.spark = spark
         self.folder = storage.qualified(spark, f"{root}/raw")
         self.manifest = AppendTable(spark, f"{root}/manifest", schemas.MANIFEST)
+        self._listed_batches: list[int] = []
+        self._snapshots: dict[str, list[str]] = {}
 
     def land_lines(self, lines: DataFrame) -> None:
         """Land the files held in a table of numbered lines. Landed snapshots are skipped."""
@@ -150,7 +153,10 @@ class RawZone:
 
     def snapshots(self) -> dict[str, list[str]]:
         """Each source type's landed snapshots, oldest first."""
-        return snapshot_ids(self.manifest.read()) if self.manifest.batches() else {}
+        if (batches := self.manifest.batches()) != self._listed_batches:
+            self._snapshots = snapshot_ids(self.manifest.read_batches(batches))
+            self._listed_batches = batches
+        return self._snapshots
 
     def latest_snapshots(self, source_types: Sequence[str]) -> dict[str, str]:
         """The greatest landed snapshot of each of the source types; fails if one has none."""
@@ -164,15 +170,19 @@ class RawZone:
         latest = in_snapshots({name: ids[-1:] for name, ids in self.snapshots().items()})
         return self.manifest.read().drop("header").withColumn("is_latest", latest)
 
-    def read_lines(self, source_type: str, ids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """All lines of some snapshots of a source type, and the header of each of their files."""
+    def open(
+        self, source_type: str, ids: Sequence[str], files: DataFrame | None = None
+    ) -> CsvLines:
+        """Some snapshots of a source type: all their files, or those among some manifest rows."""
         text = self.spark.read.text([f"{self.folder}/{source_type}/{name}" for name in ids])
         # Spark reports paths URL-encoded, but with a plus sign standing for itself.
-        path = F.col("_metadata.file_path")
+        path = whole_file(F.substring_index("_metadata.file_path", "/", -2))
         decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        key = _file_key(F.when(path.contains("%"), decoded).otherwise(path))
-        headers = self.manifest.read().where(in_snapshots({source_type: ids}))
-        return text.select(*key, F.col("value").alias("line")), headers.select(*FILE_KEY, "header")
+        lines = text.select(F.when(path.contains("%"), decoded).otherwise(path), "value")
+        files = self.manifest.read() if files is None else files
+        wanted = files.where(in_snapshots({source_type: ids}))
+        headers = wanted.withColumn("path", F.concat_ws("/", "snapshot_id", "file_name"))
+        return CsvLines(lines.toDF("path", "line"), headers, FILE_KEY)
 
     def _record(self, segments: DataFrame) -> None:
         files = segments.groupBy(*_file_key(F.col("path"))).agg(
@@ -180,4 +190,4 @@ class RawZone:
             (F.sum("line_count") - 1).alias("row_count"),
             F.sum("size_bytes").alias("size_bytes"),
         )
-        self.manifest.append(files, self.manifest.next_batch())
+        self.manifest.append(files, next_batch(self.manifest))

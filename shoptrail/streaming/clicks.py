@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions import times
-from shoptrail.functions.events import funnel_counts
+from shoptrail.functions.events import FUNNEL, funnel_counts
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators import cleaning, features, quality, sessions
 from shoptrail.plans.visitor_gate import VisitorGate
 from shoptrail.sources.incremental import DELETED, AppendTable, KeyedTable
 from shoptrail.sources.tables import stream_files
-from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.job import StreamJob, UpsertJob
 
 HOURLY_ACTIVITY = schemas.table(
     window_start=schemas.TIME,
-    **dict.fromkeys(("event_count", *sessions.FUNNEL, "unique_visitors"), schemas.LONG),
+    **dict.fromkeys(("event_count", *FUNNEL, "unique_visitors"), schemas.LONG),
 )
 LEDGER = schemas.table(check_name=schemas.TEXT, status=schemas.TEXT, observed=schemas.LONG)
 
@@ -44,7 +44,7 @@ def _running_funnel(
     rows = events.select(key, "event").unionByName(newcomers, allowMissingColumns=True)
     return rows.groupBy(key).agg(
         F.count_if(F.isnull("visitorid")).alias("event_count"),
-        *funnel_counts(*funnel),
+        *funnel_counts(funnel),
         F.count("visitorid").alias("unique_visitors"),
     )
 
@@ -60,8 +60,9 @@ class CleanEvents(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return cleaning.distinct_events(stream.where(F.isnotnull("visitorid")))
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
-        self._table.append(cleaning.finish_events(self._gate.admit(rows, batch, scratch)), batch)
+    def write(self, rows: DataFrame, batch: int) -> None:
+        active = cleaning.without_events_of(*self._gate.admit(rows, batch))
+        self._table.append(cleaning.finish_events(active), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -71,44 +72,27 @@ class CleanEvents(StreamJob):
         return stream_files(self.spark, self._table.file_pattern, schemas.CLEAN_EVENTS)
 
 
-class ItemDemand(StreamJob):
+class ItemDemand(UpsertJob):
     """Upserts each item's demand features from the stream of ``CleanEvents.follow``."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/items", schemas.ITEM_DEMAND, ["itemid"])
+        super().__init__(spark, folder, schemas.ITEM_DEMAND, "itemid")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = stream.where(F.isnotnull("itemid"))
-        return _running_funnel(events, events, "itemid", features.ITEM_FUNNEL)
+        totals = _running_funnel(events, events, "itemid", features.ITEM_FUNNEL)
+        return features.with_item_rates(totals)
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
-        self._table.upsert(features.with_item_rates(rows), batch)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-class HourlyActivity(StreamJob):
+class HourlyActivity(UpsertJob):
     """Upserts each clock hour's distinct events, funnel and visitors, in event time."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/hours", HOURLY_ACTIVITY, ["window_start"])
+        super().__init__(spark, folder, HOURLY_ACTIVITY, "window_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         distinct = with_hour(cleaning.distinct_events(stream))
-        return _running_funnel(distinct, with_hour(stream), "window_start", sessions.FUNNEL)
-
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
-        self._table.upsert(rows, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        return _running_funnel(distinct, with_hour(stream), "window_start", FUNNEL)
 
 
 class QualityLedger(StreamJob):
@@ -133,11 +117,11 @@ class QualityLedger(StreamJob):
         both = stream.withColumn("raw", F.lit(True)).unionByName(firsts).groupBy("raw")
         return both.agg(F.count("*").alias("rows"), *quality.observe(self._row_checks))
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         self._table.replace(self._ledger(rows), batch)
 
     def read(self) -> DataFrame:
-        if self._table.log.batches():
+        if self._table.batches():
             return self._table.read()
         return self._ledger(self.transform(self.spark.createDataFrame([], schemas.EVENTS)))
 
@@ -163,10 +147,13 @@ class VisitorSessions(StreamJob):
         usable = F.isnotnull("visitorid") & times.valid_ms().isNotNull()
         return cleaning.distinct_events(stream.where(usable))
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return sessions.session_fragments(rows)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
         present = rows.select("visitorid").distinct()
         stored = self._table.read(before=batch).join(present, "visitorid", "left_semi")
-        merged = sessions.merge_sessions(stored.unionByName(sessions.session_fragments(rows)))
+        merged = sessions.merge_sessions(stored.unionByName(rows))
         sizes = stored.select(*self._table.keys, F.col("event_count").alias("stored_count"))
         changed = ~F.col("event_count").eqNullSafe(F.col("stored_count"))
         changes = merged.join(sizes, self._table.keys, "full").where(changed)

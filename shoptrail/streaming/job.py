@@ -4,7 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from shoptrail.sources.incremental import KeyedTable
 from shoptrail.sources.scratch import working_folder
 
 
@@ -24,9 +26,13 @@ class StreamJob(ABC):
         """The part of the job that runs on the stream, with Spark's state store."""
         return stream
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """Reduce one batch of transformed rows to what ``write`` needs."""
+        return rows
+
     @abstractmethod
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
-        """Load one batch of transformed rows. ``scratch`` is a folder that lasts for the batch."""
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Load one batch, which may be read any number of times."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -50,9 +56,32 @@ class StreamJob(ABC):
         return self.read()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        # Storing the batch runs its stateful operators exactly once, however often ``write``
-        # reads the rows, and also on a replay that has nothing left to load.
-        with working_folder(self.spark, "batch") as scratch:
-            rows.write.parquet(f"{scratch}/rows")
-            stored = self.spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
-            self.write(stored, batch, scratch)
+        # Storing the batch runs its stateful operators exactly once, even on a replay that has
+        # nothing left to load. Reading it in the job's own session brings adaptive execution back.
+        condensed = self.condense(rows)
+        with working_folder(self.spark, "batch") as folder:
+            condensed.write.parquet(folder)
+            self.write(self.spark.read.schema(condensed.schema).parquet(folder), batch)
+
+
+class UpsertJob(StreamJob):
+    """A job whose ``transform`` is a running aggregate per key, kept in one table."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
+        super().__init__(spark, folder)
+        self._table = KeyedTable(spark, f"{folder}/table", schema, [key])
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        self._table.upsert(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        # An upsert reads its rows just once, so only a replayed batch needs storing first.
+        if batch in self._table.batches():
+            super()._run_batch(rows, batch)
+        else:
+            self.write(rows, batch)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.functions import times
 from shoptrail.functions.events import funnel_counts
-from shoptrail.operators.sessions import FUNNEL
 from shoptrail.session import run_together
 from shoptrail.sources.incremental import AppendTable
 from shoptrail.streaming.clicks import HOURLY_ACTIVITY, with_hour
@@ -40,7 +39,7 @@ class PublishedHours(StreamJob):
         self._open = AppendTable(spark, f"{folder}/open", schemas.EVENTS)
         self._hours = AppendTable(spark, f"{folder}/hours", HOURLY_ACTIVITY)
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         previous = self._open.batches(before=batch)[-1:]
         closed = self._open.note(*previous)["closed_ms"] if previous else -times.MAX_EPOCH_MS
         # A replay must judge by the time of the first attempt, to divert the same rows.
@@ -58,7 +57,7 @@ class PublishedHours(StreamJob):
         hours = with_hour(events.where(at < closed)).groupBy("window_start")
         finished = hours.agg(
             F.count("*").alias("event_count"),
-            *funnel_counts(*FUNNEL),
+            *funnel_counts(),
             F.count_distinct("visitorid").alias("unique_visitors"),
         )
         run_together(

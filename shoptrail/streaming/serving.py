@@ -7,50 +7,32 @@ from shoptrail.feature_store.views import FeatureView
 from shoptrail.models.factor_model import FactorModel
 from shoptrail.operators import catalog
 from shoptrail.operators.skew import skew_join
-from shoptrail.sources.incremental import DELETED, AppendTable, KeyedTable
-from shoptrail.streaming.job import StreamJob
+from shoptrail.sources.incremental import DELETED, AppendTable
+from shoptrail.streaming.job import StreamJob, UpsertJob
 
 
-class OnlineFeatures(StreamJob):
+class OnlineFeatures(UpsertJob):
     """Upserts a view's newest row per entity. A late, older row never replaces a newer one."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, view: FeatureView):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, view.schema, view.entity)
         self._view = view
-        self._table = KeyedTable(spark, f"{folder}/{view.name}", view.schema, [view.entity])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._view.newest(stream)
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
-        self._table.upsert(rows, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
-class ItemAttributes(StreamJob):
+class ItemAttributes(UpsertJob):
     """Applies the catalog's changes to the attribute table, deleting items left without any.
 
     The state remembers a deleted item's newest nulls, so an older value cannot bring it back.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/attributes", schemas.ITEM_ATTRIBUTES, ["itemid"])
+        super().__init__(spark, folder, schemas.ITEM_ATTRIBUTES, "itemid")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return catalog.pivot_properties(stream)
-
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
-        self._table.upsert(rows.withColumn(DELETED, catalog.lacks_attributes()), batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        return catalog.pivot_properties(stream).withColumn(DELETED, catalog.lacks_attributes())
 
 
 class RequestAnswers(StreamJob):
@@ -70,7 +52,7 @@ class RequestAnswers(StreamJob):
         schema = schemas.table(schemas.REQUESTS["request_id"], *view.features, score=schemas.DOUBLE)
         self._table = AppendTable(spark, f"{folder}/answers", schema)
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         described = skew_join(rows, self._online, [self._entity], "left")
         self._table.append(self._model.score(described, profile=rows), batch)
 

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.session import run_together
-from shoptrail.sources.csv_records import CsvLines
 from shoptrail.sources.incremental import AppendTable
 from shoptrail.sources.raw_zone import FILE_KEY, RawZone, snapshot_ids
 from shoptrail.sources.tables import stream_files
@@ -45,10 +44,9 @@ class SnapshotLoad(StreamJob):
         schema = schemas.table(*schemas.SOURCE_FILE, *_columns(source_type))
         return AppendTable(self.spark, f"{self.folder}/records/{source_type}", schema)
 
-    def write(self, rows: DataFrame, batch: int, scratch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         def load(source_type: str, ids: list[str]) -> DataFrame:
-            lines, _ = self._raw.read_lines(source_type, ids)
-            files = CsvLines(lines, rows.select(*FILE_KEY, "header"))
+            files = self._raw.open(source_type, ids, rows)
             self.records(source_type).append(files.records(_columns(source_type)), batch)
             return files.rejected()
 

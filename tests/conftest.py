@@ -8,6 +8,21 @@ import pytest
 from shoptrail.session import build_session
 from tests.odd_tables import odd_rows, write_tables
 
+TINY_LIMITS = {
+    "operators.skew.MIN_ROWS_PER_SHARD": 5,
+    "operators.matching.MAX_BROADCAST_BYTES": 1_000,
+    "operators.matching.CANDIDATES_PER_TASK": 4,
+    "operators.matching.QUERIES_PER_TASK": 10,
+    "operators.coviews.BASKET_ITEMS": 4,
+    "operators.coviews.MAX_BROAD_VISITORS": 3,
+    "operators.coviews.VISITORS_PER_SHARD": 6,
+    "operators.coviews.PRODUCTS_PER_BLOCK": 50,
+    "sources.raw_zone.LINES_PER_SEGMENT": 17,
+    "sources.raw_zone.BYTES_PER_SEGMENT": 100,
+    "sources.csv_records.MAX_HEADER_BYTES": 0,
+    "sources.incremental.MAX_PENDING_BATCHES": 1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -49,22 +64,7 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def large_scale_plans(spark, monkeypatch):
     """Shrinks every size limit, so that small tables take the paths meant for huge ones."""
-    limits = {
-        "operators.skew.ROWS_PER_SHARD": 5,
-        "operators.skew.MAX_HOT_KEYS": 6,
-        "operators.matching.MAX_BROADCAST_BYTES": 1_000,
-        "operators.matching.CANDIDATES_PER_TASK": 4,
-        "operators.matching.QUERIES_PER_TASK": 10,
-        "operators.coviews.BASKET_ITEMS": 4,
-        "operators.coviews.MAX_BROAD_VISITORS": 3,
-        "operators.coviews.VISITORS_PER_SHARD": 6,
-        "operators.coviews.PRODUCTS_PER_BLOCK": 50,
-        "sources.raw_zone.LINES_PER_SEGMENT": 17,
-        "sources.raw_zone.BYTES_PER_SEGMENT": 100,
-        "sources.csv_records.MAX_BROADCAST_HEADER_BYTES": 0,
-        "sources.incremental.MAX_PENDING_BATCHES": 1,
-    }
-    for name, value in limits.items():
+    for name, value in TINY_LIMITS.items():
         monkeypatch.setattr(f"shoptrail.{name}", value)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
