@@ -1,23 +1,49 @@
-"""Moving blocks of vectors between Arrow and NumPy, for the code that runs inside tasks."""
+"""Blocks of vectors inside tasks: between Arrow and NumPy, and their weighted sums."""
 
 import numpy as np
 import pyarrow as pa
 
+# A packed vector is its doubles' bytes. Spark copies those at once, but an array entry by entry.
+PACKED = "id long, vector binary"
 # Gathering this many vectors at a time keeps the working set in the processor's cache.
-_CELLS_PER_STEP = 4_096
+_CELLS_PER_STEP = 1_024
+_BYTES_PER_BATCH = 4 << 20
 
+ArrowColumn = pa.Array | pa.ChunkedArray
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+
+def _whole(column: ArrowColumn) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def to_matrix(vectors: ArrowColumn, width: int) -> np.ndarray:
     """A column of equally long arrays as the rows of a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(-1, width)
+    return _whole(vectors).flatten().to_numpy().reshape(len(vectors), width)
+
+
+def to_arrays(matrix: np.ndarray) -> pa.Array:
+    """A matrix's rows as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def pack(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
+    """A matrix as ``PACKED`` rows, in batches of a moderate size."""
+    row_bytes = 8 * matrix.shape[1]
+    chunks = []
+    for rows in np.array_split(matrix, 1 + matrix.nbytes // _BYTES_PER_BATCH):
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * row_bytes
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))]
+        chunks.append(pa.Array.from_buffers(pa.binary(), len(rows), buffers))
+    return pa.table({"id": ids, "vector": pa.chunked_array(chunks)})
 
 
-def to_batch(ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``id`` and ``vector``."""
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.record_batch({"id": ids, "vector": pa.ListArray.from_arrays(offsets, matrix.ravel())})
+def unpack(vectors: ArrowColumn, width: int) -> np.ndarray:
+    """A column of packed vectors as the rows of a matrix."""
+    whole = _whole(vectors.cast(pa.large_binary()))
+    _, offsets, data = whole.buffers()
+    start = np.frombuffer(offsets, np.int64)[whole.offset]
+    return np.frombuffer(data, np.float64, len(whole) * width, start).reshape(len(whole), width)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -33,7 +59,7 @@ def weighted_sums(
     ``targets`` holds every number from 0 to its maximum. Those hit equally often are multiplied
     together as one dense stack.
     """
-    by_target = np.argsort(targets, kind="stable")
+    by_target = np.argsort(targets)
     counts = np.bincount(targets)
     starts = np.cumsum(counts) - counts
     by_count = np.argsort(counts, kind="stable")
@@ -44,5 +70,5 @@ def weighted_sums(
         for first in range(0, len(equals), step):
             rows = equals[first : first + step]
             cells = by_target[starts[rows, None] + np.arange(count)]
-            sums[rows] = np.einsum("rc,rcw->rw", weights[cells], vectors[sources[cells]])
+            sums[rows] = np.einsum("rc,rcw->rw", weights[cells], vectors.take(sources[cells], 0))
     return sums

@@ -37,7 +37,7 @@ def time_literal(moment: datetime) -> Column:
 
 def valid_ms(name: str = "timestamp") -> Column:
     """The column's epoch milliseconds, null where they are no valid time."""
-    return F.when(F.col(name).between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.col(name))
+    return F.expr(f"if({name} >= -{MAX_EPOCH_MS} AND {name} <= {MAX_EPOCH_MS}, {name}, null)")
 
 
 def to_time(millis: Column) -> Column:

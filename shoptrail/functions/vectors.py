@@ -1,43 +1,33 @@
-"""Arithmetic on ``array<double>`` columns of a known width.
-
-The expressions are written out per component, because Spark compiles those and only interprets
-``zip_with`` and ``aggregate``.
-"""
+"""Arithmetic on ``array<double>`` columns."""
 
 from collections.abc import Sequence
+from operator import add, mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def scaled(vector: str, weights: Sequence[float]) -> Column:
+def scaled(vector: Column | str, weights: Sequence[float]) -> Column:
     """The vector with each component multiplied by its weight."""
-    terms = (f"{vector}[{i}] * {float(weight)!r}D" for i, weight in enumerate(weights))
-    return F.expr(f"array({', '.join(terms)})")
-
-
-def divided(vector: str, divisor: str, width: int) -> Column:
-    """The vector with each component divided by the ``divisor`` column."""
-    return F.expr(f"array({', '.join(f'{vector}[{i}] / {divisor}' for i in range(width))})")
+    literal = F.expr(f"array({', '.join(f'{float(weight)!r}D' for weight in weights)})")
+    return F.zip_with(vector, literal, mul)
 
 
-def weighted_dot(left: str, weights: Sequence[float], right: str) -> Column:
-    """The sum over components of left x weight x right."""
-    terms = (f"{left}[{i}] * {float(w)!r}D * {right}[{i}]" for i, w in enumerate(weights))
-    return F.expr(" + ".join(terms))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two vectors, summed in component order."""
+    return F.aggregate(F.zip_with(left, right, mul), F.lit(0.0), add)
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The inner product of two vectors, in their own element type."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(width)))
+def norm(vector: Column | str) -> Column:
+    """The vector's Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part))
 
 
-def norm(vector: str, width: int) -> Column:
-    """The vector's Euclidean length."""
-    return F.sqrt(dot(vector, vector, width))
+def unit(vector: Column | str) -> Column:
+    """The vector divided by its length; the components of a zero vector become null."""
+    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), F.try_divide)
 
 
-def vector_sum(vector: str, width: int, weight: str = "1") -> Column:
-    """An aggregate that adds up vectors, each times the ``weight`` column, combining map-side."""
-    terms = (f"sum({weight} * {vector}[{i}])" for i in range(width))
-    return F.expr(f"array({', '.join(terms)})")
+def weighted_sum(vector: str, weight: str, width: int) -> Column:
+    """An aggregate that adds up vectors, each times its weight, and combines map-side."""
+    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}])' for i in range(width))})")

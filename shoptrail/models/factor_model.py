@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.vectors import scaled, weighted_dot
-from shoptrail.models.sparse import multiply
+from shoptrail.functions.vectors import dot, scaled, weighted_sum
 from shoptrail.operators.ratings import rated
 from shoptrail.operators.skew import skew_join
 from shoptrail.session import run_together
@@ -59,6 +58,10 @@ class FactorModel:
         table = pa.table({"component": range(1, self.rank + 1), "sigma": self.sigmas})
         return self.visitors.sparkSession.createDataFrame(table)
 
+    def tastes(self) -> DataFrame:
+        """The visitors with the sigmas multiplied into their factors."""
+        return self.visitors.withColumn("factors", scaled("factors", self.sigmas))
+
     def truncated(self, n_factors: int) -> "FactorModel":
         """The leading components, which for an SVD are the model of that size."""
         leading = F.slice("factors", 1, n_factors)
@@ -75,24 +78,20 @@ class FactorModel:
     def score(self, pairs: DataFrame, profile: DataFrame | None = None) -> DataFrame:
         """Add each row's ``score``, null if its visitor or its item has no vector."""
         profile = pairs if profile is None else profile
-        visitors = self.visitors.withColumnRenamed("factors", "_visitor")
+        visitors = self.tastes().withColumnRenamed("factors", "_visitor")
         items = self.items.withColumnRenamed("factors", "_item")
         joined = skew_join(pairs, visitors, ["visitorid"], "left", profile)
         joined = skew_join(joined, items, ["itemid"], "left", profile)
-        score = weighted_dot("_visitor", self.sigmas, "_item")
+        score = dot("_visitor", "_item")
         return joined.select(*pairs.columns, score.alias("score"))
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
-        """Vectors for the visitors that the model lacks, projected from their ratings of its items.
-
-        Known visitors are dropped after the sums, when each has one row and none is a hot key.
-        """
-        cells = rated(ratings).select(schemas.RATINGS.names).toDF("row", "col", "value")
-        sums = multiply(cells, self.items.toDF("id", "vector"), self.rank)
+        """Vectors for the visitors that the model lacks, from their stored ratings of its items."""
         inverses = [1 / sigma if sigma else 0 for sigma in self.sigmas]
-        folded = sums.select(
-            F.col("id").alias("visitorid"),
-            F.col("terms").alias("rated_items"),
-            scaled("vector", inverses).alias("factors"),
+        items = self.items.withColumn("factors", scaled("factors", inverses))
+        newcomers = skew_join(rated(ratings), self.visitors.select("visitorid"), ["visitorid"], "left_anti")
+        terms = skew_join(newcomers, items, ["itemid"], profile=ratings)
+        return terms.groupBy("visitorid").agg(
+            F.count("*").alias("rated_items"),
+            weighted_sum("factors", "implicit_rating", self.rank).alias("factors"),
         )
-        return folded.join(self.visitors, "visitorid", "left_anti")

@@ -33,6 +33,8 @@ class CandidateBlock:
         order = np.lexsort((ids, (vectors * np.sqrt(np.arange(2, width + 2))).sum(axis=1), -norms))
         self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
         self.by_id = np.argsort(self.ids)
+        self.sorted_ids = self.ids[self.by_id]
+        # Every candidate ties for a zero query, and equal vectors tie for every query.
         self.smaller_ids = np.argsort(self.by_id)
         position = np.arange(len(ids))
         differs = (self.vectors != np.roll(self.vectors, 1, axis=0)).any(axis=1)
@@ -43,9 +45,16 @@ class CandidateBlock:
         for batch in queries.to_batches(QUERIES_PER_STEP):
             vectors = to_matrix(batch["vector"], self.vectors.shape[1])
             ids, scores = self._best(vectors, batch["excluded"], k, slack)
-            rows, places = np.nonzero(scores > -np.inf)
-            columns = batch["query_id"].take(rows), places + 1, ids[rows, places], scores[rows, places]
-            yield pa.record_batch(list(columns), schema=MATCHES)
+            filled = rows, places = np.nonzero(scores > -np.inf)
+            columns = [batch["query_id"].take(rows), places + 1, ids[filled], scores[filled]]
+            yield pa.record_batch(columns, schema=MATCHES)
+
+    def _slabs(self) -> Iterator[slice]:
+        start = 0
+        while start < len(self.ids):
+            stop = start + min(max(start, FIRST_SLAB), LARGEST_SLAB)
+            yield slice(start, stop)
+            start = stop
 
     def _best(
         self, queries: np.ndarray, excluded: pa.ListArray, k: int, slack: float
@@ -53,30 +62,30 @@ class CandidateBlock:
         lengths = np.linalg.norm(queries, axis=1)
         barred_counts = excluded.value_lengths().fill_null(0).to_numpy()
         barred_rows = np.repeat(np.arange(len(queries)), barred_counts)
-        barred = self.by_id[np.searchsorted(self.ids, excluded.flatten(), sorter=self.by_id)]
+        barred = self.by_id[np.searchsorted(self.sorted_ids, excluded.flatten())]
+        # Of candidates that are bound to tie, only this many of the smallest ids can be listed.
+        depths = k + barred_counts
         best_ids = np.zeros((len(queries), k), dtype=np.int64)
         best_scores = np.full((len(queries), k), -np.inf)
 
-        start = 0
-        while start < len(self.ids):
-            stop = start + min(max(start, FIRST_SLAB), LARGEST_SLAB)
-            ceilings = lengths * self.norms[start]
+        for slab in self._slabs():
+            ceilings = lengths * self.norms[slab.start]
             searching = best_scores[:, -1] <= ceilings * (slack + ROUNDING)
-            active = np.flatnonzero(searching)
-            if not len(active):
+            if not searching.any():
                 break
-            scores = queries[active] @ self.vectors[start:stop].T
-            hit = (barred >= start) & (barred < stop) & searching[barred_rows]
-            scores[np.searchsorted(active, barred_rows[hit]), barred[hit] - start] = -np.inf
-            rows, cols = _contenders(scores, best_scores[active, -1], ceilings[active] * ROUNDING, k)
-            rows, cols = active[rows], cols + start
-
-            # Of candidates that are bound to tie, only the smallest ids can make the list.
-            ahead = np.where(lengths[rows] > 0, self.earlier_twins[cols], self.smaller_ids[cols])
-            possible = ahead < k + barred_counts[rows]
-            rows, cols = rows[possible], cols[possible]
+            twins, smaller = self.earlier_twins[slab], self.smaller_ids[slab]
+            searching &= np.where(lengths > 0, twins.min(), smaller.min()) < depths
+            active = np.flatnonzero(searching)
+            scores = queries[active] @ self.vectors[slab].T
+            hit = (barred >= slab.start) & (barred < slab.stop) & searching[barred_rows]
+            scores[np.searchsorted(active, barred_rows[hit]), barred[hit] - slab.start] = -np.inf
+
+            margins = ceilings[active] * ROUNDING
+            rows, cols = _contenders(scores, best_scores[active, -1], margins, k)
+            rows = active[rows]
+            possible = np.where(lengths[rows] > 0, twins[cols], smaller[cols]) < depths[rows]
+            rows, cols = rows[possible], cols[possible] + slab.start
             _merge(best_ids, best_scores, rows, self.ids[cols], self._rescore(queries, rows, cols))
-            start = stop
         return best_ids, best_scores
 
     def _rescore(self, queries: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
@@ -102,7 +111,11 @@ def _contenders(
 
 
 def _merge(
-    best_ids: np.ndarray, best_scores: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray
+    best_ids: np.ndarray,
+    best_scores: np.ndarray,
+    rows: np.ndarray,
+    ids: np.ndarray,
+    scores: np.ndarray,
 ) -> None:
     """Fold new (row, id, score) entries into the rows' lists, in place."""
     touched, k = np.unique(rows), best_ids.shape[1]

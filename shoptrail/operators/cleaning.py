@@ -41,9 +41,9 @@ def all_copies() -> Column:
     rows need no de-duplication first. The event's name and the pattern of nulls enter as one
     64-bit hash, because Spark would sort the rows to aggregate text.
     """
-    shape = F.xxhash64("event", *map(F.isnull, ["event", *EVENT_NUMBERS]))
-    compared = [*EVENT_NUMBERS, shape]
-    return F.array(*map(F.min, compared)) == F.array(*map(F.max, compared))
+    nulls = ", ".join(f"isnull({name})" for name in ("event", *EVENT_NUMBERS))
+    compared = (*EVENT_NUMBERS, f"xxhash64(event, {nulls})")
+    return F.expr(" AND ".join(f"min({value}) <=> max({value})" for value in compared))
 
 
 def one_off_visitors(events: DataFrame) -> DataFrame:

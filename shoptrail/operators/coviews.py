@@ -4,7 +4,6 @@ The co-view count of two items sums, over visitors, their views of the one times
 the other. All functions start from ``view_matrix``: one row per visitor and item.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,25 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.blocks import run_starts
-from shoptrail.functions.numbers import sum_or_zero
-from shoptrail.functions.vectors import dot
 from shoptrail.operators.activity import PAIR
-from shoptrail.operators.matching import best_matches
-from shoptrail.operators.ordering import top_k_per_key
 from shoptrail.operators.popularity import TOP_ITEMS
-from shoptrail.operators.skew import shard_of, skew_join
-from shoptrail.session import run_together, shuffle_partitions
-from shoptrail.sources.scratch import materialize
-
-NEIGHBOURS = 10
-# A visitor with more items than this is broad. The broadest are never expanded into pairs; the
-# baskets of any others are cut into pieces of this size.
-BASKET_ITEMS = 500
-MAX_BROAD_VISITORS = 64
-# An item with more visitors than this has its counts summed by several tasks.
-VISITORS_PER_SHARD = 10_000
-PRODUCTS_PER_BLOCK = 2_000_000
 
 
 def view_matrix(activity: DataFrame) -> DataFrame:
@@ -74,129 +56,3 @@ def item_cooccurrence(matrix: DataFrame, top_n: int = TOP_ITEMS) -> DataFrame:
     )
     parts = baskets.mapInArrow(cross_products, "itemid_a long, itemid_b long, part long")
     return parts.groupBy("itemid_a", "itemid_b").agg(F.sum("part").alias("co_view_count"))
-
-
-def coview_neighbours(matrix: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Every item's ``k`` most co-viewed other items, exactly, from a stored view matrix.
-
-    A crawler that views the whole catalog would pair every item with every other. So the
-    broadest visitors' share of a count is kept as an inner product of two short item vectors.
-    A neighbour then either shares an ordinary visitor with the item or is among the ``k`` best
-    by that inner product alone, since otherwise those ``k`` would beat it.
-    """
-    sizes = materialize(matrix.groupBy("visitorid").agg(F.count("*").alias("size")))
-    broadest = sizes.where(F.col("size") > BASKET_ITEMS).orderBy(F.desc("size"), "visitorid")
-    broad = [row.visitorid for row in broadest.take(MAX_BROAD_VISITORS)]
-    is_broad = F.col("visitorid").isin(broad)
-    counts = _basket_counts(matrix, sizes.where(~is_broad), is_broad, k)
-    if broad:
-        per_visitor = (sum_or_zero(F.when(F.col("visitorid") == v, F.col("views"))) for v in broad)
-        vectors = matrix.where(is_broad).groupBy("itemid").agg(F.array(*per_visitor).alias("own"))
-        counts = _add_broad_visitors(counts, materialize(vectors), len(broad), k)
-    ranked = top_k_per_key(counts, "itemid", "co_view_count", "neighbour_id", k)
-    return ranked.select("itemid", "rank", "neighbour_id", "co_view_count")
-
-
-def _basket_counts(matrix: DataFrame, sizes: DataFrame, is_broad, k: int) -> DataFrame:
-    """Co-view counts over the visitors in ``sizes``, as a blocked sparse matrix product.
-
-    Items are dealt to blocks, and a block receives the baskets of its items' visitors. Where a
-    block has an item's complete counts it returns the best ``k``, otherwise its partial sums.
-    """
-    spark = matrix.sparkSession
-    items = matrix.groupBy("itemid").agg(
-        F.ceil(F.count("*") / VISITORS_PER_SHARD).alias("shards"),
-        F.bool_or(is_broad).alias("shared"),
-    )
-    sizes = sizes.where(F.col("size") > 1)
-    cells = skew_join(matrix, sizes, ["visitorid"])
-    cells, products = run_together(
-        spark,
-        [
-            lambda: materialize(skew_join(cells, items, ["itemid"], profile=matrix)),
-            lambda: sizes.select(F.sum(F.pow("size", 2))).first()[0] or 0,
-        ],
-    )
-    tasks = shuffle_partitions(spark)
-    blocks = max(tasks, math.ceil(products / PRODUCTS_PER_BLOCK))
-    anchors = cells.withColumn("shard", shard_of(["visitorid"], F.col("shards"))).select(
-        shard_of(["itemid", "shard"], blocks).alias("block"),
-        *matrix.columns,
-        ((F.col("shards") == 1) & ~F.col("shared")).alias("complete"),
-    )
-    piece = shard_of(["itemid"], F.ceil(F.col("size") / BASKET_ITEMS))
-    basket = F.collect_list(F.struct("itemid", "views")).alias("basket")
-    baskets = cells.groupBy("visitorid", piece).agg(basket).select("visitorid", "basket")
-    sent = anchors.select("block", "visitorid").distinct().join(baskets, "visitorid")
-    left, right = (
-        side.repartitionById(tasks, "block").groupBy("block")
-        for side in (anchors, sent.toDF(*sent.columns))
-    )
-    parts = left.cogroup(right).applyInArrow(
-        lambda anchors, baskets: _multiply_block(anchors, baskets, k),
-        "itemid long, neighbour_id long, co_view_count long",
-    )
-    return _add_up(parts)
-
-
-def _multiply_block(anchors: pa.Table, baskets: pa.Table, k: int) -> pa.Table:
-    baskets = baskets.sort_by("visitorid")
-    lists = baskets["basket"].combine_chunks()
-    owners = np.repeat(baskets["visitorid"].to_numpy(), lists.value_lengths())
-    others, other_no = np.unique(lists.flatten().field("itemid"), return_inverse=True)
-    items, first, item_no = np.unique(anchors["itemid"], return_index=True, return_inverse=True)
-
-    starts, ends = (np.searchsorted(owners, anchors["visitorid"], side) for side in ("left", "right"))
-    anchor = np.repeat(np.arange(len(anchors)), ends - starts)
-    entry = np.arange(len(anchor)) + (ends - np.cumsum(ends - starts))[anchor]
-    products = anchors["views"].to_numpy()[anchor] * lists.flatten().field("views").to_numpy()[entry]
-    cell = item_no[anchor] * len(others) + other_no[entry]
-    order = np.argsort(cell)
-    runs = run_starts(cell[order])
-    row, column = np.divmod(cell[order[runs]], len(others))
-    sums = np.add.reduceat(products[order], runs) * (items[row] != others[column])
-
-    # The sort is stable and the columns ascend by id, which breaks the ties.
-    order = np.lexsort((-sums, row))
-    place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(items)))[row]
-    complete = anchors["complete"].to_numpy()[first]
-    kept = order[((place < k) | ~complete[row]) & (sums[order] > 0)]
-    columns = [items[row[kept]], others[column[kept]], sums[kept]]
-    return pa.table(columns, names=["itemid", "neighbour_id", "co_view_count"])
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("itemid", "neighbour_id").agg(F.sum("co_view_count").alias("co_view_count"))
-
-
-def _add_broad_visitors(counts: DataFrame, vectors: DataFrame, width: int, k: int) -> DataFrame:
-    """Add the pairs that the broad visitors alone favour, and those visitors' share of all pairs."""
-    points = vectors.select("itemid", F.col("own").cast("array<double>"))
-    itself = vectors.select("itemid", F.col("itemid").alias("neighbour_id"))
-    favoured = best_matches(points, points, itself, width, k).select("query_id", "match_id", F.lit(0))
-    pairs = materialize(_add_up(counts.union(favoured)))
-    joined = skew_join(pairs, vectors, ["itemid"], "left")
-    joined = skew_join(joined, vectors.toDF("neighbour_id", "other"), ["neighbour_id"], "left", pairs)
-    total = F.col("co_view_count") + F.coalesce(dot("own", "other", width), F.lit(0))
-    return joined.where(total > 0).select("itemid", "neighbour_id", total.alias("co_view_count"))
-
-
-def coview_candidates(ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per visitor, the neighbours of their rated items, scored by rating x co-view count."""
-    votes = skew_join(ratings, neighbours.drop("rank"), ["itemid"])
-    score = F.sum(F.col("implicit_rating") * F.col("co_view_count")).alias("score")
-    return votes.groupBy("visitorid", F.col("neighbour_id").alias("itemid")).agg(score)
-
-
-def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    """The candidates without the items that their visitor has seen."""
-    return candidates.join(seen, PAIR, "left_anti")
-
-
-def coview_recommendations(
-    ratings: DataFrame, neighbours: DataFrame, k: int = NEIGHBOURS
-) -> DataFrame:
-    """Each visitor's best unrated candidates; needs no trained model."""
-    unseen = exclude_seen(coview_candidates(ratings, neighbours), ratings)
-    ranked = top_k_per_key(unseen, "visitorid", "score", "itemid", k)
-    return ranked.select("visitorid", "rank", "itemid", "score")

@@ -44,26 +44,23 @@ def best_matches(
     The result is exact with ``slack`` 1. A lower value searches less, by assuming that no cosine
     between a query and a candidate exceeds it.
     """
-    queries = queries.toDF("query_id", "vector")
+    queries, candidates = queries.toDF("query_id", "vector"), candidates.toDF("match_id", "vector")
     excluded = excluded.toDF("query_id", "match_id")
-    band = F.floor(F.log2("length") * -BANDS_PER_OCTAVE)
-    banded = (
-        candidates.toDF("match_id", "vector")
-        .withColumn("length", norm("vector", width))
-        .withColumn("band", F.coalesce(band, F.lit(_ZERO_BAND)))
-    )
+    # Beside its vector, a task keeps six numbers per candidate.
+    capacity = MAX_BROADCAST_BYTES // (8 * (width + 6))
+    if candidates.count() <= capacity:
+        return _search_broadcast(queries, candidates, excluded, width, k, slack)
+
+    band = F.coalesce(F.floor(F.log2("length") * -BANDS_PER_OCTAVE), F.lit(_ZERO_BAND))
+    banded = materialize(candidates.withColumn("length", norm("vector")).withColumn("band", band))
     sizes = F.count("*").alias("size"), F.max("length").alias("longest")
     bands = sorted(banded.groupBy("band").agg(*sizes).collect())
-    # Beside its vector, a task keeps five numbers per candidate.
-    capacity = MAX_BROADCAST_BYTES // (8 * (width + 5))
-    tail = [band for band, total in zip(bands, accumulate(b.size for b in bands)) if total > capacity]
-    if not tail:
-        return _search_broadcast(queries, banded, excluded, width, k, slack)
-
+    totals = accumulate(band.size for band in bands)
+    tail = [band for band, total in zip(bands, totals) if total > capacity]
     in_tail = F.col("band") >= tail[0].band
     leaders = _search_broadcast(queries, banded.where(~in_tail), excluded, width, k, slack)
     leaders = materialize(leaders)
-    visits = _bands_to_visit(queries, leaders.where(F.col("rank") == k), tail, width, slack)
+    visits = _bands_to_visit(queries, leaders.where(F.col("rank") == k), tail, slack)
     others = _search_bands(visits, banded.where(in_tail), excluded, width, k, slack)
     found = leaders.unionByName(others).drop("rank")
     return top_k_per_key(found, "query_id", "score", "match_id", k).select(MATCHES.names)
@@ -94,7 +91,7 @@ def _search_broadcast(
 
 
 def _bands_to_visit(
-    queries: DataFrame, last_places: DataFrame, bands: list[Row], width: int, slack: float
+    queries: DataFrame, last_places: DataFrame, bands: list[Row], slack: float
 ) -> DataFrame:
     """One row per query and band that might hold something better than its last place."""
     entries = (f"named_struct('band', {b.band}L, 'longest', {b.longest!r}D)" for b in bands)
@@ -104,7 +101,7 @@ def _bands_to_visit(
         lambda band: to_beat <= F.col("length") * band["longest"] * (slack + ROUNDING),
     )
     return (
-        queries.withColumn("length", norm("vector", width))
+        queries.withColumn("length", norm("vector"))
         .join(last_places, "query_id", "left")
         .select("query_id", "vector", F.explode(promising["band"]).alias("band"))
     )

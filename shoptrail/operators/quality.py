@@ -20,18 +20,18 @@ PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """``observed`` above 0 gives the severity. Without a severity the check only informs."""
+    """``observed`` above 0 gives the severity. With PASS as its severity a check only informs."""
 
     name: str
     observed: Column
     unit: str
-    severity: str | None = None
+    severity: str = PASS
     report_pass: bool = True
 
 
-def status(observed: Column, severity: str | None) -> Column:
+def status(observed: Column, severity: Column | str) -> Column:
     """The severity if anything was observed, otherwise PASS."""
-    return F.when(observed > 0, severity or PASS).otherwise(PASS)
+    return F.when(observed > 0, severity).otherwise(PASS)
 
 
 def outside_domain(column: str = "event", allowed: Sequence[str] = EVENT_TYPES) -> Column:
@@ -113,21 +113,22 @@ def observe(checks: Sequence[Check]) -> list[Column]:
 def to_ledger(observations: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Turn one row of ``observe``'s columns into one numbered row per check."""
 
-    def entry(number: int, check: Check) -> Column:
-        observed = F.col(check.name)
-        amount = F.coalesce(F.format_number(observed, 0), F.lit("no"))
-        return F.struct(
-            F.lit(number).alias("check_no"),
-            F.lit(check.name).alias("check_name"),
-            status(observed, check.severity).alias("status"),
+    def per_check(attribute: str) -> Column:
+        return F.lit([getattr(check, attribute) for check in checks])[F.col("pos")]
+
+    observed = F.col("col")
+    amount = F.coalesce(F.format_number(observed, 0), F.lit("no"))
+    return (
+        observations.select(F.posexplode(F.array(*(check.name for check in checks))))
+        .where(per_check("report_pass") | (observed > 0))
+        .select(
+            (F.col("pos") + 1).alias("check_no"),
+            per_check("name").alias("check_name"),
+            status(observed, per_check("severity")).alias("status"),
             observed.alias("observed"),
-            F.concat(amount, F.lit(f" {check.unit}")).alias("details"),
+            F.concat_ws(" ", amount, per_check("unit")).alias("details"),
         )
-
-    quiet = [check.name for check in checks if not check.report_pass]
-    entries = F.array(*(entry(number, check) for number, check in enumerate(checks, start=1)))
-    ledger = observations.select(F.inline(entries))
-    return ledger.where((F.col("status") != PASS) | ~F.col("check_name").isin(quiet))
+    )
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

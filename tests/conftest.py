@@ -13,10 +13,12 @@ TINY_LIMITS = {
     "operators.matching.MAX_BROADCAST_BYTES": 1_000,
     "operators.matching.CANDIDATES_PER_TASK": 4,
     "operators.matching.QUERIES_PER_TASK": 10,
-    "operators.coviews.BASKET_ITEMS": 4,
-    "operators.coviews.MAX_BROAD_VISITORS": 3,
-    "operators.coviews.VISITORS_PER_SHARD": 6,
-    "operators.coviews.PRODUCTS_PER_BLOCK": 50,
+    "models.neighbours.BASKET_ITEMS": 4,
+    "models.neighbours.MAX_BROADEST": 3,
+    "models.neighbours.VISITORS_PER_SHARD": 6,
+    "models.neighbours.PRODUCTS_PER_BLOCK": 100,
+    "models.krylov.MAX_BROADCAST_BLOCK_BYTES": 0,
+    "models.sparse.MAX_CELLS_PER_STRIPE": 50,
     "sources.raw_zone.LINES_PER_SEGMENT": 17,
     "sources.raw_zone.BYTES_PER_SEGMENT": 100,
     "sources.csv_records.MAX_HEADER_BYTES": 0,
