@@ -15,7 +15,7 @@ from shoptrail.session import is_small, shuffle_partitions
 
 SHARDS = "_shards"
 ESTIMATED_ROWS = "_estimated_rows"
-MIN_ROWS_PER_SHARD = 50_000
+MIN_ROWS_PER_SHARD = 100_000
 SAMPLED_ROWS_PER_SHARD = 50
 SHARDS_PER_PARTITION = 4
 # Rows with a null key match nothing, so any task may take them.
@@ -45,8 +45,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The table has at most ``SHARDS_PER_PARTITION`` rows per shuffle partition; any key beyond
     that many hotter ones is smaller than a partition.
     """
-    if is_small(rows):
-        return None
     spark = rows.sparkSession
     budget = SHARDS_PER_PARTITION * shuffle_partitions(spark)
     share = min(1.0, SAMPLED_ROWS_PER_SHARD / MIN_ROWS_PER_SHARD)

@@ -47,7 +47,8 @@ def _assess(workspace: Workspace, source_type: str, snapshot_id: str) -> tuple[l
         drifting = F.count_if(F.col("status") == quality.FAIL)
         check = quality.Check("schema", drifting, "files with other columns", quality.FAIL)
         ledgers.insert(0, quality.run_checks(header_drift(files), [check]))
-    tables = [SUMMARIES[source_type][1](records), *ledgers]
+    # The ledger has counted the duplicates, which spares the summary a shuffle of all records.
+    tables = [SUMMARIES[source_type][1](records).drop("duplicate_rows"), *ledgers]
     (summary,), *results = run_together(workspace.spark, [table.collect for table in tables])
     entries = [
         {"source_type": source_type, **{name: row[name] for name in ENTRY.names[1:]}}

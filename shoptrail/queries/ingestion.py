@@ -75,7 +75,7 @@ def enrichment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed's accepted records as one JSON snapshot per run, and read them back."""
     raw = inputs.new_workspace(spark).raw
     feed.land_feed(inputs.feed_responses(spark, data_dir), raw.folder)
-    return feed.read_feed(spark, raw.folder).select(schemas.FEED_RECORDS.names)
+    return feed.read_feed(spark, raw.folder)
 
 
 ENRICHMENT_INGEST_SQL = f"WITH {sql.FEED} SELECT * FROM feed_records"

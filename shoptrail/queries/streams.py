@@ -1,21 +1,38 @@
 """Queries that read an input table as a stream until it is used up, and return the job's table."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.feature_store.online import online_rows
 from shoptrail.feature_store.views import ITEM_VIEW, VISITOR_VIEW
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
+from shoptrail.session import STATE_ON_DISK, estimated_bytes, session_settings
 from shoptrail.sources.scratch import new_folder
 from shoptrail.sources.tables import read_input, stream_input
 from shoptrail.streaming import clicks, serving
+from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.snapshots import SnapshotLoad
 
+MAX_INPUT_BYTES_FOR_HEAP_STATE = 128 << 20
+
+
+def _state_store_for(table: DataFrame) -> AbstractContextManager:
+    """Moves the state to disk if the table is large and the session has made no choice."""
+    large = estimated_bytes(table) > MAX_INPUT_BYTES_FOR_HEAP_STATE
+    return session_settings(table.sparkSession, STATE_ON_DISK if large else {})
+
+
+def _catch_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    with _state_store_for(read_input(job.spark, data_dir, table)):
+        return job.catch_up(stream_input(job.spark, data_dir, table))
+
 
 def materialize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the online item table current as feature rows arrive."""
     job = serving.OnlineFeatures(spark, new_folder(spark, "stream"), ITEM_VIEW)
-    return job.catch_up(stream_input(spark, data_dir, "item_feature_log"))
+    return _catch_up(job, data_dir, "item_feature_log")
 
 
 MATERIALIZE_STREAM_SQL = """
@@ -43,7 +60,7 @@ FROM csv_lines GROUP BY ALL"""
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the clickstream continuously."""
     job = clicks.CleanEvents(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_input(spark, data_dir, "click_log"))
+    return _catch_up(job, data_dir, "click_log")
 
 
 STREAM_CLEAN_EVENTS_SQL = f"WITH {sql.CLEANED} SELECT * FROM cleaned"
@@ -52,7 +69,7 @@ STREAM_CLEAN_EVENTS_SQL = f"WITH {sql.CLEANED} SELECT * FROM cleaned"
 def stream_item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the catalog's change stream to the current item attribute table."""
     job = serving.ItemAttributes(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_input(spark, data_dir, "property_log"))
+    return _catch_up(job, data_dir, "property_log")
 
 
 STREAM_ITEM_ATTRIBUTES_SQL = f"WITH {sql.ATTRIBUTES} SELECT * FROM attributes"
@@ -61,8 +78,9 @@ STREAM_ITEM_ATTRIBUTES_SQL = f"WITH {sql.ATTRIBUTES} SELECT * FROM attributes"
 def stream_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each item's demand features current, downstream of the cleaning stream."""
     cleaner = clicks.CleanEvents(spark, new_folder(spark, "stream"))
-    cleaner.catch_up(stream_input(spark, data_dir, "click_log"))
-    return clicks.ItemDemand(spark, new_folder(spark, "stream")).catch_up(cleaner.follow())
+    with _state_store_for(inputs.clicks(spark, data_dir)):
+        cleaner.catch_up(stream_input(spark, data_dir, "click_log"))
+        return clicks.ItemDemand(spark, new_folder(spark, "stream")).catch_up(cleaner.follow())
 
 
 STREAM_ITEM_FEATURES_SQL = f"WITH {sql.CLEANED}, {sql.FEATURES} SELECT * FROM item_totals"
@@ -71,7 +89,7 @@ STREAM_ITEM_FEATURES_SQL = f"WITH {sql.CLEANED}, {sql.FEATURES} SELECT * FROM it
 def stream_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track traffic, funnel and visitors hour by hour in event time."""
     job = clicks.HourlyActivity(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_input(spark, data_dir, "click_log"))
+    return _catch_up(job, data_dir, "click_log")
 
 
 STREAM_ACTIVITY_WINDOWS_SQL = f"""
@@ -83,7 +101,7 @@ FROM (SELECT DISTINCT * FROM click_log) WHERE window_start IS NOT NULL GROUP BY
 def stream_quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clickstream's quality checks continuously and keep their running totals."""
     job = clicks.QualityLedger(spark, new_folder(spark, "stream"), inputs.END_OF_TRAFFIC)
-    return job.catch_up(stream_input(spark, data_dir, "click_log"))
+    return _catch_up(job, data_dir, "click_log")
 
 
 STREAM_QUALITY_LEDGER_SQL = f"""
@@ -96,7 +114,7 @@ FROM ({sql.click_checks("click_log")}
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each visitor's arriving clicks into visits, with each visit's funnel."""
     job = clicks.VisitorSessions(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_input(spark, data_dir, "click_log"))
+    return _catch_up(job, data_dir, "click_log")
 
 
 STREAM_VISITOR_SESSIONS_SQL = f"""
@@ -119,7 +137,7 @@ def stream_request_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     online = online_rows(view, read_input(spark, data_dir, "visitor_feature_log"), inputs.AS_OF)
     model = inputs.model_in_service(spark, data_dir)
     job = serving.RequestAnswers(spark, new_folder(spark, "stream"), view, online, model)
-    return job.catch_up(stream_input(spark, data_dir, "lookup_requests"))
+    return _catch_up(job, data_dir, "lookup_requests")
 
 
 STREAM_REQUEST_SERVING_SQL = f"""WITH {sql.TASTES}

@@ -162,7 +162,8 @@ def land_feed(responses: DataFrame, raw_folder: str) -> None:
 def read_feed(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The records of all landed feed snapshots."""
     path = f"{raw_folder}/{FEED_SOURCE}"
-    return spark.read.schema(schemas.FEED_RECORDS).json([path] if _landed_runs(spark, path) else [])
+    landed = [path] if _landed_runs(spark, path) else []
+    return spark.read.schema(schemas.FEED_RECORDS).json(landed).select(schemas.FEED_RECORDS.names)
 
 
 def latest_item_signals(records: DataFrame) -> DataFrame:

@@ -41,12 +41,19 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        storage.remove_own_folder(spark, folder)
+        file_system, location = storage.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write the rows once and read them back: cuts lineage and shares work between actions."""
+    """Write the rows once and read them back: cuts lineage and shares work between actions.
+
+    The copy goes with its ``working_folder`` if one is given, or else when the application ends.
+    """
     spark = rows.sparkSession
-    path = f"{folder}/{uuid4().hex}" if folder else new_folder(spark, "rows")
+    path = f"{folder or shared_root(spark)}/rows-{uuid4().hex}"
     rows.write.parquet(path)
+    if folder is None:
+        file_system, location = storage.locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,35 +3,37 @@
 import json
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as Spark's file listings spell it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
     """The file's size in bytes, 0 if it is absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).getLen() if file_system.exists(location) else 0
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, none if it is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -39,21 +41,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Give a completely written folder its final, still unused name."""
-    file_system, source = _locate(spark, staged)
-    _, destination = _locate(spark, target)
+    file_system, source = locate(spark, staged)
+    _, destination = locate(spark, target)
     if file_system.exists(destination) or not file_system.rename(source, destination):
         raise FileExistsError(f"Could not publish {staged} as {target}")
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a working folder that this run made under a name of its own."""
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
-
-
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write or replace one small JSON document, such as a report."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2, default=str).encode() + b"\n")
@@ -63,7 +59,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by ``write_json``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

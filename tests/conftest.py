@@ -7,23 +7,10 @@ import pytest
 
 from shoptrail.session import build_session
 from tests.odd_tables import odd_rows, write_tables
+from tests.scale import tiny_limits
 
-TINY_LIMITS = {
-    "operators.skew.MIN_ROWS_PER_SHARD": 5,
-    "operators.matching.MAX_BROADCAST_BYTES": 1_000,
-    "operators.matching.CANDIDATES_PER_TASK": 4,
-    "operators.matching.QUERIES_PER_TASK": 10,
-    "models.neighbours.BASKET_ITEMS": 4,
-    "models.neighbours.MAX_BROADEST": 3,
-    "models.neighbours.VISITORS_PER_SHARD": 6,
-    "models.neighbours.PRODUCTS_PER_BLOCK": 100,
-    "models.krylov.MAX_BROADCAST_BLOCK_BYTES": 0,
-    "models.sparse.MAX_CELLS_PER_STRIPE": 50,
-    "sources.raw_zone.LINES_PER_SEGMENT": 17,
-    "sources.raw_zone.BYTES_PER_SEGMENT": 100,
-    "sources.csv_records.MAX_HEADER_BYTES": 0,
-    "sources.incremental.MAX_PENDING_BATCHES": 1,
-}
+# Tests run thousands of tiny jobs, for which optimising compilation does not pay.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +20,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -64,10 +53,6 @@ def empty_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def large_scale_plans(spark, monkeypatch):
-    """Shrinks every size limit, so that small tables take the paths meant for huge ones."""
-    for name, value in TINY_LIMITS.items():
-        monkeypatch.setattr(f"shoptrail.{name}", value)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def large_scale_plans(spark):
+    with tiny_limits(spark):
+        yield

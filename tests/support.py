@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptrail.queries import sql_parts
+from shoptrail.queries.index import all_queries, sql_of
 from shoptrail.sources.tables import INPUT_TABLES
+from tests.plan_rules import assert_scalable_plan
 
 
 def arrow_table(rows, schema: StructType) -> pa.Table:
@@ -68,3 +73,40 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(actual, expected)
+
+
+def check_query(spark, name: str, data_dir: str) -> None:
+    """A ready-made query has a scalable plan and the result of its DuckDB statement."""
+    query = all_queries()[name]
+    result = query(spark, data_dir)
+    assert_scalable_plan(result)
+    assert_matches_sql(result, sql_of(query), data_dir)
+
+
+def ratings_with_split(data_dir: str) -> list[tuple]:
+    """Rows of visitor, item, rating and split, as DuckDB derives them from the clicks."""
+    return rows_of(run_sql(f"WITH {sql_parts.SPLIT} SELECT * FROM labelled", data_dir))
+
+
+def file_versions(folder: Path) -> dict[Path, int]:
+    """When each file below the folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def run_ahead(request, check):
+    """Starts ``check`` for the parameters of all selected tests that use the requesting fixture.
+
+    One tiny Spark job leaves most cores idle, so this saves most of the wall time. A test calls
+    the yielded function with its own parameters to wait for its check and raise its failure.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    started = {
+        frozenset(item.callspec.params.items()): pool.submit(check, **item.callspec.params)
+        for item in selected
+    }
+    try:
+        yield lambda **parameters: started[frozenset(parameters.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
