@@ -28,6 +28,9 @@ def unit(vector: Column | str) -> Column:
     return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), F.try_divide)
 
 
-def weighted_sum(vector: str, weight: str, width: int) -> Column:
-    """An aggregate that adds up vectors, each times its weight, and combines map-side."""
-    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}])' for i in range(width))})")
+def per_component(aggregate: str, width: int) -> Column:
+    """A vector of one SQL aggregate per component, whose index fills the ``{}``.
+
+    Unlike an aggregate of whole arrays, these combine map-side in a hash table.
+    """
+    return F.expr(f"array({', '.join(map(aggregate.format, range(width)))})")

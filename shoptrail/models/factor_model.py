@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.vectors import dot, scaled, weighted_sum
+from shoptrail.functions.vectors import dot, per_component, scaled
 from shoptrail.operators.ratings import rated
 from shoptrail.operators.skew import skew_join
 from shoptrail.session import run_together
@@ -93,5 +93,5 @@ class FactorModel:
         terms = skew_join(newcomers, items, ["itemid"], profile=ratings)
         return terms.groupBy("visitorid").agg(
             F.count("*").alias("rated_items"),
-            weighted_sum("factors", "implicit_rating", self.rank).alias("factors"),
+            per_component("sum(implicit_rating * factors[{}])", self.rank).alias("factors"),
         )

@@ -1,6 +1,8 @@
 """What one task of ``best_matches`` does: search a bounded block of candidates with NumPy."""
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,120 +10,142 @@ import pyarrow as pa
 from shoptrail.functions.blocks import to_matrix
 
 QUERIES_PER_STEP = 1_024
-FIRST_SLAB = 128
+FIRST_SLABS = (0, 128, 256, 512)
 LARGEST_SLAB = 1_024
 PAIRS_PER_STEP = 8_192
-# Relative allowance for the rounding in a matrix product or a norm.
-ROUNDING = 1e-12
+# Relative allowances for the rounding in a bound, and per component in a single-precision score.
+BOUND_ROUNDING = 1e-12
+SCREEN_ROUNDING = 2.0**-21
 MATCHES = pa.schema(
     {"query_id": pa.int64(), "rank": pa.int32(), "match_id": pa.int64(), "score": pa.float64()}
 )
 
 
+class Extents(NamedTuple):
+    """Per group of vectors: its greatest length, and each component's least and greatest value."""
+
+    longest: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def ceilings(self, queries: np.ndarray, slack: float) -> np.ndarray:
+        """Per query and group, a score that no vector of the group exceeds.
+
+        One bound is the product of the lengths (Teflioudi, Gemulla and Mykytiuk, 2015). The other
+        is the best corner of the group's box, which holds up when all vectors point the same way.
+        """
+        lengths = np.outer(np.linalg.norm(queries, axis=1), self.longest)
+        corners = np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T
+        return np.minimum(lengths * slack, corners) + lengths * BOUND_ROUNDING
+
+
+class _Lists:
+    """Each query's best candidates so far. Unfilled places score minus infinity."""
+
+    def __init__(self, queries: int, k: int):
+        self.ids = np.zeros((queries, k), dtype=np.int64)
+        self.scores = np.full((queries, k), -np.inf)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        touched, k = np.unique(rows), self.ids.shape[1]
+        rows = np.concatenate([np.repeat(touched, k), rows])
+        ids = np.concatenate([self.ids[touched].ravel(), ids])
+        scores = np.concatenate([self.scores[touched].ravel(), scores])
+        order = np.lexsort((ids, -scores, rows))
+        kept = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
+        self.ids[touched], self.scores[touched] = ids[kept], scores[kept]
+
+
 class CandidateBlock:
-    """Candidate vectors, longest first.
+    """Candidate vectors in slabs, longest first. A query skips the slabs that cannot matter.
 
-    An inner product is at most the product of the lengths. A query therefore leaves the search
-    at the first slab of candidates that is too short to enter its list (Teflioudi, Gemulla and
-    Mykytiuk, 2015).
+    A slab is screened in single precision. Only its contenders are then scored in doubles, in one
+    fixed order of summation, so that equal vectors tie exactly wherever they are searched.
     """
 
     def __init__(self, candidates: pa.Table, width: int):
         ids, vectors = candidates["match_id"].to_numpy(), to_matrix(candidates["vector"], width)
-        norms = np.linalg.norm(vectors, axis=1)
+        lengths = np.linalg.norm(vectors, axis=1)
         # The middle key brings equal vectors together among those of equal length.
-        order = np.lexsort((ids, (vectors * np.sqrt(np.arange(2, width + 2))).sum(axis=1), -norms))
-        self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
-        self.by_id = np.argsort(self.ids)
-        self.sorted_ids = self.ids[self.by_id]
-        # Every candidate ties for a zero query, and equal vectors tie for every query.
-        self.smaller_ids = np.argsort(self.by_id)
+        order = np.lexsort((ids, (vectors * np.sqrt(np.arange(2, width + 2))).sum(1), -lengths))
+        self._ids, self._vectors = ids[order], vectors[order]
+        self._by_id = np.argsort(self._ids)
+
+        # Equal vectors tie for every query, and all vectors tie for a zero query.
         position = np.arange(len(ids))
-        differs = (self.vectors != np.roll(self.vectors, 1, axis=0)).any(axis=1)
-        self.earlier_twins = position - np.maximum.accumulate(position * differs)
+        differs = (self._vectors != np.roll(self._vectors, 1, axis=0)).any(axis=1)
+        self._earlier_twins = position - np.maximum.accumulate(position * differs)
+        self._smaller_ids = np.argsort(self._by_id)
+
+        starts = position[np.isin(position, FIRST_SLABS) | (position % LARGEST_SLAB == 0)]
+        self._slabs = [slice(*ends) for ends in pairwise([*starts, len(ids)])]
+        box = (edge.reduceat(self._vectors, starts) for edge in (np.minimum, np.maximum))
+        self._extents = Extents(lengths[order][starts], *box)
 
     def search(self, queries: pa.Table, k: int, slack: float) -> Iterator[pa.RecordBatch]:
-        """The best ``k`` candidates for rows of query_id, vector and the ids ``excluded``."""
+        """The best ``k`` candidates for rows of query_id, vector, ``excluded`` and ``floor``.
+
+        The excluded ids must be among the candidates. Scores below the floor may be left out.
+        """
         for batch in queries.to_batches(QUERIES_PER_STEP):
-            vectors = to_matrix(batch["vector"], self.vectors.shape[1])
-            ids, scores = self._best(vectors, batch["excluded"], k, slack)
-            filled = rows, places = np.nonzero(scores > -np.inf)
-            columns = [batch["query_id"].take(rows), places + 1, ids[filled], scores[filled]]
-            yield pa.record_batch(columns, schema=MATCHES)
-
-    def _slabs(self) -> Iterator[slice]:
-        start = 0
-        while start < len(self.ids):
-            stop = start + min(max(start, FIRST_SLAB), LARGEST_SLAB)
-            yield slice(start, stop)
-            start = stop
-
-    def _best(
-        self, queries: np.ndarray, excluded: pa.ListArray, k: int, slack: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.linalg.norm(queries, axis=1)
-        barred_counts = excluded.value_lengths().fill_null(0).to_numpy()
-        barred_rows = np.repeat(np.arange(len(queries)), barred_counts)
-        barred = self.by_id[np.searchsorted(self.sorted_ids, excluded.flatten())]
+            best = self._best(batch, k, slack)
+            filled = rows, places = np.nonzero(best.scores > -np.inf)
+            ranked = [batch["query_id"].take(rows), places + 1]
+            yield pa.record_batch([*ranked, best.ids[filled], best.scores[filled]], schema=MATCHES)
+
+    def _best(self, batch: pa.RecordBatch, k: int, slack: float) -> _Lists:
+        queries, excluded = to_matrix(batch["vector"], self._vectors.shape[1]), batch["excluded"]
+        barred_rows = excluded.value_parent_indices().to_numpy()
+        barred = self._by_id[np.searchsorted(self._ids, excluded.flatten(), sorter=self._by_id)]
         # Of candidates that are bound to tie, only this many of the smallest ids can be listed.
-        depths = k + barred_counts
-        best_ids = np.zeros((len(queries), k), dtype=np.int64)
-        best_scores = np.full((len(queries), k), -np.inf)
-
-        for slab in self._slabs():
-            ceilings = lengths * self.norms[slab.start]
-            searching = best_scores[:, -1] <= ceilings * (slack + ROUNDING)
-            if not searching.any():
-                break
-            twins, smaller = self.earlier_twins[slab], self.smaller_ids[slab]
-            searching &= np.where(lengths > 0, twins.min(), smaller.min()) < depths
-            active = np.flatnonzero(searching)
-            scores = queries[active] @ self.vectors[slab].T
-            hit = (barred >= slab.start) & (barred < slab.stop) & searching[barred_rows]
-            scores[np.searchsorted(active, barred_rows[hit]), barred[hit] - slab.start] = -np.inf
-
-            margins = ceilings[active] * ROUNDING
-            rows, cols = _contenders(scores, best_scores[active, -1], margins, k)
+        depths = k + np.bincount(barred_rows, minlength=len(queries))
+        nonzero, best = queries.any(axis=1), _Lists(len(queries), k)
+
+        for slab, ceilings in zip(self._slabs, self._extents.ceilings(queries, slack).T):
+            floors = np.maximum(best.scores[:, -1], batch["floor"].to_numpy())
+            twins, smaller = self._earlier_twins[slab], self._smaller_ids[slab]
+            wanted = (ceilings >= floors) & (np.where(nonzero, twins.min(), smaller.min()) < depths)
+            if not wanted.any():
+                continue
+            active = np.flatnonzero(wanted)
+            here = (barred >= slab.start) & (barred < slab.stop) & wanted[barred_rows]
+            barred_cells = np.searchsorted(active, barred_rows[here]), barred[here] - slab.start
+            vectors = self._vectors[slab]
+            rows, cols = _contenders(queries[active], vectors, barred_cells, floors[active], k)
             rows = active[rows]
-            possible = np.where(lengths[rows] > 0, twins[cols], smaller[cols]) < depths[rows]
-            rows, cols = rows[possible], cols[possible] + slab.start
-            _merge(best_ids, best_scores, rows, self.ids[cols], self._rescore(queries, rows, cols))
-        return best_ids, best_scores
-
-    def _rescore(self, queries: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
-        """Scores summed in one fixed order. A matrix product rounds by position and splits ties."""
-        scores = np.empty(len(rows))
-        for first in range(0, len(rows), PAIRS_PER_STEP):
-            part = slice(first, first + PAIRS_PER_STEP)
-            scores[part] = (queries[rows[part]] * self.vectors[cols[part]]).sum(axis=1)
-        return scores + 0.0
+            possible = np.where(nonzero[rows], twins[cols], smaller[cols]) < depths[rows]
+            rows, cols = rows[possible], cols[possible]
+            best.offer(rows, self._ids[slab][cols], _scores(queries, rows, vectors, cols))
+        return best
 
 
 def _contenders(
-    scores: np.ndarray, floors: np.ndarray, margins: np.ndarray, k: int
+    queries: np.ndarray, vectors: np.ndarray, barred: tuple, floors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that reach their row's floor and its k best, give or take the row's margin."""
-    lowest = np.finfo(float).min
-    passing = scores >= np.maximum(floors - margins, lowest)[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(passing, axis=1) > k)
-    if len(crowded):
-        kth = np.partition(scores[crowded], -k, axis=1)[:, -k]
-        passing[crowded] &= scores[crowded] >= (kth - margins[crowded])[:, None]
-    return np.divmod(np.flatnonzero(passing), scores.shape[1])
-
-
-def _merge(
-    best_ids: np.ndarray,
-    best_scores: np.ndarray,
-    rows: np.ndarray,
-    ids: np.ndarray,
-    scores: np.ndarray,
-) -> None:
-    """Fold new (row, id, score) entries into the rows' lists, in place."""
-    touched, k = np.unique(rows), best_ids.shape[1]
-    rows = np.concatenate([np.repeat(touched, k), rows])
-    ids = np.concatenate([best_ids[touched].ravel(), ids])
-    scores = np.concatenate([best_scores[touched].ravel(), scores])
-    order = np.lexsort((ids, -scores, rows))
-    kept = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
-    best_ids[touched], best_scores[touched] = ids[kept], scores[kept]
+    """The cells that may reach both their row's floor and its ``k`` best, allowing for rounding."""
+    lengths = np.linalg.norm(queries, axis=1)
+    lengths[lengths == 0] = 1
+    longest = np.linalg.norm(vectors[0]) or 1
+    rough = np.float32(queries / lengths[:, None]) @ np.float32(vectors / longest).T
+    rough[barred] = -np.inf
+    # Scaled like this, scores lie between -1 and 1.
+    margin = SCREEN_ROUNDING * queries.shape[1]
+    needed = np.clip(floors / lengths / longest, -1, 2) - margin
+
+    rows = np.flatnonzero(rough.max(axis=1) >= needed)
+    rough, needed = rough[rows], np.float32(needed[rows])
+    crowded = np.count_nonzero(rough >= needed[:, None], axis=1) > 2 * k
+    if crowded.any():
+        needed[crowded] = np.partition(rough[crowded], -k, axis=1)[:, -k] - margin
+    row_no, cols = np.divmod(np.flatnonzero(rough >= needed[:, None]), len(vectors))
+    return rows[row_no], cols
+
+
+def _scores(
+    queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, cols: np.ndarray
+) -> np.ndarray:
+    scores = np.zeros(len(rows))
+    for first in range(0, len(rows), PAIRS_PER_STEP):
+        part = slice(first, first + PAIRS_PER_STEP)
+        scores[part] += (queries[rows[part]] * vectors[cols[part]]).sum(axis=1)
+    return scores

@@ -2,19 +2,21 @@
 
 Candidates are grouped in bands of similar length. The longest bands, up to a checked size, are
 broadcast and searched first. That gives each query a score to beat, and it is then shuffled only
-to those other bands whose vectors are long enough to beat it. With the long-tailed lengths of a
-factor model, few queries visit any.
+to those other bands that might beat it. With the long-tailed lengths of a factor model, few
+queries visit any.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.vectors import norm
-from shoptrail.operators.block_search import MATCHES, ROUNDING, CandidateBlock
+from shoptrail.functions.blocks import to_matrix
+from shoptrail.functions.vectors import norm, per_component
+from shoptrail.operators.block_search import MATCHES, QUERIES_PER_STEP, CandidateBlock, Extents
 from shoptrail.operators.ordering import top_k_per_key
 from shoptrail.operators.skew import every_shard, shard_of, skew_join
 from shoptrail.session import shuffle_partitions
@@ -22,11 +24,12 @@ from shoptrail.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 CANDIDATES_PER_TASK = 100_000
-QUERIES_PER_TASK = 100_000
+QUERIES_PER_TASK = 25_000
 # With four bands per halving of the length, doubles allow about 8,400 bands in all.
 BANDS_PER_OCTAVE = 4
 _ZERO_BAND = 10_000
 _MATCHES = "query_id long, rank int, match_id long, score double"
+_VISITS = "query_id long, vector array<double>, floor double, band long"
 
 
 def best_matches(
@@ -45,100 +48,125 @@ def best_matches(
     between a query and a candidate exceeds it.
     """
     queries, candidates = queries.toDF("query_id", "vector"), candidates.toDF("match_id", "vector")
-    excluded = excluded.toDF("query_id", "match_id")
-    # Beside its vector, a task keeps six numbers per candidate.
-    capacity = MAX_BROADCAST_BYTES // (8 * (width + 6))
+    search = _Search(excluded.toDF("query_id", "match_id"), width, k, slack)
+    # Beside its vector, a task keeps five numbers per candidate.
+    capacity = MAX_BROADCAST_BYTES // (8 * (width + 5))
     if candidates.count() <= capacity:
-        return _search_broadcast(queries, candidates, excluded, width, k, slack)
+        return search.by_broadcast(queries, candidates)
 
     band = F.coalesce(F.floor(F.log2("length") * -BANDS_PER_OCTAVE), F.lit(_ZERO_BAND))
     banded = materialize(candidates.withColumn("length", norm("vector")).withColumn("band", band))
-    sizes = F.count("*").alias("size"), F.max("length").alias("longest")
-    bands = sorted(banded.groupBy("band").agg(*sizes).collect())
-    totals = accumulate(band.size for band in bands)
-    tail = [band for band, total in zip(bands, totals) if total > capacity]
-    in_tail = F.col("band") >= tail[0].band
-    leaders = _search_broadcast(queries, banded.where(~in_tail), excluded, width, k, slack)
-    leaders = materialize(leaders)
-    visits = _bands_to_visit(queries, leaders.where(F.col("rank") == k), tail, slack)
-    others = _search_bands(visits, banded.where(in_tail), excluded, width, k, slack)
-    found = leaders.unionByName(others).drop("rank")
-    return top_k_per_key(found, "query_id", "score", "match_id", k).select(MATCHES.names)
-
-
-def _search_broadcast(
-    queries: DataFrame, candidates: DataFrame, excluded: DataFrame, width: int, k: int, slack: float
-) -> DataFrame:
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(candidates.select("match_id", "vector").toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = CandidateBlock(shared.value, width)
-        for batch in batches:
-            yield from block.search(pa.Table.from_batches([batch]), k, slack)
-
-    # Keeping only exclusions among the broadcast candidates bounds each query's list. The fixed
-    # number of tasks keeps Spark from merging these small but costly partitions.
-    tasks = shuffle_partitions(spark)
-    lists = (
-        excluded.join(F.broadcast(candidates.select("match_id")), "match_id", "left_semi")
-        .repartition(tasks, "query_id")
-        .groupBy("query_id")
-        .agg(F.collect_list("match_id").alias("excluded"))
-    )
-    listed = queries.repartition(tasks, "query_id").join(lists.hint("merge"), "query_id", "left")
-    return listed.mapInArrow(search, _MATCHES)
-
-
-def _bands_to_visit(
-    queries: DataFrame, last_places: DataFrame, bands: list[Row], slack: float
-) -> DataFrame:
-    """One row per query and band that might hold something better than its last place."""
-    entries = (f"named_struct('band', {b.band}L, 'longest', {b.longest!r}D)" for b in bands)
-    to_beat = F.coalesce("score", F.lit(float("-inf")))
-    promising = F.filter(
-        F.expr(f"array({', '.join(entries)})"),
-        lambda band: to_beat <= F.col("length") * band["longest"] * (slack + ROUNDING),
-    )
-    return (
-        queries.withColumn("length", norm("vector"))
-        .join(last_places, "query_id", "left")
-        .select("query_id", "vector", F.explode(promising["band"]).alias("band"))
-    )
-
-
-def _search_bands(
-    visits: DataFrame, candidates: DataFrame, excluded: DataFrame, width: int, k: int, slack: float
-) -> DataFrame:
-    """Search each band as a grid of tasks, bounded in both their queries and their candidates."""
-
-    def shards(rows: DataFrame, per_task: int, name: str) -> DataFrame:
-        return rows.groupBy("band").agg(F.ceil(F.count("*") / per_task).alias(name))
-
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(CandidateBlock(block, width).search(queries, k, slack), MATCHES)
-
-    # The grid has one row per band, which bounds the broadcast.
-    rows = shards(visits, QUERIES_PER_TASK, "rows")
-    grid = F.broadcast(materialize(rows.join(shards(candidates, CANDIDATES_PER_TASK, "cols"), "band")))
-    placed = candidates.join(grid, "band").withColumn("col", shard_of(["match_id"], F.col("cols")))
-    places = materialize(placed.select("match_id", "band", "col"))
-    lists = (
-        skew_join(excluded, places, ["match_id"])
-        .groupBy("query_id", "band", "col")
-        .agg(F.collect_list("match_id").alias("excluded"))
-    )
-    cell = ["band", "row", "col"]
-    asking = (
-        visits.join(grid, "band")
-        .withColumn("row", shard_of(["query_id"], F.col("rows")))
-        .withColumn("col", every_shard(F.col("cols")))
-        .join(lists, ["query_id", "band", "col"], "left")
-        .select(F.concat_ws("/", *cell).alias("cell"), "query_id", "vector", "excluded")
-    )
-    offered = placed.withColumn("row", every_shard(F.col("rows"))).select(
-        F.concat_ws("/", *cell).alias("cell"), "match_id", "vector"
+    bands = _describe_bands(banded, width)
+    tail = bands.filter(np.cumsum(bands["size"]) > capacity)
+    in_tail = F.col("band") >= tail["band"][0].as_py()
+    leaders = materialize(search.by_broadcast(queries, banded.where(~in_tail)))
+    visits = materialize(search.visits(queries, leaders, tail))
+    if visits.isEmpty():
+        return leaders
+
+    visiting = visits.select("query_id").distinct()
+    found = search.by_band(visits, banded.where(in_tail), tail)
+    found = found.unionByName(leaders.join(visiting, "query_id", "left_semi"))
+    reranked = top_k_per_key(found, "query_id", "score", "match_id", k)
+    return reranked.unionByName(leaders.join(visiting, "query_id", "left_anti"))
+
+
+def _describe_bands(banded: DataFrame, width: int) -> pa.Table:
+    described = banded.groupBy("band").agg(
+        F.count("*").alias("size"),
+        F.max("length").alias("longest"),
+        per_component("min(vector[{}])", width).alias("lows"),
+        per_component("max(vector[{}])", width).alias("highs"),
     )
-    tasks = shuffle_partitions(visits.sparkSession)
-    left, right = (side.repartition(tasks, "cell").groupBy("cell") for side in (asking, offered))
-    return left.cogroup(right).applyInArrow(search, _MATCHES)
+    return described.toArrow().sort_by("band")
+
+
+def _task_grid(visits: DataFrame, bands: pa.Table) -> tuple[DataFrame, int]:
+    """Per visited band, its ``rows`` and ``cols`` of tasks from the ``first``; and their number."""
+    sizes = visits.groupBy("band").count().toArrow().join(bands.select(["band", "size"]), "band")
+    rows = np.ceil(sizes["count"].to_numpy() / QUERIES_PER_TASK).astype(int)
+    cols = np.ceil(sizes["size"].to_numpy() / CANDIDATES_PER_TASK).astype(int)
+    ends = np.cumsum(rows * cols)
+    grid = {"band": sizes["band"], "rows": rows, "cols": cols, "first": ends - rows * cols}
+    return F.broadcast(visits.sparkSession.createDataFrame(pa.table(grid))), int(ends[-1])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one call of ``best_matches``."""
+
+    excluded: DataFrame
+    width: int
+    k: int
+    slack: float
+
+    def by_broadcast(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """All queries' matches among candidates that are known to fit the broadcast."""
+        spark, width, k, slack = queries.sparkSession, self.width, self.k, self.slack
+        shared = spark.sparkContext.broadcast(candidates.select("match_id", "vector").toArrow())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = CandidateBlock(shared.value, width)
+            for batch in batches:
+                yield from block.search(pa.Table.from_batches([batch]), k, slack)
+
+        # Keeping only exclusions among the candidates bounds each query's list. The fixed number
+        # of tasks keeps Spark from merging these small but costly partitions.
+        tasks = shuffle_partitions(spark)
+        lists = (
+            self.excluded.join(F.broadcast(candidates.select("match_id")), "match_id", "left_semi")
+            .repartition(tasks, "query_id")
+            .groupBy("query_id")
+            .agg(F.collect_list("match_id").alias("excluded"))
+        )
+        return (
+            queries.repartition(tasks, "query_id")
+            .join(lists.hint("merge"), "query_id", "left")
+            .withColumn("floor", F.lit(-np.inf))
+            .mapInArrow(search, _MATCHES)
+        )
+
+    def visits(self, queries: DataFrame, leaders: DataFrame, bands: pa.Table) -> DataFrame:
+        """One row per query and band that might reach the ``floor`` of its last place so far."""
+        width, slack, numbers = self.width, self.slack, bands["band"].to_numpy()
+        box = (to_matrix(bands[edge], width) for edge in ("lows", "highs"))
+        extents = Extents(bands["longest"].to_numpy(), *box)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for step in pa.Table.from_batches([batch]).to_batches(QUERIES_PER_STEP):
+                    ceilings = extents.ceilings(to_matrix(step["vector"], width), slack)
+                    rows, band_no = np.nonzero(ceilings >= step["floor"].to_numpy()[:, None])
+                    yield step.take(rows).append_column("band", pa.array(numbers[band_no]))
+
+        floor = F.coalesce("score", F.lit(-np.inf)).alias("floor")
+        with_last = queries.join(leaders.where(F.col("rank") == self.k), "query_id", "left")
+        return with_last.select("query_id", "vector", floor).mapInArrow(route, _VISITS)
+
+    def by_band(self, visits: DataFrame, candidates: DataFrame, bands: pa.Table) -> DataFrame:
+        """Search each band as a grid of tasks, bounded in their queries and their candidates."""
+        width, k, slack = self.width, self.k, self.slack
+
+        def search(queries: pa.Table, block: pa.Table) -> pa.Table:
+            matches = CandidateBlock(block, width).search(queries, k, slack)
+            return pa.Table.from_batches(matches, MATCHES)
+
+        grid, tasks = _task_grid(visits, bands)
+        rows, cols = F.col("rows"), F.col("cols")
+        task = (F.col("first") + F.col("row") * cols + F.col("col")).cast("int").alias("task")
+        placed = candidates.join(grid, "band").withColumn("col", shard_of(["match_id"], cols))
+        lists = (
+            skew_join(self.excluded, placed.select("match_id", "band", "col"), ["match_id"])
+            .groupBy("query_id", "band", "col")
+            .agg(F.collect_list("match_id").alias("excluded"))
+        )
+        asking = (
+            visits.join(grid, "band")
+            .withColumn("row", shard_of(["query_id"], rows))
+            .withColumn("col", every_shard(cols))
+            .join(lists, ["query_id", "band", "col"], "left")
+            .select(task, "query_id", "vector", "excluded", "floor")
+        )
+        offered = placed.withColumn("row", every_shard(rows)).select(task, "match_id", "vector")
+        asking, offered = (side.repartitionById(tasks, "task") for side in (asking, offered))
+        return asking.groupBy("task").cogroup(offered.groupBy("task")).applyInArrow(search, _MATCHES)

@@ -1,6 +1,7 @@
 """The pruned top-k search returns what scoring every pair would."""
 
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ def lists_by_key(rows):
 
 
 @settings(deadline=None)
-@given(st.integers(0, 2**32), st.integers(0, 700), st.integers(1, 3), st.integers(1, 12))
+@given(st.integers(0, 2**32), st.integers(0, 2_500), st.integers(1, 3), st.integers(1, 12))
+@patch("shoptrail.operators.block_search.QUERIES_PER_STEP", 4)
 def test_a_block_search_equals_brute_force_despite_ties(seed, size, width, k):
     rng = np.random.default_rng(seed)
     ids = rng.permutation(size) - 50
@@ -33,6 +35,7 @@ def test_a_block_search_equals_brute_force_despite_ties(seed, size, width, k):
 
     block = CandidateBlock(pa.table({"match_id": ids, "vector": to_arrays(candidates)}), width)
     asked = pa.table({"query_id": range(6), "vector": to_arrays(queries), "excluded": excluded})
+    asked = asked.append_column("floor", pa.repeat(-np.inf, 6))
     expected = []
     for query, scores in enumerate(queries @ candidates.T):
         allowed = ~np.isin(ids, excluded[query])
@@ -41,6 +44,16 @@ def test_a_block_search_equals_brute_force_despite_ties(seed, size, width, k):
     assert_same_rows(pa.Table.from_batches(block.search(asked, k, 1.0), MATCHES), expected)
 
 
+def test_scores_too_close_for_single_precision_are_still_told_apart():
+    rng = np.random.default_rng(0)
+    candidates = (1 + rng.normal(scale=1e-9, size=(3_000, 50))) * 1e-60
+    query = rng.random((1, 50)) * 1e60
+    block = CandidateBlock(pa.table({"match_id": range(3_000), "vector": to_arrays(candidates)}), 50)
+    asked = {"query_id": [1], "vector": to_arrays(query), "excluded": [[0]], "floor": [-np.inf]}
+    (found,) = block.search(pa.table(asked), 10, 1.0)
+    assert found["match_id"].to_pylist() == (np.argsort(-candidates[1:] @ query[0])[:10] + 1).tolist()
+
+
 @pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
 def test_similar_items_have_the_greatest_cosines(request, spark, odd_tables, plans):
     request.getfixturevalue(plans)
