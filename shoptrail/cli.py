@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("export_dir", help="folder with the day's CSV files")
     run.add_argument("--feed-url", action="append", default=[], help="one per page of the feed")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time of the run")
-    run.add_argument("--stage", choices=daily.STAGES, help="run just this stage, as a scheduler does")
+    run.add_argument("--stage", choices=daily.STAGES, help="run just this stage")
     run.add_argument("--lake", help="where to mirror the raw files; by default ROOT/lake")
     run.add_argument("--database", default="shop", help="catalog database of the warehouse")
     run.add_argument("--strict", action="store_true", help="stop if a quality check fails")

@@ -24,7 +24,7 @@ class FactorModel:
 
     @classmethod
     def from_tables(cls, visitors: DataFrame, items: DataFrame, sigmas: DataFrame) -> "FactorModel":
-        """A model of its three tables. The sigmas, as many as one vector's entries, are collected."""
+        """A model of its three tables. Only the sigmas, one per component, are collected."""
         return cls(visitors, items, tuple(sigma for _, sigma in sorted(sigmas.collect())))
 
     @classmethod
@@ -89,7 +89,8 @@ class FactorModel:
         """Vectors for the visitors that the model lacks, from their stored ratings of its items."""
         inverses = [1 / sigma if sigma else 0 for sigma in self.sigmas]
         items = self.items.withColumn("factors", scaled("factors", inverses))
-        newcomers = skew_join(rated(ratings), self.visitors.select("visitorid"), ["visitorid"], "left_anti")
+        known = self.visitors.select("visitorid")
+        newcomers = skew_join(rated(ratings), known, ["visitorid"], "left_anti")
         terms = skew_join(newcomers, items, ["itemid"], profile=ratings)
         return terms.groupBy("visitorid").agg(
             F.count("*").alias("rated_items"),

@@ -64,7 +64,8 @@ def coview_neighbours(matrix: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     )
     if len(leaders) > MAX_BROADEST:
         sized = skew_join(cells, broad, ["visitorid"], "left", profile=others)
-        sent = _send_whole(sized.where(F.isnull("size"))).unionByName(_send_in_pieces(sized.dropna()))
+        whole = F.isnull("size")
+        sent = _send_whole(sized.where(whole)).unionByName(_send_in_pieces(sized.where(~whole)))
     else:
         sent = _send_whole(cells)
     counts = _count_in_blocks(sent, blocks, len(broadest), k)

@@ -32,7 +32,8 @@ def features_at(clicks: DataFrame, cutoff: datetime) -> DataFrame:
 def labelled_examples(clicks: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """``features_at`` with a ``label``: 1 for a purchase within the horizon from the cutoff."""
     start, end = times.epoch_ms(cutoff), times.epoch_ms(cutoff + horizon)
-    purchases = events_of_type(clicks, TRANSACTION).where(F.col("timestamp").between(start, end - 1))
+    within = F.col("timestamp").between(start, end - 1)
+    purchases = events_of_type(clicks, TRANSACTION).where(within)
     buyers = purchases.select("visitorid", F.lit(1.0).alias("label")).distinct()
     return features_at(clicks, cutoff).join(buyers, "visitorid", "left").fillna(0.0, "label")
 

@@ -168,5 +168,7 @@ class _Search:
             .select(task, "query_id", "vector", "excluded", "floor")
         )
         offered = placed.withColumn("row", every_shard(rows)).select(task, "match_id", "vector")
-        asking, offered = (side.repartitionById(tasks, "task") for side in (asking, offered))
-        return asking.groupBy("task").cogroup(offered.groupBy("task")).applyInArrow(search, _MATCHES)
+        left, right = (
+            side.repartitionById(tasks, "task").groupBy("task") for side in (asking, offered)
+        )
+        return left.cogroup(right).applyInArrow(search, _MATCHES)

@@ -60,7 +60,8 @@ def no_duplicates(columns: Sequence[str]) -> Check:
 
 def known_event_types(allowed: Sequence[str] = EVENT_TYPES) -> Check:
     """Counts events that are null or of no allowed type."""
-    return Check("event_types", F.count_if(outside_domain("event", allowed)), "unknown events", FAIL)
+    unknown = F.count_if(outside_domain("event", allowed))
+    return Check("event_types", unknown, "unknown events", FAIL)
 
 
 def transactions_have_ids() -> Check:

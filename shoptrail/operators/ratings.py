@@ -50,7 +50,8 @@ def matrix_sparsity(ratings: DataFrame) -> DataFrame:
         F.count_distinct("itemid").alias("item_count"),
         F.count("*").alias("rating_count"),
     )
-    density = F.try_divide("rating_count", F.col("visitor_count").cast("double") * F.col("item_count"))
+    cells = F.col("visitor_count").cast("double") * F.col("item_count")
+    density = F.try_divide("rating_count", cells)
     return sizes.withColumns(
         {
             "cell_count": F.try_multiply("visitor_count", "item_count"),

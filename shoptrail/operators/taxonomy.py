@@ -77,7 +77,8 @@ def category_rollup(activity: DataFrame, attributes: DataFrame, tree: DataFrame)
         ],
     )
     lineages = ancestry.select(F.col("categoryid").cast("string").alias("category"), "lineage")
-    visits = skew_join(pairs, items, ["itemid"]).groupBy("category", "visitorid").agg(*funnel_sums())
+    categorised = skew_join(pairs, items, ["itemid"])
+    visits = categorised.groupBy("category", "visitorid").agg(*funnel_sums())
     demand = _per_ancestor(skew_join(visits, lineages, ["category"])).agg(
         *funnel_sums(ITEM_FUNNEL), F.count_distinct("visitorid").alias("unique_visitors")
     )

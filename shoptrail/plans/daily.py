@@ -105,5 +105,7 @@ def output_sizes(workspace: Workspace, as_of: datetime) -> DataFrame:
         "model_items": model.items,
         "model_components": model.sigma_table(),
     }
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in outputs.items()}
-    return stack_labelled("output_name", counts)
+    # One extra row per output keeps the empty ones in the result.
+    extra = workspace.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(outputs))))
+    labels = stack_labelled("output_name", {name: rows.select() for name, rows in outputs.items()})
+    return labels.union(extra).groupBy("output_name").agg((F.count("*") - 1).alias("row_count"))

@@ -91,7 +91,8 @@ class MergedVisitorFeatures(MergedTable):
         counted = self._ledger.read(before=number)
         self._ledger.append(_not_among(cleaned, _same_days(counted, admitted.events)), number)
         fresh = self._ledger.read_batches([number])
-        stored = self.table.read().join(fresh.select("visitorid").distinct(), "visitorid", "left_semi")
+        present = fresh.select("visitorid").distinct()
+        stored = self.table.read().join(present, "visitorid", "left_semi")
         met_before = skew_join(counted, fresh.select(PAIR).distinct(), PAIR, "left_semi")
         counted_twice = met_before.groupBy(PAIR).agg(F.lit(-1).alias("unique_items_viewed"))
         counts = ["total_events", *features.VISITOR_FUNNEL, "unique_items_viewed"]

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.operators import versions
+from shoptrail.operators import features, versions
+from shoptrail.operators.profiling import stack_labelled
 from shoptrail.plans.ingest import typed_records
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
@@ -98,6 +99,16 @@ SELECT *, row(line_count, size_bytes, fingerprint) IS DISTINCT FROM
 FROM versions"""
 
 
+def table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the versions of the cleaned events and the visitor features by their content."""
+    tables = {
+        "events_cleaned": inputs.cleaned_events(spark, data_dir),
+        "user_features": features.visitor_features_from_clicks(inputs.clicks(spark, data_dir)),
+    }
+    prints = {name: versions.table_fingerprint(rows) for name, rows in tables.items()}
+    return stack_labelled("table_name", prints)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events added and erased between the last two clickstream snapshots."""
     lines = inputs.source_lines(spark, data_dir)

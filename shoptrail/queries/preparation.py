@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.events import event_weight
+from shoptrail.functions.events import TRANSACTION, event_weight
 from shoptrail.operators import catalog, cleaning, sampling, taxonomy
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
@@ -46,6 +46,23 @@ SELECT *, {sql.TIME} AS datetime, CAST(datetime AS DATE) AS date,
 FROM click_log"""
 
 
+def fill_transaction_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the raw events with -1 where they belong to no order."""
+    return cleaning.fill_transaction_id(inputs.clicks(spark, data_dir))
+
+
+FILL_TRANSACTION_ID_SQL = """
+SELECT * REPLACE (coalesce(transactionid, -1) AS transactionid) FROM click_log"""
+
+
+def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw purchases with their orders."""
+    return cleaning.events_of_type(inputs.clicks(spark, data_dir), TRANSACTION).drop("event")
+
+
+FILTER_EVENT_TYPE_SQL = "SELECT * EXCLUDE (event) FROM click_log WHERE event = 'transaction'"
+
+
 def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every raw event as a view, a cart or a transaction with 0/1 columns."""
     return cleaning.with_event_flags(inputs.clicks(spark, data_dir))
@@ -84,6 +101,26 @@ def latest_property(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_PROPERTY_SQL = f"WITH {sql.ATTRIBUTES} SELECT * FROM newest"
 
 
+def filter_key_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reports of an item's category, availability or price token."""
+    return catalog.key_properties(inputs.properties(spark, data_dir))
+
+
+FILTER_KEY_PROPERTIES_SQL = """
+SELECT * FROM property_log
+WHERE itemid IS NOT NULL AND property IN ('categoryid', 'available', '790')"""
+
+
+def pivot_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the attributes over columns, also for the items whose values were all withdrawn."""
+    return catalog.pivot_properties(inputs.properties(spark, data_dir))
+
+
+PIVOT_PROPERTIES_SQL = f"""WITH {sql.ATTRIBUTES}
+SELECT * FROM (SELECT DISTINCT itemid FROM ({FILTER_KEY_PROPERTIES_SQL}))
+LEFT JOIN attributes USING (itemid)"""
+
+
 def clean_item_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each item one row with its current category, availability and price token."""
     return catalog.item_attributes(inputs.properties(spark, data_dir))

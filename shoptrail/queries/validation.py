@@ -138,6 +138,14 @@ def check_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_TIME_RANGE_SQL = _ledger_entry_sql("time_range")
 
 
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the event types that occur in the raw clickstream."""
+    return profiling.distinct_values(inputs.clicks(spark, data_dir), "event")
+
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT event FROM click_log WHERE event IS NOT NULL"
+
+
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the event types outside the allowed set, with how often each occurs."""
     return quality.unexpected_values(inputs.clicks(spark, data_dir))

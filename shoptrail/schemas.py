@@ -76,7 +76,6 @@ ITEM_DEMAND = table(
 ITEM_FEATURES = table(*ITEM_DEMAND, *ITEM_ATTRIBUTES[1:])
 RATINGS = table(visitorid=LONG, itemid=LONG, implicit_rating=INT)
 COOCCURRENCE = table(itemid_a=LONG, itemid_b=LONG, co_view_count=LONG)
-POPULARITY = table(itemid=LONG, view_count=LONG, popularity_score=DOUBLE)
 
 VISITOR_FEATURE_LOG = table(
     *_VISITOR_COUNTS,

@@ -123,7 +123,8 @@ class KeyedTable:
     def _copy_and_pending(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last whole copy, if there is one, and the upserts since."""
         copy = self._copies.batches(before)[-1:]
-        return copy, [batch for batch in self._changes.batches(before) if not copy or batch > copy[0]]
+        upserts = self._changes.batches(before)
+        return copy, [batch for batch in upserts if not copy or batch > copy[0]]
 
     def _kept(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col(DELETED)).select(self.columns)

@@ -61,8 +61,10 @@ class CleanEvents(StreamJob):
         return cleaning.distinct_events(stream.where(F.isnotnull("visitorid")))
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        active = cleaning.without_events_of(*self._gate.admit(rows, batch))
-        self._table.append(cleaning.finish_events(active), batch)
+        with self.stored(rows) as events:
+            admitted = self._gate.admit(events, batch)
+            active = cleaning.without_events_of(admitted.events, admitted.one_off)
+            self._table.append(cleaning.finish_events(active), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -118,7 +120,8 @@ class QualityLedger(StreamJob):
         return both.agg(F.count("*").alias("rows"), *quality.observe(self._row_checks))
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self._table.replace(self._ledger(rows), batch)
+        with self.stored(rows) as totals:
+            self._table.replace(self._ledger(totals), batch)
 
     def read(self) -> DataFrame:
         if self._table.batches():
@@ -147,17 +150,20 @@ class VisitorSessions(StreamJob):
         usable = F.isnotnull("visitorid") & times.valid_ms().isNotNull()
         return cleaning.distinct_events(stream.where(usable))
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return sessions.session_fragments(rows)
-
     def write(self, rows: DataFrame, batch: int) -> None:
-        present = rows.select("visitorid").distinct()
-        stored = self._table.read(before=batch).join(present, "visitorid", "left_semi")
-        merged = sessions.merge_sessions(stored.unionByName(rows))
-        sizes = stored.select(*self._table.keys, F.col("event_count").alias("stored_count"))
-        changed = ~F.col("event_count").eqNullSafe(F.col("stored_count"))
-        changes = merged.join(sizes, self._table.keys, "full").where(changed)
-        self._table.upsert(changes.withColumn(DELETED, F.isnull("event_count")), batch)
+        with self.stored(sessions.session_fragments(rows)) as fragments:
+            self._table.upsert(self._changes(fragments, self._table.read(before=batch)), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _changes(self, fragments: DataFrame, visits: DataFrame) -> DataFrame:
+        """The visits that are new or have grown, and those that another one has absorbed."""
+        keys = self._table.keys
+        earlier = visits.join(fragments.select("visitorid").distinct(), "visitorid", "left_semi")
+        return (
+            sessions.merge_sessions(earlier.unionByName(fragments))
+            .join(earlier.select(*keys, F.col("event_count").alias("earlier_count")), keys, "full")
+            .where(~F.col("event_count").eqNullSafe(F.col("earlier_count")))
+            .withColumn(DELETED, F.isnull("event_count"))
+        )

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a checkpoint, a trigger and idempotent batch writes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,13 +28,9 @@ class StreamJob(ABC):
         """The part of the job that runs on the stream, with Spark's state store."""
         return stream
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        """Reduce one batch of transformed rows to what ``write`` needs."""
-        return rows
-
     @abstractmethod
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Load one batch, which may be read any number of times."""
+        """Load one batch of transformed rows."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,7 +44,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._run_batch)
+            .foreachBatch(self.write)
             .start()
         )
 
@@ -55,13 +53,16 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        # Storing the batch runs its stateful operators exactly once, even on a replay that has
-        # nothing left to load. Reading it in the job's own session brings adaptive execution back.
-        condensed = self.condense(rows)
+    @contextmanager
+    def stored(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """A copy of a stateful batch that ``write`` may read any number of times.
+
+        The state is then updated exactly once, even on a replay that has nothing left to load.
+        The copy is read in the job's own session, which brings adaptive execution back.
+        """
         with working_folder(self.spark, "batch") as folder:
-            condensed.write.parquet(folder)
-            self.write(self.spark.read.schema(condensed.schema).parquet(folder), batch)
+            rows.write.parquet(folder)
+            yield self.spark.read.schema(rows.schema).parquet(folder)
 
 
 class UpsertJob(StreamJob):
@@ -74,14 +75,11 @@ class UpsertJob(StreamJob):
         self._table = KeyedTable(spark, f"{folder}/table", schema, [key])
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self._table.upsert(rows, batch)
+        if batch in self._table.batches():
+            # A replayed batch must still run, to bring the state up to date.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(rows, batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
-
-    def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        # An upsert reads its rows just once, so only a replayed batch needs storing first.
-        if batch in self._table.batches():
-            super()._run_batch(rows, batch)
-        else:
-            self.write(rows, batch)

@@ -1,7 +1,8 @@
 """Publishing each hour's activity exactly once, with state bounded by a lateness limit."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.functions import times
 from shoptrail.functions.events import funnel_counts
-from shoptrail.session import run_together
 from shoptrail.sources.incremental import AppendTable
 from shoptrail.streaming.clicks import HOURLY_ACTIVITY, with_hour
 from shoptrail.streaming.job import StreamJob
@@ -17,6 +17,13 @@ from shoptrail.streaming.job import StreamJob
 LATE, FUTURE, UNDATED = "late", "future", "undated"
 
 
+class _Progress(NamedTuple):
+    """Until when hours are published, and each (batch, newest time) that holds later events."""
+
+    closed_ms: int = -times.MAX_EPOCH_MS
+    waiting: Sequence[tuple[int, int]] = ()
+
+
 class PublishedHours(StreamJob):
     """Appends an hour once events ``lateness`` past its end have been seen, and never revises it.
 
@@ -36,44 +43,34 @@ class PublishedHours(StreamJob):
         self._lateness_ms, self._clock = lateness // timedelta(milliseconds=1), clock
         diverted = schemas.table(*schemas.EVENTS, reason=schemas.TEXT)
         self._diverted = AppendTable(spark, f"{folder}/diverted", diverted)
-        self._open = AppendTable(spark, f"{folder}/open", schemas.EVENTS)
+        self._accepted = AppendTable(spark, f"{folder}/accepted", schemas.EVENTS)
         self._hours = AppendTable(spark, f"{folder}/hours", HOURLY_ACTIVITY)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        previous = self._open.batches(before=batch)[-1:]
-        closed = self._open.note(*previous)["closed_ms"] if previous else -times.MAX_EPOCH_MS
-        # A replay must judge by the time of the first attempt, to divert the same rows.
-        replay = batch in self._diverted.batches()
-        now = self._diverted.note(batch)["now_ms"] if replay else times.epoch_ms(self._clock())
-        at = times.valid_ms()
-        reason = F.when(at.isNull(), UNDATED).when(at > now, FUTURE).when(at < closed, LATE)
-        diverted = rows.where(reason.isNotNull()).withColumn("reason", reason)
-        self._diverted.append(diverted, batch, {"now_ms": now})
-
-        accepted = rows.where(reason.isNull())
-        if (newest := accepted.agg(F.max("timestamp")).first()[0]) is not None:
-            closed = max(closed, (newest - self._lateness_ms) // times.HOUR_MS * times.HOUR_MS)
-        events = accepted.unionByName(self._open.read_batches(previous)).distinct()
-        hours = with_hour(events.where(at < closed)).groupBy("window_start")
+        before = after = self._progress(before=batch)
+        self._sort_out(rows, batch, before.closed_ms)
+        (newest,) = self._accepted.read_batches([batch]).agg(F.max("timestamp")).first()
+        if newest is not None:
+            before = before._replace(waiting=[*before.waiting, (batch, newest)])
+            limit = (newest - self._lateness_ms) // times.HOUR_MS * times.HOUR_MS
+            closed_ms = max(before.closed_ms, limit)
+            after = _Progress(closed_ms, [(n, ms) for n, ms in before.waiting if ms >= closed_ms])
+
+        due = self._waiting_events(before).where(F.col("timestamp") < after.closed_ms)
+        hours = with_hour(due).groupBy("window_start")
         finished = hours.agg(
             F.count("*").alias("event_count"),
             *funnel_counts(),
             F.count_distinct("visitorid").alias("unique_visitors"),
         )
-        run_together(
-            self.spark,
-            [
-                lambda: self._hours.append(finished, batch),
-                lambda: self._open.append(events.where(at >= closed), batch, {"closed_ms": closed}),
-            ],
-        )
+        self._hours.append(finished, batch, after._asdict())
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
     def open_events(self) -> DataFrame:
         """The distinct events of the hours that are not published yet."""
-        return self._open.read_batches(self._open.batches()[-1:])
+        return self._waiting_events(self._progress())
 
     def diverted_events(self) -> DataFrame:
         """The events left for the daily run, each with its ``reason``."""
@@ -84,3 +81,22 @@ class PublishedHours(StreamJob):
         late = with_hour(self.diverted_events().where(F.col("reason") == LATE))
         counts = late.groupBy("window_start").agg(F.count("*").alias("late_events"))
         return self.read().join(counts, "window_start", "full").fillna(0)
+
+    def _progress(self, before: int | None = None) -> _Progress:
+        done = self._hours.batches(before)
+        return _Progress(**self._hours.note(done[-1])) if done else _Progress()
+
+    def _waiting_events(self, progress: _Progress) -> DataFrame:
+        events = self._accepted.read_batches([batch for batch, _ in progress.waiting])
+        return events.where(F.col("timestamp") >= progress.closed_ms).distinct()
+
+    def _sort_out(self, rows: DataFrame, batch: int, closed_ms: int) -> None:
+        """Store each of the batch's rows as either diverted or accepted."""
+        # A replay must judge by the time of the first attempt, to divert the same rows.
+        replay = batch in self._diverted.batches()
+        now = self._diverted.note(batch)["now_ms"] if replay else times.epoch_ms(self._clock())
+        at = times.valid_ms()
+        reason = F.when(at.isNull(), UNDATED).when(at > now, FUTURE).when(at < closed_ms, LATE)
+        judged = rows.withColumn("reason", reason)
+        self._diverted.append(judged.where(F.isnotnull("reason")), batch, {"now_ms": now})
+        self._accepted.append(judged.where(F.isnull("reason")), batch)

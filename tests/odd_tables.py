@@ -19,6 +19,7 @@ LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 VISITORS = [LONG_MIN, -1, 0, LONG_MAX, *range(1, 40)]
 ITEMS = [LONG_MIN, -5, 0, LONG_MAX, *range(1, 70)]
 EVENTS = ["view"] * 12 + ["addtocart"] * 4 + ["transaction"] * 3 + [None, "", "View", "vïew "]
+ORDERS = [None, -1, 9]
 ODD_TIMES = [None, 0, -1, -3 * DAY_MS, MAX_EPOCH_MS, MAX_EPOCH_MS + 1, LONG_MIN, LONG_MAX]
 # The first of these days is one on which New York changes to summer time.
 DAYS = [datetime(2025, *day) for day in [(3, 9), (5, 1), (5, 2), (6, 1), (6, 23), (6, 24), (7, 1)]]
@@ -33,7 +34,8 @@ def _hot(rng, pool, nulls=0.04):
 def _millis(rng):
     if rng.random() < 0.08:
         return rng.choice(ODD_TIMES)
-    return epoch_ms(rng.choice(DAYS)) + rng.randrange(8) * 30 * MINUTE_MS + rng.choice([0, 0, 1, -1])
+    half_hour = epoch_ms(rng.choice(DAYS)) + rng.randrange(8) * 30 * MINUTE_MS
+    return half_hour + rng.choice([0, 0, 1, -1])
 
 
 def _with_copies(rng, rows):
@@ -44,7 +46,7 @@ def _with_copies(rng, rows):
 
 def clicks(rng, count=700):
     def click(visitor):
-        return _millis(rng), visitor, rng.choice(EVENTS), _hot(rng, ITEMS), rng.choice([None, -1, 9])
+        return _millis(rng), visitor, rng.choice(EVENTS), _hot(rng, ITEMS), rng.choice(ORDERS)
 
     moment = epoch_ms(DAYS[1])
     near_copies = [
@@ -66,9 +68,11 @@ def clicks(rng, count=700):
 
 def properties(rng, count=500):
     names = ["categoryid"] * 3 + ["available"] * 3 + ["790", "0790", "CategoryId", "", None]
-    values = [None, "", "0", "1", "1", "1", " 1", "02", "2", "5", "21", "31", "￿", "😀" * 101]
+    values = [None, "", "0", "1", "1", "1", " 1", "02", "2", "5", "21", "31"]
+    values += ["\uffff", "😀" * 101]
     rows = [
-        (_millis(rng), _hot(rng, ITEMS), rng.choice(names), rng.choice(values)) for _ in range(count)
+        (_millis(rng), _hot(rng, ITEMS), rng.choice(names), rng.choice(values))
+        for _ in range(count)
     ]
     return _with_copies(rng, rows)
 
@@ -131,7 +135,8 @@ def _responses(rng):
             for _ in range(rng.randrange(6))
         ]
         text = json.dumps(records, indent=rng.choice([None, 2]))
-        damaged = [None, "", "null", "{}", "[1]", "[{}, null]", "[[]]", text[:-1], text + "]", "<p>"]
+        damaged = [None, "", "null", "{}", "[1]", "[{}, null]", "[[]]"]
+        damaged += [text[:-1], text + "]", "<p>"]
         return rng.choice(damaged) if rng.random() < 0.35 else text
 
     return [

@@ -69,7 +69,8 @@ def test_one_command_runs_all_stages(command_line, export, tmp_path):
         return json.loads((root / "reports" / f"{name}.json").read_text())
 
     quality = report("data_quality_report")
-    assert (quality["run_time"], quality["checks"][0]["check_name"]) == (MONDAY.isoformat(), "schema")
+    assert quality["run_time"] == MONDAY.isoformat()
+    assert quality["checks"][0]["check_name"] == "schema"
     assert quality["events_summary"]["unique_visitors"] == 3
     assert quality["category_summary"] == {"total_categories": 1, "root_categories": 1}
     assert list(report("cleaning_report").values()) == [7, 1, 1, 5]

@@ -19,9 +19,10 @@ from shoptrail.operators import (
     sampling,
     sessions,
     taxonomy,
+    versions,
 )
 from shoptrail.operators.activity import item_activity_from_clicks, pair_activity
-from shoptrail.queries import inputs
+from shoptrail.queries import ingestion, inputs
 from tests.support import assert_same_rows, frame, rows_of
 
 MONDAY = epoch_ms(datetime(2015, 6, 1))
@@ -162,3 +163,21 @@ def test_the_core_loses_a_whole_dangling_chain(spark):
     chain = [(visitor, item, 1) for visitor in range(1, 5) for item in (visitor - 1, visitor)]
     core = ratings.rating_core(frame(spark, [*square, *chain, (9, 9, 3)], schemas.RATINGS))
     assert rows_of(core) == square
+
+
+def test_a_fingerprint_follows_the_content_and_not_its_order(spark, clicks):
+    def fingerprint(rows):
+        return versions.table_fingerprint(rows).first().fingerprint
+
+    reordered = frame(spark, CLICKS[::-1], schemas.EVENTS).select(clicks.columns[::-1])
+    assert fingerprint(reordered) == fingerprint(clicks)
+    changed = [clicks.distinct(), cleaning.fill_transaction_id(clicks), clicks.limit(0)]
+    assert len({fingerprint(rows) for rows in (clicks, *changed)}) == 4
+
+
+def test_table_versions_cover_whole_tables(spark, odd_tables):
+    cleaned = inputs.cleaned_events(spark, odd_tables)
+    assert [row[:2] for row in rows_of(ingestion.table_versions(spark, odd_tables))] == [
+        ("events_cleaned", cleaned.count()),
+        ("user_features", cleaned.select("visitorid").distinct().count()),
+    ]

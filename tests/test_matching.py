@@ -25,7 +25,6 @@ def lists_by_key(rows):
 
 @settings(deadline=None)
 @given(st.integers(0, 2**32), st.integers(0, 2_500), st.integers(1, 3), st.integers(1, 12))
-@patch("shoptrail.operators.block_search.QUERIES_PER_STEP", 4)
 def test_a_block_search_equals_brute_force_despite_ties(seed, size, width, k):
     rng = np.random.default_rng(seed)
     ids = rng.permutation(size) - 50
@@ -41,17 +40,18 @@ def test_a_block_search_equals_brute_force_despite_ties(seed, size, width, k):
         allowed = ~np.isin(ids, excluded[query])
         best = sorted(zip(-scores[allowed], ids[allowed]))[:k]
         expected += [(query, n, int(item), -float(loss)) for n, (loss, item) in enumerate(best, 1)]
-    assert_same_rows(pa.Table.from_batches(block.search(asked, k, 1.0), MATCHES), expected)
+    with patch("shoptrail.operators.block_search.QUERIES_PER_STEP", 4):
+        assert_same_rows(pa.Table.from_batches(block.search(asked, k, 1.0), MATCHES), expected)
 
 
 def test_scores_too_close_for_single_precision_are_still_told_apart():
     rng = np.random.default_rng(0)
     candidates = (1 + rng.normal(scale=1e-9, size=(3_000, 50))) * 1e-60
     query = rng.random((1, 50)) * 1e60
-    block = CandidateBlock(pa.table({"match_id": range(3_000), "vector": to_arrays(candidates)}), 50)
+    offered = pa.table({"match_id": range(3_000), "vector": to_arrays(candidates)})
     asked = {"query_id": [1], "vector": to_arrays(query), "excluded": [[0]], "floor": [-np.inf]}
-    (found,) = block.search(pa.table(asked), 10, 1.0)
-    assert found["match_id"].to_pylist() == (np.argsort(-candidates[1:] @ query[0])[:10] + 1).tolist()
+    (found,) = CandidateBlock(offered, 50).search(pa.table(asked), 10, 1.0)
+    assert np.array_equal(found["match_id"], np.argsort(-candidates[1:] @ query[0])[:10] + 1)
 
 
 @pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])

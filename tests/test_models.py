@@ -66,7 +66,8 @@ def area_under_curve(scores, bought):
 
 def test_propensity_ranks_and_counts_the_next_buyers(spark, medium_tables):
     start, end = epoch_ms(CUTOFF), epoch_ms(CUTOFF + propensity.HORIZON)
-    purchases = f"FROM click_log WHERE event = 'transaction' AND timestamp BETWEEN {start} AND {end}"
+    within = f"timestamp >= {start} AND timestamp < {end}"
+    purchases = f"FROM click_log WHERE event = 'transaction' AND {within}"
     buyers = set(run_sql(purchases, medium_tables)["visitorid"].to_pylist())
     predicted = training.purchase_propensity(spark, medium_tables).toArrow()
     visitors, events, probability = (column.to_numpy() for column in predicted.columns)

@@ -63,7 +63,8 @@ def test_a_large_export_file_is_landed_in_segments(raw, tmp_path, large_scale_pl
 
 
 def test_csv_columns_bind_by_name_and_damaged_lines_are_set_aside(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('categoryid,parentid\n1,2\n\n3\n4,5,6\n"7,8\ncategoryid,parentid\n')
+    header = "categoryid,parentid"
+    (tmp_path / "a.csv").write_text(f'{header}\n1,2\n\n3\n4,5,6\n"7,8\n{header}\n')
     (tmp_path / "b.csv").write_text('why,parentid,categoryid\n"a,b",NA,9.0\n')
     files = CsvLines.from_files(spark, str(tmp_path))
     records = files.records(schemas.CATEGORIES).drop("file_path")
@@ -71,7 +72,7 @@ def test_csv_columns_bind_by_name_and_damaged_lines_are_set_aside(spark, tmp_pat
     assert rows_of(files.rejected().drop("file_path")) == [
         ('"7,8', "broken_quoting", 1),
         ("4,5,6", "extra_fields", 1),
-        ("categoryid,parentid", "repeated_header", 1),
+        (header, "repeated_header", 1),
     ]
 
 
