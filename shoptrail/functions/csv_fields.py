@@ -1,4 +1,4 @@
-"""Strict, single-line RFC 4180 fields.
+"""Strict, single-line RFC 4180 fields. The functions take the names of columns.
 
 Spark's CSV reader binds a declared schema by position and repairs broken quoting silently.
 These expressions let a job bind by name and tell damaged lines from records.
@@ -15,30 +15,39 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _INTEGER = r"\A-?[0-9]++(?:\.0)?\z"
 
 
-def breaks_quoting(line: Column) -> Column:
+def _has_quotes(line: str) -> Column:
+    return F.col(line).contains('"')
+
+
+def breaks_quoting(line: str) -> Column:
     """Whether a quote is left open, or stands anywhere but around a whole field."""
-    return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return _has_quotes(line) & ~F.col(line).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The fields of a well-quoted line, each with its quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    quoted = f"regexp_extract_all(`{line}` || ',', '({_FIELD}),', 1)"
+    return F.expr(f"""if(contains(`{line}`, '"'), {quoted}, split(`{line}`, ','))""")
 
 
-def has_more_fields(line: Column, width: Column) -> Column:
-    """Whether a well-quoted line has more than ``width`` fields."""
-    unquoted = F.call_function("substring_index", line, F.lit(","), width) != line
-    return F.when(line.contains('"'), F.size(split_fields(line)) > width).otherwise(unquoted)
+def has_more_fields(line: str, width: str) -> Column:
+    """Whether a well-quoted line has more than ``width`` fields; a plain line is not split."""
+    plain = F.expr(f"substring_index(`{line}`, ',', `{width}`) != `{line}`")
+    return F.when(_has_quotes(line), F.size(split_fields(line)) > F.col(width)).otherwise(plain)
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> Column:
     """A field's text without its quotes, null if it stands for a missing value."""
-    missing = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin(missing), F.when(field.startswith('"'), unquoted).otherwise(field))
+    missing = ", ".join(f"""'{token}', '"{token}"'""" for token in MISSING_TOKENS)
+    unquoted = f"""replace(substr(`{field}`, 2, length(`{field}`) - 2), '""', '"')"""
+    return F.expr(
+        f"""CASE WHEN `{field}` IN ({missing}) THEN NULL
+                 WHEN startswith(`{field}`, '"') THEN {unquoted}
+                 ELSE `{field}` END"""
+    )
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: str) -> Column:
     """A 64-bit integer written as digits with an optional minus and '.0'; otherwise null."""
-    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("long"))
+    digits = f"substring_index(`{text}`, '.', 1)"
+    return F.expr(f"if(`{text}` RLIKE r'{_INTEGER}', try_cast({digits} AS long), NULL)")

@@ -33,8 +33,8 @@ def _reason() -> Column:
     return (
         F.when(line == "", _EMPTY)
         .when(line == F.col("header"), REPEATED_HEADER)
-        .when(csv_fields.breaks_quoting(line), BROKEN_QUOTING)
-        .when(csv_fields.has_more_fields(line, F.col("width")), EXTRA_FIELDS)
+        .when(csv_fields.breaks_quoting("line"), BROKEN_QUOTING)
+        .when(csv_fields.has_more_fields("line", "width"), EXTRA_FIELDS)
     )
 
 
@@ -79,13 +79,15 @@ class CsvLines:
         do not parse are null.
         """
         positions = {name: _position(name) for name in schema.names}
+        # The one-row generator keeps Spark from splitting the line again in every later filter.
+        fields = F.explode(F.array(csv_fields.split_fields("line")))
         return (
             self._with_headers(positions)
             .where(_reason().isNull())
-            .withColumn("fields", csv_fields.split_fields(F.col("line")))
+            .withColumn("fields", fields)
             .withColumns({name: F.get("fields", name) for name in positions})
-            .withColumns({name: csv_fields.field_text(F.col(name)) for name in positions})
-            .withColumns({name: csv_fields.to_integer(F.col(name)) for name in _integers(schema)})
+            .withColumns({name: csv_fields.field_text(name) for name in positions})
+            .withColumns({name: csv_fields.to_integer(name) for name in _integers(schema)})
             .select(*self._labels, *schema.names)
         )
 
@@ -106,13 +108,14 @@ class CsvLines:
         columns = F.transform(
             names, lambda name: F.struct(name.alias("column_name"), _position(name).alias("place"))
         )
-        fields = F.when(_reason().isNull(), csv_fields.split_fields(F.col("line")))
-        bad = F.count("text") - F.count(csv_fields.to_integer(F.col("text")))
+        fields = F.when(_reason().isNull(), csv_fields.split_fields("line"))
+        bad = F.count("text") - F.count(csv_fields.to_integer("text"))
         return (
             self._with_headers({"columns": columns})
             .withColumn("fields", fields)
             .select("snapshot_id", "source_type", "fields", F.inline("columns"))
-            .withColumn("text", csv_fields.field_text(F.get("fields", "place")))
+            .withColumn("field", F.get("fields", "place"))
+            .withColumn("text", csv_fields.field_text("field"))
             .groupBy("snapshot_id", "source_type", "column_name")
             .agg(F.count("text").alias("value_count"), bad.alias("bad_count"))
             .withColumn("status", quality.status(F.col("bad_count"), quality.FAIL))

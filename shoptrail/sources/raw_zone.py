@@ -63,15 +63,15 @@ def latest_only(lines: DataFrame, source_types: Sequence[str]) -> DataFrame:
     return lines.where(in_snapshots({name: ids[-1:] for name, ids in found.items()}))
 
 
-def _file_key(path: Column) -> list[Column]:
-    def from_end(position: int) -> Column:
-        return F.substring_index(F.substring_index(path, "/", -position), "/", 1)
+def _from_end(path: str, position: int) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -position), "/", 1)
 
-    return [
-        from_end(2).alias("snapshot_id"),
-        from_end(3).alias("source_type"),
-        whole_file(from_end(1)).alias("file_name"),
-    ]
+
+def _decoded(name: Column) -> Column:
+    """Undoes the URL encoding of a name that Spark reports, in which a plus stands for itself."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    # A key that cannot be null spares its join from computing it once more for a filter.
+    return F.coalesce(F.when(name.contains("%"), decoded), name, F.lit(""))
 
 
 def _write_segment(folder: str, path: str, chunks: Iterator[bytes]) -> pa.RecordBatch:
@@ -175,17 +175,20 @@ class RawZone:
     ) -> CsvLines:
         """Some snapshots of a source type: all their files, or those among some manifest rows."""
         text = self.spark.read.text([f"{self.folder}/{source_type}/{name}" for name in ids])
-        # Spark reports paths URL-encoded, but with a plus sign standing for itself.
-        path = whole_file(F.substring_index("_metadata.file_path", "/", -2))
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        lines = text.select(F.when(path.contains("%"), decoded).otherwise(path), "value")
+        keys = [_decoded(whole_file(F.col("_metadata.file_name"))).alias("file_name")]
+        if len(ids) > 1:
+            keys.append(_decoded(_from_end("_metadata.file_path", 2)).alias("snapshot_id"))
+        lines = text.select(*keys, F.col("value").alias("line"))
         files = self.manifest.read() if files is None else files
-        wanted = files.where(in_snapshots({source_type: ids}))
-        headers = wanted.withColumn("path", F.concat_ws("/", "snapshot_id", "file_name"))
-        return CsvLines(lines.toDF("path", "line"), headers, FILE_KEY)
+        return CsvLines(lines, files.where(in_snapshots({source_type: ids})), FILE_KEY)
 
     def _record(self, segments: DataFrame) -> None:
-        files = segments.groupBy(*_file_key(F.col("path"))).agg(
+        by_file = segments.groupBy(
+            _from_end("path", 3).alias("source_type"),
+            _from_end("path", 2).alias("snapshot_id"),
+            whole_file(_from_end("path", 1)).alias("file_name"),
+        )
+        files = by_file.agg(
             F.min_by("first_line", "path").alias("header"),
             (F.sum("line_count") - 1).alias("row_count"),
             F.sum("size_bytes").alias("size_bytes"),

@@ -55,9 +55,9 @@ class StreamJob(ABC):
 
     @contextmanager
     def stored(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """A copy of a stateful batch that ``write`` may read any number of times.
+        """A copy of a batch that ``write`` may read any number of times.
 
-        The state is then updated exactly once, even on a replay that has nothing left to load.
+        Any state is then updated exactly once, even on a replay that has nothing left to load.
         The copy is read in the job's own session, which brings adaptive execution back.
         """
         with working_folder(self.spark, "batch") as folder:

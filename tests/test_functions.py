@@ -12,14 +12,14 @@ from tests.support import frame
 
 
 def evaluate(spark, kind, cases, expression):
-    """The expression's result for each value of the column ``x``, in order."""
+    """The results, in order, of an expression that takes the name of a column of the cases."""
     rows = frame(spark, list(enumerate(cases)), f"n int, x {kind}")
-    return rows.orderBy("n").select(expression(F.col("x"))).toArrow().column(0).to_pylist()
+    return rows.orderBy("n").select(expression("x")).toArrow().column(0).to_pylist()
 
 
 def test_rates_round_like_numpy(spark):
     ratios = [1 / 32, 17 / 800, *(n / 1600 for n in range(1600))]
-    rounded = evaluate(spark, "double", ratios, numbers.round_scaled)
+    rounded = evaluate(spark, "double", ratios, lambda name: numbers.round_scaled(F.col(name)))
     assert rounded[:2] == [0.0312, 0.0213]
     assert rounded == np.round(ratios, 4).tolist()
 
@@ -30,8 +30,8 @@ def test_stable_hash_is_the_md5_prefix_of_seed_and_keys(spark):
 
 
 def test_calendar_parts_are_utc_also_before_1970_and_in_a_summer_time_gap(spark):
-    def parts(_):
-        millis = times.valid_ms("x")
+    def parts(name):
+        millis = times.valid_ms(name)
         converters = (times.to_time, times.to_date, times.to_hour, times.to_weekday)
         return F.struct(*(convert(millis).alias(convert.__name__) for convert in converters))
 
@@ -58,14 +58,10 @@ def test_integers_are_plain_digits_within_64_bits(spark):
 
 
 def test_fields_are_unquoted_but_never_trimmed(spark):
-    def texts(line):
-        return F.transform(csv_fields.split_fields(line), csv_fields.field_text)
-
-    lines = ['a, b ,"c,""d""",', 'NA,"NULL",na,""']
-    assert evaluate(spark, "string", lines, texts) == [
-        ["a", " b ", 'c,"d"', None],
-        [None, None, "na", None],
-    ]
+    line = 'a, b ,"c,""d""",NA,"NULL",na,"",'
+    (fields,) = evaluate(spark, "string", [line], csv_fields.split_fields)
+    texts = evaluate(spark, "string", fields, csv_fields.field_text)
+    assert texts == ["a", " b ", 'c,"d"', None, None, "na", None, None]
 
 
 def test_broken_quoting_is_found_even_in_very_long_lines(spark):
