@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-# A packed vector is its doubles' bytes. Spark copies those at once, but an array entry by entry.
+# A packed vector is its numbers' bytes. Spark copies those at once, but an array entry by entry.
 PACKED = "id long, vector binary"
 # Gathering this many vectors at a time keeps the working set in the processor's cache.
 _CELLS_PER_STEP = 1_024
@@ -29,7 +29,7 @@ def to_arrays(matrix: np.ndarray) -> pa.Array:
 
 def pack(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
     """A matrix as ``PACKED`` rows, in batches of a moderate size."""
-    row_bytes = 8 * matrix.shape[1]
+    row_bytes = matrix.itemsize * matrix.shape[1]
     chunks = []
     for rows in np.array_split(matrix, 1 + matrix.nbytes // _BYTES_PER_BATCH):
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * row_bytes
@@ -39,11 +39,12 @@ def pack(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
 
 
 def unpack(vectors: ArrowColumn, width: int) -> np.ndarray:
-    """A column of packed vectors as the rows of a matrix."""
+    """A column of packed vectors as the rows of a matrix. Their size tells their precision."""
     whole = _whole(vectors.cast(pa.large_binary()))
+    precision = np.float32 if whole.total_values_length == 4 * width * len(whole) else np.float64
     _, offsets, data = whole.buffers()
     start = np.frombuffer(offsets, np.int64)[whole.offset]
-    return np.frombuffer(data, np.float64, len(whole) * width, start).reshape(len(whole), width)
+    return np.frombuffer(data, precision, len(whole) * width, start).reshape(len(whole), width)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -63,12 +64,21 @@ def weighted_sums(
     counts = np.bincount(targets)
     starts = np.cumsum(counts) - counts
     by_count = np.argsort(counts, kind="stable")
-    sums = np.empty((len(counts), vectors.shape[1]))
+    weights = weights.astype(vectors.dtype, copy=False)
+    sums = np.empty((len(counts), vectors.shape[1]), vectors.dtype)
     for equals in np.split(by_count, run_starts(counts[by_count])[1:]):
         count = counts[equals[0]]
         step = max(1, _CELLS_PER_STEP // count)
         for first in range(0, len(equals), step):
             rows = equals[first : first + step]
             cells = by_target[starts[rows, None] + np.arange(count)]
-            sums[rows] = np.einsum("rc,rcw->rw", weights[cells], vectors.take(sources[cells], 0))
+            sums[rows] = _stack_sums(weights[cells], sources[cells], vectors)
     return sums
+
+
+def _stack_sums(weights: np.ndarray, sources: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Long rows are summed by halves, which bounds both their memory and their rounding error."""
+    if sources.shape[1] <= _CELLS_PER_STEP:
+        return np.einsum("rc,rcw->rw", weights, vectors.take(sources, axis=0))
+    halves = zip(np.array_split(weights, 2, axis=1), np.array_split(sources, 2, axis=1))
+    return sum(_stack_sums(*half, vectors) for half in halves)

@@ -113,7 +113,8 @@ class CsvLines:
         return (
             self._with_headers({"columns": columns})
             .withColumn("fields", fields)
-            .select("snapshot_id", "source_type", "fields", F.inline("columns"))
+            .select("snapshot_id", "source_type", "fields", F.inline_outer("columns"))
+            .where(F.isnotnull("column_name"))
             .withColumn("field", F.get("fields", "place"))
             .withColumn("text", csv_fields.field_text("field"))
             .groupBy("snapshot_id", "source_type", "column_name")

@@ -75,9 +75,9 @@ def test_a_zero_vector_has_no_direction(spark):
     assert units == [[0.6, -0.8], [None, None]]
 
 
-@given(st.integers(1, 40), st.integers(1, 6), st.integers(0, 39))
-def test_packing_is_a_round_trip(rows, width, skipped):
-    matrix = np.random.default_rng(rows).normal(size=(rows, width))
+@given(st.integers(1, 40), st.integers(1, 6), st.integers(0, 39), st.sampled_from(["f4", "f8"]))
+def test_packing_is_a_round_trip(rows, width, skipped, precision):
+    matrix = np.random.default_rng(rows).normal(size=(rows, width)).astype(precision)
     packed = blocks.pack(np.arange(rows), matrix).slice(skipped % rows)
     assert np.array_equal(blocks.unpack(packed["vector"], width), matrix[skipped % rows :])
 
@@ -90,3 +90,8 @@ def test_weighted_sums_equal_the_dense_product(cells):
     np.add.at(dense, (targets, sources), weights)
     block = np.arange(18.0).reshape(6, 3)
     assert np.allclose(blocks.weighted_sums(targets, sources, weights, block), dense @ block)
+
+
+def test_a_very_long_sum_stays_accurate_in_single_precision():
+    zeros, tenth = np.zeros(1_000_000, dtype=int), np.full((1, 4), 0.1, dtype=np.float32)
+    assert np.allclose(blocks.weighted_sums(zeros, zeros, zeros + 1, tenth), 100_000, rtol=2e-5)

@@ -24,6 +24,7 @@ MATRICES = {
     "wide": (random_ratings(40, 120), 50),
     "smallest": ([(1, 1, 3), (2, 2, 1)], 50),
     "rank_two": ([(v, i, 1 + v % 2) for v in range(12) for i in range(v % 2, 9, 2)], 50),
+    "rank_two_of_many": ([(v, i, 1 + v * i % 2) for v in range(200) for i in range(200)], 4),
     "equal_sigmas": ([(n, n, 2) for n in range(90)], 50),
 }
 
@@ -68,6 +69,17 @@ def test_with_restarts_and_shares_summed_by_the_executors(spark, tmp_path, monke
     check_saved_model(spark, "tall", str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("name", "broadcast_bytes"), [("tall", 0), ("tall", 2**20), ("rank_two_of_many", 2**20)]
+)
+def test_single_precision_is_kept_only_where_it_is_accurate(
+    spark, tmp_path, monkeypatch, name, broadcast_bytes
+):
+    monkeypatch.setattr("shoptrail.models.svd.MIN_COLUMNS_FOR_SINGLES", 0)
+    monkeypatch.setattr("shoptrail.models.krylov.MAX_BROADCAST_BLOCK_BYTES", broadcast_bytes)
+    check_saved_model(spark, name, str(tmp_path))
+
+
 def test_one_visitor_is_nothing_to_factorise(spark):
     with pytest.raises(ValueError, match="at least two"):
         train_svd(frame(spark, [(1, 1, 1), (1, 2, 1), (2, 1, None)], schemas.RATINGS))
