@@ -1,34 +1,63 @@
-"""The command line: run the daily job or one of its stages, or a ready-made query."""
+"""The command line: the daily job, what it has produced, and the ready-made queries."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from shoptrail import schemas
+from shoptrail.feature_store.retrieval import lookup_features
+from shoptrail.feature_store.views import VIEWS
 from shoptrail.functions.times import naive_utc
 from shoptrail.plans import daily
 from shoptrail.plans.ingest import LiveSources
+from shoptrail.plans.publish import publish_popularity
 from shoptrail.plans.train import Training
 from shoptrail.plans.workspace import Workspace
 from shoptrail.queries.index import all_queries
 from shoptrail.session import build_session
-from shoptrail.sources.warehouse import CatalogWarehouse
+from shoptrail.sources import warehouse
+
+_ROOT_HELP = "folder for everything that the daily job writes"
 
 
 def _run_daily(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    warehouse = CatalogWarehouse(spark, options.database, f"{options.root}/warehouse")
-    workspace = Workspace(spark, options.root, options.lake, warehouse)
-    sources = LiveSources(options.export_dir, tuple(options.feed_url))
-    training = Training(options.factors, options.k, options.fit_on, options.sample)
-    as_of = naive_utc(options.as_of or datetime.now(timezone.utc).replace(microsecond=0))
-    run = (workspace, sources, as_of, training, options.strict)
+    if options.jdbc_url:
+        tables = warehouse.JdbcWarehouse(spark, options.jdbc_url)
+    else:
+        tables = warehouse.CatalogWarehouse(spark, options.database, f"{options.root}/warehouse")
+    run = daily.DailyRun(
+        Workspace(spark, options.root, options.lake, tables),
+        LiveSources(options.export_dir, tuple(options.feed_url)),
+        naive_utc(options.as_of or datetime.now(timezone.utc).replace(microsecond=0)),
+        Training(options.factors, options.k, options.fit_on, options.sample),
+        stop_on_failed_check=options.strict,
+        trial_events=options.trial_events,
+    )
     if options.stage:
-        daily.daily_stages(*run)[options.stage]()
+        daily.STAGES[options.stage](run)
         return
-    print(f"Running as of {as_of.isoformat()}; pass that as --as-of to resume after a stop.")
-    daily.run_daily(*run, retry_delay_seconds=options.retry_delay)
-    daily.output_sizes(workspace, as_of).show(truncate=False)
+    print(f"Running as of {run.as_of.isoformat()}; pass that as --as-of to resume after a stop.")
+    daily.run_daily(run, retry_delay_seconds=options.retry_delay)
+    daily.output_sizes(run).show(truncate=False)
+
+
+def _look_up(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    (view,) = (view for view in VIEWS if view.name == options.view)
+    requests = spark.createDataFrame(options.ids, schemas.LONG).toDF(view.entity)
+    online = Workspace(spark, options.root).online(view).read()
+    lookup_features(requests, [(view, online.where(online[view.entity].isin(options.ids)))]).show()
+
+
+def _publish_feed(options: argparse.Namespace) -> None:
+    publish_popularity(Workspace(build_session(options.master), options.root)).show()
+
+
+def _print_tables(_: argparse.Namespace) -> None:
+    for name in warehouse.DECLARATIONS:
+        print(warehouse.create_statement(name))
 
 
 def _run_query(options: argparse.Namespace) -> None:
@@ -44,27 +73,46 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default spark-submit's, or local")
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("daily", help="run the daily job, or resume it")
-    run.add_argument("root", help="folder for everything that the job writes")
+def _add_daily_options(run: argparse.ArgumentParser) -> None:
+    run.add_argument("root", help=_ROOT_HELP)
     run.add_argument("export_dir", help="folder with the day's CSV files")
     run.add_argument("--feed-url", action="append", default=[], help="one per page of the feed")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time of the run")
     run.add_argument("--stage", choices=daily.STAGES, help="run just this stage")
     run.add_argument("--lake", help="where to mirror the raw files; by default ROOT/lake")
     run.add_argument("--database", default="shop", help="catalog database of the warehouse")
+    run.add_argument("--jdbc-url", help="load this SQL database instead of the catalog")
     run.add_argument("--strict", action="store_true", help="stop if a quality check fails")
     run.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry")
+    run.add_argument("--trial-events", type=int, help="for a trial, use only the earliest events")
     run.add_argument("--factors", type=int, default=Training.n_factors, help="size of the model")
     run.add_argument("--k", type=int, default=Training.k, help="length of the evaluated lists")
     run.add_argument("--fit-on", choices=("all", "train"), default=Training.fit_on)
     run.add_argument("--sample", type=int, help="evaluate only this many visitors")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default spark-submit's, or local")
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("daily", help="run the daily job, or resume it")
+    _add_daily_options(run)
     run.set_defaults(action=_run_daily)
 
+    lookup = commands.add_parser("lookup", help="show some visitors' or items' online features")
+    lookup.add_argument("root", help=_ROOT_HELP)
+    lookup.add_argument("view", choices=[view.name for view in VIEWS])
+    lookup.add_argument("ids", type=int, nargs="+")
+    lookup.set_defaults(action=_look_up)
+
+    feed = commands.add_parser("feed", help="publish item popularity from the latest clickstream")
+    feed.add_argument("root", help=_ROOT_HELP)
+    feed.set_defaults(action=_publish_feed)
+
+    ddl = commands.add_parser("ddl", help="print the statements that create the warehouse tables")
+    ddl.set_defaults(action=_print_tables)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder with the input tables as NAME.parquet")

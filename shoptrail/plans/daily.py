@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,75 +24,69 @@ from shoptrail.sources import feed, storage
 
 logger = logging.getLogger(__name__)
 
-STAGES = ("ingest", "validate", "prepare", "transform", "feature_store", "train")
-
-
-def daily_stages(
-    workspace: Workspace,
-    sources: Sources,
-    as_of: datetime,
-    training: Training = Training(),
-    stop_on_failed_check: bool = False,
-) -> dict[str, Callable[[], object]]:
-    """The stages by name, in order. Each can be run again without doubling its output."""
-    steps = (
-        lambda: ingest(workspace, sources, as_of),
-        lambda: validate(workspace, as_of, stop_on_failed_check),
-        lambda: prepare(workspace),
-        lambda: transform(workspace),
-        lambda: publish_features(workspace, as_of),
-        lambda: train(workspace, as_of, training),
-    )
-    return dict(zip(STAGES, steps, strict=True))
-
-
-def run_daily(
-    workspace: Workspace,
-    sources: Sources,
-    as_of: datetime,
-    training: Training = Training(),
-    stop_on_failed_check: bool = False,
-    retries: int = 1,
-    retry_delay_seconds: float = 0,
-) -> list[str]:
-    """Run the stages that have not finished for this ``as_of``, and return their names.
-
-    A stage that still fails after its retries ends the run. Calling again with the same
-    ``as_of`` resumes there and leaves the finished stages' outputs untouched.
+
+@dataclass(frozen=True)
+class DailyRun:
+    """One day's work. ``as_of`` names the run, its snapshots and its model, and stamps features."""
+
+    workspace: Workspace
+    sources: Sources
+    as_of: datetime
+    training: Training = Training()
+    stop_on_failed_check: bool = False
+    trial_events: int | None = None
+
+
+# The stages in order. Each can be run again without doubling its output.
+STAGES: dict[str, Callable[[DailyRun], object]] = {
+    "ingest": lambda run: ingest(run.workspace, run.sources, run.as_of),
+    "validate": lambda run: validate(run.workspace, run.as_of, run.stop_on_failed_check),
+    "prepare": lambda run: prepare(run.workspace),
+    "transform": lambda run: transform(run.workspace, run.trial_events),
+    "feature_store": lambda run: publish_features(run.workspace, run.as_of),
+    "train": lambda run: train(run.workspace, run.as_of, run.training),
+}
+
+
+def run_daily(run: DailyRun, retries: int = 1, retry_delay_seconds: float = 0) -> list[str]:
+    """Run the stages that have not finished for the run's ``as_of``, and return their names.
+
+    A stage that still fails after its retries ends the run. Calling again resumes there and
+    leaves the finished stages' outputs untouched.
     """
-    ran = []
-    stages = daily_stages(workspace, sources, as_of, training, stop_on_failed_check)
-    for name, stage in stages.items():
-        record = f"{workspace.root}/progress/{run_id(as_of)}/{name}.json"
-        if storage.exists(workspace.spark, record):
-            logger.info("Stage %s had finished already", name)
+    spark, ran = run.workspace.spark, []
+    for stage in STAGES:
+        record = f"{run.workspace.root}/progress/{run_id(run.as_of)}/{stage}.json"
+        if storage.exists(spark, record):
+            logger.info("Stage %s had finished already", stage)
             continue
         started = time.monotonic()
-        attempts = _attempt(name, stage, retries, retry_delay_seconds)
+        attempts = _attempt(run, stage, retries, retry_delay_seconds)
         seconds = round(time.monotonic() - started, 1)
-        storage.write_json(workspace.spark, record, {"attempts": attempts, "seconds": seconds})
-        logger.info("Stage %s finished in %s s", name, seconds)
-        ran.append(name)
+        storage.write_json(spark, record, {"attempts": attempts, "seconds": seconds})
+        logger.info("Stage %s finished in %s s", stage, seconds)
+        ran.append(stage)
     return ran
 
 
-def _attempt(name: str, stage: Callable[[], object], retries: int, delay_seconds: float) -> int:
+def _attempt(run: DailyRun, stage: str, retries: int, delay_seconds: float) -> int:
     for attempt in range(1, retries + 1):
         try:
-            stage()
+            STAGES[stage](run)
             return attempt
         except QualityError:
             raise
         except Exception:
-            logger.exception("Stage %s failed and will be retried", name)
+            logger.exception("Stage %s failed and will be retried", stage)
             time.sleep(delay_seconds)
-    stage()
+    STAGES[stage](run)
     return retries + 1
 
 
-def output_sizes(workspace: Workspace, as_of: datetime) -> DataFrame:
+def output_sizes(run: DailyRun) -> DataFrame:
     """The rows of each output of a finished run, counted where it is stored."""
-    model = FactorModel.load(workspace.spark, workspace.model_path(run_id(as_of)))
+    workspace = run.workspace
+    model = FactorModel.load(workspace.spark, workspace.model_path(run_id(run.as_of)))
     outputs = {
         "raw_files": workspace.raw.manifest.read(),
         "enrichment": feed.read_feed(workspace.spark, workspace.raw.folder),

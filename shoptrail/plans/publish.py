@@ -1,4 +1,4 @@
-"""Stage 5: stamp the day's feature tables and load them into the feature store."""
+"""Stage 5, which loads the day's features into the feature store, and the popularity feed."""
 
 from datetime import datetime
 from functools import partial
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from shoptrail import schemas
 from shoptrail.feature_store.views import VIEWS, FeatureView, stamp_features
 from shoptrail.functions.times import run_id
+from shoptrail.operators.popularity import popularity_feed
+from shoptrail.plans.ingest import typed_records
 from shoptrail.plans.workspace import TABLES, Workspace
 from shoptrail.session import run_together
-from shoptrail.sources.tables import read_table, replace_table
+from shoptrail.sources.tables import read_table, replace_json_records, replace_table
 
 
 def _history_folder(workspace: Workspace, view: FeatureView) -> str:
@@ -37,3 +39,10 @@ def published_history(workspace: Workspace, view: FeatureView) -> DataFrame:
     """The stamped rows of all runs so far."""
     schema = schemas.table(*TABLES[view.name][1], event_timestamp=schemas.TIME)
     return workspace.spark.read.schema(schema).parquet(f"{_history_folder(workspace, view)}/*")
+
+
+def publish_popularity(workspace: Workspace) -> DataFrame:
+    """Replace the JSON records of item popularity, from the latest raw clickstream."""
+    (snapshot,) = workspace.raw.latest_snapshots([schemas.CLICKSTREAM]).items()
+    feed = popularity_feed(typed_records(workspace, *snapshot))
+    return replace_json_records(feed, f"{workspace.root}/popularity_feed")

@@ -14,7 +14,7 @@ from shoptrail.operators.sampling import earliest_events
 from shoptrail.plans.workspace import Workspace
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize, working_folder
-from shoptrail.sources.warehouse import require_valid_keys
+from shoptrail.sources.warehouse import require_valid
 
 # The column of each table whose sum shows that a load is complete.
 CONTROL_COLUMNS = {
@@ -49,9 +49,9 @@ def transform(workspace: Workspace, trial_events: int | None = None) -> None:
 
 
 def load_warehouse(workspace: Workspace) -> None:
-    """Replace the warehouse's tables with the written ones, unless any of them has a bad key."""
+    """Replace the warehouse's tables with the written ones, unless any breaks its rules."""
     stored = {name: workspace.read(name) for name in CONTROL_COLUMNS}
-    require_valid_keys(stored)
+    require_valid(stored, workspace.warehouse.rules)
     loads = [partial(workspace.warehouse.replace, name, rows) for name, rows in stored.items()]
     run_together(workspace.spark, loads)
 

@@ -92,42 +92,38 @@ def _typed(record: Column, field: StructField) -> Column:
     return typed.alias(field.name)
 
 
-def _first_successes(responses: DataFrame) -> DataFrame:
-    """Per page, the number and the records of its first successful attempt, or nulls."""
-    # Spark stops parsing at the end of the first JSON value. Wrapping the body, and closing with
-    # a mark that the body cannot contain, proves that nothing followed the array.
-    mark = F.md5("body")
-    wrapped = F.concat(F.lit('{"records":'), "body", F.lit(',"mark":"'), mark, F.lit('"}'))
+def _with_records(responses: DataFrame) -> DataFrame:
+    """Add the typed ``records`` of each body that is a JSON array of objects, or else null."""
+    # Spark stops parsing after the first JSON value. So the body becomes the first of two list
+    # elements, and the second, a mark that the body cannot contain, shows where it ended.
+    wrapped = F.concat(F.lit("["), "body", F.lit(',[{"_mark":"'), "mark", F.lit('"}]]'))
     fields = ", ".join(f"{name}: variant" for name in schemas.FEED_FIELDS.names)
-    parsed = F.from_json(
-        wrapped,
-        f"records array<struct<{fields}>>, mark string, damage string",
-        {
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": "false",
-            "columnNameOfCorruptRecord": "damage",
-        },
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, f"array<array<struct<{fields}, _mark: string>>>", strict)
+    objects = F.get("parsed", 0)
+    ends_in_mark = F.get(F.get("parsed", 1), 0)["_mark"] == F.col("mark")
+    typed = F.transform(
+        objects, lambda record: F.struct(*(_typed(record, field) for field in schemas.FEED_FIELDS))
     )
+    return (
+        responses.withColumn("mark", F.md5("body"))
+        .withColumn("parsed", parsed)
+        .withColumn("records", F.when(ends_in_mark & F.forall(objects, F.isnotnull), typed))
+    )
+
+
+def _first_successes(responses: DataFrame) -> DataFrame:
+    """Per page, the number and the records of its first successful attempt, or nulls."""
     answered = (
         F.col("attempt").between(1, MAX_ATTEMPTS)
         & (F.col("status") < FIRST_ERROR_STATUS)
         & (F.col("elapsed_ms") <= TIMEOUT_SECONDS * 1000)
     )
-    well_formed = (
-        (F.col("parsed.mark") == mark)
-        & F.isnull("parsed.damage")
-        & F.forall("parsed.records", lambda record: record.isNotNull())
-    )
-    records = F.transform(
-        "parsed.records", lambda record: F.struct(*(_typed(record, f) for f in schemas.FEED_FIELDS))
-    )
-    success = F.struct("attempt", records.alias("records"))
+    successful = F.when(F.isnotnull("records"), F.col("attempt"))
     return (
-        responses.withColumn("parsed", F.when(answered, parsed))
-        .select(*PAGE, F.when(well_formed, success).alias("success"))
+        _with_records(responses.withColumn("body", F.when(answered, F.col("body"))))
         .groupBy(PAGE)
-        .agg(F.min_by("success", "success.attempt").alias("success"))
-        .select(*PAGE, "success.*")
+        .agg(F.min(successful).alias("attempt"), F.min_by("records", successful).alias("records"))
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from shoptrail.sources import storage
 
 KEY_RULES = ("null_key", "repeated_key")
 ALL_RULES = (*KEY_RULES, "int_range", "text_length")
+_SQL_TYPES = {schemas.LONG: "BIGINT", schemas.DOUBLE: "DOUBLE PRECISION", schemas.TIME: "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,12 @@ class TableDeclaration:
     key: tuple[str, ...]
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def narrow_integers(self) -> list[str]:
+        """The columns that the warehouse keeps in 32 bits."""
+        integers = (col.name for col in self.columns if isinstance(col.dataType, IntegralType))
+        return [name for name in integers if name not in self.key]
+
 
 # The warehouse's four tables.
 DECLARATIONS = {
@@ -42,14 +49,23 @@ DECLARATIONS = {
 }
 
 
+def create_statement(name: str) -> str:
+    """The SQL that creates a declared table in a database."""
+    declared = DECLARATIONS[name]
+    types = {
+        **{column.name: _SQL_TYPES.get(column.dataType) for column in declared.columns},
+        **dict.fromkeys(declared.narrow_integers, "INTEGER"),
+        **{column: f"VARCHAR({most})" for column, most in declared.max_lengths.items()},
+    }
+    columns = "".join(f"    {column} {kind},\n" for column, kind in types.items())
+    key = ", ".join(declared.key)
+    return f"CREATE TABLE IF NOT EXISTS {name} (\n{columns}    PRIMARY KEY ({key})\n);"
+
+
 def _violations(rows: DataFrame, declared: TableDeclaration, rules: tuple[str, ...]) -> DataFrame:
     if absent := [name for name in declared.columns.names if name not in rows.columns]:
         raise ValueError(f"Declared columns are absent: {', '.join(absent)}")
-    integers = [
-        column.name
-        for column in declared.columns
-        if isinstance(column.dataType, IntegralType) and column.name not in declared.key
-    ]
+    integers = declared.narrow_integers
     offences = {
         "null_key": [F.isnull(name) for name in declared.key],
         "int_range": [~F.col(name).between(-(2**31), 2**31 - 1) for name in integers],
@@ -70,16 +86,18 @@ def check_tables(tables: Mapping[str, DataFrame], rules: tuple[str, ...] = ALL_R
     return stack_labelled("table_name", found).withColumn("status", status)
 
 
-def require_valid_keys(tables: Mapping[str, DataFrame]) -> None:
-    """Fail unless every table's key is filled and unique."""
-    broken = check_tables(tables, KEY_RULES).where(F.col("violations") > 0).collect()
+def require_valid(tables: Mapping[str, DataFrame], rules: tuple[str, ...]) -> None:
+    """Fail if any of the tables breaks any of the rules."""
+    broken = check_tables(tables, rules).where(F.col("violations") > 0).collect()
     if broken:
         details = (f"{row.table_name} has {row.violations} x {row.rule_name}" for row in broken)
-        raise ValueError(f"Invalid keys: {'; '.join(details)}")
+        raise ValueError(f"Not fit for the warehouse: {'; '.join(details)}")
 
 
 class Warehouse(Protocol):
-    """Somewhere to keep named tables."""
+    """Somewhere to keep named tables. ``rules`` are those that a load must not break."""
+
+    rules: ClassVar[tuple[str, ...]]
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content, creating it if need be."""
@@ -92,6 +110,7 @@ class Warehouse(Protocol):
 class CatalogWarehouse:
     """Parquet tables under ``location``, registered in a database of the session's catalog."""
 
+    rules: ClassVar = KEY_RULES
     spark: SparkSession
     database: str
     location: str
@@ -112,8 +131,12 @@ class CatalogWarehouse:
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
-    """Tables of a SQL database. They are truncated, not dropped, so their keys survive a load."""
+    """Tables of a SQL database, made with ``create_statement``.
+
+    A load truncates them instead of dropping them, so their keys and types survive it.
+    """
 
+    rules: ClassVar = ALL_RULES
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)

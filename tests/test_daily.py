@@ -1,9 +1,11 @@
 """The daily job from an export folder to a model. The export and the feed are made up."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from unittest.mock import Mock, patch
 
+import duckdb
 import pytest
 
 from shoptrail import cli
@@ -50,19 +52,21 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def command_line(spark, capsys):
+    """Runs a command and returns what it printed, without the spaces."""
+
     def run(*arguments):
         with patch("shoptrail.cli.build_session", return_value=spark):
             cli.main([str(argument) for argument in arguments])
-        return capsys.readouterr().out
+        return capsys.readouterr().out.replace(" ", "")
 
     return run
 
 
-def test_one_command_runs_all_stages(command_line, export, tmp_path):
+def test_one_command_runs_all_stages(spark, command_line, export, tmp_path):
     root, feed_url = tmp_path / "shop", (export / "feed.json").as_uri()
     shown = command_line("daily", root, export, "--feed-url", feed_url, "--as-of", MONDAY)
-    assert "|enrichment|1|" in shown.replace(" ", "")
-    assert "|model_components|1|" in shown.replace(" ", "")
+    assert "|enrichment|1|" in shown
+    assert "|model_components|1|" in shown
     assert (root / "lake/raw/clickstream/20250630_030000/events.csv").read_text() == EVENTS
 
     def report(name):
@@ -76,20 +80,27 @@ def test_one_command_runs_all_stages(command_line, export, tmp_path):
     assert list(report("cleaning_report").values()) == [7, 1, 1, 5]
     assert set(report("model_metrics")) == {"precision_at_10", "recall_at_10", "ndcg_at_10"}
 
+    looked_up = command_line("lookup", root, "user_features", 1, 3)
+    assert "|1|2025-06-3003:00:00|3|2|0|1|2|0.0|0.5|0|" in looked_up and "|3|NULL|" in looked_up
+    assert "|30|2|1.0|" in command_line("feed", root)
+
+    command_line("daily", root, export, "--stage", "transform", "--trial-events", 2)
+    assert rows_of(spark.table("shop.user_item_interactions")) == [(1, 10, 1), (1, 20, 1)]
+
 
 def test_a_stopped_run_resumes_and_the_next_day_adds_to_the_history(workspace, export, tmp_path):
-    sources, root = LiveSources(str(export)), tmp_path / "shop"
+    run, root = daily.DailyRun(workspace, LiveSources(str(export)), MONDAY), tmp_path / "shop"
     with patch.object(transform, "load_warehouse", side_effect=OSError), pytest.raises(OSError):
-        daily.run_daily(workspace, sources, MONDAY, retries=0)
+        daily.run_daily(run, retries=0)
     assert not (root / "feature_store").exists()
 
     finished = [file_versions(root / name) for name in ("raw", "lake", "typed", "prepared")]
-    assert daily.run_daily(workspace, sources, MONDAY) == ["transform", "feature_store", "train"]
-    assert daily.run_daily(workspace, sources, MONDAY) == []
+    assert daily.run_daily(run) == ["transform", "feature_store", "train"]
+    assert daily.run_daily(run) == []
     assert finished == [file_versions(root / name) for name in ("raw", "lake", "typed", "prepared")]
 
     (export / "events.csv").write_text(EVENTS + "7000,3,view,10,\n")
-    assert daily.run_daily(workspace, sources, TUESDAY) == list(daily.STAGES)
+    assert daily.run_daily(replace(run, as_of=TUESDAY)) == list(daily.STAGES)
     stamps = [(1, MONDAY), (1, TUESDAY), (2, MONDAY), (2, TUESDAY), (3, TUESDAY)]
     history = publish.published_history(workspace, VISITOR_VIEW)
     assert rows_of(history.select("visitorid", "event_timestamp")) == stamps
@@ -101,8 +112,9 @@ def test_a_stopped_run_resumes_and_the_next_day_adds_to_the_history(workspace, e
 
 def test_a_strict_run_stops_at_a_failed_check(workspace, export, tmp_path):
     (export / "events.csv").write_text(EVENTS + "7000,3,click,10,\n")
+    run = daily.DailyRun(workspace, LiveSources(str(export)), MONDAY, stop_on_failed_check=True)
     with pytest.raises(QualityError, match="1 unknown events"):
-        daily.run_daily(workspace, LiveSources(str(export)), MONDAY, stop_on_failed_check=True)
+        daily.run_daily(run)
     assert (tmp_path / "shop/reports/data_quality_report.json").exists()
     assert not (tmp_path / "shop/prepared").exists()
 
@@ -110,18 +122,31 @@ def test_a_strict_run_stops_at_a_failed_check(workspace, export, tmp_path):
 def test_a_failing_stage_is_tried_once_more(workspace):
     stages = {"flaky": Mock(side_effect=[OSError, None]), "broken": Mock(side_effect=OSError)}
     stages["later"] = Mock()
-    with patch.object(daily, "daily_stages", return_value=stages), pytest.raises(OSError):
-        daily.run_daily(workspace, Mock(), MONDAY)
+    with patch.object(daily, "STAGES", stages), pytest.raises(OSError):
+        daily.run_daily(daily.DailyRun(workspace, Mock(), MONDAY))
     assert [stage.call_count for stage in stages.values()] == [2, 2, 0]
 
 
-@pytest.mark.parametrize("stage", daily.STAGES[1:])
+@pytest.mark.parametrize("stage", list(daily.STAGES)[1:])
 def test_a_stage_fails_without_its_input(workspace, stage):
     with pytest.raises(FileNotFoundError):
-        daily.daily_stages(workspace, Mock(), MONDAY)[stage]()
+        daily.STAGES[stage](daily.DailyRun(workspace, Mock(), MONDAY))
 
 
 def test_queries_can_be_listed_and_saved(spark, command_line, small_tables, tmp_path):
     assert [line.split(":")[0] for line in command_line("list").splitlines()] == list(all_queries())
     command_line("query", "conversion_funnel", small_tables, "--output", tmp_path / "funnel")
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 3
+
+
+def test_the_printed_statements_create_keyed_tables(capsys):
+    cli.main(["ddl"])
+    with duckdb.connect() as database:
+        database.execute(capsys.readouterr().out)
+        assert len(database.sql("SHOW TABLES").fetchall()) == 4
+        described = database.sql("DESCRIBE item_cooccurrence").fetchall()
+    assert [(name, kind, key) for name, kind, _, key, *_ in described] == [
+        ("itemid_a", "BIGINT", "PRI"),
+        ("itemid_b", "BIGINT", "PRI"),
+        ("co_view_count", "INTEGER", None),
+    ]

@@ -61,6 +61,6 @@ def test_each_warehouse_rule_counts_its_own_violations(spark):
         ("text_length", 1, "FAIL"),
     ]
     with pytest.raises(ValueError, match="item_features has 2 x repeated_key"):
-        warehouse.require_valid_keys(tables)
+        warehouse.require_valid(tables, warehouse.KEY_RULES)
     with pytest.raises(ValueError, match="absent: categoryid"):
         warehouse.check_tables({"item_features": tables["item_features"].drop("categoryid")})

@@ -130,6 +130,17 @@ def test_pages_are_retried_with_growing_pauses(spark, tmp_path):
     assert sorted(pauses.read_text()) == list("1122")
 
 
+def test_only_a_whole_json_array_of_objects_is_accepted(spark):
+    accepted = ["[]", " [ {} ]\n", '[{"_mark": [1], "itemid": {"a": []}}, {"other": null}]']
+    refused = ["", "null", "{}", '""', '"[]"', "[1]", '[""]', "[{}, 1, {}]", "[{}, null]", "[[{}]]"]
+    refused += ["[{}", "[{}]]", "[{}] x", "[{}], []", '[{}], "a": 1', "[{},]", "[{'itemid': 1}]"]
+    refused += ['[{"itemid": NaN}]', '[{"itemid": 01}]', '[{"itemid": 1,}]', '[{"itemid": [1,]}]']
+    refused += ['[{"itemid": x, "a": 1}]', '[{"itemid": "\\q"}]', '[{"a": "\n"}]', '[{"itemid": }]']
+    rows = [(FIRST, page, 1, 200, 5, body) for page, body in enumerate(accepted + refused)]
+    outcomes = rows_of(feed.fetch_outcomes(frame(spark, rows, schemas.FEED_RESPONSES)))
+    assert [rows[page][-1] for _, page, ok, *_ in outcomes if ok] == accepted
+
+
 def test_a_catalog_load_replaces_the_table(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, "replaced_twice", str(tmp_path))
     for rating in (1, 2):

@@ -58,14 +58,14 @@ def test_with_a_stored_basis(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr("shoptrail.models.krylov.MAX_BROADCAST_BLOCK_BYTES", 0)
     monkeypatch.setattr("shoptrail.models.sparse.MAX_ROW_CELLS", 100)
     monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_STRIPE", 1_000)
-    monkeypatch.setattr("shoptrail.models.svd.MAX_BLOCKS", 4)
+    monkeypatch.setattr("shoptrail.models.lanczos.MAX_BLOCKS", 4)
     check_saved_model(spark, name, str(tmp_path))
 
 
 def test_with_restarts_and_shares_summed_by_the_executors(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("shoptrail.models.krylov.MAX_UNSUMMED_BYTES", 0)
     monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_STRIPE", 1_000)
-    monkeypatch.setattr("shoptrail.models.svd.MAX_BLOCKS", 4)
+    monkeypatch.setattr("shoptrail.models.lanczos.MAX_BLOCKS", 4)
     check_saved_model(spark, "tall", str(tmp_path))
 
 
