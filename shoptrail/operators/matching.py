@@ -19,7 +19,7 @@ from shoptrail.functions.vectors import norm, per_component
 from shoptrail.operators.block_search import MATCHES, QUERIES_PER_STEP, CandidateBlock, Extents
 from shoptrail.operators.ordering import top_k_per_key
 from shoptrail.operators.skew import every_shard, shard_of, skew_join
-from shoptrail.session import shuffle_partitions
+from shoptrail.session import partitions_for
 from shoptrail.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -112,7 +112,7 @@ class _Search:
 
         # Keeping only exclusions among the candidates bounds each query's list. The fixed number
         # of tasks keeps Spark from merging these small but costly partitions.
-        tasks = shuffle_partitions(spark)
+        tasks = partitions_for(queries, self.excluded)
         lists = (
             self.excluded.join(F.broadcast(candidates.select("match_id")), "match_id", "left_semi")
             .repartition(tasks, "query_id")

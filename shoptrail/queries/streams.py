@@ -1,14 +1,12 @@
 """Queries that read an input table as a stream until it is used up, and return the job's table."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.feature_store.online import online_rows
 from shoptrail.feature_store.views import ITEM_VIEW, VISITOR_VIEW
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
-from shoptrail.session import STATE_ON_DISK, estimated_bytes, session_settings
+from shoptrail.session import STATE_ON_DISK, Settings, estimated_bytes, partitions_for
 from shoptrail.sources.scratch import new_folder
 from shoptrail.sources.tables import read_input, stream_input
 from shoptrail.streaming import clicks, serving
@@ -18,15 +16,16 @@ from shoptrail.streaming.snapshots import SnapshotLoad
 MAX_INPUT_BYTES_FOR_HEAP_STATE = 128 << 20
 
 
-def _state_store_for(table: DataFrame) -> AbstractContextManager:
-    """Moves the state to disk if the table is large and the session has made no choice."""
+def _state_settings(table: DataFrame) -> Settings:
+    """These streams end with their input, so its size bounds their state."""
     large = estimated_bytes(table) > MAX_INPUT_BYTES_FOR_HEAP_STATE
-    return session_settings(table.sparkSession, STATE_ON_DISK if large else {})
+    store = STATE_ON_DISK if large else {}
+    return {"spark.sql.shuffle.partitions": str(partitions_for(table)), **store}
 
 
 def _catch_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    with _state_store_for(read_input(job.spark, data_dir, table)):
-        return job.catch_up(stream_input(job.spark, data_dir, table))
+    settings = _state_settings(read_input(job.spark, data_dir, table))
+    return job.catch_up(stream_input(job.spark, data_dir, table), settings)
 
 
 def materialize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +77,9 @@ STREAM_ITEM_ATTRIBUTES_SQL = f"WITH {sql.ATTRIBUTES} SELECT * FROM attributes"
 def stream_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each item's demand features current, downstream of the cleaning stream."""
     cleaner = clicks.CleanEvents(spark, new_folder(spark, "stream"))
-    with _state_store_for(inputs.clicks(spark, data_dir)):
-        cleaner.catch_up(stream_input(spark, data_dir, "click_log"))
-        return clicks.ItemDemand(spark, new_folder(spark, "stream")).catch_up(cleaner.follow())
+    _catch_up(cleaner, data_dir, "click_log")
+    job = clicks.ItemDemand(spark, new_folder(spark, "stream"))
+    return job.catch_up(cleaner.follow(), _state_settings(inputs.clicks(spark, data_dir)))
 
 
 STREAM_ITEM_FEATURES_SQL = f"WITH {sql.CLEANED}, {sql.FEATURES} SELECT * FROM item_totals"
@@ -137,7 +136,7 @@ def stream_request_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     online = online_rows(view, read_input(spark, data_dir, "visitor_feature_log"), inputs.AS_OF)
     model = inputs.model_in_service(spark, data_dir)
     job = serving.RequestAnswers(spark, new_folder(spark, "stream"), view, online, model)
-    return _catch_up(job, data_dir, "lookup_requests")
+    return job.catch_up(stream_input(spark, data_dir, "lookup_requests"))
 
 
 STREAM_REQUEST_SERVING_SQL = f"""WITH {sql.TASTES}

@@ -9,8 +9,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
+Settings = Mapping[str, str]
 
 MAX_CONCURRENT_JOBS = 8
+MIN_BYTES_PER_PARTITION = 4 << 20
 
 # Exact de-duplication of a stream keeps more state than fits on the heap.
 STATE_ON_DISK = {
@@ -35,9 +37,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Settings | None = None) -> SparkSession:
     """A session with the library's defaults; without ``master``, ``spark-submit`` chooses it."""
     builder = SparkSession.builder.appName("shoptrail")
     if master:
@@ -51,16 +51,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def session_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Override settings of the session for the length of the block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -73,6 +76,13 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """The width of a shuffle that Spark cannot adapt: the session's, or less for small tables."""
+    spark = tables[0].sparkSession
+    needed = sum(map(estimated_bytes, tables)) // MIN_BYTES_PER_PARTITION
+    return min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others.
 

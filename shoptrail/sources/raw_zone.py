@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.session import shuffle_partitions
+from shoptrail.session import partitions_for
 from shoptrail.sources import storage, task_files
 from shoptrail.sources.csv_records import CsvLines
 from shoptrail.sources.incremental import AppendTable, next_batch
@@ -114,7 +114,7 @@ class RawZone:
         segments = (
             lines.where(~in_snapshots(self.snapshots()))
             .select(path.alias("path"), "line_no", "line")
-            .repartition(shuffle_partitions(self.spark), "path")
+            .repartition(partitions_for(lines), "path")
             .sortWithinPartitions("path", "line_no")
             .select("path", F.concat("line", F.lit("\n")).cast("binary").alias("text"))
             .mapInArrow(write, _SEGMENTS)

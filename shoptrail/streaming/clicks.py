@@ -18,6 +18,7 @@ from shoptrail.operators import cleaning, features, quality, sessions
 from shoptrail.plans.visitor_gate import VisitorGate
 from shoptrail.sources.incremental import DELETED, AppendTable, KeyedTable
 from shoptrail.sources.tables import stream_files
+from shoptrail.streaming.firsts import first_appearances
 from shoptrail.streaming.job import StreamJob, UpsertJob
 
 HOURLY_ACTIVITY = schemas.table(
@@ -33,6 +34,10 @@ def with_hour(events: DataFrame) -> DataFrame:
     return events.withColumn("window_start", hour).where(times.valid_ms().isNotNull())
 
 
+def _new_events(stream: DataFrame) -> DataFrame:
+    return first_appearances(stream.select(cleaning.EVENT_COLUMNS))
+
+
 def _running_funnel(
     events: DataFrame, visits: DataFrame, key: str, funnel: Sequence[str]
 ) -> DataFrame:
@@ -40,7 +45,7 @@ def _running_funnel(
 
     A stream cannot count distinct values, but it can count each pair's first appearance.
     """
-    newcomers = visits.select(key, "visitorid").dropna().dropDuplicates()
+    newcomers = first_appearances(visits.select(key, "visitorid").dropna())
     rows = events.select(key, "event").unionByName(newcomers, allowMissingColumns=True)
     return rows.groupBy(key).agg(
         F.count_if(F.isnull("visitorid")).alias("event_count"),
@@ -58,7 +63,7 @@ class CleanEvents(StreamJob):
         self._table = AppendTable(spark, f"{folder}/events", schemas.CLEAN_EVENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return cleaning.distinct_events(stream.where(F.isnotnull("visitorid")))
+        return _new_events(stream.where(F.isnotnull("visitorid")))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         with self.stored(rows) as events:
@@ -93,7 +98,7 @@ class HourlyActivity(UpsertJob):
         super().__init__(spark, folder, HOURLY_ACTIVITY, "window_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        distinct = with_hour(cleaning.distinct_events(stream))
+        distinct = with_hour(_new_events(stream))
         return _running_funnel(distinct, with_hour(stream), "window_start", FUNNEL)
 
 
@@ -115,7 +120,7 @@ class QualityLedger(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Two rows of totals: one over all rows, and one over their first copies."""
-        firsts = cleaning.distinct_events(stream).withColumn("raw", F.lit(False))
+        firsts = _new_events(stream).withColumn("raw", F.lit(False))
         both = stream.withColumn("raw", F.lit(True)).unionByName(firsts).groupBy("raw")
         return both.agg(F.count("*").alias("rows"), *quality.observe(self._row_checks))
 
@@ -148,7 +153,7 @@ class VisitorSessions(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = F.isnotnull("visitorid") & times.valid_ms().isNotNull()
-        return cleaning.distinct_events(stream.where(usable))
+        return _new_events(stream.where(usable))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         with self.stored(sessions.session_fragments(rows)) as fragments:

@@ -3,14 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoptrail.session import Settings, session_settings
 from shoptrail.sources.incremental import KeyedTable
 from shoptrail.sources.scratch import working_folder
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """Keeps tables below ``folder`` current. A new job on the same folder resumes the old one.
@@ -36,21 +40,28 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as '1 minute', or else until the input runs out."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, settings: Settings | None = None
+    ) -> StreamingQuery:
+        """Run a batch every ``interval``, such as '1 minute', or else until the input runs out.
+
+        ``settings`` override the session's for this stream alone.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.write)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with _STARTING, session_settings(self.spark, settings or {}):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, settings: Settings | None = None) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, settings=settings).awaitTermination()
         return self.read()
 
     @contextmanager

@@ -13,7 +13,7 @@ from shoptrail.feature_store.online import online_rows
 from shoptrail.feature_store.views import ITEM_VIEW, VISITOR_VIEW
 from shoptrail.functions.times import MINUTE_MS, epoch_ms
 from shoptrail.queries import inputs, streams
-from shoptrail.sources.tables import INPUT_TABLES, read_input, stream_files
+from shoptrail.sources.tables import INPUT_TABLES, read_input, stream_files, stream_input
 from shoptrail.streaming import clicks, serving
 from shoptrail.streaming.late_events import PublishedHours
 from shoptrail.streaming.snapshots import SnapshotLoad
@@ -110,6 +110,14 @@ def test_a_crash_and_restarts_neither_lose_nor_repeat_rows(replayed, name):
     replayed(name=name)
 
 
+def test_a_streams_settings_leave_the_session_as_it_was(spark, odd_tables, tmp_path):
+    job, before = serving.ItemAttributes(spark, str(tmp_path)), spark.conf.getAll
+    stream = stream_input(spark, odd_tables, "property_log")
+    job.catch_up(stream, {"spark.sql.shuffle.partitions": "2"})
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.getAll == before
+
+
 def test_an_hour_is_published_once_and_later_events_are_diverted(spark, tmp_path):
     start = datetime(2025, 6, 1)
 
