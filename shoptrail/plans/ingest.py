@@ -6,12 +6,14 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.times import run_id
 from shoptrail.plans.workspace import Workspace
 from shoptrail.session import run_together
 from shoptrail.sources import feed
+from shoptrail.sources.csv_records import count_damage
 from shoptrail.sources.lake import sync_to_lake
 from shoptrail.sources.raw_zone import RawZone
 from shoptrail.sources.tables import is_complete, read_table, replace_table
@@ -80,17 +82,13 @@ def typed_records(workspace: Workspace, source_type: str, snapshot_id: str) -> D
     Snapshots never change, so each is parsed once, by whichever stage asks first.
     """
     spark, schema = workspace.spark, schemas.SOURCE_SCHEMAS[source_type]
-    stored = schemas.table(schemas.SOURCE_FILE["file_name"], *schema)
-    records, quarantine = (
+    named = schemas.with_file_name(schema)
+    stored = schemas.table(*named, reason=schemas.TEXT, line=schemas.TEXT)
+    typed, quarantine = (
         f"{workspace.root}/{area}/{source_type}/{snapshot_id}" for area in ("typed", "quarantine")
     )
-    if not (is_complete(spark, records) and is_complete(spark, quarantine)):
-        lines = workspace.raw.open(source_type, [snapshot_id])
-        run_together(
-            spark,
-            [
-                lambda: replace_table(lines.records(schema).select(stored.names), records),
-                lambda: replace_table(lines.rejected(), quarantine),
-            ],
-        )
-    return read_table(spark, records, stored)
+    if not (is_complete(spark, typed) and is_complete(spark, quarantine)):
+        parsed = workspace.raw.open(source_type, [snapshot_id]).parse(schema)
+        parsed = replace_table(parsed.select(stored.names), typed)
+        replace_table(count_damage(parsed, ["file_name"]), quarantine)
+    return read_table(spark, typed, stored).where(F.isnull("reason")).select(named.names)

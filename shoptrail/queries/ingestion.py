@@ -43,8 +43,9 @@ FROM ({SNAPSHOT_INGEST_SQL}) WHERE is_latest GROUP BY ALL"""
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the latest clickstream files as typed events, setting damaged lines aside."""
     workspace = inputs.workspace_with_latest(spark, data_dir, [schemas.CLICKSTREAM])
-    (snapshot,) = workspace.raw.latest_snapshots([schemas.CLICKSTREAM]).items()
-    return typed_records(workspace, *snapshot)
+    if landed := workspace.raw.snapshots().get(schemas.CLICKSTREAM):
+        return typed_records(workspace, schemas.CLICKSTREAM, landed[-1])
+    return spark.createDataFrame([], schemas.with_file_name(schemas.EVENTS))
 
 
 CSV_SCAN_SQL = f"WITH {sql.CSV} SELECT * FROM file_events"

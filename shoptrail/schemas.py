@@ -29,6 +29,11 @@ def table(*inherited: StructField, **columns: DataType) -> StructType:
     return StructType([*inherited, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def with_file_name(records: StructType) -> StructType:
+    """The schema of records that name the file they came from."""
+    return table(StructField("file_name", TEXT), *records)
+
+
 EVENTS = table(timestamp=LONG, visitorid=LONG, event=TEXT, itemid=LONG, transactionid=LONG)
 PROPERTIES = table(timestamp=LONG, itemid=LONG, property=TEXT, value=TEXT)
 CATEGORIES = table(categoryid=LONG, parentid=LONG)

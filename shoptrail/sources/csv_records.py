@@ -43,6 +43,28 @@ def _position(name: str | Column) -> Column:
     return F.array_position(F.split("header", ","), name).cast("int") - 1
 
 
+def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Replace the position in each of the schema's columns by the line's value there."""
+    # The one-row generator keeps Spark from splitting the line again in every later filter.
+    return (
+        lines.withColumn("fields", F.explode(F.array(csv_fields.split_fields("line"))))
+        .withColumns({name: F.get("fields", name) for name in schema.names})
+        .withColumns({name: csv_fields.field_text(name) for name in schema.names})
+        .withColumns({name: csv_fields.to_integer(name) for name in _integers(schema)})
+    )
+
+
+def count_damage(parsed: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """The ``copies`` of each damaged line. Empty lines and a file's own header are no damage."""
+    own_header = (F.col("reason") == REPEATED_HEADER).cast("long")
+    return (
+        parsed.where(F.col("reason") != _EMPTY)
+        .groupBy(*file_key, "line", "reason")
+        .agg((F.count("*") - own_header).alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+
+
 class CsvLines:
     """The lines of some CSV files, header lines included, and the header of each file.
 
@@ -78,29 +100,23 @@ class CsvLines:
         Unknown columns are ignored. Absent columns, the rest of a short line and integers that
         do not parse are null.
         """
-        positions = {name: _position(name) for name in schema.names}
-        # The one-row generator keeps Spark from splitting the line again in every later filter.
-        fields = F.explode(F.array(csv_fields.split_fields("line")))
-        return (
-            self._with_headers(positions)
-            .where(_reason().isNull())
-            .withColumn("fields", fields)
-            .withColumns({name: F.get("fields", name) for name in positions})
-            .withColumns({name: csv_fields.field_text(name) for name in positions})
-            .withColumns({name: csv_fields.to_integer(name) for name in _integers(schema)})
-            .select(*self._labels, *schema.names)
-        )
+        sound = self._with_positions(schema).where(_reason().isNull())
+        return _with_fields(sound, schema).select(*self._labels, *schema.names)
 
     def rejected(self) -> DataFrame:
         """Each file's damaged lines with their ``reason`` and number of ``copies``."""
-        judged = self._with_headers({}).withColumn("reason", _reason())
-        rightful_header = (F.col("reason") == REPEATED_HEADER).cast("long")
-        return (
-            judged.where(F.col("reason") != _EMPTY)
-            .groupBy(*self._labels, "line", "reason")
-            .agg((F.count("*") - rightful_header).alias("copies"))
-            .where(F.col("copies") > 0)
+        return count_damage(self._with_headers({}).withColumn("reason", _reason()), self._labels)
+
+    def parse(self, schema: StructType) -> DataFrame:
+        """Both in one pass: a row is a record, or else has a ``reason`` and keeps its ``line``."""
+        line, is_record = F.col("line"), F.isnull("reason")
+        judged = (
+            self._with_positions(schema)
+            .withColumn("reason", _reason())
+            .withColumns({"line": F.when(is_record, line), "_kept": F.when(~is_record, line)})
         )
+        typed = _with_fields(judged, schema)
+        return typed.select(*self._labels, *schema.names, "reason", F.col("_kept").alias("line"))
 
     def type_errors(self, expected: Mapping[str, StructType] = schemas.SOURCE_SCHEMAS) -> DataFrame:
         """Per snapshot, source type and integer column: its values, and those that do not fit."""
@@ -122,6 +138,9 @@ class CsvLines:
             .withColumn("status", quality.status(F.col("bad_count"), quality.FAIL))
         )
 
+    def _with_positions(self, schema: StructType) -> DataFrame:
+        return self._with_headers({name: _position(name) for name in schema.names})
+
     def _with_headers(self, per_file: dict[str, Column]) -> DataFrame:
         """The lines next to their file's header, its width and other columns derived from it."""
         files = self._headers.withColumns({"width": F.size(F.split("header", ",")), **per_file})

@@ -111,12 +111,14 @@ def test_a_stopped_run_resumes_and_the_next_day_adds_to_the_history(workspace, e
 
 
 def test_a_strict_run_stops_at_a_failed_check(workspace, export, tmp_path):
-    (export / "events.csv").write_text(EVENTS + "7000,3,click,10,\n")
+    (export / "events.csv").write_text(EVENTS + "7000,3,click,10,\n1,2,3,4,5,6\n")
     run = daily.DailyRun(workspace, LiveSources(str(export)), MONDAY, stop_on_failed_check=True)
     with pytest.raises(QualityError, match="1 unknown events"):
         daily.run_daily(run)
     assert (tmp_path / "shop/reports/data_quality_report.json").exists()
     assert not (tmp_path / "shop/prepared").exists()
+    quarantine = workspace.spark.read.parquet(f"{workspace.root}/quarantine/*/*")
+    assert rows_of(quarantine) == [("events.csv", "1,2,3,4,5,6", "extra_fields", 1)]
 
 
 def test_a_failing_stage_is_tried_once_more(workspace):
