@@ -110,12 +110,12 @@ class CsvLines:
     def parse(self, schema: StructType) -> DataFrame:
         """Both in one pass: a row is a record, or else has a ``reason`` and keeps its ``line``."""
         line, is_record = F.col("line"), F.isnull("reason")
-        judged = (
+        checked = (
             self._with_positions(schema)
             .withColumn("reason", _reason())
             .withColumns({"line": F.when(is_record, line), "_kept": F.when(~is_record, line)})
         )
-        typed = _with_fields(judged, schema)
+        typed = _with_fields(checked, schema)
         return typed.select(*self._labels, *schema.names, "reason", F.col("_kept").alias("line"))
 
     def type_errors(self, expected: Mapping[str, StructType] = schemas.SOURCE_SCHEMAS) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail import schemas
+from shoptrail.session import partitions_for
 from shoptrail.sources import storage, task_files
 from shoptrail.sources.raw_zone import RawZone, whole_file
+from shoptrail.sources.scratch import materialize, working_folder
 from shoptrail.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -26,28 +29,6 @@ SYNC_REPORT = schemas.table(
 )
 
 
-def _measure(location: str) -> tuple[bytes, task_files.TextTally]:
-    digest, tally = hashlib.sha256(), task_files.TextTally()
-    for chunk in tally.watch(task_files.read_chunks(location)):
-        digest.update(chunk)
-    return digest.digest(), tally
-
-
-def _mirror(source: str, target: str, compare_content: bool) -> dict:
-    size = task_files.size_of(target)
-    action = COPIED if size is None else REPLACED
-    if size is not None and size == task_files.size_of(source):
-        if not compare_content:
-            return {"action": KEPT, "size_bytes": size}
-        digest, tally = _measure(target)
-        if digest == _measure(source)[0]:
-            action = KEPT
-    if action != KEPT:
-        task_files.write_chunks(target, task_files.read_chunks(source))
-        _, tally = _measure(target)
-    return {"action": action, "line_count": tally.line_count, "size_bytes": tally.size_bytes}
-
-
 def sync_to_lake(
     raw: RawZone, lake: str, report_path: str, compare_content: bool = True
 ) -> DataFrame:
@@ -59,38 +40,75 @@ def sync_to_lake(
     so a daily sync reads only the new snapshots.
     """
     spark, source_root = raw.spark, raw.folder.removesuffix("/raw")
-    lake, report_schema = storage.qualified(spark, lake), to_arrow_schema(SYNC_REPORT)
-
-    def mirror_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key in batch["object_key"].to_pylist():
-                try:
-                    outcome = _mirror(f"{source_root}/{key}", f"{lake}/{key}", compare_content)
-                except OSError as error:
-                    outcome = {"action": FAILED, "error": str(error)}
-                yield pa.RecordBatch.from_pylist([{"object_key": key, **outcome}], report_schema)
-
+    roots = source_root, storage.qualified(spark, lake)
     # Selecting only the path lists the files, dealt to tasks by size, without opening them.
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.load([raw.folder] if storage.exists(spark, raw.folder) else [])
     keys = listing.select(F.substr("path", F.lit(len(source_root) + 2)).alias("object_key"))
+
+    with working_folder(spark, "sync") as folder:
+        # The decisions are stored first. A retried task would find its own copy and call it kept.
+        compared = _per_file(keys, roots, partial(_compare, content=compare_content))
+        decided, is_due = materialize(compared, folder), F.col("action").isin(COPIED, REPLACED)
+        due = decided.where(is_due).repartition(partitions_for(listing))
+        outcomes = decided.where(~is_due).unionByName(_per_file(due, roots, _copy))
+        report = replace_table(_per_whole_file(outcomes), report_path)
+    if not report.where(F.col("action") == FAILED).isEmpty():
+        logger.error("Some files were not mirrored to %s; see %s", lake, report_path)
+    return report
+
+
+def _per_file(
+    files: DataFrame, roots: tuple[str, str], step: Callable[[str, str], dict]
+) -> DataFrame:
+    """Run a step on each file's source and target, and merge what it finds into the file's row."""
+    schema = to_arrow_schema(SYNC_REPORT)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                outcome = step(*(f"{root}/{file['object_key']}" for root in roots))
+            except OSError as error:
+                outcome = {"action": FAILED, "error": str(error)}
+            yield pa.RecordBatch.from_pylist([file | outcome], schema)
+
+    return files.mapInArrow(run, SYNC_REPORT)
+
+
+def _measure(location: str) -> dict:
+    digest, tally = hashlib.sha256(), task_files.TextTally()
+    for chunk in tally.watch(task_files.read_chunks(location)):
+        digest.update(chunk)
+    return {"hash": digest.digest(), "line_count": tally.line_count, "size_bytes": tally.size_bytes}
+
+
+def _compare(source: str, target: str, content: bool) -> dict:
+    size = task_files.size_of(target)
+    if size is None:
+        return {"action": COPIED}
+    if size != task_files.size_of(source):
+        return {"action": REPLACED}
+    if not content:
+        return {"action": KEPT, "size_bytes": size}
+    held = _measure(target)
+    return {"action": KEPT, **held} if held == _measure(source) else {"action": REPLACED}
+
+
+def _copy(source: str, target: str) -> dict:
+    task_files.write_chunks(target, task_files.read_chunks(source))
+    return _measure(target)
+
+
+def _per_whole_file(segments: DataFrame) -> DataFrame:
     action = (
         F.when(F.bool_or(F.col("action") == FAILED), FAILED)
         .when(F.bool_and(F.col("action") == KEPT), KEPT)
         .when(F.bool_and(F.col("action") == COPIED), COPIED)
         .otherwise(REPLACED)
     )
-    files = (
-        keys.mapInArrow(mirror_all, SYNC_REPORT)
-        .groupBy(whole_file(F.col("object_key")).alias("object_key"))
-        .agg(
-            action.alias("action"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("size_bytes").alias("size_bytes"),
-            F.max("error").alias("error"),
-        )
+    return segments.groupBy(whole_file(F.col("object_key")).alias("object_key")).agg(
+        action.alias("action"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("error").alias("error"),
     )
-    report = replace_table(files, report_path)
-    if not report.where(F.col("action") == FAILED).isEmpty():
-        logger.error("Some files were not mirrored to %s; see %s", lake, report_path)
-    return report

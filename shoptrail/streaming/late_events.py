@@ -92,11 +92,11 @@ class PublishedHours(StreamJob):
 
     def _sort_out(self, rows: DataFrame, batch: int, closed_ms: int) -> None:
         """Store each of the batch's rows as either diverted or accepted."""
-        # A replay must judge by the time of the first attempt, to divert the same rows.
+        # A replay must go by the time of the first attempt, to divert the same rows.
         replay = batch in self._diverted.batches()
         now = self._diverted.note(batch)["now_ms"] if replay else times.epoch_ms(self._clock())
         at = times.valid_ms()
         reason = F.when(at.isNull(), UNDATED).when(at > now, FUTURE).when(at < closed_ms, LATE)
-        judged = rows.withColumn("reason", reason)
-        self._diverted.append(judged.where(F.isnotnull("reason")), batch, {"now_ms": now})
-        self._accepted.append(judged.where(F.isnull("reason")), batch)
+        labelled = rows.withColumn("reason", reason)
+        self._diverted.append(labelled.where(F.isnotnull("reason")), batch, {"now_ms": now})
+        self._accepted.append(labelled.where(F.isnull("reason")), batch)
