@@ -11,6 +11,7 @@ from shoptrail.sources import feed, scratch
 from shoptrail.sources.csv_records import CsvLines
 from shoptrail.sources.lake import sync_to_lake
 from shoptrail.sources.raw_zone import RawZone
+from shoptrail.sources.tables import replace_table
 from shoptrail.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 from tests.support import file_versions, frame, rows_of
 
@@ -95,6 +96,17 @@ def test_a_sync_repairs_the_lake_and_goes_on_past_a_failure(spark, raw, tmp_path
     assert untouched == (file_versions(tmp_path / "a shop"), (mirror / "same").stat().st_mtime_ns)
 
 
+def test_a_copy_is_reported_as_one_even_if_its_task_runs_twice(spark, raw, tmp_path):
+    def lose_the_first_attempt(rows, path):
+        rows.collect()
+        return replace_table(rows, path)
+
+    raw.land_lines(lines_of(spark, (FIRST, "catalog", "a.csv", ["value", "1"])))
+    with patch("shoptrail.sources.lake.replace_table", lose_the_first_attempt):
+        report = sync_to_lake(raw, str(tmp_path / "lake"), str(tmp_path / "report"))
+    assert rows_of(report) == [(f"raw/catalog/{FIRST}/a.csv", "copied", 2, 8, None)]
+
+
 def test_pages_are_retried_with_growing_pauses(spark, tmp_path):
     answers = {
         "fine": [(200, '[{"itemid": 1, "view_count": "many", "avg_sentiment": 1}]')],
