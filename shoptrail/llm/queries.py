@@ -7,7 +7,16 @@ sizes and digests in place of bulky texts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bpe, main_text, pii, quality, sharding
+from shoptrail.llm import (
+    bpe,
+    decontamination,
+    main_text,
+    near_duplicates,
+    pii,
+    quality,
+    sharding,
+    substrings,
+)
 from shoptrail.llm.token_counts import count_tokens
 from shoptrail.llm.tokenizer_files import tokenizer_path
 from shoptrail.sources.scratch import new_folder
@@ -23,6 +32,11 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item, the score and the place."""
+    return decontamination.find_copies(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context; from a new cache."""
     cache = new_folder(spark, "token-cache")
@@ -45,6 +59,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 in four-word shingles."""
+    return near_duplicates.groups(read(spark, data_dir), n=4, threshold=0.85)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the four base kinds, and all spans."""
     base_kinds = [recognizer.kind for recognizer in pii.BASE_RECOGNIZERS]
@@ -93,3 +112,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality.kept",
         F.concat_ws(",", "quality.failed_rules").alias("failed_rules"),
     )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    # A lone space is already right, and far the commonest white space.
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    kept = substrings.remove_repeats(read(spark, data_dir))
+    return kept.withColumn("kept_sha256", F.sha2(F.trim(spaced), 256)).drop("text")
