@@ -1,12 +1,12 @@
 """A web page's main text, found by the distribution of text over blocks of lines.
 
-The markup is stripped to lines, with blank ones wherever the layout changes. Text lengths are summed
-over a sliding window of lines. The main text lies between a surge, where that sum climbs near the
-page's peak, and the next dive, where it falls to nothing. Lines of links weigh nothing.
+The markup is stripped to lines, with blank ones wherever the layout changes. Text lengths are
+summed over a sliding window of lines. The main text lies between a surge, where that sum climbs
+near the page's peak, and the next dive, where it falls to nothing. Links weigh nothing.
 
-A null page, an empty one and one of only furniture give the empty text; broken markup is read as far
-as it goes, and long pages whole. Pages are independent, so repeated rows get equal results. Other
-columns pass through, except that the output replaces a column named ``text``.
+A null page, an empty one and one of only furniture give the empty text; broken markup is read as
+far as it goes, and long pages whole. Pages are independent, so repeated rows get equal results.
+Other columns pass through, except that the output replaces a column named ``text``.
 """
 
 from collections.abc import Iterator
@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.llm.batches import sliced_udf
-from shoptrail.llm.markup import Line, text_lines
+from shoptrail.llm.markup import IN_ARTICLE, IN_MAIN, Line, text_lines
 
 WINDOW_LINES = 3
 SURGE_SHARE = 0.5
+# Beside a surge in the same container, a window with this much text is prose and no notice.
+PARAGRAPH_CHARS = 150
 
 
 def extract(
@@ -40,15 +42,34 @@ def extract(
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: float = SURGE_SHARE) -> str:
-    """One page's main text. Where the page marks its article, only lines in there compete."""
-    lines = text_lines(html)
-    emphasis = max((line.emphasis for line in lines if not line.is_link), default=0)
-    stretches = list(_stretches([line for line in lines if line.emphasis == emphasis], window))
-    threshold = surge * max((peak for peak, _ in stretches), default=0)
-    # An article that a box or a list of links interrupts needs no second surge to go on.
-    regions = {stretch[0].region for peak, stretch in stretches if peak >= threshold}
-    kept = (stretch for _, stretch in stretches if stretch[0].region in regions)
-    return " ".join(line.text for stretch in kept for line in stretch)
+    """One page's main text."""
+    stretches = list(_stretches(_contenders(text_lines(html)), window))
+    if not stretches:
+        return ""
+    threshold = surge * max(peak for peak, _ in stretches)
+    surging = [number for number, (peak, _) in enumerate(stretches) if peak >= threshold]
+    regions = {stretches[number][1][0].region for number in surging}
+
+    kept = []
+    for number, (peak, lines) in enumerate(stretches):
+        # An article that a box or a list of links interrupts needs no second surge to go on.
+        is_inside = lines[0].emphasis == IN_ARTICLE or surging[0] <= number <= surging[-1]
+        if lines[0].region in regions and (is_inside or peak >= PARAGRAPH_CHARS):
+            kept += lines
+        elif number == surging[0] - 1:
+            kept += [line for line in lines[-window:] if line.is_title]
+    return " ".join(line.text for line in kept)
+
+
+def _contenders(lines: list[Line]) -> list[Line]:
+    """The lines that the page marks as its content, unless they look like teasers; or else all."""
+    marked = [line for line in lines if line.emphasis == IN_ARTICLE]
+    if titled := {line.region for line in marked if line.is_title}:
+        return [line for line in marked if line.region in titled]
+    if len({line.region for line in marked if not line.is_link}) == 1:
+        return marked
+    has_main = any(line.emphasis == IN_MAIN and not line.is_link for line in lines)
+    return [line for line in lines if line.emphasis or not has_main]
 
 
 def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:

@@ -39,6 +39,8 @@ FURNITURE_WORDS = frozenset(
 # Names such as "has-sidebar" describe a layout, not the element itself.
 LAYOUT_WORDS = frozenset("has no with without tag category".split())
 
+IN_MAIN, IN_ARTICLE = 1, 2
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
@@ -56,19 +58,23 @@ class Element:
 
     tag: str
     parent: "Element | None" = None
-    region: int = 0
+    names: tuple[str | None, ...] = ()
     emphasis: int = 0
     in_link: bool = False
+    in_title: bool = False
     is_furniture: bool = False
     wraps_article: bool = False
+    n_lines: int = 0
+    region: int = 0
 
 
 @dataclass
 class Line:
-    """A block of text. ``emphasis`` is 2 in an article element, 1 in a main element, else 0."""
+    """A block of text. ``emphasis`` is ``IN_ARTICLE``, ``IN_MAIN`` or 0, as the page marks it."""
 
     text: str
     is_link: bool
+    is_title: bool
     region: int
     emphasis: int
 
@@ -117,7 +123,7 @@ class _Page:
         self.current = element = _child(self.current, tag, attributes)
         self.elements.append(element)
         self.open_tags[tag] += 1
-        if tag == "main" or (tag == "h1" and element.emphasis == 2):
+        if tag == "main" or (tag == "h1" and element.emphasis == IN_ARTICLE):
             while element and not element.wraps_article and element.tag != "aside":
                 element.wraps_article, element = True, element.parent
 
@@ -133,32 +139,44 @@ class _Page:
         for element in self.elements:
             is_furniture = element.is_furniture and not element.wraps_article
             element.is_furniture = is_furniture or element.parent.is_furniture
-        lines = []
+        found = []
         for block in self.blocks:
             pieces = [(text, element) for text, element in block if not element.is_furniture]
             if text := " ".join("".join(text for text, _ in pieces).split()):
                 linked = sum(len(piece.strip()) for piece, element in pieces if element.in_link)
                 holder = pieces[0][1]
-                # A container that holds its text directly is a paragraph of the one around it.
-                home = holder.parent if holder.tag == "div" and holder.emphasis < 2 else holder
-                lines.append(Line(text, 3 * linked > 2 * len(text), home.region, holder.emphasis))
-        return lines
+                holder.n_lines += 1
+                found.append((text, 2 * linked > len(text) and not holder.in_title, holder))
+        self._assign_regions()
+        return [Line(*line, held.in_title, held.region, held.emphasis) for *line, held in found]
+
+    def _assign_regions(self) -> None:
+        """A container of a single line is just a paragraph of the one around it."""
+        for element in reversed(self.elements):
+            element.parent.n_lines += element.n_lines
+        for number, element in enumerate(self.elements, start=1):
+            parent = element.parent
+            if element.emphasis > parent.emphasis:
+                element.region = number
+            elif element.tag in CONTAINERS and element.n_lines > 1 and parent.emphasis < IN_ARTICLE:
+                element.region = hash((parent.region, element.tag, element.names))
+            else:
+                element.region = parent.region
 
 
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    child = Element(tag, parent, parent.region, parent.emphasis, parent.in_link or "href" in values)
     kinds = (tag, values.get("role"), values.get("itemprop"))
-    if "article" in kinds or "articleBody" in kinds:
-        child.emphasis = 2
-    elif "main" in kinds:
-        child.emphasis = max(parent.emphasis, 1)
-    if parent.emphasis < child.emphasis:
-        child.region = id(child)
-    elif tag in CONTAINERS and parent.emphasis < 2:
-        child.region = hash((parent.region, tag, values.get("class"), values.get("id")))
-    child.is_furniture = tag in FURNITURE or (tag not in ("html", "body") and _is_set_aside(values))
-    return child
+    is_article = "article" in kinds or "articleBody" in kinds
+    return Element(
+        tag,
+        parent,
+        names=(values.get("class"), values.get("id")),
+        emphasis=max(parent.emphasis, IN_ARTICLE * is_article, IN_MAIN * ("main" in kinds)),
+        in_link=parent.in_link or "href" in values,
+        in_title=parent.in_title or tag == "h1",
+        is_furniture=tag in FURNITURE or (tag not in ("html", "body") and _is_set_aside(values)),
+    )
 
 
 def _is_set_aside(values: dict[str, str]) -> bool:

@@ -27,10 +27,15 @@ LAYOUTS = {
     "<div class=b><p>A short note on the side.</p><p>And one more.</p></div><div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table><center>Imprint</center>",
     "teasers": f"<main><article>{BODY}</article><article><p>Next: drought</p></article></main>",
+    "unnamed replies": f"<article>{BODY}</article><div><article>{CHATTER}</article></div>",
+    "only teasers marked": f"<div>{BODY}</div>" + "<article><p>Next: drought</p></article>" * 2,
+    "flat": f"<p>Welcome</p>{LINKS}{BODY}{LINKS}<div>All rights reserved</div>",
+    "wrapped paragraphs": f"<div>Log in</div><div><h1>Flood</h1><div><div id=p1><p>{FIRST}</div>"
+    f"<div id=p2><p>No.</div>{{}}<div id=p3><p>{LAST}</div><div>End.</div></div></div>Imprint",
     "one form": f"<form><input name=q><main>{BODY}</main></form><form>Subscribe</form>",
     "comments": f"<article>{BODY}<section id=comments><article>{CHATTER}</article></section>",
 }
-INTERRUPTIONS = ["", LINKS, '<div class="ad">Buy boots</div>', "<script>'</p>'</script><!-- <p>x -->"]
+INTERRUPTIONS = ["", LINKS, '<div class="ad">Buy boots</div>', "<script>'<p>'</script><!--<p>-->"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -50,14 +55,14 @@ def test_only_the_article_remains(layout):
         ("<p>cut <a href='x", "cut"),
         ("<p>open<script>never closed", "open"),
         (f"<nav>{LINKS}</nav>", ""),
-        ("<p>&#" + "9" * 5_000 + ";", "�"),
+        ("<p>&#" + "9" * 5_000 + ";", "\ufffd"),
     ],
 )
 def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/!-=\"' &;#ap", "div", "<article>", "</p>", "<h1>", "script"])))
+@given(st.lists(st.sampled_from([*"<>/!-=\"' &;#ap", "div", "<article>", "</p>", "<h1>", "style"])))
 def test_any_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -81,4 +86,5 @@ def test_the_query_returns_each_stored_article(spark, medium_tables):
     for page in stored_rows(medium_tables, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert (found[page["page_id"]]["text"], found[page["page_id"]]["n_chars"]) == (text, len(text))
+        row = found[page["page_id"]]
+        assert (row["text"], row["n_chars"]) == (text, len(text))
