@@ -109,9 +109,9 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) ->
 
 
 def verdicts(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Per conversation, the position of the ``first_fault`` and whether the machine ``accepted`` it.
+    """Per conversation, the position of the ``first_fault`` and whether it is ``accepted``.
 
-    It accepts if every turn is in order and the last one's role may end a conversation.
+    The machine accepts if every turn is in order and the last one's role may end a conversation.
     """
     first_fault = F.min(F.when(~F.col("in_order"), F.col("position")))
     may_end = template.by_role(F.col("role"), lambda role: role.may_end, False)

@@ -5,8 +5,8 @@ often its words occur in the whole corpus and by how many items share it. The co
 joined to the seeds, and the passage around each hit is scored against the item by Smith-Waterman
 alignment. Only a bounded filter is broadcast, so the benchmark may have any size.
 
-Words are runs of letters and digits, without case. A null or empty text matches nothing, and neither
-does an item of fewer words than the longest seed, which ordinary prose would contain by chance. Rows
+Words are runs of letters and digits, without case. A null or empty text matches nothing, and
+neither does an item of fewer words than the longest seed, which prose would contain by chance. Rows
 equal in id and text count once, on both sides; null ids are reported as null. Texts are searched
 whole, other columns are ignored, and an empty table on either side gives no matches.
 """
@@ -30,7 +30,9 @@ from shoptrail.llm.words import Words
 from shoptrail.operators.skew import skew_join
 from shoptrail.sources.scratch import working_folder
 
-_SCORED = "id long, variant int, doc_id long, item long, score int, similarity double, start int, end int"
+_SCORED = (
+    "id long, variant int, doc_id long, item long, score int, similarity double, start int, end int"
+)
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class Criteria:
     """What makes a seed rare and an alignment a copy.
 
     A seed is rare if independent words would form it with at most ``max_chance`` and at most
-    ``max_items`` different items have it. A passage is a copy if it reaches ``min_similarity`` of an
-    item's perfect score, or the score of ``ample_words`` matching words. An item of up to
+    ``max_items`` different items have it. A passage is a copy if it reaches ``min_similarity`` of
+    an item's perfect score, or the score of ``ample_words`` matching words. An item of up to
     ``few_words`` words must appear whole, and a longer one must score at least as many.
     """
 

@@ -5,9 +5,9 @@ are set aside (see ``shingles``). The rest go through the vertically partitioned
 ``set_join``. Nothing is sampled or capped, so the result is that of comparing all pairs.
 
 Words are the runs between ASCII white space, with A to Z lower-cased. A text of fewer than n words
-is one shingle. A null or wordless text has the empty set and links with nothing. Rows equal in id and
-text are one document, different texts under one id are different documents, and a null id counts as
-the largest. Other columns are ignored, and an empty table gives no rows.
+is one shingle. A null or wordless text has the empty set and links with nothing. Rows equal in id
+and text are one document, different texts under one id are different documents, and a null id
+counts as the largest. Other columns are ignored, and an empty table gives no rows.
 """
 
 from fractions import Fraction
@@ -36,8 +36,8 @@ def groups(
 
     Links are followed through any number of documents, and a document is linked to itself.
     """
-    grouped = _with_heads(docs, n, threshold, doc_id, text)
-    return grouped.select("doc_id", "size", "head.doc_id").toDF("doc_id", "n_shingles", "component_id")
+    grouped = _with_heads(docs, n, threshold, doc_id, text).select("doc_id", "size", "head.doc_id")
+    return grouped.toDF("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_per_group(
@@ -72,7 +72,8 @@ def similar_pairs(
         profiles, nodes, join = _prepare(docs, n, threshold, doc_id, text, folder)
         links = stored(join.links(), folder)
         for side in ("left", "right"):
-            links = skew_join(links, nodes.select("node", "head").toDF(side, f"{side}_head"), [side])
+            ends = nodes.select("node", "head").toDF(side, f"{side}_head")
+            links = skew_join(links, ends, [side])
         heads = F.sort_array(F.array("left_head", "right_head"))["doc_id"]
         named = links.select(heads[0], heads[1], F.expr("overlap / (sizes - overlap)"))
         members = skew_join(profiles, nodes.select("digest", "head"), ["digest"])

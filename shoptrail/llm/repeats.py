@@ -130,11 +130,13 @@ def _blocks(targets: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     starts = run_starts(targets[order])
     bounds = np.append(starts, len(order))
-    packed = [
-        pa.nulls(len(starts)) if values is None else cut_bytes(values[order], bounds * values.itemsize)
-        for values in columns
-    ]
-    arrays = [targets[order[starts]].astype(np.int64), *(a.cast(pa.binary()) for a in packed)]
+
+    def packed(values: np.ndarray | None) -> pa.Array:
+        if values is None:
+            return pa.nulls(len(starts), pa.binary())
+        return cut_bytes(values[order], bounds * values.itemsize).cast(pa.binary())
+
+    arrays = [targets[order[starts]].astype(np.int64), *map(packed, columns)]
     return pa.record_batch(arrays, ["target", "keys", "ids", "spots"])
 
 

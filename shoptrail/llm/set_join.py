@@ -46,7 +46,7 @@ class SetJoin:
         self.sketches = sets.select("node", *words)
 
     def links(self) -> DataFrame:
-        """Every pair of ``left`` and ``right`` nodes at the threshold, with ``overlap`` and sizes."""
+        """Every pair of ``left`` and ``right`` nodes that link, with ``sizes`` and ``overlap``."""
         unlinked = self.prefixes.withColumn("label", F.col("node"))
         return self._linked(self._open_pairs(self._open_entries(unlinked)))
 
@@ -65,7 +65,8 @@ class SetJoin:
             merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.expr("rest / size")
             labels = self._merged(labels, self._leader_pairs(entries, merit))
             relabelled = entries.select(self.prefixes.columns).join(labels, "node", "left")
-            entries = self._open_entries(relabelled.withColumn("label", F.coalesce("label", "node")))
+            label = F.coalesce("label", "node")
+            entries = self._open_entries(relabelled.withColumn("label", label))
             still_open = entries.agg(F.sum("n_outside")).first()[0]
             if not still_open:
                 return labels
@@ -74,11 +75,12 @@ class SetJoin:
             open_before = still_open
 
     def _order(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``size`` and ``segments``. N-grams of a single set come first and are left out.
+        """Each set's ``size`` and ``segments``. N-grams that no other set has are left out.
 
         An n-gram's rank in the order is the binary length of its frequency, followed by its hash.
         """
-        postings = sets.select("node", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+        size, gram = F.size("grams").alias("size"), F.explode("grams").alias("gram")
+        postings = sets.select("node", size, gram)
         frequencies = stored(postings.groupBy("gram").count().where("count > 1"), self.folder)
         band = F.floor(F.log2("count"))
         volumes = sorted(frequencies.groupBy(band).sum("count").collect())
@@ -105,7 +107,7 @@ class SetJoin:
         return overlap.cast("long") * (above + below) >= sizes.cast("long") * above
 
     def _prefix_entries(self, ordered: DataFrame) -> DataFrame:
-        """A row per n-gram that could be a set's first shared one; ``rest`` counts from there on."""
+        """A row per n-gram that may be a pair's first common one; ``rest`` counts from there."""
         ranks = F.flatten("segments")
         length = F.size(ranks) - self._least_overlap(F.col("size")) + 1
         prefix = F.posexplode(F.slice(ranks, 1, length.cast("int"))).alias("place", "gram")
@@ -122,12 +124,13 @@ class SetJoin:
 
     def _leader_pairs(self, entries: DataFrame, merit: Column) -> DataFrame:
         entry = ["node", "size", "rest", "label"]
-        leaders = entries.groupBy("gram").agg(F.max(F.struct(merit.alias("merit"), *entry)).alias("a"))
+        best = F.max(F.struct(merit.alias("merit"), *entry))
+        leaders = entries.groupBy("gram").agg(best.alias("a"))
         members = entries.select("gram", F.struct(*entry).alias("b"))
         return self._candidates(skew_join(members, stored(leaders, self.folder), ["gram"]))
 
     def _open_entries(self, entries: DataFrame) -> DataFrame:
-        """The entries of the n-grams that several components hold, less those too late for any pair.
+        """The entries of n-grams that several components hold, less those too late for any pair.
 
         ``n_outside`` of an n-gram's ``n_entries`` are ``is_outside`` its largest component.
         """
@@ -162,17 +165,18 @@ class SetJoin:
         pairs = outside.toDF(*tile, "a").join(everyone.toDF(*tile, "b"), tile)
         differing = sum(F.bit_count(F.expr(f"a.{word} ^ b.{word}")) for word in _SKETCH)
         sizes = F.expr("a.size + b.size")
-        return self._candidates(pairs.where(self._suffices(F.shiftright(sizes - differing, 1), sizes)))
+        most_overlap = F.shiftright(sizes - differing, 1)
+        return self._candidates(pairs.where(self._suffices(most_overlap, sizes)))
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it and apply the threshold."""
-        pieces = stored(pairs, self.folder).withColumn("fragment", every_shard(F.lit(self.n_fragments)))
-        matched = pieces
+        every_fragment = every_shard(F.lit(self.n_fragments))
+        matched = pieces = stored(pairs, self.folder).withColumn("fragment", every_fragment)
         for side in ("right", "left"):
             segments = self.segments.toDF(side, "fragment", f"{side}_ranks")
             matched = skew_join(matched, segments, [side, "fragment"], profile=pieces)
         partial_overlap = F.size(F.array_intersect("left_ranks", "right_ranks"))
-        summed = matched.groupBy("left", "right", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
+        summed = matched.groupBy(pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))
         return summed.where(self._suffices(F.col("overlap"), F.col("sizes")))
 
     def _merged(self, labels: DataFrame, pairs: DataFrame) -> DataFrame:

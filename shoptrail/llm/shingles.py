@@ -1,4 +1,4 @@
-"""Documents as sets of hashed word n-grams, and the screen that sets aside those with no partner."""
+"""Documents as sets of hashed word n-grams, and a screen for those that can have no partner."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -58,7 +58,7 @@ class ShingleSets:
         return pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
 
     def sketches(self) -> pa.Array:
-        """Each n-gram flips one bit, so two sketches differ in no more bits than the sets differ."""
+        """Each n-gram flips one bit, so two sketches differ no more than their sets do."""
         n_sets, n_bits = len(self.bounds) - 1, 64 * SKETCH_WORDS
         bits = (self.grams % n_bits).astype(np.uint64)
         sketches = np.zeros(n_sets * SKETCH_WORDS, np.uint64)
@@ -107,6 +107,7 @@ def shingle_table(texts: DataFrame, n: int) -> DataFrame:
         for batch in bounded(batches):
             sets = ShingleSets.of(batch["text"], n)
             grams = pa.ListArray.from_arrays(sets.bounds, sets.grams)
-            yield pa.record_batch([batch["node"], grams, sets.sketches()], ["node", "grams", "sketch"])
+            columns = [batch["node"], grams, sets.sketches()]
+            yield pa.record_batch(columns, ["node", "grams", "sketch"])
 
     return texts.mapInArrow(convert, "node long, grams array<long>, sketch array<long>")

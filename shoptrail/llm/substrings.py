@@ -88,8 +88,8 @@ def remove_repeats(
     texts = keyed(docs, doc_id, text).drop("record")
     n_fragments = repeats.fragments_for(docs)
     with working_folder(docs.sparkSession, "substrings") as folder:
-        anchored = texts.join(stored(repeats.shared_places(texts, anchors, n_fragments), folder), KEY)
-        repeated = stored(repeats.later_places(anchored, extensions, n_fragments))
+        shared = stored(repeats.shared_places(texts, anchors, n_fragments), folder)
+        repeated = stored(repeats.later_places(texts.join(shared, KEY), extensions, n_fragments))
     return texts.join(repeated, KEY, "left").mapInArrow(cut, _RESULT)
 
 

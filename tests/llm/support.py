@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "one",
     "\x00",
     "two  spaces and a tail ",
-    "no break em\u0085next\x1cseparator",
-    "ÄÖÜ İstanbul ǅ ß 日本語のテキスト 😀👩‍👩‍👧 é",
-    "﻿marked � replaced",
+    "no\u00a0break\u2003em\u0085next\x1cseparator",
+    "ÄÖÜ İstanbul ǅ ß 日本語のテキスト 😀👩\u200d👩\u200d👧 e\u0301",
+    "\ufeffmarked \ufffd replaced",
 ]
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from shoptrail.llm import chat
 from shoptrail.llm.chat_audit import audit
-from tests.llm.support import ODD_TEXTS, records, stored_rows, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 TURNS = "conv_id long, turn long, role string, text string"

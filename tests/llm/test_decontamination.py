@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 from hypothesis import given
@@ -53,7 +54,8 @@ def test_edited_copies_score_as_if_all_pairs_were_aligned(spark, monkeypatch, la
         copies = [edited(rng, item, len(item) * share // 10) for share in range(7)]
         copies += [item[: len(item) // 3], rng.sample(item, len(item))]
         texts += [prose(rng, rng.randrange(99)) + copy + prose(rng, 20) for copy in copies]
-    scores = [(d, i, plain_score(item, t)) for d, t in enumerate(texts) for i, item in enumerate(items)]
+    pairs = product(enumerate(texts), enumerate(items))
+    scores = [(d, i, plain_score(item, text)) for (d, text), (i, item) in pairs]
     expected = [row for row in scores if row[2] >= DEFAULT_CRITERIA.least_score(len(items[row[1]]))]
     assert 25 < len(expected) < 45
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)

@@ -66,7 +66,7 @@ def borderline_texts():
     return texts
 
 
-def test_groups_are_exact_with_tiles_salts_and_several_leaders(spark, monkeypatch, large_scale_plans):
+def test_groups_are_exact_with_tiles_and_several_leaders(spark, monkeypatch, large_scale_plans):
     monkeypatch.setattr(set_join, "TILE_SIDE", 7)
     monkeypatch.setattr(set_join, "COMPARISONS_PER_ENTRY", 0)
     monkeypatch.setattr(set_join, "MIN_PROGRESS", 0.99)
@@ -87,7 +87,8 @@ def test_components_join_across_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
     rng = random.Random(8)
     path = rng.sample(range(200), 200)
-    edges = [*zip(path, path[1:]), *((300, leaf) for leaf in range(250, 350)), (400, 401), (401, 400)]
+    star = [(300, leaf) for leaf in range(250, 350)]
+    edges = [*zip(path, path[1:]), *star, (400, 401), (401, 400)]
     table = frame(spark, edges, "a long, b long").repartition(4)
     least = least_reachable({node for edge in edges for node in edge}, edges)
     found = components.connected_components(table, str(tmp_path))

@@ -43,9 +43,11 @@ def spans_of(spark, texts, **options):
 
 def test_base_spans_match_plain_regular_expressions(spark):
     rng = random.Random(2)
-    parts = [*"@.+- ()_a1é😀\n", "a@b.c", "10.0.0.1", "256", "000", "4111111111111111", "+49 30 901820"]
+    parts = [*"@.+- ()_a1é😀\n", "a@b.c", "10.0.0.1", "256", "000"]
+    parts += ["4111111111111111", "+49 30 901820"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1_500)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.2.3.4", "9" * 12 + ".1.1.1"]
+    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    texts += ["0000000000001.2.3.4", "999999999999.1.1.1"]
     for text, spans in zip(texts, spans_of(spark, texts, recognizers=pii.BASE_RECOGNIZERS)):
         assert [(span["kind"], span["start"], span["end"]) for span in spans] == base_spans(text)
 

@@ -15,7 +15,8 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def sentence(seed, n_words=120):
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdefgh", k=6)) if i % 4 else "the" for i in range(n_words))
+    words = ("".join(rng.choices("abcdefgh", k=6)) if i % 4 else "the" for i in range(n_words))
+    return " ".join(words)
 
 
 def run_on(spark, folder, texts, items):
@@ -42,8 +43,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
     kept = [texts[0], (6, private.replace("ann@example.org", "[EMAIL]")), texts[-1]]
     library = Tokenizer.from_file(tokenizer_path(BYTE_VOCABULARY))
+    result = run_on(spark, tmp_path, texts, [(0, item)])
     assert_same_rows(
-        run_on(spark, tmp_path, texts, [(0, item)]).select("doc_id", "text", "n_chars", "token_ids"),
+        result.select("doc_id", "text", "n_chars", "token_ids"),
         [(doc_id, text, len(text), library.encode(text).ids) for doc_id, text in kept],
     )
 

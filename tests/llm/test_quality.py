@@ -35,7 +35,8 @@ def plain_words(count, seed=0):
 
 def test_measures_match_plain_python(spark):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x\n \n \nx\nx\r\n<x>", " ".join(prose(rng, 60_000, 4))]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x\n \n \nx\nx\r\n<x>"]
+    texts.append(" ".join(prose(rng, 60_000, vocabulary=4)))
     for _ in range(60):
         words = prose(rng, rng.randrange(80), vocabulary=rng.choice([1, 2, 3]))
         texts.append("".join(word + rng.choice([" ", " ", "\n", "\t\n", "* "]) for word in words))
@@ -89,6 +90,7 @@ def test_the_query_agrees_with_plain_python_and_with_the_labels(spark, medium_ta
         verdict = found[row["doc_id"]]
         assert tuple(verdict[name] for name in MEASURES) == expected
         assert verdict["base_failed"] == (n_words < 20 or 100 * n_repeat_words > 30 * n_words)
-    labels = [(row["quality"], found[row["doc_id"]]) for row in stored_rows(medium_tables, "labels")]
+    labelled = stored_rows(medium_tables, "labels")
+    labels = [(row["quality"], found[row["doc_id"]]) for row in labelled]
     agreed = [bool(label) == row["kept"] for label, row in labels if not row["base_failed"]]
     assert sum(agreed) >= 0.99 * len(agreed)

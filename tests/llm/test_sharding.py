@@ -21,7 +21,8 @@ def assert_even_and_gapless(places, n_shards):
 def test_places_are_those_of_a_plain_fisher_yates_shuffle(spark):
     seed, index = F.lit(7), F.col("id")
     drawn = F.pmod(F.xxhash64(seed, index), index + 1)
-    rows = spark.range(50).select(drawn, sharding.fisher_yates_place(index, F.lit(50), seed)).collect()
+    final_place = sharding.fisher_yates_place(index, F.lit(50), seed)
+    rows = spark.range(50).select(drawn, final_place).collect()
     elements = list(range(50))
     for step, (other, _) in enumerate(rows):
         elements[step], elements[other] = elements[other], elements[step]

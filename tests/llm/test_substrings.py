@@ -64,7 +64,8 @@ def test_every_shift_of_a_shortest_repeat_is_found(spark, monkeypatch, window, p
 def test_null_ids_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b c\nd"), (-1, "a b c"), (-1, "a b c"), (2, "x a b c y"), (2, "p q r s")]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
-    expected = [(None, 4, 3, "d"), *[(-1, 3, 0, "a b c")] * 2, (2, 5, 3, "x y"), (2, 4, 0, "p q r s")]
+    expected = [(None, 4, 3, "d"), *[(-1, 3, 0, "a b c")] * 2]
+    expected += [(2, 5, 3, "x y"), (2, 4, 0, "p q r s")]
     assert_same_rows(remove_repeats(docs, window=3, period=3), expected)
     assert remove_repeats(docs.limit(0)).collect() == []
 

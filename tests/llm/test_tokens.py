@@ -25,7 +25,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows, frame
 
-PIECES = [*" \n\t  \u0085\x1c▁aeé1.!'😀中", "  ", "the", "'ll", "<s>", "<|endoftext|>"]
+PIECES = [*" \n\t\u00a0\u2003\u0085\x1c▁aeé1.!'😀中", "  ", "the", "'ll", "<s>", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join))
 
 
@@ -83,7 +83,8 @@ def test_both_tree_walks_break_ties_to_the_left(codecs, monkeypatch, words_in_st
 def test_counting_by_words_equals_counting_whole_texts(counters, texts):
     ours, library = counters
     assert ours.splits_at_spaces
-    assert ours.count(pa.array(texts, pa.string())).tolist() == list(map(len, library.encode(texts)))
+    counts = ours.count(pa.array(texts, pa.string())).tolist()
+    assert counts == list(map(len, library.encode(texts)))
 
 
 def test_tables_round_trip(spark, byte_file, codecs):
@@ -120,7 +121,8 @@ def test_only_distinct_misses_reach_the_cache(spark, tmp_path, piece_file, byte_
         assert_same_rows(count_tokens(docs, piece_file, cache), expected)
 
     run([])
-    rows = [*enumerate(ODD_TEXTS), (None, "one"), (4, "one"), (4, "another"), (20, "long " * 90_000)]
+    rows = [*enumerate(ODD_TEXTS), (None, "one"), (4, "one"), (4, "another")]
+    rows.append((20, "long " * 90_000))
     run(rows)
     known = len({text or "" for _, text in rows})
     assert spark.read.parquet(cache).count() == known
@@ -128,7 +130,8 @@ def test_only_distinct_misses_reach_the_cache(spark, tmp_path, piece_file, byte_
     assert spark.read.parquet(cache).count() == known + 1
     lowered = count_tokens(documents(spark, ["ONE TWO", "one two"]), byte_file, cache, F.lower)
     assert_same_rows(lowered, [(0, 7, 2), (1, 7, 2)])
-    assert sorted(row[1] for row in spark.read.parquet(cache).groupBy("tokenizer").count().collect()) == [1, known + 1]
+    by_tokenizer = spark.read.parquet(cache).groupBy("tokenizer").count().collect()
+    assert sorted(size for _, size in by_tokenizer) == [1, known + 1]
 
 
 def test_the_queries_match_the_libraries(spark, medium_tables, codecs, counters):
