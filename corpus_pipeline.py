@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, de-duplicate, decontaminate, mask and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
-holds ``documents.parquet`` and ``benchmark.parquet``. All but the last stage return the columns they
-were given. Null and empty texts fail the quality rules; a later stage that is given one keeps it.
-Repeated rows are reduced to one by the second stage, and an empty table passes through them all.
+holds ``documents.parquet`` and ``benchmark.parquet``. All but the last stage return the columns
+that they were given. Null and empty texts fail the quality rules; a later stage that is given one
+keeps it. The second stage reduces repeated rows to one, and an empty table passes through them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
