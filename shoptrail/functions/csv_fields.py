@@ -12,7 +12,6 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_INTEGER = r"\A-?[0-9]++(?:\.0)?\z"
 
 
 def _has_quotes(line: str) -> Column:
@@ -48,6 +47,10 @@ def field_text(field: str) -> Column:
 
 
 def to_integer(text: str) -> Column:
-    """A 64-bit integer written as digits with an optional minus and '.0'; otherwise null."""
-    digits = f"substring_index(`{text}`, '.', 1)"
-    return F.expr(f"if(`{text}` RLIKE r'{_INTEGER}', try_cast({digits} AS long), NULL)")
+    """A 64-bit integer written as digits with an optional minus and '.0'; otherwise null.
+
+    Spark's cast also takes padding and a plus sign, which a look at both ends rules out.
+    """
+    digits = f"if(endswith(`{text}`, '.0'), left(`{text}`, length(`{text}`) - 2), `{text}`)"
+    is_bare = f"`{text}` >= '-' AND `{text}` < ':' AND substr({digits}, -1) BETWEEN '0' AND '9'"
+    return F.expr(f"if({is_bare}, try_cast({digits} AS long), NULL)")

@@ -5,7 +5,7 @@ from datetime import datetime
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
@@ -63,7 +63,10 @@ class RecordedSources:
 
 
 def ingest(workspace: Workspace, sources: Sources, as_of: datetime) -> DataFrame:
-    """Run the stage and return the lake's sync report. A missing file or feed does not fail it."""
+    """Run the stage and return the lake's sync report.
+
+    A missing or unreadable file does not fail it, and neither does an outage of the feed.
+    """
     raw, snapshot_id = workspace.raw, run_id(as_of)
     run_together(
         workspace.spark,
@@ -72,23 +75,41 @@ def ingest(workspace: Workspace, sources: Sources, as_of: datetime) -> DataFrame
             lambda: feed.land_feed(sources.feed_responses(raw, snapshot_id), raw.folder),
         ],
     )
-    report_path = f"{workspace.root}/reports/lake_sync"
-    return sync_to_lake(raw, workspace.lake, report_path, compare_content=False)
+    return sync_to_lake(raw, workspace.lake, f"{workspace.root}/reports/lake_sync")
 
 
-def typed_records(workspace: Workspace, source_type: str, snapshot_id: str) -> DataFrame:
-    """A landed snapshot's records, with ``file_name``; damaged lines go to a quarantine table.
+def parsed_lines(workspace: Workspace, source_type: str, snapshot_id: str) -> DataFrame:
+    """Every line of a landed snapshot as ``CsvLines.parse`` gives it, with ``file_name``.
 
-    Snapshots never change, so each is parsed once, by whichever stage asks first.
+    Snapshots never change, so each is parsed once, by whichever stage asks first. That also writes
+    the damaged lines to a quarantine table, and fails if fewer lines are read than were landed.
     """
     spark, schema = workspace.spark, schemas.SOURCE_SCHEMAS[source_type]
-    named = schemas.with_file_name(schema)
-    stored = schemas.table(*named, reason=schemas.TEXT, line=schemas.TEXT)
-    typed, quarantine = (
-        f"{workspace.root}/{area}/{source_type}/{snapshot_id}" for area in ("typed", "quarantine")
-    )
-    if not (is_complete(spark, typed) and is_complete(spark, quarantine)):
-        parsed = workspace.raw.open(source_type, [snapshot_id]).parse(schema)
-        parsed = replace_table(parsed.select(stored.names), typed)
+    remarks = dict.fromkeys(("bad_integers", "reason", "line"), schemas.TEXT)
+    stored = schemas.table(*schemas.with_file_name(schema), **remarks)
+    typed, quarantine = _parse_folders(workspace, source_type, snapshot_id)
+    if not is_parsed(workspace, source_type, snapshot_id):
+        files, seen = workspace.raw.open(source_type, [snapshot_id]), Observation()
+        parsed = files.parse(schema).select(stored.names).observe(seen, F.count("*").alias("lines"))
+        parsed = replace_table(parsed, typed)
+        if (lost := files.line_count - seen.get["lines"]) > 0:
+            raise OSError(f"The {source_type} snapshot {snapshot_id} has lost {lost} lines")
         replace_table(count_damage(parsed, ["file_name"]), quarantine)
-    return read_table(spark, typed, stored).where(F.isnull("reason")).select(named.names)
+    return read_table(spark, typed, stored)
+
+
+def is_parsed(workspace: Workspace, source_type: str, snapshot_id: str) -> bool:
+    """Whether ``parsed_lines`` has stored the snapshot."""
+    folders = _parse_folders(workspace, source_type, snapshot_id)
+    return all(is_complete(workspace.spark, folder) for folder in folders)
+
+
+def typed_records(workspace: Workspace, source_type: str, snapshot_id: str) -> DataFrame:
+    """The records among a snapshot's ``parsed_lines``."""
+    names = schemas.with_file_name(schemas.SOURCE_SCHEMAS[source_type]).names
+    return parsed_lines(workspace, source_type, snapshot_id).where(F.isnull("reason")).select(names)
+
+
+def _parse_folders(workspace: Workspace, source_type: str, snapshot_id: str) -> list[str]:
+    areas = ("typed", "quarantine")
+    return [f"{workspace.root}/{area}/{source_type}/{snapshot_id}" for area in areas]

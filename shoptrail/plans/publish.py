@@ -9,7 +9,7 @@ from shoptrail import schemas
 from shoptrail.feature_store.views import VIEWS, FeatureView, stamp_features
 from shoptrail.functions.times import run_id
 from shoptrail.operators.popularity import popularity_feed
-from shoptrail.plans.ingest import typed_records
+from shoptrail.plans.ingest import is_parsed, typed_records
 from shoptrail.plans.workspace import TABLES, Workspace
 from shoptrail.session import run_together
 from shoptrail.sources.tables import read_table, replace_json_records, replace_table
@@ -42,7 +42,14 @@ def published_history(workspace: Workspace, view: FeatureView) -> DataFrame:
 
 
 def publish_popularity(workspace: Workspace) -> DataFrame:
-    """Replace the JSON records of item popularity, from the latest raw clickstream."""
-    (snapshot,) = workspace.raw.latest_snapshots([schemas.CLICKSTREAM]).items()
-    feed = popularity_feed(typed_records(workspace, *snapshot))
-    return replace_json_records(feed, f"{workspace.root}/popularity_feed")
+    """Replace the JSON records of item popularity, from the latest raw clickstream.
+
+    If no stage has parsed that yet, just the two columns needed are read from its lines.
+    """
+    ((source, snapshot_id),) = workspace.raw.latest_snapshots([schemas.CLICKSTREAM]).items()
+    if is_parsed(workspace, source, snapshot_id):
+        events = typed_records(workspace, source, snapshot_id)
+    else:
+        needed = schemas.table(schemas.EVENTS["event"], schemas.EVENTS["itemid"])
+        events = workspace.raw.open(source, [snapshot_id]).records(needed)
+    return replace_json_records(popularity_feed(events), f"{workspace.root}/popularity_feed")

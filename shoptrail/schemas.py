@@ -35,6 +35,7 @@ def with_file_name(records: StructType) -> StructType:
 
 
 EVENTS = table(timestamp=LONG, visitorid=LONG, event=TEXT, itemid=LONG, transactionid=LONG)
+ARRIVALS = table(StructField("arrived_at", LONG), *EVENTS)
 PROPERTIES = table(timestamp=LONG, itemid=LONG, property=TEXT, value=TEXT)
 CATEGORIES = table(categoryid=LONG, parentid=LONG)
 
@@ -43,7 +44,11 @@ SOURCE_SCHEMAS = {CLICKSTREAM: EVENTS, CATALOG: PROPERTIES, TAXONOMY: CATEGORIES
 
 SOURCE_FILE = table(snapshot_id=TEXT, source_type=TEXT, file_name=TEXT)
 SOURCE_LINES = table(*SOURCE_FILE, line_no=LONG, line=TEXT)
-MANIFEST = table(*SOURCE_FILE, header=TEXT, row_count=LONG, size_bytes=LONG)
+FILE_PART = table(path=TEXT, line_count=LONG, size_bytes=LONG, sha256=TEXT)
+MANIFEST = table(
+    *SOURCE_FILE, header=TEXT, row_count=LONG, size_bytes=LONG, parts=ArrayType(FILE_PART)
+)
+LANDINGS = table(*SOURCE_FILE, outcome=TEXT, row_count=LONG, latest_snapshot=TEXT, cause=TEXT)
 
 FEED_PAGE = table(snapshot_id=TEXT, page_id=LONG)
 FEED_FIELDS = table(itemid=LONG, view_count=LONG, popularity_score=DOUBLE, avg_sentiment=DOUBLE)

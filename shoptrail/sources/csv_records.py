@@ -44,13 +44,20 @@ def _position(name: str | Column) -> Column:
 
 
 def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Replace the position in each of the schema's columns by the line's value there."""
+    """Replace the position in each of the schema's columns by the line's value there.
+
+    ``bad_integers`` names the integer columns whose field has a value that is no integer.
+    """
+    integers = _integers(schema)
+    bad = (F.when(F.col(f"_has_{name}") & F.isnull(name), name) for name in integers)
     # The one-row generator keeps Spark from splitting the line again in every later filter.
     return (
         lines.withColumn("fields", F.explode(F.array(csv_fields.split_fields("line"))))
         .withColumns({name: F.get("fields", name) for name in schema.names})
         .withColumns({name: csv_fields.field_text(name) for name in schema.names})
-        .withColumns({name: csv_fields.to_integer(name) for name in _integers(schema)})
+        .withColumns({f"_has_{name}": F.isnotnull(name) for name in integers})
+        .withColumns({name: csv_fields.to_integer(name) for name in integers})
+        .withColumn("bad_integers", F.concat_ws(",", *bad))
     )
 
 
@@ -70,10 +77,17 @@ class CsvLines:
 
     ``lines`` has ``line`` and the columns that tell its file. ``headers`` has one row per file
     with those columns, ``header``, and the ``labels`` by which results name the file.
+    ``line_count`` is the number of lines that there should be, where a manifest tells it.
     """
 
-    def __init__(self, lines: DataFrame, headers: DataFrame, labels: Sequence[str]):
-        self._lines, self._labels = lines, list(labels)
+    def __init__(
+        self,
+        lines: DataFrame,
+        headers: DataFrame,
+        labels: Sequence[str],
+        line_count: int | None = None,
+    ):
+        self._lines, self._labels, self.line_count = lines, list(labels), line_count
         self._keys = [name for name in lines.columns if name != "line"]
         self._headers = headers.select(*dict.fromkeys([*self._keys, *labels]), "header")
 
@@ -116,7 +130,8 @@ class CsvLines:
             .withColumns({"line": F.when(is_record, line), "_kept": F.when(~is_record, line)})
         )
         typed = _with_fields(checked, schema)
-        return typed.select(*self._labels, *schema.names, "reason", F.col("_kept").alias("line"))
+        kept = F.col("_kept").alias("line")
+        return typed.select(*self._labels, *schema.names, "bad_integers", "reason", kept)
 
     def type_errors(self, expected: Mapping[str, StructType] = schemas.SOURCE_SCHEMAS) -> DataFrame:
         """Per snapshot, source type and integer column: its values, and those that do not fit."""
@@ -154,18 +169,24 @@ class CsvLines:
         return is_small(self._headers) or self._headers.agg(size).first()[0] <= MAX_HEADER_BYTES
 
 
-def header_drift(
-    headers: DataFrame, expected: Mapping[str, StructType] | None = None
-) -> DataFrame:
-    """Per file, the expected columns that it lacks and the others that it has; either fails it.
+def header_differences(expected: Mapping[str, StructType] | None = None) -> tuple[Column, Column]:
+    """The expected names that a file's ``header`` lacks, and the others that it has.
 
-    Source types without an expectation pass. By default that is all but clickstream and catalog.
+    Source types without an expectation have neither. By default that is all but clickstream and
+    catalog.
     """
     if expected is None:
         expected = {schemas.CLICKSTREAM: schemas.EVENTS, schemas.CATALOG: schemas.PROPERTIES}
     present = F.split("header", ",")
     wanted = F.coalesce(_per_source({name: kind.names for name, kind in expected.items()}), present)
-    missing, extra = F.array_except(wanted, present), F.array_except(present, wanted)
+    return F.array_except(wanted, present), F.array_except(present, wanted)
+
+
+def header_drift(
+    headers: DataFrame, expected: Mapping[str, StructType] | None = None
+) -> DataFrame:
+    """Per file, its ``header_differences`` as sorted lists; any difference fails it."""
+    missing, extra = header_differences(expected)
     return headers.select(
         *FILE_KEY,
         F.array_join(F.sort_array(missing), ",").alias("missing_columns"),

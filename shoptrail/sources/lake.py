@@ -1,9 +1,7 @@
-"""Mirroring the raw zone to a data lake. Tasks compare and copy the files in parallel."""
+"""Mirroring the raw zone to a data lake. Tasks compare and copy the files' parts in parallel."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,104 +9,108 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail import schemas
-from shoptrail.session import partitions_for
+from shoptrail.schemas import TEXT
 from shoptrail.sources import storage, task_files
-from shoptrail.sources.raw_zone import RawZone, whole_file
+from shoptrail.sources.feed import FEED_SOURCE
+from shoptrail.sources.incremental import AppendTable, next_batch
+from shoptrail.sources.raw_zone import RawZone, file_folder
 from shoptrail.sources.scratch import materialize, working_folder
-from shoptrail.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
 KEPT, COPIED, REPLACED, FAILED = "kept", "copied", "replaced", "failed"
-SYNC_REPORT = schemas.table(
-    object_key=schemas.TEXT,
-    action=schemas.TEXT,
-    line_count=schemas.LONG,
-    size_bytes=schemas.LONG,
-    error=schemas.TEXT,
+# A part as measured in the lake. ``expected`` is its hash in the manifest, where it has one.
+_SYNCED = schemas.table(
+    *schemas.FILE_PART, file=TEXT, expected=TEXT, stamp=TEXT, action=TEXT, error=TEXT
 )
 
 
-def sync_to_lake(
-    raw: RawZone, lake: str, report_path: str, compare_content: bool = True
-) -> DataFrame:
-    """Copy the raw files that the lake lacks or holds differently to ``<lake>/raw``.
+def sync_to_lake(raw: RawZone, lake: str, log_folder: str) -> DataFrame:
+    """Copy what the lake lacks or holds differently to ``<lake>/raw``, and log it.
 
-    Stores and returns one row per file with the action taken and its lines and bytes in the
-    lake. A file that cannot be copied is 'failed', with its error, and stops no other. Without
-    ``compare_content``, a file of the right size is kept unread and its lines are not counted,
-    so a daily sync reads only the new snapshots.
+    Returns one row per file with the action taken and its lines and bytes in the lake. A file
+    that cannot be copied is 'failed', with its error, and stops no other. Content is compared by
+    hash. A part is kept unread only if the last sync verified it and it has not been written
+    since, so a daily sync reads only the new snapshots.
     """
-    spark, source_root = raw.spark, raw.folder.removesuffix("/raw")
-    roots = source_root, storage.qualified(spark, lake)
-    # Selecting only the path lists the files, dealt to tasks by size, without opening them.
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load([raw.folder] if storage.exists(spark, raw.folder) else [])
-    keys = listing.select(F.substr("path", F.lit(len(source_root) + 2)).alias("object_key"))
+    spark, log = raw.spark, AppendTable(raw.spark, log_folder, _SYNCED)
+    roots = raw.folder, storage.qualified(spark, f"{lake}/raw")
+    cores, number = spark.sparkContext.defaultParallelism, next_batch(log)
+    verified = log.read_batches(log.batches()[-1:]).where(F.col("action") != FAILED)
+    parts = _raw_parts(raw).join(verified.select(*schemas.FILE_PART.names, "stamp"), "path", "left")
 
     with working_folder(spark, "sync") as folder:
         # The decisions are stored first. A retried task would find its own copy and call it kept.
-        compared = _per_file(keys, roots, partial(_compare, content=compare_content))
-        decided, is_due = materialize(compared, folder), F.col("action").isin(COPIED, REPLACED)
-        due = decided.where(is_due).repartition(partitions_for(listing))
-        outcomes = decided.where(~is_due).unionByName(_per_file(due, roots, _copy))
-        report = replace_table(_per_whole_file(outcomes), report_path)
-    if not report.where(F.col("action") == FAILED).isEmpty():
-        logger.error("Some files were not mirrored to %s; see %s", lake, report_path)
-    return report
-
-
-def _per_file(
-    files: DataFrame, roots: tuple[str, str], step: Callable[[str, str], dict]
+        decided = materialize(_per_part(parts.repartition(cores), roots, _compare), folder)
+        log.append(_per_part(decided.repartition(cores), roots, _copy_if_due), number)
+    synced = log.read_batches([number])
+    if not synced.where(F.col("action") == FAILED).isEmpty():
+        logger.error("Some files were not mirrored to %s; see %s", lake, log_folder)
+    return _per_file(synced)
+
+
+def _raw_parts(raw: RawZone) -> DataFrame:
+    """The manifest's parts, and the feed's files, which Spark has written and named itself."""
+    parts = raw.manifest.read().select(file_folder().alias("file"), F.inline("parts"))
+    parts = parts.select("file", "path", F.col("sha256").alias("expected"))
+    feed_folder = f"{raw.folder}/{FEED_SOURCE}"
+    if not storage.exists(raw.spark, feed_folder):
+        return parts
+    # Selecting only the path lists the files without opening them.
+    listing = raw.spark.read.load(feed_folder, "binaryFile", recursiveFileLookup=True)
+    path = F.substr("path", F.lit(len(raw.folder) + 2))
+    return parts.union(listing.select(path, path, F.lit(None)))
+
+
+def _per_part(
+    parts: DataFrame, roots: tuple[str, str], step: Callable[[dict, str, str], dict]
 ) -> DataFrame:
-    """Run a step on each file's source and target, and merge what it finds into the file's row."""
-    schema = to_arrow_schema(SYNC_REPORT)
+    """Run a step on each part's source and target, and merge what it finds into the part's row."""
+    schema = to_arrow_schema(_SYNCED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
+        for part in (row for batch in batches for row in batch.to_pylist()):
             try:
-                outcome = step(*(f"{root}/{file['object_key']}" for root in roots))
+                outcome = step(part, *(f"{root}/{part['path']}" for root in roots))
             except OSError as error:
                 outcome = {"action": FAILED, "error": str(error)}
-            yield pa.RecordBatch.from_pylist([file | outcome], schema)
-
-    return files.mapInArrow(run, SYNC_REPORT)
-
+            yield pa.RecordBatch.from_pylist([part | outcome], schema)
 
-def _measure(location: str) -> dict:
-    digest, tally = hashlib.sha256(), task_files.TextTally()
-    for chunk in tally.watch(task_files.read_chunks(location)):
-        digest.update(chunk)
-    return {"hash": digest.digest(), "line_count": tally.line_count, "size_bytes": tally.size_bytes}
+    return parts.mapInArrow(run, _SYNCED)
 
 
-def _compare(source: str, target: str, content: bool) -> dict:
-    size = task_files.size_of(target)
-    if size is None:
+def _compare(part: dict, source: str, target: str) -> dict:
+    stamp = task_files.write_stamp(target)
+    if stamp is None:
         return {"action": COPIED}
-    if size != task_files.size_of(source):
+    if stamp == part["stamp"]:
+        return {"action": KEPT}
+    held = task_files.measure(target)
+    if held["sha256"] != (part["expected"] or task_files.measure(source)["sha256"]):
         return {"action": REPLACED}
-    if not content:
-        return {"action": KEPT, "size_bytes": size}
-    held = _measure(target)
-    return {"action": KEPT, **held} if held == _measure(source) else {"action": REPLACED}
+    return {"action": KEPT, "stamp": stamp, **held}
 
 
-def _copy(source: str, target: str) -> dict:
+def _copy_if_due(part: dict, source: str, target: str) -> dict:
+    if part["action"] not in (COPIED, REPLACED):
+        return {}
     task_files.write_chunks(target, task_files.read_chunks(source))
-    return _measure(target)
+    held = {"stamp": task_files.write_stamp(target), **task_files.measure(target)}
+    if part["expected"] not in (None, held["sha256"]):
+        raise OSError(f"The copy of {source} differs from what was landed")
+    return held
 
 
-def _per_whole_file(segments: DataFrame) -> DataFrame:
+def _per_file(parts: DataFrame) -> DataFrame:
+    failed = F.bool_or(F.col("action") == FAILED)
     action = (
-        F.when(F.bool_or(F.col("action") == FAILED), FAILED)
+        F.when(failed, FAILED)
         .when(F.bool_and(F.col("action") == KEPT), KEPT)
         .when(F.bool_and(F.col("action") == COPIED), COPIED)
         .otherwise(REPLACED)
     )
-    return segments.groupBy(whole_file(F.col("object_key")).alias("object_key")).agg(
+    return parts.groupBy(F.concat(F.lit("raw/"), "file").alias("object_key")).agg(
         action.alias("action"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("size_bytes").alias("size_bytes"),
+        *(F.when(~failed, F.sum(size)).alias(size) for size in ("line_count", "size_bytes")),
         F.max("error").alias("error"),
     )

@@ -1,19 +1,24 @@
 """The raw zone: unchanged source files under ``raw/<source type>/<snapshot>/``.
 
 Each snapshot is a full copy of a source. It counts only once its files are in the manifest, and
-never changes afterwards. A file too large for one task is stored in segments that end on line
-boundaries: the first under the file's own name, the others as ``<name>~part-000001`` and so on.
+never changes afterwards. A file of any size is a folder of its own name, holding numbered parts
+that end on line boundaries and together are its bytes. Readers find the parts in the manifest and
+not by listing folders, so no file name is hidden from them and no half-landed file is seen.
 """
 
+import hashlib
 import logging
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail import schemas
 from shoptrail.session import partitions_for
@@ -30,15 +35,14 @@ SOURCE_FILES = {
     schemas.TAXONOMY: ("category_tree.csv",),
 }
 FILE_KEY = schemas.SOURCE_FILE.names
-SEGMENT_MARK = "~part-"
-LINES_PER_SEGMENT = 500_000
-BYTES_PER_SEGMENT = 128 << 20
-_SEGMENTS = "path string, first_line string, line_count long, size_bytes long"
+LANDED, MISSING, FAILED = "landed", "missing", "failed"
+LINES_PER_PART = 500_000
+BYTES_PER_PART = 32 << 20
+_MARK = "\N{BYTE ORDER MARK}"
+_FILE_ID_DIGITS = 16
+_WRITTEN = schemas.table(*schemas.FILE_PART, first_line=schemas.TEXT, error=schemas.TEXT)
 
-
-def whole_file(segment: Column) -> Column:
-    """The name or path of the file that a segment belongs to."""
-    return F.substring_index(segment, SEGMENT_MARK, 1)
+SourceFile = tuple[str, str]
 
 
 def snapshot_ids(files: DataFrame) -> dict[str, list[str]]:
@@ -63,93 +67,105 @@ def latest_only(lines: DataFrame, source_types: Sequence[str]) -> DataFrame:
     return lines.where(in_snapshots({name: ids[-1:] for name, ids in found.items()}))
 
 
-def _from_end(path: str, position: int) -> Column:
-    return F.substring_index(F.substring_index(path, "/", -position), "/", 1)
+def file_folder() -> Column:
+    """A file's folder below the raw zone's."""
+    return F.concat_ws("/", "source_type", "snapshot_id", "file_name")
+
+
+def _part_path(file: str, number: int) -> str:
+    """A part's name begins with an id of its file, by which its lines find their header."""
+    return f"{file}/{hashlib.sha256(file.encode()).hexdigest()[:_FILE_ID_DIGITS]}-{number:08d}"
 
 
-def _decoded(name: Column) -> Column:
-    """Undoes the URL encoding of a name that Spark reports, in which a plus stands for itself."""
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    # A key that cannot be null spares its join from computing it once more for a filter.
-    return F.coalesce(F.when(name.contains("%"), decoded), name, F.lit(""))
+def _file_id(part_name: Column) -> Column:
+    return F.substring(part_name, 1, _FILE_ID_DIGITS).alias("file_id")
 
 
-def _write_segment(folder: str, path: str, chunks: Iterator[bytes]) -> pa.RecordBatch:
+def _write_part(folder: str, path: str, chunks: Iterator[bytes]) -> tuple[dict, bytes]:
+    """The part's entry in the manifest, and its first line."""
     tally = task_files.TextTally()
     task_files.write_chunks(f"{folder}/{path}", tally.watch(chunks))
-    first_line = tally.first_line.decode("utf-8-sig", "replace").removesuffix("\r")
-    columns = [[path], [first_line], [tally.line_count], [tally.size_bytes]]
-    return pa.record_batch(columns, names=["path", "first_line", "line_count", "size_bytes"])
+    return {"path": path, **tally.measures()}, tally.first_line
 
 
 def _text_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
+        runs = pc.run_end_encode(batch["part"])
         lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
         texts = pc.binary_join(lines, pa.scalar(b"", batch["text"].type))
-        yield from zip(runs.values.to_pylist(), texts.to_pylist())
+        for part, text in zip(runs.values.to_pylist(), texts.to_pylist()):
+            file, _, number = part.rpartition("/")
+            yield _part_path(file, int(number)), text
 
 
 class RawZone:
-    """The landed snapshots below a root folder, and their manifest."""
+    """The landed snapshots below a root folder, their manifest and the log of their landings."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = storage.qualified(spark, f"{root}/raw")
         self.manifest = AppendTable(spark, f"{root}/manifest", schemas.MANIFEST)
+        self._log_folder = f"{root}/landings"
         self._listed_batches: list[int] = []
         self._snapshots: dict[str, list[str]] = {}
 
     def land_lines(self, lines: DataFrame) -> None:
         """Land the files held in a table of numbered lines. Landed snapshots are skipped."""
-        folder = self.folder
+        folder, schema = self.folder, to_arrow_schema(_WRITTEN)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path, texts in groupby(_text_by_path(batches), key=itemgetter(0)):
-                yield _write_segment(folder, path, (text for _, text in texts))
+                part, first = _write_part(folder, path, (text for _, text in texts))
+                yield pa.RecordBatch.from_pylist([part | {"first_line": first.decode()}], schema)
 
-        segment = F.floor((F.col("line_no") - 1) / LINES_PER_SEGMENT)
-        suffix = F.when(segment > 0, F.format_string(f"{SEGMENT_MARK}%06d", segment)).otherwise("")
-        path = F.concat_ws("/", "source_type", "snapshot_id", F.concat("file_name", suffix))
-        segments = (
+        number = F.floor((F.col("line_no") - 1) / LINES_PER_PART)
+        self._record(
             lines.where(~in_snapshots(self.snapshots()))
-            .select(path.alias("path"), "line_no", "line")
-            .repartition(partitions_for(lines), "path")
-            .sortWithinPartitions("path", "line_no")
-            .select("path", F.concat("line", F.lit("\n")).cast("binary").alias("text"))
-            .mapInArrow(write, _SEGMENTS)
+            .select(F.concat_ws("/", file_folder(), number).alias("part"), "line_no", "line")
+            .repartition(partitions_for(lines), "part")
+            .sortWithinPartitions("part", "line_no")
+            .select("part", F.concat("line", F.lit("\n")).cast("binary").alias("text"))
+            .mapInArrow(write, _WRITTEN)
         )
-        self._record(segments)
 
     def land_files(
         self, source_dir: str, snapshot_id: str, files: Mapping[str, Sequence[str]] = SOURCE_FILES
     ) -> None:
-        """Land an export folder as one snapshot per source type. A missing file is skipped."""
-        folder, source_dir = self.folder, storage.qualified(self.spark, source_dir)
-        landed, step = self.snapshots(), BYTES_PER_SEGMENT
-        ranges = []
-        for source_type, names in files.items():
-            if snapshot_id in landed.get(source_type, ()):
-                continue
-            for name in names:
-                source, path = f"{source_dir}/{name}", f"{source_type}/{snapshot_id}/{name}"
-                size = storage.file_size(self.spark, source)
-                if not size:
-                    logger.warning("Skipping %s: it is missing or empty", source)
-                for number, start in enumerate(range(0, size, step)):
-                    suffix = f"{SEGMENT_MARK}{number:06d}" if number else ""
-                    ranges.append({"source": source, "start": start, "path": path + suffix})
-
-        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in batch.to_pylist():
-                    start = part["start"]
-                    chunks = task_files.read_chunks(part["source"], start, start + step)
-                    yield _write_segment(folder, part["path"], chunks)
+        """``land_export`` for the files of one folder."""
+        named = ((source_type, name) for source_type, names in files.items() for name in names)
+        self.land_export(snapshot_id, {file: f"{source_dir}/{file[1]}" for file in named})
 
-        if ranges:
-            work = self.spark.createDataFrame(pa.Table.from_pylist(ranges))
-            self._record(work.mapInArrow(copy, _SEGMENTS))
+    def land_export(self, snapshot_id: str, locations: Mapping[SourceFile, str]) -> None:
+        """Land one snapshot per source type, and log what became of each (source type, name).
+
+        A location is a file, or a folder of its pieces in name order. A missing, empty or
+        unreadable file affects no other, and a source type without a landed file gets no snapshot.
+        """
+        landed = self.snapshots()
+        due = [file for file in locations if snapshot_id not in landed.get(file[0], ())]
+        outcomes = {file: {"outcome": MISSING, "cause": "absent or empty"} for file in due}
+        ranges = []
+        for file in due:
+            try:
+                ranges += self._byte_ranges(snapshot_id, file, locations[file])
+            except Py4JJavaError as error:
+                outcomes[file] = {"outcome": FAILED, "cause": str(error.java_exception)}
+
+        sound = []
+        copies = sorted(self._copy(ranges), key=itemgetter("path"))
+        for file, group in groupby(copies, lambda part: tuple(part["path"].split("/")[::2])):
+            parts = list(group)
+            if errors := [part["error"] for part in parts if part["error"]]:
+                outcomes[file] = {"outcome": FAILED, "cause": errors[0]}
+            else:
+                rows = sum(part["line_count"] for part in parts) - 1
+                outcomes[file] = {"outcome": LANDED, "row_count": rows}
+                sound += parts
+        # The log comes first: a stop before the manifest is written makes the rerun do both again.
+        self._log(snapshot_id, outcomes, landed)
+        if sound:
+            written = pa.Table.from_pylist(sound, to_arrow_schema(_WRITTEN))
+            self._record(self.spark.createDataFrame(written))
 
     def snapshots(self) -> dict[str, list[str]]:
         """Each source type's landed snapshots, oldest first."""
@@ -168,29 +184,95 @@ class RawZone:
     def files(self) -> DataFrame:
         """Rows and bytes of every landed file, and whether its snapshot is the latest."""
         latest = in_snapshots({name: ids[-1:] for name, ids in self.snapshots().items()})
-        return self.manifest.read().drop("header").withColumn("is_latest", latest)
+        return self.manifest.read().drop("header", "parts").withColumn("is_latest", latest)
+
+    def landings(self) -> DataFrame:
+        """The logged outcome of every file that an export was expected to have."""
+        logs = [self._log_folder] if storage.exists(self.spark, self._log_folder) else []
+        return self.spark.read.schema(schemas.LANDINGS).json(logs, multiLine=True)
 
     def open(
         self, source_type: str, ids: Sequence[str], files: DataFrame | None = None
     ) -> CsvLines:
-        """Some snapshots of a source type: all their files, or those among some manifest rows."""
-        text = self.spark.read.text([f"{self.folder}/{source_type}/{name}" for name in ids])
-        keys = [_decoded(whole_file(F.col("_metadata.file_name"))).alias("file_name")]
-        if len(ids) > 1:
-            keys.append(_decoded(_from_end("_metadata.file_path", 2)).alias("snapshot_id"))
-        lines = text.select(*keys, F.col("value").alias("line"))
-        files = self.manifest.read() if files is None else files
-        return CsvLines(lines, files.where(in_snapshots({source_type: ids})), FILE_KEY)
+        """Some snapshots of a source type: all their files, or those among some manifest rows.
 
-    def _record(self, segments: DataFrame) -> None:
-        by_file = segments.groupBy(
-            _from_end("path", 3).alias("source_type"),
-            _from_end("path", 2).alias("snapshot_id"),
-            whole_file(_from_end("path", 1)).alias("file_name"),
+        Fails if a part is gone. Like any file listing, this collects the parts' paths.
+        """
+        files = self.manifest.read() if files is None else files
+        first_part = F.substring_index(F.col("parts")[0]["path"], "/", -1)
+        files = files.where(in_snapshots({source_type: ids})).select("*", _file_id(first_part))
+        marked = F.when(F.col("header").startswith(_MARK), F.col("header")).alias("marked")
+        listed = files.select("file_id", "row_count", "parts.path", marked).collect()
+        paths = (f"{self.folder}/{path}" for file in listed for path in file.path)
+        text = self.spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+        lines = text.select(_file_id(F.col("_metadata.file_name")), F.col("value").alias("line"))
+        if headers := {file.file_id: file.marked for file in listed if file.marked}:
+            lines = _with_marked_headers(lines, headers)
+        return CsvLines(lines, files, FILE_KEY, sum(file.row_count + 1 for file in listed))
+
+    def _byte_ranges(self, snapshot_id: str, file: SourceFile, location: str) -> list[dict]:
+        folder = f"{file[0]}/{snapshot_id}/{file[1]}"
+        starts = (
+            {"source": piece, "start": start}
+            for piece, size in storage.piece_sizes(self.spark, location).items()
+            for start in range(0, size, BYTES_PER_PART)
         )
-        files = by_file.agg(
+        return [start | {"path": _part_path(folder, number)} for number, start in enumerate(starts)]
+
+    def _copy(self, ranges: list[dict]) -> list[dict]:
+        """Copy each range to its part. Only a failure to read is reported instead of raised."""
+        folder, step, schema = self.folder, BYTES_PER_PART, to_arrow_schema(_WRITTEN)
+
+        def copy(path: str, source: str, start: int) -> dict:
+            try:
+                chunks = task_files.read_chunks(source, start, start + step)
+                part, first = _write_part(folder, path, chunks)
+            except task_files.UnreadableError as error:
+                return {"path": path, "error": str(error)}
+            # In a file, a byte-order mark and a carriage return are encoding and not header.
+            return part | {"first_line": first.decode("utf-8-sig", "replace").removesuffix("\r")}
+
+        def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([copy(**row) for row in batch.to_pylist()], schema)
+
+        if not ranges:
+            return []
+        work = self.spark.createDataFrame(pa.Table.from_pylist(ranges))
+        return work.mapInArrow(copy_all, _WRITTEN).toArrow().to_pylist()
+
+    def _log(
+        self, snapshot_id: str, outcomes: Mapping[SourceFile, dict], earlier: Mapping[str, list]
+    ) -> None:
+        path = f"{self._log_folder}/run-{snapshot_id}.json"
+        logged = storage.read_json(self.spark, path) if storage.exists(self.spark, path) else []
+        entries = {(entry["source_type"], entry["file_name"]): entry for entry in logged}
+        advanced = {file[0] for file, found in outcomes.items() if found["outcome"] == LANDED}
+        for file, found in outcomes.items():
+            ids = [*earlier.get(file[0], ()), *([snapshot_id] if file[0] in advanced else [])]
+            key = dict(zip(FILE_KEY, (snapshot_id, *file)))
+            entries[file] = key | found | {"latest_snapshot": max(ids, default=None)}
+            if found["outcome"] != LANDED:
+                logger.warning("%s/%s is %s: %s", *file, found["outcome"], found["cause"])
+        storage.write_json(self.spark, path, list(entries.values()))
+
+    def _record(self, parts: DataFrame) -> None:
+        folders = F.split("path", "/")
+        names = ("source_type", "snapshot_id", "file_name")
+        files = parts.groupBy(*(folders[i].alias(name) for i, name in enumerate(names))).agg(
             F.min_by("first_line", "path").alias("header"),
             (F.sum("line_count") - 1).alias("row_count"),
             F.sum("size_bytes").alias("size_bytes"),
+            F.sort_array(F.collect_list(F.struct(schemas.FILE_PART.names))).alias("parts"),
         )
         self.manifest.append(files, next_batch(self.manifest))
+
+
+def _with_marked_headers(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Put back the byte-order mark that Spark's text reader drops from a file's first line."""
+    table = pa.table({"file_id": list(headers), "line": list(headers.values())})
+    marked = lines.sparkSession.createDataFrame(table)
+    as_read = marked.withColumn("line", F.substr("line", F.lit(2)))
+    looks_alike = F.col("line").isin([header[1:] for header in headers.values()])
+    others = lines.where(looks_alike).exceptAll(as_read)
+    return lines.where(~looks_alike).union(others).union(marked)

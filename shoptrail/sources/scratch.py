@@ -29,15 +29,23 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. What is written there goes when the application ends."""
+    parent = _unused_path(spark, purpose)
+    file_system, location = storage.locate(spark, parent)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{parent}/{purpose}"
+
+
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder for intermediate tables, removed again when the block ends."""
-    folder = new_folder(spark, purpose)
+    folder = _unused_path(spark, purpose)
     try:
         yield folder
     finally:
@@ -51,9 +59,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     The copy goes with its ``working_folder`` if one is given, or else when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{folder or shared_root(spark)}/rows-{uuid4().hex}"
+    path = f"{folder}/rows-{uuid4().hex}" if folder else new_folder(spark, "rows")
     rows.write.parquet(path)
-    if folder is None:
-        file_system, location = storage.locate(spark, path)
-        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

@@ -25,10 +25,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The file's size in bytes, 0 if it is absent."""
+def piece_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of a file, or of each visible entry of a folder in name order; none if absent.
+
+    An entry that is no file counts as one byte, so that whoever reads the pieces stumbles over it.
+    """
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.exists(location) else 0
+    if not file_system.exists(location):
+        return {}
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return {status.getPath().toString(): status.getLen()}
+    visible = (e for e in file_system.listStatus(location) if e.getPath().getName()[0] not in "._")
+    sizes = ((e.getPath().toString(), e.getLen() if e.isFile() else 1) for e in visible)
+    return dict(sorted(sizes))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

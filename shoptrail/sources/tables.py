@@ -8,6 +8,7 @@ from shoptrail.sources import storage
 
 INPUT_TABLES = {
     "click_log": schemas.EVENTS,
+    "click_arrivals": schemas.ARRIVALS,
     "property_log": schemas.PROPERTIES,
     "category_tree": schemas.CATEGORIES,
     "source_lines": schemas.SOURCE_LINES,

@@ -1,7 +1,7 @@
 """Byte-level file access from inside tasks, through Arrow's file systems."""
 
+import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -12,29 +12,41 @@ CHUNK_BYTES = 8 << 20
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-@dataclass
+class UnreadableError(OSError):
+    """A file could not be read, as opposed to written."""
+
+
 class TextTally:
-    """The size, lines and first line of the bytes that have passed through ``watch``."""
+    """The size, lines, hash and first line of the bytes that have passed through ``watch``."""
 
-    size_bytes: int = 0
-    line_feeds: int = 0
-    first_line: bytes = b""
-    open_line: bool = False
+    def __init__(self):
+        self.first_line = b""
+        self._size_bytes = self._line_feeds = 0
+        self._open_line = False
+        self._digest = hashlib.sha256()
 
     def watch(self, chunks: Iterable[bytes]) -> Iterator[bytes]:
         """Pass non-empty chunks on unchanged."""
         for chunk in chunks:
-            if not self.line_feeds:
-                self.first_line += chunk.partition(b"\n")[0]
-            self.size_bytes += len(chunk)
-            self.line_feeds += chunk.count(b"\n")
-            self.open_line = not chunk.endswith(b"\n")
+            self.add(chunk)
             yield chunk
 
-    @property
-    def line_count(self) -> int:
-        """The lines seen; a last one without a line feed counts."""
-        return self.line_feeds + self.open_line
+    def add(self, chunk: bytes) -> None:
+        """Take in the next non-empty chunk."""
+        if not self._line_feeds:
+            self.first_line += chunk.partition(b"\n")[0]
+        self._size_bytes += len(chunk)
+        self._line_feeds += chunk.count(b"\n")
+        self._open_line = not chunk.endswith(b"\n")
+        self._digest.update(chunk)
+
+    def measures(self) -> dict:
+        """``line_count``, ``size_bytes`` and ``sha256``; a last line without a line feed counts."""
+        return {
+            "line_count": self._line_feeds + self._open_line,
+            "size_bytes": self._size_bytes,
+            "sha256": self._digest.hexdigest(),
+        }
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
@@ -42,15 +54,30 @@ def _locate(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def size_of(location: str) -> int | None:
-    """The size of the file at a qualified path, None if there is no file."""
+def write_stamp(location: str) -> str | None:
+    """A text that changes whenever the file at a qualified path is written; None without a file."""
     file_system, path = _locate(location)
     info = file_system.get_file_info(path)
-    return info.size if info.type == FileType.File else None
+    return f"{location} {info.size} {info.mtime_ns}" if info.type == FileType.File else None
+
+
+def measure(location: str) -> dict:
+    """The ``TextTally.measures`` of a whole file."""
+    tally = TextTally()
+    for chunk in read_chunks(location):
+        tally.add(chunk)
+    return tally.measures()
 
 
 def read_chunks(location: str, start: int = 0, end: int | None = None) -> Iterator[bytes]:
     """The whole lines that begin in the byte range, so adjoining ranges share a file exactly."""
+    try:
+        yield from _read_lines(location, start, end)
+    except OSError as error:
+        raise UnreadableError(f"Could not read {location}: {error}") from error
+
+
+def _read_lines(location: str, start: int, end: int | None) -> Iterator[bytes]:
     file_system, path = _locate(location)
     with file_system.open_input_file(path) as file:
         size = file.size()

@@ -148,4 +148,9 @@ class JdbcWarehouse:
         declared.write.jdbc(self.url, name, "overwrite", settings)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, name, properties=dict(self.properties))
+        """Reads ranges of the leading key column side by side, one per connection."""
+        key, settings = DECLARATIONS[name].key[0], dict(self.properties)
+        extremes = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) extremes"
+        low, high = self.spark.read.jdbc(self.url, extremes, properties=settings).first()
+        ranges = key, low or 0, high or 0, self.connections
+        return self.spark.read.jdbc(self.url, name, *ranges, properties=settings)

@@ -66,6 +66,15 @@ def clicks(rng, count=700):
     return _with_copies(rng, rows + near_copies + [click(visitor) for visitor in range(100, 130)])
 
 
+def arrivals(rng):
+    def arrival(moment):
+        if moment is None or moment in ODD_TIMES:
+            return epoch_ms(rng.choice(DAYS))
+        return moment + rng.choice([0, 0, 0, 6, 7, 400, -6, -7]) * 60 * MINUTE_MS
+
+    return [(arrival(click[0]), *click) for click in clicks(rng)]
+
+
 def properties(rng, count=500):
     names = ["categoryid"] * 3 + ["available"] * 3 + ["790", "0790", "CategoryId", "", None]
     values = [None, "", "0", "1", "1", "1", " 1", "02", "2", "5", "21", "31"]
@@ -100,6 +109,8 @@ def source_lines(rng):
         ("3", "clickstream", "events.csv", events, 200),
         ("3", "clickstream", "é 2+%.csv", "itemid,channel,event,visitorid, timestamp", 100),
         ("3", "clickstream", "empty.csv", events, 0),
+        ("3", "clickstream", "_late [1].csv", events, 5),
+        ("3", "clickstream", ".marked.csv", f"\N{BYTE ORDER MARK}{events}", 20),
         ("1", "catalog", "a.csv", "timestamp,itemid,property,value", 0),
         ("2", "catalog", "a.csv", "timestamp,itemid,property,value", 80),
         ("2", "catalog", "b.csv", "value,property,itemid", 60),
@@ -117,7 +128,7 @@ def source_lines(rng):
         for record in records[:count]:
             named = dict(zip(INPUT_TABLES[table].names, record))
             line = ",".join(_field(rng, named.get(column)) for column in header.split(","))
-            variants = ["", " ", header, line + ",", line[: len(line) // 2]]
+            variants = ["", " ", header, header[1:], line + ",", line[: len(line) // 2]]
             lines.append(rng.choice(variants) if rng.random() < 0.15 else line)
         key = f"2025060{day}_020000", source_type, name
         rows += [(*key, number, line) for number, line in enumerate(lines, start=1)]
@@ -204,5 +215,6 @@ def odd_rows(seed: int) -> dict[str, list]:
         "lookup_requests": requests(rng),
         "visitor_factors": _factors(rng, [*VISITORS[:30], 5_000]),
         "item_factors": _factors(rng, [*ITEMS[:60], 5_000]),
+        "click_arrivals": arrivals(rng),
         "factor_sigmas": [(3, 1.5), (1, 4.0), (4, 0.5), (2, 4.0)],
     }

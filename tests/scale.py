@@ -11,12 +11,13 @@ TINY_LIMITS = {
     "operators.matching.MAX_BROADCAST_BYTES": 1_000,
     "operators.matching.CANDIDATES_PER_TASK": 4,
     "operators.matching.QUERIES_PER_TASK": 10,
-    "models.neighbours.BASKET_ITEMS": 4,
-    "models.neighbours.MAX_BROADEST": 3,
-    "models.neighbours.VISITORS_PER_SHARD": 6,
-    "models.neighbours.PRODUCTS_PER_BLOCK": 100,
-    "sources.raw_zone.LINES_PER_SEGMENT": 17,
-    "sources.raw_zone.BYTES_PER_SEGMENT": 100,
+    "models.basket_rules.ENTRIES_PER_TASK": 4,
+    "models.neighbours.MIN_CRAWLER_ITEMS": 4,
+    "models.neighbours.MAX_CRAWLERS": 3,
+    "models.neighbours.PRODUCTS_PER_TILE": 10,
+    "models.neighbours.MAX_TASKS": 8,
+    "sources.raw_zone.LINES_PER_PART": 17,
+    "sources.raw_zone.BYTES_PER_PART": 100,
     "sources.csv_records.MAX_HEADER_BYTES": 0,
     "sources.incremental.MAX_PENDING_BATCHES": 1,
 }

@@ -93,6 +93,11 @@ def file_versions(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def landed_bytes(file: Path) -> bytes:
+    """The content of a file in the raw zone or the lake, joined from its parts."""
+    return b"".join(map(Path.read_bytes, sorted(file.iterdir())))
+
+
 @contextmanager
 def run_ahead(request, check):
     """Starts ``check`` for the parameters of all selected tests that use the requesting fixture.

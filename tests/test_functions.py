@@ -54,6 +54,7 @@ def test_run_ids_are_utc():
 def test_integers_are_plain_digits_within_64_bits(spark):
     cases = {"12": 12, "12.0": 12, "-007": -7, str(2**63 - 1): 2**63 - 1}
     cases |= dict.fromkeys([" 1", "1 ", "+1", "1.5", "1.00", "1e3", "-", "٣", str(2**63)])
+    cases |= dict.fromkeys([".0", "-.0", "1 .0", "1.0.0", "1.", ".5", "1\x7f", "\x7f1", "1L"])
     assert evaluate(spark, "string", cases, csv_fields.to_integer) == list(cases.values())
 
 

@@ -4,16 +4,18 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from shoptrail import schemas
+from shoptrail.plans.ingest import typed_records
+from shoptrail.plans.workspace import Workspace
 from shoptrail.sources import feed, scratch
 from shoptrail.sources.csv_records import CsvLines
+from shoptrail.sources.incremental import AppendTable
 from shoptrail.sources.lake import sync_to_lake
 from shoptrail.sources.raw_zone import RawZone
-from shoptrail.sources.tables import replace_table
 from shoptrail.sources.warehouse import CatalogWarehouse, JdbcWarehouse
-from tests.support import file_versions, frame, rows_of
+from tests.support import file_versions, frame, landed_bytes, rows_of
 
 FIRST, SECOND = "20250601_020000", "20250602_020000"
 
@@ -32,7 +34,7 @@ def test_landed_snapshots_never_change(spark, raw, tmp_path):
     tree = (FIRST, "taxonomy", "tree.csv", ["categoryid"])
     raw.land_lines(lines_of(spark, tree, (FIRST, "catalog", "a.csv", ["value", "é", "", "é"])))
     folder = tmp_path / "a shop" / "raw"
-    assert (folder / "catalog" / FIRST / "a.csv").read_bytes() == "value\né\n\né\n".encode()
+    assert landed_bytes(folder / "catalog" / FIRST / "a.csv") == "value\né\n\né\n".encode()
 
     before = file_versions(folder)
     again = [(snapshot, "catalog", "a.csv", ["other"]) for snapshot in (FIRST, SECOND)]
@@ -49,20 +51,56 @@ def test_a_snapshot_counts_only_once_it_is_in_the_manifest(raw, tmp_path):
         raw.latest_snapshots(["catalog"])
 
 
-def test_a_large_export_file_is_landed_in_segments(raw, tmp_path, large_scale_plans):
+def test_a_large_export_file_is_landed_in_parts(raw, tmp_path, large_scale_plans):
     records = "".join(f"\r\n{n},{'x' * (n % 7 * 40)}" for n in range(50))
     content = f"\N{BYTE ORDER MARK}itemid,note{records}".encode()
     (tmp_path / "events.csv").write_bytes(content)
     raw.land_files(str(tmp_path), FIRST)
 
-    segments = sorted((tmp_path / "a shop" / "raw" / "clickstream" / FIRST).iterdir())
-    assert len(segments) > 10 and b"".join(map(Path.read_bytes, segments)) == content
+    landed = tmp_path / "a shop" / "raw" / "clickstream" / FIRST / "events.csv"
+    assert len(list(landed.iterdir())) > 10 and landed_bytes(landed) == content
     assert rows_of(raw.files()) == [(FIRST, "clickstream", "events.csv", 50, len(content), True)]
     files = raw.open("clickstream", [FIRST])
     assert rows_of(files.records(schemas.EVENTS).select("itemid")) == [(n,) for n in range(50)]
     assert files.rejected().isEmpty()
 
 
+def test_names_that_spark_would_hide_are_read_and_mirrored(spark, raw, tmp_path):
+    names = [".x.csv", "_x.csv", "{x}*.csv.gz"]
+    raw.land_lines(lines_of(spark, *((FIRST, "catalog", name, ["value", name]) for name in names)))
+    records = raw.open("catalog", [FIRST]).records(schemas.PROPERTIES)
+    assert rows_of(records.select("file_name", "value")) == [(name, name) for name in names]
+    report = sync_to_lake(raw, str(tmp_path / "lake"), str(tmp_path / "log"))
+    mirrored = [landed_bytes(tmp_path / "lake" / key) for key, *_ in rows_of(report)]
+    assert mirrored == [f"value\n{name}\n".encode() for name in names]
+
+
+def test_an_unreadable_file_is_logged_and_stops_no_other(raw, tmp_path):
+    (tmp_path / "item_properties_part2.csv").write_text("value\nsound\n")
+    for name in ("events.csv", "item_properties_part1.csv"):
+        (tmp_path / name / "second piece").mkdir(parents=True)
+        (tmp_path / name / "first piece").write_text("value\nhalf\n")
+    for _ in range(2):
+        raw.land_files(str(tmp_path), FIRST)
+    assert [(*entry[2:6], (entry[6] or "")[:9]) for entry in rows_of(raw.landings())] == [
+        ("item_properties_part1.csv", "failed", None, FIRST, "Could not"),
+        ("item_properties_part2.csv", "landed", 1, FIRST, ""),
+        ("events.csv", "failed", None, None, "Could not"),
+        ("category_tree.csv", "missing", None, None, "absent or"),
+    ]
+    records = raw.open("catalog", [FIRST]).records(schemas.PROPERTIES)
+    assert rows_of(records.select("value")) == [("sound",)] and list(raw.snapshots()) == ["catalog"]
+
+
+def test_a_snapshot_that_has_lost_lines_is_not_parsed(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    workspace.raw.land_lines(lines_of(spark, (FIRST, "catalog", "a.csv", ["value", "1", "2"])))
+    (part,) = (tmp_path / "raw" / "catalog" / FIRST / "a.csv").iterdir()
+    part.write_text("value\n")
+    with pytest.raises(OSError, match="lost 2 lines"):
+        typed_records(workspace, "catalog", FIRST)
+
+
 def test_csv_columns_bind_by_name_and_damaged_lines_are_set_aside(spark, tmp_path):
     header = "categoryid,parentid"
     (tmp_path / "a.csv").write_text(f'{header}\n1,2\n\n3\n4,5,6\n"7,8\n{header}\n')
@@ -80,29 +118,34 @@ def test_csv_columns_bind_by_name_and_damaged_lines_are_set_aside(spark, tmp_pat
 def test_a_sync_repairs_the_lake_and_goes_on_past_a_failure(spark, raw, tmp_path):
     names = ("blocked", "differs", "missing", "same")
     raw.land_lines(lines_of(spark, *((FIRST, "catalog", name, ["value", "1"]) for name in names)))
-    mirror = tmp_path / "lake" / "raw" / "catalog" / FIRST
-    (mirror / "blocked" / "by a folder").mkdir(parents=True)
-    (mirror / "differs").write_text("value\n2\n")
-    (mirror / "same").write_text("value\n1\n")
+    parts = sorted(file_versions(tmp_path / "a shop" / "raw"))
+    mirrored = [tmp_path / "lake" / part.relative_to(tmp_path / "a shop") for part in parts]
+    blocked, differs, _, same = mirrored
+    (blocked / "by a folder").mkdir(parents=True)
+    for path, text in ((differs, "value\n2\n"), (same, "value\n1\n")):
+        path.parent.mkdir()
+        path.write_text(text)
 
     def sync():
         report = sync_to_lake(raw, str(tmp_path / "lake"), str(tmp_path / "report"))
         return [action for _, action, *_ in rows_of(report)]
 
-    untouched = file_versions(tmp_path / "a shop"), (mirror / "same").stat().st_mtime_ns
+    untouched = file_versions(tmp_path / "a shop"), same.stat().st_mtime_ns
     assert sync() == ["failed", "replaced", "copied", "kept"]
-    assert [path.read_text() for path in file_versions(mirror)] == ["value\n1\n"] * 3
     assert sync() == ["failed", "kept", "kept", "kept"]
-    assert untouched == (file_versions(tmp_path / "a shop"), (mirror / "same").stat().st_mtime_ns)
+    differs.write_text("value\n3\n")
+    assert sync() == ["failed", "replaced", "kept", "kept"]
+    assert [path.read_text() for path in file_versions(tmp_path / "lake")] == ["value\n1\n"] * 3
+    assert untouched == (file_versions(tmp_path / "a shop"), same.stat().st_mtime_ns)
 
 
 def test_a_copy_is_reported_as_one_even_if_its_task_runs_twice(spark, raw, tmp_path):
-    def lose_the_first_attempt(rows, path):
+    def lose_the_first_attempt(table, rows, batch, append=AppendTable.append):
         rows.collect()
-        return replace_table(rows, path)
+        append(table, rows, batch)
 
     raw.land_lines(lines_of(spark, (FIRST, "catalog", "a.csv", ["value", "1"])))
-    with patch("shoptrail.sources.lake.replace_table", lose_the_first_attempt):
+    with patch.object(AppendTable, "append", lose_the_first_attempt):
         report = sync_to_lake(raw, str(tmp_path / "lake"), str(tmp_path / "report"))
     assert rows_of(report) == [(f"raw/catalog/{FIRST}/a.csv", "copied", 2, 8, None)]
 
@@ -170,6 +213,14 @@ def test_a_database_load_truncates_and_keeps_its_login_out_of_logs(spark):
     assert "made-up" not in repr(warehouse)
 
 
+def test_a_database_table_is_read_in_key_ranges(spark):
+    # The address is made up; nothing connects.
+    with patch.object(DataFrameReader, "jdbc") as read:
+        read.return_value.first.return_value = (3, 900)
+        JdbcWarehouse(spark, "jdbc:example:shop").read("item_features")
+    assert read.call_args.args == ("jdbc:example:shop", "item_features", "itemid", 3, 900, 8)
+
+
 def test_intermediate_tables_live_in_the_shared_folder_for_their_block(spark):
     with scratch.working_folder(spark, "test") as folder:
         assert scratch.materialize(spark.range(3), folder).count() == 3
