@@ -1,13 +1,17 @@
 """Blocks of vectors inside tasks: between Arrow and NumPy, and their weighted sums."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # A packed vector is its numbers' bytes. Spark copies those at once, but an array entry by entry.
 PACKED = "id long, vector binary"
 # Gathering this many vectors at a time keeps the working set in the processor's cache.
 _CELLS_PER_STEP = 1_024
 _BYTES_PER_BATCH = 4 << 20
+MAX_COLLECTED_SUMS = 128
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -39,12 +43,37 @@ def pack(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
 
 
 def unpack(vectors: ArrowColumn, width: int) -> np.ndarray:
-    """A column of packed vectors as the rows of a matrix. Their size tells their precision."""
+    """A column of packed vectors as the rows of a matrix."""
     whole = _whole(vectors.cast(pa.large_binary()))
-    precision = np.float32 if whole.total_values_length == 4 * width * len(whole) else np.float64
     _, offsets, data = whole.buffers()
     start = np.frombuffer(offsets, np.int64)[whole.offset]
-    return np.frombuffer(data, precision, len(whole) * width, start).reshape(len(whole), width)
+    return np.frombuffer(data, np.float64, len(whole) * width, start).reshape(len(whole), width)
+
+
+def units(vectors: np.ndarray) -> np.ndarray:
+    """Each row divided by its length; a zero row stays as it is."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def random_vectors(ids: np.ndarray, width: int) -> np.ndarray:
+    """Values in [-0.5, 0.5) that depend only on id and position, by the SplitMix64 mixer."""
+    state = ids.astype(np.uint64)[:, None]
+    state = state + np.arange(1, width + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
+    return state / 2.0**64 - 0.5
+
+
+def sum_of_arrays(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The flat sum of one small array per batch of a table that is not empty."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if np.ndim(total := sum(map(term, batches))):
+            yield pa.record_batch({"total": [total.tobytes()]})
+
+    totals = rows.coalesce(MAX_COLLECTED_SUMS).mapInArrow(add_up, "total binary").toArrow()
+    return sum(np.frombuffer(total) for total in totals["total"].to_pylist())
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -52,27 +81,33 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
 
 
-def weighted_sums(
-    targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, vectors: np.ndarray
-) -> np.ndarray:
-    """A sparse matrix times a dense one: row t sums ``weights * vectors[sources]`` where t is hit.
+def stacks(targets: np.ndarray, cells_per_step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some targets at a time that are hit equally often, and for each the row of cells hitting it.
 
-    ``targets`` holds every number from 0 to its maximum. Those hit equally often are multiplied
-    together as one dense stack.
+    ``targets`` holds every number from 0 to its maximum.
     """
     by_target = np.argsort(targets)
     counts = np.bincount(targets)
     starts = np.cumsum(counts) - counts
     by_count = np.argsort(counts, kind="stable")
-    weights = weights.astype(vectors.dtype, copy=False)
-    sums = np.empty((len(counts), vectors.shape[1]), vectors.dtype)
     for equals in np.split(by_count, run_starts(counts[by_count])[1:]):
         count = counts[equals[0]]
-        step = max(1, _CELLS_PER_STEP // count)
+        step = max(1, cells_per_step // count)
         for first in range(0, len(equals), step):
             rows = equals[first : first + step]
-            cells = by_target[starts[rows, None] + np.arange(count)]
-            sums[rows] = _stack_sums(weights[cells], sources[cells], vectors)
+            yield rows, by_target[starts[rows, None] + np.arange(count)]
+
+
+def weighted_sums(
+    targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """A sparse matrix times a dense one: row t sums ``weights * vectors[sources]`` where t is hit.
+
+    Each of the targets' ``stacks`` is one dense product.
+    """
+    sums = np.empty((targets.max() + 1, vectors.shape[1]))
+    for rows, cells in stacks(targets, _CELLS_PER_STEP):
+        sums[rows] = _stack_sums(weights[cells], sources[cells], vectors)
     return sums
 
 

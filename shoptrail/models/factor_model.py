@@ -1,12 +1,15 @@
 """A factor model as tables: a vector per visitor, a vector per item and a weight per component."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.functions.blocks import to_arrays, unpack
 from shoptrail.functions.vectors import dot, per_component, scaled
 from shoptrail.operators.ratings import rated
 from shoptrail.operators.skew import skew_join
@@ -14,6 +17,17 @@ from shoptrail.session import run_together
 from shoptrail.sources.tables import read_table, replace_table
 
 
+def factor_table(packed: DataFrame, id_column: str, scales: np.ndarray) -> DataFrame:
+    """Packed vectors as a table of ``factors``, with each component multiplied by its scale."""
+
+    def to_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            factors = to_arrays(unpack(batch["vector"], len(scales)) * scales)
+            yield pa.record_batch({id_column: batch["id"], "factors": factors})
+
+    return packed.mapInArrow(to_factors, f"{id_column} long, factors array<double>")
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """A score is the sum over components of visitor factor x sigma x item factor."""

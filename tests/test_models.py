@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail import schemas
 from shoptrail.functions.times import epoch_ms
-from shoptrail.models import evaluation, propensity
+from shoptrail.models import evaluation, propensity, weighted
 from shoptrail.queries import inputs, recommendations, training
 from tests.dense_model import items_by_visitor
 from tests.support import assert_same_rows, frame, ratings_with_split, rows_of, run_sql
@@ -51,6 +52,21 @@ def test_the_weighted_model_copes_with_any_ids_and_with_none(request, spark, tab
     weighted_lists(spark, request.getfixturevalue(tables))
 
 
+def test_sharded_equations_give_each_visitor_the_least_squares_vector(spark, monkeypatch):
+    monkeypatch.setattr(weighted, "RATINGS_PER_SHARD", 8)
+    rng = np.random.default_rng(0)
+    dense = rng.integers(1, 4, (40, 30))
+    dense[1:, 1:] *= rng.random((39, 29)) < 0.1
+    cells = [(int(v), int(i), int(dense[v, i])) for v, i in zip(*np.nonzero(dense))]
+    model = weighted.train_weighted(frame(spark, cells, schemas.RATINGS), 4, iterations=1)
+    items = np.array([vector for _, vector in rows_of(model.items)])
+    for (_, vector), row in zip(rows_of(model.visitors), dense, strict=True):
+        weighed = items.T * (1 + 10 * row)
+        penalty = np.count_nonzero(row) * np.eye(4)
+        best = np.linalg.solve(weighed @ items + penalty, weighed @ (row > 0))
+        assert vector == pytest.approx(best)
+
+
 def test_the_weighted_model_recalls_more_than_popularity(spark, medium_tables):
     lists = weighted_lists(spark, medium_tables)
     held_out = items_by_visitor(ratings_with_split(medium_tables), "test")

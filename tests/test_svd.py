@@ -1,14 +1,19 @@
 """The distributed factorisation against NumPy's dense one, and the queries built on it."""
 
+from contextlib import ExitStack
+
 import numpy as np
 import pytest
 
 from shoptrail import schemas
 from shoptrail.models.factor_model import FactorModel
+from shoptrail.models.krylov import StoredBasis
+from shoptrail.models.sparse import SplitMatrix
 from shoptrail.models.svd import train_svd
 from shoptrail.queries import jobs, recommendations, training
 from tests.dense_model import DenseModel, items_by_visitor, mean_metrics
-from tests.support import frame, ratings_with_split, rows_of
+from tests.plan_rules import physical_plan
+from tests.support import frame, ratings_with_split, rows_of, run_ahead
 
 
 def random_ratings(visitors, items):
@@ -48,36 +53,34 @@ def check_saved_model(spark, name, path):
     assert_decomposes(DenseModel(ratings, n_factors), model.sigmas, *sides)
 
 
+@pytest.fixture(scope="module")
+def factorised(request, spark, tmp_path_factory):
+    folders = {name: str(tmp_path_factory.mktemp(name)) for name in MATRICES}
+    with run_ahead(request, lambda name: check_saved_model(spark, name, folders[name])) as wait:
+        yield wait
+
+
 @pytest.mark.parametrize("name", MATRICES)
-def test_with_a_broadcast_basis(spark, tmp_path, name):
-    check_saved_model(spark, name, str(tmp_path))
+def test_the_model_is_that_of_a_dense_decomposition(factorised, name):
+    factorised(name=name)
 
 
 @pytest.mark.parametrize("name", ["tall", "equal_sigmas"])
-def test_with_a_stored_basis(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr("shoptrail.models.krylov.MAX_BROADCAST_BLOCK_BYTES", 0)
+def test_with_many_slabs_long_rows_and_restarts(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr("shoptrail.models.sparse.MAX_ROW_CELLS", 100)
-    monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_STRIPE", 1_000)
+    monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_TASK", 1_000)
+    monkeypatch.setattr("shoptrail.models.sparse.MAX_COLUMNS_PER_SLAB", 15)
     monkeypatch.setattr("shoptrail.models.lanczos.MAX_BLOCKS", 4)
     check_saved_model(spark, name, str(tmp_path))
 
 
-def test_with_restarts_and_shares_summed_by_the_executors(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shoptrail.models.krylov.MAX_UNSUMMED_BYTES", 0)
-    monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_STRIPE", 1_000)
-    monkeypatch.setattr("shoptrail.models.lanczos.MAX_BLOCKS", 4)
-    check_saved_model(spark, "tall", str(tmp_path))
-
-
-@pytest.mark.parametrize(
-    ("name", "broadcast_bytes"), [("tall", 0), ("tall", 2**20), ("rank_two_of_many", 2**20)]
-)
-def test_single_precision_is_kept_only_where_it_is_accurate(
-    spark, tmp_path, monkeypatch, name, broadcast_bytes
-):
-    monkeypatch.setattr("shoptrail.models.svd.MIN_COLUMNS_FOR_SINGLES", 0)
-    monkeypatch.setattr("shoptrail.models.krylov.MAX_BROADCAST_BLOCK_BYTES", broadcast_bytes)
-    check_saved_model(spark, name, str(tmp_path))
+def test_a_pass_shuffles_its_messages_but_neither_the_ratings_nor_the_basis(spark):
+    cells = frame(spark, random_ratings(9, 9), "row long, col long, value double")
+    with ExitStack() as cleanup:
+        basis = StoredBasis(SplitMatrix(cells, 81, 9, cleanup), 2)
+        basis.start()
+        _, product = basis.finish(np.eye(2))
+        assert physical_plan(product).count("Exchange") == 1
 
 
 def test_one_visitor_is_nothing_to_factorise(spark):
