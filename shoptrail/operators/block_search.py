@@ -7,14 +7,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shoptrail.functions.blocks import to_matrix
+from shoptrail.functions.blocks import run_starts, to_matrix, units
+from shoptrail.functions.directions import fit_axes, nearest_axis
 
 QUERIES_PER_STEP = 1_024
-FIRST_SLABS = (0, 128, 256, 512)
+# The longest vectors form slabs that end at these places, whichever way they point.
+HEAD_SLABS = (128, 256, 512, 1_024)
+VECTORS_PER_AXIS = 256
 LARGEST_SLAB = 1_024
+CALIBRATION_QUERIES = 256
 PAIRS_PER_STEP = 8_192
 # Relative allowances for the rounding in a bound, and per component in a single-precision score.
 BOUND_ROUNDING = 1e-12
+ANGLE_ROUNDING = 1e-6
 SCREEN_ROUNDING = 2.0**-21
 MATCHES = pa.schema(
     {"query_id": pa.int64(), "rank": pa.int32(), "match_id": pa.int64(), "score": pa.float64()}
@@ -22,21 +27,30 @@ MATCHES = pa.schema(
 
 
 class Extents(NamedTuple):
-    """Per group of vectors: its greatest length, and each component's least and greatest value."""
+    """Per group of vectors: the greatest length, the box around them and the cone around them.
+
+    A cone is an axis and the least cosine that a vector has with it.
+    """
 
     longest: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
+    axes: np.ndarray
+    cosines: np.ndarray
 
-    def ceilings(self, queries: np.ndarray, slack: float) -> np.ndarray:
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
         """Per query and group, a score that no vector of the group exceeds.
 
-        One bound is the product of the lengths (Teflioudi, Gemulla and Mykytiuk, 2015). The other
-        is the best corner of the group's box, which holds up when all vectors point the same way.
+        One bound is the product of the lengths (Teflioudi, Gemulla and Mykytiuk, 2015) at the least
+        angle to the cone (Ram and Gray, 2012). The other is the best corner of the box.
         """
         lengths = np.outer(np.linalg.norm(queries, axis=1), self.longest)
+        along = units(queries) @ self.axes.T
+        across = np.sqrt(np.abs((1 - along**2) * (1 - self.cosines**2)))
+        nearest = np.where(along < self.cosines, along * self.cosines + across, 1)
+        in_cone = lengths * np.clip(nearest + ANGLE_ROUNDING, 0, 1)
         corners = np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T
-        return np.minimum(lengths * slack, corners) + lengths * BOUND_ROUNDING
+        return np.minimum(in_cone, corners) + lengths * BOUND_ROUNDING
 
 
 class _Lists:
@@ -55,9 +69,14 @@ class _Lists:
         kept = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
         self.ids[touched], self.scores[touched] = ids[kept], scores[kept]
 
+    def ranked(self, query_ids: pa.Array) -> pa.RecordBatch:
+        filled = rows, places = np.nonzero(self.scores > -np.inf)
+        columns = [query_ids.take(rows), places + 1, self.ids[filled], self.scores[filled]]
+        return pa.record_batch(columns, schema=MATCHES)
+
 
 class CandidateBlock:
-    """Candidate vectors in slabs, longest first. A query skips the slabs that cannot matter.
+    """Candidate vectors in slabs of like length and direction, which a query skips if it can.
 
     A slab is screened in single precision. Only its contenders are then scored in doubles, in one
     fixed order of summation, so that equal vectors tie exactly wherever they are searched.
@@ -68,57 +87,117 @@ class CandidateBlock:
         lengths = np.linalg.norm(vectors, axis=1)
         # The middle key brings equal vectors together among those of equal length.
         order = np.lexsort((ids, (vectors * np.sqrt(np.arange(2, width + 2))).sum(1), -lengths))
+        groups = _groups(vectors[order], lengths[order])
+        order, groups = order[np.argsort(groups, kind="stable")], np.sort(groups)
         self._ids, self._vectors = ids[order], vectors[order]
         self._by_id = np.argsort(self._ids)
+        self.screened_pairs = 0
 
         # Equal vectors tie for every query, and all vectors tie for a zero query.
         position = np.arange(len(ids))
         differs = (self._vectors != np.roll(self._vectors, 1, axis=0)).any(axis=1)
+        differs |= self._ids < np.roll(self._ids, 1)
         self._earlier_twins = position - np.maximum.accumulate(position * differs)
         self._smaller_ids = np.argsort(self._by_id)
 
-        starts = position[np.isin(position, FIRST_SLABS) | (position % LARGEST_SLAB == 0)]
+        is_start = (position - np.searchsorted(groups, groups)) % LARGEST_SLAB == 0
+        starts, self._slab_of = position[is_start], np.cumsum(is_start) - 1
         self._slabs = [slice(*ends) for ends in pairwise([*starts, len(ids)])]
+        self._means = np.add.reduceat(self._vectors, starts) / np.bincount(self._slab_of)[:, None]
+        axes = units(self._means)
+        cosines = np.einsum("vw,vw->v", units(self._vectors), axes[self._slab_of])
         box = (edge.reduceat(self._vectors, starts) for edge in (np.minimum, np.maximum))
-        self._extents = Extents(lengths[order][starts], *box)
+        cone = axes, np.minimum.reduceat(cosines, starts)
+        self._extents = Extents(lengths[order][starts], *box, *cone)
 
-    def search(self, queries: pa.Table, k: int, slack: float) -> Iterator[pa.RecordBatch]:
+    def search(self, queries: pa.Table, k: int, recall: float) -> Iterator[pa.RecordBatch]:
         """The best ``k`` candidates for rows of query_id, vector, ``excluded`` and ``floor``.
 
         The excluded ids must be among the candidates. Scores below the floor may be left out.
+        With a ``recall`` below 1, an even sample of the queries is searched exactly. It shows how
+        far towards their bounds the slabs must be trusted to find that share of the best.
         """
-        for batch in queries.to_batches(QUERIES_PER_STEP):
-            best = self._best(batch, k, slack)
-            filled = rows, places = np.nonzero(best.scores > -np.inf)
-            ranked = [batch["query_id"].take(rows), places + 1]
-            yield pa.record_batch([*ranked, best.ids[filled], best.scores[filled]], schema=MATCHES)
-
-    def _best(self, batch: pa.RecordBatch, k: int, slack: float) -> _Lists:
-        queries, excluded = to_matrix(batch["vector"], self._vectors.shape[1]), batch["excluded"]
+        if not self._slabs or not queries:
+            return
+        trust = 1.0
+        if recall < 1:
+            in_sample = np.arange(len(queries)) % -(-len(queries) // CALIBRATION_QUERIES) == 0
+            (sample,) = queries.filter(in_sample).combine_chunks().to_batches()
+            exact = self._best(sample, k, trust)
+            yield exact.ranked(sample["query_id"])
+            queries, trust = queries.filter(~in_sample), self._trust_for(recall, sample, exact)
+        # Queries that point the same way want the same slabs, so they are searched together.
+        alike = queries.take(np.argsort(nearest_axis(self._matrix(queries), self._means)))
+        for batch in alike.to_batches(QUERIES_PER_STEP):
+            yield self._best(batch, k, trust).ranked(batch["query_id"])
+
+    def _matrix(self, queries: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return to_matrix(queries["vector"], self._vectors.shape[1])
+
+    def _trust_for(self, recall: float, sample: pa.RecordBatch, exact: _Lists) -> float:
+        """The least trust with which that share of the sample's matches is sure to be reached."""
+        queries = self._matrix(sample)
+        typical, ceilings = queries @ self._means.T, self._extents.ceilings(queries)
+        found = rows, _ = np.nonzero(exact.scores > -np.inf)
+        cells = rows, self._slab_of[self._places(exact.ids[found])]
+        floors = np.maximum(exact.scores[:, -1], sample["floor"].to_numpy())[rows]
+        short, spread = floors - typical[cells], (ceilings - typical)[cells]
+        needed = np.divide(short, np.maximum(spread, short), np.zeros(len(rows)), where=short > 0)
+        return np.quantile(needed, recall, method="higher") if len(rows) else 1.0
+
+    def _places(self, ids: np.ndarray | pa.Array) -> np.ndarray:
+        return self._by_id[np.searchsorted(self._ids, ids, sorter=self._by_id)]
+
+    def _best(self, batch: pa.RecordBatch, k: int, trust: float) -> _Lists:
+        """``trust`` 1 reckons with each slab's bound, which is exact, and 0 with its mean score."""
+        queries, excluded = self._matrix(batch), batch["excluded"]
         barred_rows = excluded.value_parent_indices().to_numpy()
-        barred = self._by_id[np.searchsorted(self._ids, excluded.flatten(), sorter=self._by_id)]
+        barred = self._places(excluded.flatten())
         # Of candidates that are bound to tie, only this many of the smallest ids can be listed.
         depths = k + np.bincount(barred_rows, minlength=len(queries))
         nonzero, best = queries.any(axis=1), _Lists(len(queries), k)
+        typical, hopes = queries @ self._means.T, self._extents.ceilings(queries)
+        hopes -= (1 - trust) * (hopes - typical)
+
+        def floors() -> np.ndarray:
+            return np.maximum(best.scores[:, -1], batch["floor"].to_numpy())
 
-        for slab, ceilings in zip(self._slabs, self._extents.ceilings(queries, slack).T):
-            floors = np.maximum(best.scores[:, -1], batch["floor"].to_numpy())
+        def visit(slab: slice, wanted: np.ndarray) -> None:
             twins, smaller = self._earlier_twins[slab], self._smaller_ids[slab]
-            wanted = (ceilings >= floors) & (np.where(nonzero, twins.min(), smaller.min()) < depths)
+            wanted = wanted & (np.where(nonzero, twins.min(), smaller.min()) < depths)
             if not wanted.any():
-                continue
-            active = np.flatnonzero(wanted)
+                return
+            active, vectors = np.flatnonzero(wanted), self._vectors[slab]
+            self.screened_pairs += len(active) * len(vectors)
             here = (barred >= slab.start) & (barred < slab.stop) & wanted[barred_rows]
             barred_cells = np.searchsorted(active, barred_rows[here]), barred[here] - slab.start
-            vectors = self._vectors[slab]
-            rows, cols = _contenders(queries[active], vectors, barred_cells, floors[active], k)
+            rows, cols = _contenders(queries[active], vectors, barred_cells, floors()[active], k)
             rows = active[rows]
             possible = np.where(nonzero[rows], twins[cols], smaller[cols]) < depths[rows]
             rows, cols = rows[possible], cols[possible]
             best.offer(rows, self._ids[slab][cols], _scores(queries, rows, vectors, cols))
+
+        # The longest vectors and then each query's likeliest slab set a score that is hard to beat.
+        sweeps = np.full(hopes.shape, 2, np.int8)
+        sweeps[np.arange(len(queries)), typical.argmax(axis=1)] = 1
+        sweeps[:, 0] = 0
+        for sweep in range(3):
+            due = (sweeps == sweep) & (hopes >= floors()[:, None])
+            for number in np.flatnonzero(due.any(axis=0)):
+                visit(self._slabs[number], due[:, number] & (hopes[:, number] >= floors()))
         return best
 
 
+def _groups(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A group for each vector, longest first: the head's slabs, then each octave by direction."""
+    groups = np.searchsorted(HEAD_SLABS, np.arange(len(vectors)), side="right")
+    octaves = np.frexp(lengths[HEAD_SLABS[-1] :] / (1.01 * lengths.max(initial=0) or 1))[1]
+    for start, end in pairwise([*(run_starts(octaves) + HEAD_SLABS[-1]), len(vectors)]):
+        axes = fit_axes(vectors[start:end], max(1, (end - start) // VECTORS_PER_AXIS))
+        groups[start:end] = start + nearest_axis(vectors[start:end], axes)
+    return groups
+
+
 def _contenders(
     queries: np.ndarray, vectors: np.ndarray, barred: tuple, floors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,9 @@
 """Each query vector's best candidates by inner product, without emitting the pairs as rows.
 
-Candidates are grouped in bands of similar length. The longest bands, up to a checked size, are
-broadcast and searched first. That gives each query a score to beat, and it is then shuffled only
-to those other bands that might beat it. With the long-tailed lengths of a factor model, few
-queries visit any.
+Candidates are grouped in bands of similar length, and large bands again by direction. The longest
+candidates, up to a checked size, are broadcast and searched first. That gives each query a score to
+beat, and it is then shuffled only to those groups that might beat it. With the long-tailed lengths
+of a factor model, or with vectors that form clusters, those are few.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.blocks import to_matrix
+from shoptrail.functions.blocks import to_matrix, units
+from shoptrail.functions.directions import SAMPLE_PER_AXIS, fit_axes, nearest_axis
 from shoptrail.functions.vectors import norm, per_component
 from shoptrail.operators.block_search import MATCHES, QUERIES_PER_STEP, CandidateBlock, Extents
 from shoptrail.operators.ordering import top_k_per_key
@@ -28,7 +29,10 @@ QUERIES_PER_TASK = 25_000
 # With four bands per halving of the length, doubles allow about 8,400 bands in all.
 BANDS_PER_OCTAVE = 4
 _ZERO_BAND = 10_000
+# All bands together are split along at most this many axes, fitted on a bounded sample.
+MAX_AXES = 4_096
 _MATCHES = "query_id long, rank int, match_id long, score double"
+_PLACED = "match_id long, vector array<double>, length double, band long, cosine double"
 _VISITS = "query_id long, vector array<double>, floor double, band long"
 
 
@@ -38,17 +42,17 @@ def best_matches(
     excluded: DataFrame,
     width: int,
     k: int,
-    slack: float = 1.0,
+    recall: float = 1.0,
 ) -> DataFrame:
     """The ``k`` best candidates per query, as query_id, rank, match_id and score.
 
     ``queries`` and ``candidates`` are (id, vector) with unique ids; ``excluded`` holds distinct
     (query id, candidate id) pairs that are removed before the cut. Ties go to the smaller id.
-    The result is exact with ``slack`` 1. A lower value searches less, by assuming that no cosine
-    between a query and a candidate exceeds it.
+    The result is exact with ``recall`` 1. A lower value searches less and finds about that share
+    of the best; the lists are as long as the exact ones, and all scores are true.
     """
     queries, candidates = queries.toDF("query_id", "vector"), candidates.toDF("match_id", "vector")
-    search = _Search(excluded.toDF("query_id", "match_id"), width, k, slack)
+    search = _Search(excluded.toDF("query_id", "match_id"), width, k, recall)
     # Beside its vector, a task keeps five numbers per candidate.
     capacity = MAX_BROADCAST_BYTES // (8 * (width + 5))
     if candidates.count() <= capacity:
@@ -56,29 +60,66 @@ def best_matches(
 
     band = F.coalesce(F.floor(F.log2("length") * -BANDS_PER_OCTAVE), F.lit(_ZERO_BAND))
     banded = materialize(candidates.withColumn("length", norm("vector")).withColumn("band", band))
-    bands = _describe_bands(banded, width)
-    tail = bands.filter(np.cumsum(bands["size"]) > capacity)
-    in_tail = F.col("band") >= tail["band"][0].as_py()
-    leaders = materialize(search.by_broadcast(queries, banded.where(~in_tail)))
-    visits = materialize(search.visits(queries, leaders, tail))
+    sizes = dict(sorted(banded.groupBy("band").count().collect()))
+    totals = np.cumsum(list(sizes.values()))
+    tail_sizes = {band: sizes[band] for band, total in zip(sizes, totals) if total > capacity}
+    first = min(tail_sizes)
+    head, tail = (banded.where(side) for side in (F.col("band") < first, F.col("band") >= first))
+    # What room is left goes to a sample of the next band, which may be the only one.
+    room = int(capacity - totals[-1] + sum(tail_sizes.values()))
+    sample = tail.where(F.col("band") == first).sample(room / sizes[first], seed=0).limit(room)
+    leaders = materialize(search.by_broadcast(queries, head.union(materialize(sample))))
+    tail, bands, extents = _split_by_direction(tail, tail_sizes, width)
+    visits = materialize(search.visits(queries, leaders, bands["band"].to_numpy(), extents))
     if visits.isEmpty():
         return leaders
 
     visiting = visits.select("query_id").distinct()
-    found = search.by_band(visits, banded.where(in_tail), tail)
+    found = search.by_band(visits, tail, bands)
     found = found.unionByName(leaders.join(visiting, "query_id", "left_semi"))
-    reranked = top_k_per_key(found, "query_id", "score", "match_id", k)
+    # A sampled candidate can be found twice. The first cut drops most rows before any shuffle.
+    found = top_k_per_key(found, "query_id", "score", "match_id", 2 * k).drop("rank").distinct()
+    reranked = top_k_per_key(found, "query_id", "score", "match_id", k).select(leaders.columns)
     return reranked.unionByName(leaders.join(visiting, "query_id", "left_anti"))
 
 
-def _describe_bands(banded: DataFrame, width: int) -> pa.Table:
-    described = banded.groupBy("band").agg(
+def _split_by_direction(
+    banded: DataFrame, sizes: dict[int, int], width: int
+) -> tuple[DataFrame, pa.Table, Extents]:
+    """Make each direction of a large band a band of its own; list the bands and their bounds."""
+    per_axis = max(CANDIDATES_PER_TASK // 2, sum(sizes.values()) // MAX_AXES + 1)
+    counts = {band: size // per_axis for band, size in sizes.items() if size >= 2 * per_axis}
+    share = min(1.0, SAMPLE_PER_AXIS / per_axis)
+    sample = banded.where(F.col("band").isin(list(counts))).sample(share, seed=0).toArrow()
+    sampled_bands, sampled = sample["band"].to_numpy(), to_matrix(sample["vector"], width)
+    # A zero axis bounds nothing.
+    axes = dict.fromkeys(sizes, np.zeros((1, width)))
+    for band in np.unique(sampled_bands).tolist():
+        axes[band] = fit_axes(sampled[sampled_bands == band], counts[band])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band in batch["band"].unique().to_pylist():
+                rows = batch.filter(batch["band"].to_numpy() == band).drop_columns("band")
+                directions = units(to_matrix(rows["vector"], width))
+                nearest = nearest_axis(directions, axes[band])
+                cosines = np.einsum("vw,vw->v", directions, axes[band][nearest])
+                rows = rows.append_column("band", pa.array(band * MAX_AXES + nearest))
+                yield rows.append_column("cosine", pa.array(cosines))
+
+    placed = materialize(banded.mapInArrow(split, _PLACED))
+    described = placed.groupBy("band").agg(
         F.count("*").alias("size"),
         F.max("length").alias("longest"),
+        F.min("cosine").alias("cosine"),
         per_component("min(vector[{}])", width).alias("lows"),
         per_component("max(vector[{}])", width).alias("highs"),
     )
-    return described.toArrow().sort_by("band")
+    bands = described.toArrow().sort_by("band")
+    numbers = (divmod(band, MAX_AXES) for band in bands["band"].to_pylist())
+    box = (to_matrix(bands[edge], width) for edge in ("lows", "highs"))
+    cone = np.array([axes[band][axis] for band, axis in numbers]), bands["cosine"].to_numpy()
+    return placed, bands, Extents(bands["longest"].to_numpy(), *box, *cone)
 
 
 def _task_grid(visits: DataFrame, bands: pa.Table) -> tuple[DataFrame, int]:
@@ -98,17 +139,17 @@ class _Search:
     excluded: DataFrame
     width: int
     k: int
-    slack: float
+    recall: float
 
     def by_broadcast(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """All queries' matches among candidates that are known to fit the broadcast."""
-        spark, width, k, slack = queries.sparkSession, self.width, self.k, self.slack
+        spark, width, k, recall = queries.sparkSession, self.width, self.k, self.recall
         shared = spark.sparkContext.broadcast(candidates.select("match_id", "vector").toArrow())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = CandidateBlock(shared.value, width)
             for batch in batches:
-                yield from block.search(pa.Table.from_batches([batch]), k, slack)
+                yield from block.search(pa.Table.from_batches([batch]), k, recall)
 
         # Keeping only exclusions among the candidates bounds each query's list. The fixed number
         # of tasks keeps Spark from merging these small but costly partitions.
@@ -126,18 +167,18 @@ class _Search:
             .mapInArrow(search, _MATCHES)
         )
 
-    def visits(self, queries: DataFrame, leaders: DataFrame, bands: pa.Table) -> DataFrame:
+    def visits(
+        self, queries: DataFrame, leaders: DataFrame, bands: np.ndarray, extents: Extents
+    ) -> DataFrame:
         """One row per query and band that might reach the ``floor`` of its last place so far."""
-        width, slack, numbers = self.width, self.slack, bands["band"].to_numpy()
-        box = (to_matrix(bands[edge], width) for edge in ("lows", "highs"))
-        extents = Extents(bands["longest"].to_numpy(), *box)
+        width = self.width
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for step in pa.Table.from_batches([batch]).to_batches(QUERIES_PER_STEP):
-                    ceilings = extents.ceilings(to_matrix(step["vector"], width), slack)
+                    ceilings = extents.ceilings(to_matrix(step["vector"], width))
                     rows, band_no = np.nonzero(ceilings >= step["floor"].to_numpy()[:, None])
-                    yield step.take(rows).append_column("band", pa.array(numbers[band_no]))
+                    yield step.take(rows).append_column("band", pa.array(bands[band_no]))
 
         floor = F.coalesce("score", F.lit(-np.inf)).alias("floor")
         with_last = queries.join(leaders.where(F.col("rank") == self.k), "query_id", "left")
@@ -145,10 +186,10 @@ class _Search:
 
     def by_band(self, visits: DataFrame, candidates: DataFrame, bands: pa.Table) -> DataFrame:
         """Search each band as a grid of tasks, bounded in their queries and their candidates."""
-        width, k, slack = self.width, self.k, self.slack
+        width, k, recall = self.width, self.k, self.recall
 
         def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-            matches = CandidateBlock(block, width).search(queries, k, slack)
+            matches = CandidateBlock(block, width).search(queries, k, recall)
             return pa.Table.from_batches(matches, MATCHES)
 
         grid, tasks = _task_grid(visits, bands)

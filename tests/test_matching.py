@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptrail.functions.blocks import to_arrays
+from shoptrail.functions.blocks import to_arrays, units
 from shoptrail.operators.block_search import MATCHES, CandidateBlock
 from shoptrail.queries import recommendations, sql_parts
 from tests.support import assert_same_rows, ratings_with_split, rows_of, run_sql
@@ -54,6 +54,36 @@ def test_scores_too_close_for_single_precision_are_still_told_apart():
     assert np.array_equal(found["match_id"], np.argsort(-candidates[1:] @ query[0])[:10] + 1)
 
 
+def clustered_search(noise, recall):
+    """The share of the true best found among equally long vectors, and of the pairs screened."""
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(60, 50))
+    vectors = units(centres[rng.integers(60, size=22_000)] + rng.normal(0, noise, (22_000, 50)))
+    queries, candidates = vectors[:2_000], vectors[2_000:]
+    offered = pa.table({"match_id": range(len(candidates)), "vector": to_arrays(candidates)})
+    asked = pa.table({"query_id": range(len(queries)), "vector": to_arrays(queries)})
+    asked = asked.append_column("excluded", pa.nulls(len(queries), pa.list_(pa.int64())))
+    asked = asked.append_column("floor", pa.repeat(-np.inf, len(queries)))
+    block = CandidateBlock(offered, 50)
+    found = pa.Table.from_batches(block.search(asked, 10, recall))
+    tenth = np.partition(queries @ candidates.T, -10, axis=1)[:, -10]
+    assert len(found) == 10 * len(queries)
+    is_best = found["score"].to_numpy() >= tenth[found["query_id"]] - 1e-12
+    return is_best.mean(), block.screened_pairs / len(queries) / len(candidates)
+
+
+def test_tight_clusters_are_skipped_without_any_loss():
+    recall, screened = clustered_search(noise=0.3, recall=1)
+    assert recall == 1 and screened < 0.1
+
+
+def test_loose_clusters_are_skipped_at_a_small_loss():
+    assert clustered_search(noise=1.2, recall=1) == pytest.approx((1, 1), abs=0.05)
+    recall, screened = clustered_search(noise=1.2, recall=0.95)
+    # An eighth of the queries is the sample that is searched exactly.
+    assert recall >= 0.93 and screened < 1 / 8 + 0.2
+
+
 @pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
 def test_similar_items_have_the_greatest_cosines(request, spark, odd_tables, plans):
     request.getfixturevalue(plans)
