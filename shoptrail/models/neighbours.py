@@ -1,140 +1,176 @@
 """Item-to-item recommendations from co-views over the whole catalog; nothing is trained.
 
-The co-view counts are the product MᵀM of the view matrix. Items are dealt to blocks, a block
-receives the baskets of its items' visitors, and a task keeps only each item's best partners, so
-the pairs never exist as rows.
+The co-view counts are the product MᵀM of the view matrix. The items are dealt to slices, and each
+pair of slices is a tile. A tile receives just those two slices of each basket and keeps only each
+item's best partners, so the pairs never exist as rows.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.blocks import run_starts, to_matrix
+from shoptrail.functions.blocks import run_starts, to_arrays, to_matrix
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators.activity import PAIR
 from shoptrail.operators.matching import best_matches
 from shoptrail.operators.ordering import top_k_per_key
-from shoptrail.operators.skew import shard_of, skew_join
+from shoptrail.operators.skew import every_shard, shard_of, skew_join
 from shoptrail.schemas import LONG, table
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
 NEIGHBOURS = 10
-# A visitor with more items than this is broad. The broadest stay out of the blocks; the baskets
-# of any others are cut into pieces of this size.
-BASKET_ITEMS = 2_000
-MAX_BROADEST = 32
-# An item with more visitors than this has its counts summed by several blocks.
-VISITORS_PER_SHARD = 10_000
-PRODUCTS_PER_BLOCK = 4_000_000
-_COUNTS = table(itemid=LONG, neighbour_id=LONG, from_baskets=LONG, from_broadest=LONG)
+# A crawler views more than this many items and this share of the catalog. Its views are kept in
+# dense form, which spares work but changes no count; any beyond the most go through the tiles.
+MIN_CRAWLER_ITEMS = 2_000
+MIN_CRAWLER_SHARE = 1 / 32
+MAX_CRAWLERS = 512
+PRODUCTS_PER_TILE = 4_000_000
+MAX_TASKS = 100_000
+_PAIRS_PER_STEP = 4_096
+_COUNTS = table(itemid=LONG, neighbour_id=LONG, from_baskets=LONG, from_crawlers=LONG)
 
 
 def coview_neighbours(matrix: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Every item's ``k`` most co-viewed other items, exactly, from a stored view matrix.
 
     A crawler that views the whole catalog would pair every item with every other. So each item
-    gets a ``profile`` of its views by the broadest visitors, whose share of a count is the inner
-    product of two profiles. A neighbour then either shares another visitor with the item or is
-    among the ``k`` best by that inner product alone, since otherwise those ``k`` would beat it.
+    gets a ``profile`` of its views by the crawlers, whose share of a count is the inner product of
+    two profiles. A neighbour then either shares another visitor with the item or is among the
+    ``k`` best by that inner product alone, since otherwise those ``k`` would beat it.
     """
-    sizes = matrix.groupBy("visitorid").agg(F.count("*").alias("size"))
-    broad = sizes.where(F.col("size") > BASKET_ITEMS)
-    leaders, all_products = run_together(
-        matrix.sparkSession,
-        [
-            lambda: broad.orderBy(F.desc("size"), "visitorid").take(MAX_BROADEST + 1),
-            lambda: sizes.agg(sum_or_zero(F.pow("size", 2))).first()[0],
-        ],
-    )
-    broadest = dict(leaders[:MAX_BROADEST])
-    products = all_products - sum(size**2 for size in broadest.values())
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    blocks = cores * max(1, math.ceil(products / PRODUCTS_PER_BLOCK / cores))
-
-    items = materialize(_describe_items(matrix, list(broadest)))
-    others = matrix.where(~F.col("visitorid").isin(list(broadest)))
-    cells = (
-        skew_join(others, items, ["itemid"])
-        .withColumn("shard", shard_of(["visitorid"], F.col("shards")))
-        .withColumn("block", shard_of(["itemid", "shard"], blocks))
-    )
-    if len(leaders) > MAX_BROADEST:
-        sized = skew_join(cells, broad, ["visitorid"], "left", profile=others)
-        whole = F.isnull("size")
-        sent = _send_whole(sized.where(whole)).unionByName(_send_in_pieces(sized.where(~whole)))
-    else:
-        sent = _send_whole(cells)
-    counts = _count_in_blocks(sent, blocks, len(broadest), k)
-    if broadest:
-        counts = counts.union(_favoured_by_broadest(items, len(broadest), k))
-    total = (F.sum("from_baskets") + F.max("from_broadest")).alias("co_view_count")
+    tiles = CoviewTiles(matrix)
+    counts = tiles.best_counts(k)
+    if tiles.crawlers:
+        counts = counts.union(_favoured_by_crawlers(tiles.profiles, len(tiles.crawlers), k))
+    total = (F.sum("from_baskets") + F.max("from_crawlers")).alias("co_view_count")
     totals = counts.groupBy("itemid", "neighbour_id").agg(total)
     ranked = top_k_per_key(totals, "itemid", "co_view_count", "neighbour_id", k)
     return ranked.select("itemid", "rank", "neighbour_id", "co_view_count")
 
 
-def _describe_items(matrix: DataFrame, broadest: list[int]) -> DataFrame:
-    views_by = (F.when(F.col("visitorid") == visitor, F.col("views")) for visitor in broadest)
-    return matrix.groupBy("itemid").agg(
-        F.ceil(F.count("*") / VISITORS_PER_SHARD).alias("shards"),
-        F.array(*map(sum_or_zero, views_by)).cast("array<long>").alias("profile"),
-    )
+class CoviewTiles:
+    """A view matrix cut into tiles of about ``PRODUCTS_PER_TILE`` products each.
 
+    An item with more products than its row of tiles can take is dealt to several slices by
+    visitor, and its counts are summed afterwards. There are fewer such items than slices.
+    """
 
-def _baskets(cells: DataFrame, *piece: str) -> DataFrame:
-    entries = F.collect_list(F.struct("itemid", "views", "profile", "shards", "block"))
-    return cells.groupBy("visitorid", *piece).agg(entries.alias("basket"))
-
-
-def _send_whole(cells: DataFrame) -> DataFrame:
-    """Each visitor's basket once for every block that holds one of its items."""
-    baskets = _baskets(cells.repartition("visitorid")).where(F.size("basket") > 1)
-    return baskets.select(F.explode(F.array_distinct("basket.block")).alias("block"), "*")
-
-
-def _send_in_pieces(cells: DataFrame) -> DataFrame:
-    """The same for visitors whose ``size`` is too much for one row."""
-    piece = shard_of(["itemid"], F.ceil(F.col("size") / BASKET_ITEMS))
-    pieces = _baskets(cells.withColumn("piece", piece), "piece")
-    routes = cells.select("visitorid", "block").distinct()
-    return skew_join(routes, pieces, ["visitorid"]).drop("piece")
-
-
-def _count_in_blocks(sent: DataFrame, blocks: int, width: int, k: int) -> DataFrame:
-    by_block = sent.repartitionById(blocks, "block").groupBy("block")
-    return by_block.applyInArrow(lambda baskets: _count_block(baskets, width, k), _COUNTS)
-
-
-def _count_block(baskets: pa.Table, width: int, k: int) -> pa.Table:
-    """The counts of the block's items: the best ``k`` where they are complete, otherwise all."""
-    lists = baskets.sort_by("visitorid")["basket"].combine_chunks()
-    entries = lists.flatten()
-    owners = np.repeat(np.sort(baskets["visitorid"]), lists.value_lengths())
-    ids, first, item_no = np.unique(entries.field("itemid"), return_index=True, return_inverse=True)
-    own = np.flatnonzero(entries.field("block").to_numpy() == baskets["block"][0].as_py())
-    rows, cols, sums = _cross_sums(owners, item_no, entries.field("views").to_numpy(), own)
-
-    items = entries.take(first)
-    shares = np.zeros_like(sums)
-    for views in to_matrix(items.field("profile"), width).T:
-        shares += views[rows] * views[cols]
+    def __init__(self, matrix: DataFrame):
+        sizes = matrix.groupBy("visitorid").agg(F.count("*").alias("size"))
+        broad = sizes.where(F.col("size") > MIN_CRAWLER_ITEMS).orderBy(F.desc("size"), "visitorid")
+        items = materialize(matrix.groupBy("itemid").agg(F.count("*").alias("visitors")))
+        totals = sizes.agg(sum_or_zero("size"), sum_or_zero(F.pow("size", 2)))
+        broadest, (n_cells, products), n_items = run_together(
+            matrix.sparkSession, [lambda: broad.take(MAX_CRAWLERS), totals.first, items.count]
+        )
+        crawlers = {key: size for key, size in broadest if size > MIN_CRAWLER_SHARE * n_items}
+        products -= sum(size**2 for size in crawlers.values())
+        self.crawlers = sorted(crawlers)
+        cores = matrix.sparkSession.sparkContext.defaultParallelism
+        self._n_slices = max(
+            math.ceil(math.sqrt(2 * max(cores, products / PRODUCTS_PER_TILE))),
+            math.ceil(n_items * len(crawlers) / PRODUCTS_PER_TILE),
+        )
+        basket = max(products, 1) / max(n_cells - sum(crawlers.values()), 1)
+        shards = F.ceil(F.col("visitors") * (basket / self._n_slices / PRODUCTS_PER_TILE))
+        self._hot = items.select("itemid", shards.alias("shards")).where("shards > 1")
+        by_crawler = F.col("visitorid").isin(self.crawlers)
+        self._cells = matrix.where(~by_crawler)
+        self.profiles = materialize(_profiles(matrix.where(by_crawler), self.crawlers))
+
+    def sent_cells(self) -> DataFrame:
+        """Each cell once for every slice in which its visitor has an item."""
+        cells = self._sliced(self._cells, shard_of(["visitorid"], F.col("shards")))
+        baskets = cells.groupBy("visitorid").agg(F.collect_set("slice").alias("slices"))
+        routed = skew_join(cells, baskets, ["visitorid"], profile=self._cells)
+        paired = routed.withColumn("other", F.explode("slices"))
+        side = F.signum(F.col("slice") - F.col("other")).cast("int").alias("side")
+        is_shard = (F.col("shards") > 1).alias("is_shard")
+        return paired.select(_tile(), side, *PAIR, "views", is_shard)
+
+    def sent_profiles(self) -> DataFrame:
+        """Each profile once for every tile of its item's slices."""
+        sliced = self._sliced(self.profiles, every_shard(F.col("shards")))
+        paired = sliced.withColumn("other", every_shard(F.lit(self._n_slices)))
+        return paired.select(_tile(), "itemid", "profile")
+
+    def best_counts(self, k: int) -> DataFrame:
+        """Per tile, each item's best ``k`` complete counts, and all that are yet to be summed."""
+        width, n_tiles = len(self.crawlers), self._n_slices * (self._n_slices + 1) // 2
+        n_tasks = min(n_tiles, MAX_TASKS)
+        cells, profiles = (
+            sent.repartitionById(n_tasks, "tile").groupBy("tile")
+            for sent in (self.sent_cells(), self.sent_profiles())
+        )
+        return cells.cogroup(profiles).applyInArrow(
+            lambda cells, profiles: _count_tile(cells, profiles, width, k), _COUNTS
+        )
+
+    def _sliced(self, rows: DataFrame, shard: Column) -> DataFrame:
+        sharded = rows.join(F.broadcast(self._hot), "itemid", "left").fillna(1, ["shards"])
+        placed = sharded.withColumn("shard", shard)
+        return placed.withColumn("slice", shard_of(["itemid", "shard"], self._n_slices))
+
+
+def _tile() -> Column:
+    low, high = F.least("slice", "other"), F.greatest("slice", "other")
+    return (F.shiftright(high * (high + 1), 1) + low).alias("tile")
+
+
+def _profiles(cells: DataFrame, crawlers: list[int]) -> DataFrame:
+    """For each item that a crawler has viewed, its views by each of them."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries, rows = batch["entries"].flatten(), batch["entries"].value_parent_indices()
+            dense = np.zeros((len(batch), len(crawlers)), np.int64)
+            columns = np.searchsorted(crawlers, entries.field("visitorid"))
+            dense[rows, columns] = entries.field("views")
+            yield pa.record_batch({"itemid": batch["itemid"], "profile": to_arrays(dense)})
+
+    entries = F.collect_list(F.struct("visitorid", "views")).alias("entries")
+    listed = cells.groupBy("itemid").agg(entries)
+    return listed.mapInArrow(spread, "itemid long, profile array<long>")
+
+
+def _count_tile(cells: pa.Table, profiles: pa.Table, width: int, k: int) -> pa.Table:
+    cells = cells.sort_by([("visitorid", "ascending"), ("side", "ascending")])
+    column = {name: cells[name].to_numpy() for name in cells.column_names}
+    ids, first, item_no = np.unique(column["itemid"], return_index=True, return_inverse=True)
+    basket = 3 * np.unique(column["visitorid"], return_inverse=True)[1]
+    halves = basket + column["side"], basket - column["side"]
+    rows, cols, sums = _cross_sums(*halves, item_no, column["views"])
+
+    profiles = profiles.filter(np.isin(profiles["itemid"], ids))
+    dense, shares = np.zeros((len(ids), width), np.int64), np.zeros_like(sums)
+    dense[np.searchsorted(ids, profiles["itemid"])] = to_matrix(profiles["profile"], width)
+    for start in range(0, len(rows), _PAIRS_PER_STEP):
+        step = slice(start, start + _PAIRS_PER_STEP)
+        shares[step] = np.einsum("pw,pw->p", dense[rows[step]], dense[cols[step]])
+
+    is_shard = column["is_shard"][first]
+    is_partial = is_shard[rows] | is_shard[cols]
     # The sort is stable and each row's columns ascend by id, which breaks the ties.
     best_first = np.lexsort((-(sums + shares), rows))
     place = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(ids)))[rows]
-    kept = best_first[(place < k) | (items.field("shards").to_numpy() > 1)[rows]]
+    kept = best_first[(place < k) | is_partial[best_first]]
     return pa.table([ids[rows[kept]], ids[cols[kept]], sums[kept], shares[kept]], _COUNTS.names)
 
 
 def _cross_sums(
-    owners: np.ndarray, item_no: np.ndarray, views: np.ndarray, own: np.ndarray
+    half: np.ndarray, other_half: np.ndarray, item_no: np.ndarray, views: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of MᵀM off its diagonal, in order, for the ``own`` entries' rows."""
-    starts, ends = (np.searchsorted(owners, owners[own], side) for side in ("left", "right"))
-    left = np.repeat(own, ends - starts)
+    """Rows, columns and values of a tile of MᵀM off its diagonal, in order.
+
+    Each entry pairs with the other half of its basket, which in a diagonal tile is its own half.
+    """
+    starts, ends = (np.searchsorted(half, other_half, side) for side in ("left", "right"))
+    left = np.repeat(np.arange(len(half)), ends - starts)
     right = np.arange(len(left)) + np.repeat(ends - np.cumsum(ends - starts), ends - starts)
     left, right = left[left != right], right[left != right]
     cells = item_no[left] * len(item_no) + item_no[right]
@@ -144,10 +180,9 @@ def _cross_sums(
     return *np.divmod(cells[order[runs]], len(item_no)), sums
 
 
-def _favoured_by_broadest(items: DataFrame, width: int, k: int) -> DataFrame:
+def _favoured_by_crawlers(profiles: DataFrame, width: int, k: int) -> DataFrame:
     """Each item's best partners by profile alone. The products are exact below 2^53."""
-    seen = items.where(F.array_max("profile") > 0)
-    points = seen.select("itemid", F.col("profile").cast("array<double>"))
+    points = profiles.select("itemid", F.col("profile").cast("array<double>"))
     # Of items with equal profiles, only the first k besides the item itself can be chosen.
     place = F.row_number().over(Window.partitionBy("profile").orderBy("itemid"))
     candidates = materialize(points.withColumn("place", place).where(F.col("place") <= k + 1))
