@@ -1,10 +1,15 @@
-"""Publishing each hour's activity exactly once, with state bounded by a lateness limit."""
+"""Publishing each hour's activity exactly once, with state bounded by a lateness limit.
 
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+The clock is the collector's: the greatest ``arrived_at`` seen so far. Clients' clocks can be weeks
+off, so no event's own time ever closes an hour. As long as deliveries come in the order of their
+arrival times, a row's fate depends on that row alone and not on how they are batched.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
@@ -15,6 +20,7 @@ from shoptrail.streaming.clicks import HOURLY_ACTIVITY, with_hour
 from shoptrail.streaming.job import StreamJob
 
 LATE, FUTURE, UNDATED = "late", "future", "undated"
+LATENESS = timedelta(hours=6)
 
 
 class _Progress(NamedTuple):
@@ -24,45 +30,48 @@ class _Progress(NamedTuple):
     waiting: Sequence[tuple[int, int]] = ()
 
 
+def _hourly(events: DataFrame) -> DataFrame:
+    return (
+        with_hour(events)
+        .groupBy("window_start")
+        .agg(
+            F.count("*").alias("event_count"),
+            *funnel_counts(),
+            F.count_distinct("visitorid").alias("unique_visitors"),
+        )
+    )
+
+
 class PublishedHours(StreamJob):
-    """Appends an hour once events ``lateness`` past its end have been seen, and never revises it.
+    """Appends an hour once the clock is ``lateness`` past its end, and never revises it.
 
-    Events of hours already closed are diverted to a table for the daily run, where a Spark
-    watermark would drop them. So are undated events, and those ahead of the ``clock``: a single
-    wrong date would otherwise close every hour before it.
+    Events that arrive after that are diverted to a table for the daily run, where a Spark
+    watermark would drop them. So are undated events, and those dated more than ``lateness`` after
+    their own arrival, which would have to be held for as long as their clock is wrong.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        lateness: timedelta = timedelta(hours=6),
-        clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
-    ):
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = LATENESS):
         super().__init__(spark, folder)
-        self._lateness_ms, self._clock = lateness // timedelta(milliseconds=1), clock
-        diverted = schemas.table(*schemas.EVENTS, reason=schemas.TEXT)
+        self._lateness_ms = lateness // timedelta(milliseconds=1)
+        diverted = schemas.table(*schemas.ARRIVALS, reason=schemas.TEXT)
         self._diverted = AppendTable(spark, f"{folder}/diverted", diverted)
         self._accepted = AppendTable(spark, f"{folder}/accepted", schemas.EVENTS)
         self._hours = AppendTable(spark, f"{folder}/hours", HOURLY_ACTIVITY)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        before = after = self._progress(before=batch)
-        self._sort_out(rows, batch, before.closed_ms)
-        (newest,) = self._accepted.read_batches([batch]).agg(F.max("timestamp")).first()
-        if newest is not None:
-            before = before._replace(waiting=[*before.waiting, (batch, newest)])
-            limit = (newest - self._lateness_ms) // times.HOUR_MS * times.HOUR_MS
-            closed_ms = max(before.closed_ms, limit)
-            after = _Progress(closed_ms, [(n, ms) for n, ms in before.waiting if ms >= closed_ms])
-
-        due = self._waiting_events(before).where(F.col("timestamp") < after.closed_ms)
-        hours = with_hour(due).groupBy("window_start")
-        finished = hours.agg(
-            F.count("*").alias("event_count"),
-            *funnel_counts(),
-            F.count_distinct("visitorid").alias("unique_visitors"),
-        )
+        before = self._progress(before=batch)
+        labelled = rows.withColumn("reason", self._reason(before.closed_ms))
+        is_accepted = F.isnull("reason")
+        self._diverted.append(labelled.where(~is_accepted), batch)
+        self._accepted.append(labelled.where(is_accepted), batch)
+
+        marks = self._closed_on_arrival(), F.when(is_accepted, F.col("timestamp"))
+        closes, newest = labelled.agg(*map(F.max, marks)).first()
+        closed_ms = before.closed_ms if closes is None else max(before.closed_ms, closes)
+        waiting = [*before.waiting, *([] if newest is None else [(batch, newest)])]
+        due = self._waiting_events(_Progress(before.closed_ms, waiting))
+        after = _Progress(closed_ms, [(number, ms) for number, ms in waiting if ms >= closed_ms])
+        finished = _hourly(due.where(F.col("timestamp") < closed_ms))
         self._hours.append(finished, batch, after._asdict())
 
     def read(self) -> DataFrame:
@@ -73,14 +82,32 @@ class PublishedHours(StreamJob):
         return self._waiting_events(self._progress())
 
     def diverted_events(self) -> DataFrame:
-        """The events left for the daily run, each with its ``reason``."""
+        """The rows left for the daily run, each with its ``reason``."""
         return self._diverted.read()
 
     def lateness_report(self) -> DataFrame:
-        """Every closed hour with traffic: what was published, and its ``late_events`` since."""
-        late = with_hour(self.diverted_events().where(F.col("reason") == LATE))
-        counts = late.groupBy("window_start").agg(F.count("*").alias("late_events"))
-        return self.read().join(counts, "window_start", "full").fillna(0)
+        """Every hour with a dated row: its activity, its diverted rows, and whether it is closed.
+
+        A closed hour shows what was published for it, and an open one what it has so far.
+        """
+        counts = (F.count_if(F.col("reason") == r).alias(f"{r}_events") for r in (LATE, FUTURE))
+        diverted = with_hour(self.diverted_events()).groupBy("window_start").agg(*counts)
+        hours = self.read().unionByName(_hourly(self.open_events()))
+        is_closed = F.col("window_start") < times.to_time(F.lit(self._progress().closed_ms))
+        report = hours.join(diverted, "window_start", "full").fillna(0)
+        return report.withColumn("closed", is_closed)
+
+    def _closed_on_arrival(self) -> Column:
+        """The time before which all hours are closed at the moment that the row arrives."""
+        return times.floor_ms(times.valid_ms("arrived_at") - self._lateness_ms, times.HOUR_MS)
+
+    def _reason(self, closed_ms: int) -> Column:
+        at, arrival = times.valid_ms(), times.valid_ms("arrived_at")
+        return (
+            F.when(at.isNull() | arrival.isNull(), UNDATED)
+            .when(at < F.greatest(self._closed_on_arrival(), F.lit(closed_ms)), LATE)
+            .when(at > arrival + self._lateness_ms, FUTURE)
+        )
 
     def _progress(self, before: int | None = None) -> _Progress:
         done = self._hours.batches(before)
@@ -89,14 +116,3 @@ class PublishedHours(StreamJob):
     def _waiting_events(self, progress: _Progress) -> DataFrame:
         events = self._accepted.read_batches([batch for batch, _ in progress.waiting])
         return events.where(F.col("timestamp") >= progress.closed_ms).distinct()
-
-    def _sort_out(self, rows: DataFrame, batch: int, closed_ms: int) -> None:
-        """Store each of the batch's rows as either diverted or accepted."""
-        # A replay must go by the time of the first attempt, to divert the same rows.
-        replay = batch in self._diverted.batches()
-        now = self._diverted.note(batch)["now_ms"] if replay else times.epoch_ms(self._clock())
-        at = times.valid_ms()
-        reason = F.when(at.isNull(), UNDATED).when(at > now, FUTURE).when(at < closed_ms, LATE)
-        labelled = rows.withColumn("reason", reason)
-        self._diverted.append(labelled.where(F.isnotnull("reason")), batch, {"now_ms": now})
-        self._accepted.append(labelled.where(F.isnull("reason")), batch)

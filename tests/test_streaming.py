@@ -121,33 +121,34 @@ def test_a_streams_settings_leave_the_session_as_it_was(spark, odd_tables, tmp_p
 def test_an_hour_is_published_once_and_later_events_are_diverted(spark, tmp_path):
     start = datetime(2025, 6, 1)
 
-    def view(minute, visitor=1):
-        return epoch_ms(start) + minute * MINUTE_MS, visitor, "view", 1, None
+    def view(minute, arrival, visitor=1):
+        moments = (epoch_ms(start) + offset * MINUTE_MS for offset in (arrival, minute))
+        return *moments, visitor, "view", 1, None
 
-    future, undated = view(10**6), (None, 1, "view", 1, None)
+    # The row that is dated weeks ahead must close no hour.
+    future, undated = view(60_000, 11), (epoch_ms(start), None, 1, "view", 1, None)
     deliveries = [
-        [view(10), view(10), view(20, 2), view(70), future, undated],
-        [view(30), view(70), view(95)],
-        [view(40), view(80), view(150)],
+        [view(10, 10), view(10, 12), view(20, 20, 2), view(70, 65), future, undated],
+        [view(30, 89), view(35, 90), view(70, 91), view(95, 95)],
+        [view(40, 41), view(80, 149), view(150, 150)],
     ]
-    stream = stream_files(spark, f"{tmp_path}/*.parquet", schemas.EVENTS)
+    stream = stream_files(spark, f"{tmp_path}/*.parquet", schemas.ARRIVALS)
     for number, rows in enumerate(deliveries):
-        pq.write_table(arrow_table(rows, schemas.EVENTS), tmp_path / f"{number}.parquet")
-        job = PublishedHours(
-            spark, f"{tmp_path}/job", timedelta(minutes=30), lambda: start + timedelta(days=1)
-        )
+        pq.write_table(arrow_table(rows, schemas.ARRIVALS), tmp_path / f"{number}.parquet")
+        job = PublishedHours(spark, f"{tmp_path}/job", timedelta(minutes=30))
         if number == 1:
             crash_before_commit(job, stream)
         job.catch_up(stream)
 
-    second_hour = start + timedelta(hours=1)
     assert rows_of(job.lateness_report()) == [
-        (start, 3, 3, 0, 0, 2, 1),
-        (second_hour, 3, 3, 0, 0, 1, 0),
+        (start, 3, 3, 0, 0, 2, 2, 0, True),
+        (start + timedelta(hours=1), 3, 3, 0, 0, 1, 0, 0, True),
+        (start + timedelta(hours=2), 1, 1, 0, 0, 1, 0, 0, False),
+        (start + timedelta(hours=1_000), 0, 0, 0, 0, 0, 0, 1, False),
     ]
-    assert rows_of(job.open_events()) == [view(150)]
     assert rows_of(job.diverted_events()) == [
         (*undated, "undated"),
-        (*view(40), "late"),
         (*future, "future"),
+        (*view(40, 41), "late"),
+        (*view(35, 90), "late"),
     ]
