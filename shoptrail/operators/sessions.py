@@ -35,6 +35,18 @@ def session_fragments(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
     )
 
 
+def within_reach(
+    visits: DataFrame, fragments: DataFrame, gap_ms: int = SESSION_GAP_MS
+) -> DataFrame:
+    """The visits that lie at most one gap outside the time span of their visitor's fragments."""
+    spans = fragments.groupBy("visitorid").agg(
+        F.timestamp_add("MILLISECOND", F.lit(-gap_ms), F.min("session_start")).alias("earliest"),
+        F.timestamp_add("MILLISECOND", F.lit(gap_ms), F.max("session_end")).alias("latest"),
+    )
+    near = visits.join(spans, "visitorid").where("session_end >= earliest")
+    return near.where("session_start <= latest").select(visits.columns)
+
+
 def merge_sessions(pieces: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Join fragments and earlier visits that overlap or lie at most one gap apart."""
     in_order = Window.partitionBy("visitorid").orderBy("session_start")

@@ -1,12 +1,13 @@
 """Bringing stored feature tables up to date with new deliveries of raw events.
 
 Deliveries may overlap. After each merge the table equals a fresh build from everything delivered,
-yet only the delivery is aggregated and only the changed rows are written.
+yet only the delivery is aggregated and only the changed rows are written. Stored tables are
+searched where they lie, in their buckets.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas
-from shoptrail.functions import times
+from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators import features
 from shoptrail.operators.activity import PAIR, pair_activity
 from shoptrail.operators.cleaning import distinct_events, without_events_of
 from shoptrail.operators.ratings import implicit_ratings
-from shoptrail.operators.skew import skew_join
 from shoptrail.plans.visitor_gate import Admission, VisitorGate
-from shoptrail.sources.incremental import AppendTable, KeyedTable
+from shoptrail.sources.incremental import DailyTable, KeyedTable
 
 
 class MergedTable(ABC):
     """A keyed table that is derived from cleaned events, one numbered delivery at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        self.table = KeyedTable(spark, f"{folder}/table", schema, keys)
+        self.table = KeyedTable(spark, f"{folder}/table", schema, keys, bucket_by=keys)
         self._gate = VisitorGate(spark, f"{folder}/visitors")
 
     def merge(self, delivery: DataFrame, number: int) -> None:
@@ -69,39 +69,42 @@ class MergedRatings(MergedTable):
 
     def _changed_rows(self, admitted: Admission, number: int) -> DataFrame:
         strength = F.coalesce("implicit_rating", F.lit(0))
-        stored = self.table.read().select(*PAIR, strength.alias("stored"))
+        stored = self.table.lookup(admitted.events).select(*PAIR, strength.alias("stored"))
         offered = implicit_ratings(admitted.events).join(admitted.one_off, PAIR, "left_anti")
         compared = offered.join(stored, PAIR, "left")
         return compared.where(F.isnull("stored") | (strength > F.col("stored")))
 
 
 class MergedVisitorFeatures(MergedTable):
-    """The visitor feature table. Counts add up, so a ledger of counted events filters repeats."""
+    """The visitor feature table, whose counts add up.
+
+    A ledger of the counted events, by day, filters repeated events. A table of the visitor-item
+    pairs met so far tells which items are new to a visitor.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, schemas.VISITOR_FEATURES, ["visitorid"])
-        self._ledger = AppendTable(spark, f"{folder}/counted_events", schemas.EVENTS)
+        self._ledger = DailyTable(spark, f"{folder}/counted_events", schemas.EVENTS)
+        pair = schemas.table(**dict.fromkeys(PAIR, schemas.LONG))
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", pair, PAIR, bucket_by=PAIR)
 
     def _changed_rows(self, admitted: Admission, number: int) -> DataFrame:
         cleaned = without_events_of(distinct_events(admitted.events), admitted.one_off)
-        if not self._ledger.batches(before=number):
-            self._ledger.append(cleaned, number)
-            return features.visitor_features(pair_activity(self._ledger.read()))
-
-        counted = self._ledger.read(before=number)
-        self._ledger.append(_not_among(cleaned, _same_days(counted, admitted.events)), number)
+        counted = self._ledger.same_days(admitted.events, before=number)
+        self._ledger.append(_not_among(cleaned, counted), number)
         fresh = self._ledger.read_batches([number])
-        present = fresh.select("visitorid").distinct()
-        stored = self.table.read().join(present, "visitorid", "left_semi")
-        met_before = skew_join(counted, fresh.select(PAIR).distinct(), PAIR, "left_semi")
-        counted_twice = met_before.groupBy(PAIR).agg(F.lit(-1).alias("unique_items_viewed"))
+
+        met = fresh.select(PAIR).dropna().distinct()
+        self._pairs.upsert(met.join(self._pairs.lookup(met, number), PAIR, "left_anti"), number)
+        new_items = self._pairs.upserted(number).withColumn("unique_items_viewed", F.lit(1))
+        added = features.visitor_features(pair_activity(fresh)).drop("unique_items_viewed")
+        parts = self.table.lookup(fresh), added, new_items
         counts = ["total_events", *features.VISITOR_FUNNEL, "unique_items_viewed"]
         totals = (
-            stored.unionByName(features.visitor_features(pair_activity(fresh)))
-            .unionByName(counted_twice, allowMissingColumns=True)
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
             .groupBy("visitorid")
             .agg(
-                *(F.sum(name).alias(name) for name in counts),
+                *(sum_or_zero(name).alias(name) for name in counts),
                 F.min("first_event").alias("first_event"),
                 F.max("last_event").alias("last_event"),
             )
@@ -109,14 +112,6 @@ class MergedVisitorFeatures(MergedTable):
         return features.with_visitor_rates(totals)
 
 
-def _same_days(counted: DataFrame, events: DataFrame) -> DataFrame:
-    """The part of the ledger that could hold copies of the events, so the rest is not shuffled."""
-    day = F.coalesce(times.floor_ms(times.valid_ms(), times.DAY_MS), F.lit(0)).alias("day")
-    # Valid times span about 214,000 days, which bounds the broadcast.
-    days = F.broadcast(events.select(day).distinct())
-    return counted.select("*", day).join(days, "day", "left_semi")
-
-
 def _not_among(events: DataFrame, counted: DataFrame) -> DataFrame:
     same = (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in events.columns)
     return events.alias("new").join(counted.alias("old"), reduce(and_, same), "left_anti")

@@ -41,13 +41,12 @@ class VisitorGate:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.visitors = KeyedTable(spark, path, STANDING, ["visitorid"])
+        self.visitors = KeyedTable(spark, path, STANDING, ["visitorid"], bucket_by=["visitorid"])
 
     def admit(self, events: DataFrame, batch: int) -> Admission:
         """Record a batch's visitors. Admitting the same batch again gives the same result."""
         arrived = events.select(EVENT_COLUMNS).where(F.isnotnull("visitorid"))
-        present = arrived.select("visitorid").distinct()
-        known = self.visitors.read(before=batch).join(present, "visitorid", "left_semi")
+        known = self.visitors.lookup(arrived, before=batch)
         held = F.coalesce("held", "sole")
         standing = (
             _sole_events(arrived)

@@ -6,21 +6,17 @@ from shoptrail.feature_store.online import online_rows
 from shoptrail.feature_store.views import ITEM_VIEW, VISITOR_VIEW
 from shoptrail.queries import inputs
 from shoptrail.queries import sql_parts as sql
-from shoptrail.session import STATE_ON_DISK, Settings, estimated_bytes, partitions_for
+from shoptrail.session import STATE_ON_DISK, Settings, partitions_for
 from shoptrail.sources.scratch import new_folder
 from shoptrail.sources.tables import read_input, stream_input
 from shoptrail.streaming import clicks, serving
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.snapshots import SnapshotLoad
 
-MAX_INPUT_BYTES_FOR_HEAP_STATE = 128 << 20
-
 
 def _state_settings(table: DataFrame) -> Settings:
-    """These streams end with their input, so its size bounds their state."""
-    large = estimated_bytes(table) > MAX_INPUT_BYTES_FOR_HEAP_STATE
-    store = STATE_ON_DISK if large else {}
-    return {"spark.sql.shuffle.partitions": str(partitions_for(table)), **store}
+    """A stream cannot adapt its number of state partitions, so the input's size sets it."""
+    return {"spark.sql.shuffle.partitions": str(partitions_for(table)), **STATE_ON_DISK}
 
 
 def _catch_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:

@@ -5,16 +5,20 @@ number is already there is skipped. That is all ``foreachBatch`` and retried job
 idempotent. Like Spark's streaming checkpoints, it assumes one writer and atomic renames.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas
+from shoptrail.functions import times
+from shoptrail.session import partitions_for
 from shoptrail.sources import storage
+from shoptrail.sources.bucketed import bucketed_table
 
 Note = Mapping[str, Any]
 
@@ -44,7 +48,7 @@ class AppendTable:
         if storage.exists(self.spark, self._folder(batch)):
             return
         staged = f"{self.path}/_staged-{uuid4().hex}"
-        rows.to(self.schema).write.parquet(staged)
+        self._write(rows.to(self.schema), staged)
         if note is not None:
             storage.write_json(self.spark, f"{staged}/_note.json", note)
         storage.publish_folder(self.spark, staged, self._folder(batch))
@@ -59,26 +63,91 @@ class AppendTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        return self._read_folders(map(self._folder, batches))
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
         # The limit lets Spark drop the joins of a first load while it plans them.
-        return rows if batches else rows.limit(0)
+        return rows if folders else rows.limit(0)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:010d}"
 
 
+class DailyTable(AppendTable):
+    """Events in one folder per batch and UTC day. Those without a valid time go with day 0."""
+
+    def same_days(self, events: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that could be copies of the events; no other day's files are opened.
+
+        Valid times span about 214,000 days, which bounds what is collected.
+        """
+        folders = list(map(self._folder, self.batches(before)))
+        days = events.select(self._day()).distinct().collect() if folders else []
+        wanted = {f"day={day}" for (day,) in days}
+        return self._read_folders(
+            f"{folder}/{name}"
+            for folder in folders
+            for name in sorted(wanted.intersection(storage.list_names(self.spark, folder)))
+        )
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(folder)
+
+    @staticmethod
+    def _day() -> Column:
+        return F.coalesce(F.floor(times.valid_ms() / times.DAY_MS), F.lit(0))
+
+
+class BucketedTable(AppendTable):
+    """Each batch is bucketed by a key, so that it can be searched without being shuffled."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
+    def matching(self, batch: int, wanted: DataFrame) -> DataFrame:
+        """A batch's rows with one of the wanted distinct keys, which are sent to its buckets."""
+        folder = self._folder(batch)
+        n_buckets = storage.read_json(self.spark, f"{folder}/_buckets.json")
+        with bucketed_table(self.spark, folder, self.schema, self.keys, n_buckets) as name:
+            rows = self.spark.table(name)
+        found = rows.join(wanted.repartition(n_buckets, *self.keys), self.keys, "left_semi")
+        return found.select(rows.columns)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        n_buckets = partitions_for(rows)
+        with bucketed_table(rows.sparkSession, folder, self.schema, self.keys, n_buckets) as name:
+            rows.repartition(n_buckets, *self.keys).write.insertInto(name)
+        storage.write_json(self.spark, f"{folder}/_buckets.json", n_buckets)
+
+
 class KeyedTable:
     """A table with one row per non-null key, kept current by upserts.
 
     An upsert writes only the changed rows. After ``MAX_PENDING_BATCHES`` of them a whole copy is
     written too, which bounds the work of a read. Older batches are left for retention rules.
+    With ``bucket_by``, some or all of the key's columns, the table supports ``lookup``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.columns, self.keys = schema.names, list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+    ):
+        self.columns, self.keys, self._bucket_by = schema.names, list(keys), list(bucket_by)
         tagged = schemas.table(*schema, _batch=schemas.LONG, _deleted=schemas.FLAG)
-        self._changes = AppendTable(spark, f"{path}/changes", tagged)
-        self._copies = AppendTable(spark, f"{path}/copies", schema)
+        new_table = partial(BucketedTable, keys=bucket_by) if bucket_by else AppendTable
+        self._changes = new_table(spark, f"{path}/changes", tagged)
+        self._copies = new_table(spark, f"{path}/copies", schema)
 
     def batches(self) -> list[int]:
         """The numbers of the loaded batches, ascending."""
@@ -106,14 +175,31 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
+        return self._merged(before, AppendTable.read_batches)
+
+    def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of ``read`` that agrees with one of the rows in the ``bucket_by`` columns.
+
+        Only those keys, the rows found and the upserts since the last whole copy are shuffled.
+        """
+        wanted = rows.select(self._bucket_by).distinct()
+
+        def matching(table: BucketedTable, batches: list[int]) -> DataFrame:
+            if len(batches) == 1:
+                return table.matching(batches[0], wanted)
+            return table.read_batches(batches).join(wanted, self._bucket_by, "left_semi")
+
+        return self._merged(before, matching)
+
+    def _merged(self, before: int | None, read: Callable[..., DataFrame]) -> DataFrame:
         copy, pending = self._copy_and_pending(before)
         if pending and not copy:
-            base, pending = self.upserted(pending[0]), pending[1:]
+            base, pending = self._kept(read(self._changes, pending[:1])), pending[1:]
         else:
-            base = self._copies.read_batches(copy)
+            base = read(self._copies, copy)
         if not pending:
             return base
-        changes = self._changes.read_batches(pending)
+        changes = read(self._changes, pending)
         untouched = base.join(changes, self.keys, "left_anti")
         if len(pending) > 1:
             newest = F.max_by(F.struct(changes.columns), "_batch").alias("row")

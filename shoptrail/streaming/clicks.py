@@ -149,7 +149,7 @@ class VisitorSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         keys = ["visitorid", "session_start"]
-        self._table = KeyedTable(spark, f"{folder}/sessions", sessions.SESSIONS, keys)
+        self._table = KeyedTable(spark, f"{folder}/sessions", sessions.SESSIONS, keys, keys[:1])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = F.isnotnull("visitorid") & times.valid_ms().isNotNull()
@@ -157,15 +157,15 @@ class VisitorSessions(StreamJob):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         with self.stored(sessions.session_fragments(rows)) as fragments:
-            self._table.upsert(self._changes(fragments, self._table.read(before=batch)), batch)
+            earlier = sessions.within_reach(self._table.lookup(fragments, batch), fragments)
+            self._table.upsert(self._changes(fragments, earlier), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _changes(self, fragments: DataFrame, visits: DataFrame) -> DataFrame:
+    def _changes(self, fragments: DataFrame, earlier: DataFrame) -> DataFrame:
         """The visits that are new or have grown, and those that another one has absorbed."""
         keys = self._table.keys
-        earlier = visits.join(fragments.select("visitorid").distinct(), "visitorid", "left_semi")
         return (
             sessions.merge_sessions(earlier.unionByName(fragments))
             .join(earlier.select(*keys, F.col("event_count").alias("earlier_count")), keys, "full")

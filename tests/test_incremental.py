@@ -1,16 +1,19 @@
 """Upserts and merges give what one load of everything would, however often they are repeated."""
 
 import random
+import re
 from unittest.mock import patch
 
 import pytest
 
 from shoptrail import schemas
+from shoptrail.functions.times import DAY_MS
 from shoptrail.operators.features import visitor_features_from_clicks
 from shoptrail.operators.ratings import ratings_from_clicks
 from shoptrail.plans.merge import MergedRatings, MergedVisitorFeatures
 from shoptrail.sources.incremental import KeyedTable
 from tests import odd_tables
+from tests.plan_rules import physical_plan
 from tests.support import assert_same_rows, frame, rows_of
 
 ROWS = schemas.table(key=schemas.LONG, value=schemas.TEXT)
@@ -51,3 +54,25 @@ def test_overlapping_deliveries_merge_to_a_fresh_build(spark, tmp_path, merged,
         table.merge(delivery, number)
     assert_same_rows(table.table.read(), from_scratch(frame(spark, clicks, schemas.EVENTS)))
     assert rows_of(table.changes(4).select("change_type").distinct()) == [("unchanged",)]
+
+
+def test_a_delivery_opens_no_other_day_of_the_ledger(spark, tmp_path):
+    def views(*days):
+        rows = [(day * DAY_MS, 1, "view", day % 2, None) for day in days]
+        return frame(spark, rows, schemas.EVENTS)
+
+    table = MergedVisitorFeatures(spark, str(tmp_path))
+    table.merge(views(1, 2, 3), 1)
+    for file in tmp_path.glob("counted_events/*/day=[12]/*.parquet"):
+        file.write_text("damage made up for the test")
+    table.merge(views(3, 4), 2)
+    assert rows_of(table.table.read().select("total_views", "unique_items_viewed")) == [(4, 2)]
+
+
+def test_a_lookup_does_not_shuffle_the_stored_table(spark, tmp_path, large_scale_plans):
+    table = KeyedTable(spark, str(tmp_path), ROWS, ["key"], bucket_by=["key"])
+    table.upsert(frame(spark, [(key, "old") for key in range(50)], ROWS), 1)
+    found = table.lookup(frame(spark, [(3,), (3,), (77,)], "key long"))
+    above_scan = physical_plan(found).split("FileScan parquet")[0]
+    assert re.search("SortMergeJoin|ShuffledHashJoin", above_scan) and "Exchange" not in above_scan
+    assert rows_of(found) == [(3, "old")]
