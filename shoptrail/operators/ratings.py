@@ -1,6 +1,7 @@
 """Implicit ratings and the sparse visitor-item matrix that they form."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from shoptrail.operators.skew import skew_join
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize, working_folder
 
+_STEP = "struct<is_visitor: boolean, source: long, target: long>"
+
 
 def implicit_ratings(events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFrame:
     """The greatest event weight per visitor and item, null if no event of theirs has one."""
@@ -89,31 +92,46 @@ def rating_matrix(ratings: DataFrame, visitor_index: DataFrame, item_index: Data
 def rating_core(ratings: DataFrame) -> DataFrame:
     """The largest set of ratings in which every visitor and every item has at least two.
 
-    Each visitor and item keeps its degree and the XOR of its partners' ids. At degree one that
-    XOR is the last partner, so leaves are peeled without reading the ratings again; the peeled
-    pairs are removed by one join at the end.
+    A pass removes every chain that hangs from a leaf, whole. A new leaf needs two removed chains,
+    so the passes are logarithmic in number. Only the removed ratings are written.
     """
-    is_visitor, is_leaf = F.col("is_visitor"), F.col("degree") == 1
+    removed = ratings.select(PAIR).limit(0)
+    with working_folder(ratings.sparkSession, "core") as folder:
+        while chains := _dangling_chains(ratings.join(removed, PAIR, "left_anti"), folder):
+            removed = reduce(DataFrame.union, chains, removed)
+        removed = materialize(removed)
+    return ratings.join(removed, PAIR, "left_anti")
 
-    def entries(rows: DataFrame, side, node, degree, partners, lost=None) -> DataFrame:
-        columns = (F.lit(side), node, F.lit(degree), partners, F.lit(lost).cast("long"))
-        return rows.select(*columns).toDF("is_visitor", "id", "degree", "partners", "lost")
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("is_visitor", "id").agg(
-            F.sum("degree").alias("degree"),
-            F.bit_xor("partners").alias("partners"),
-            F.max("lost").alias("lost"),
-        )
+def _dangling_chains(ratings: DataFrame, folder: str) -> list[DataFrame]:
+    """Tables of the pairs that lead away from a leaf through visitors and items with two ratings.
 
-    visitors = entries(ratings, True, "visitorid", 1, "itemid")
-    items = entries(ratings, False, "itemid", 1, "visitorid")
-    with working_folder(ratings.sparkSession, "core") as folder:
-        nodes = materialize(add_up(visitors.union(items)), folder)
-        while not (leaves := nodes.where(is_leaf)).isEmpty():
-            removed = entries(leaves, is_visitor, "id", 0, F.lit(0), lost=F.col("partners"))
-            notices = entries(leaves, ~is_visitor, "partners", -1, "id")
-            nodes = materialize(add_up(nodes.where(~is_leaf).union(removed).union(notices)), folder)
-        pair = F.when(is_visitor, F.array("id", "lost")).otherwise(F.array("lost", "id"))
-        peeled = materialize(nodes.where(F.isnotnull("lost")).select(pair[0], pair[1]).toDF(*PAIR))
-    return ratings.join(peeled, PAIR, "left_anti")
+    Each step out of such a node points at the step ``behind`` it, or at none if the node is a leaf.
+    The pointers jump, doubling their reach, and a step whose trail ends at a fork drops out.
+    """
+    both_ways = F.array(
+        F.struct(F.lit(True), "visitorid", "itemid").cast(_STEP),
+        F.struct(F.lit(False), "itemid", "visitorid").cast(_STEP),
+    )
+    nodes = ratings.select(F.inline(both_ways)).groupBy("is_visitor", "source")
+    ends = F.min("target").alias("one"), F.max("target").alias("other")
+    thin = nodes.agg(F.count("*").alias("degree"), *ends).where("degree <= 2")
+    thin = thin.withColumn("target", F.explode(F.array_distinct(F.array("one", "other"))))
+    origin = F.expr("one ^ other ^ target")
+    behind = F.struct(~F.col("is_visitor"), origin, "source").cast(_STEP)
+    steps = thin.select(
+        F.struct("is_visitor", "source", "target").alias("step"),
+        F.when(F.col("degree") == 2, behind).alias("behind"),
+    )
+
+    dangling: list[DataFrame] = []
+    while True:
+        steps = materialize(steps, folder)
+        if (from_leaf := steps.where(F.isnull("behind"))).isEmpty():
+            break
+        trails = reduce(DataFrame.union, dangling, steps).toDF("behind", "further")
+        dangling.append(from_leaf)
+        steps = steps.join(trails, "behind").select("step", F.col("further").alias("behind"))
+    pair = F.when(F.col("is_visitor"), F.array("source", "target"))
+    pair = pair.otherwise(F.array("target", "source"))
+    return [found.select("step.*").select(pair[0], pair[1]) for found in dangling]

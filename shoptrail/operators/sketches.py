@@ -1,19 +1,20 @@
-"""Estimates for dashboards, from Spark's mergeable sketches instead of exact distinct shuffles."""
+"""Estimates for dashboards, from mergeable sketches instead of exact distinct shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import times
 from shoptrail.operators import popularity
 from shoptrail.operators.cleaning import item_views
-from shoptrail.sources.scratch import materialize
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%; small sets stay nearly exact.
 HLL_LOG_BUCKETS = 14
-# A frequent-items sketch of this size miscounts by about 0.01% of all rows at most.
-TRACKED_ITEMS = 24_000
+# A frequent-items summary of this size counts less than 0.01% of all rows too few.
+TRACKED_ITEMS = 10_000
 # A percentile is off by at most one part in this many of the population.
 RANK_ACCURACY = 10_000
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -55,16 +56,28 @@ def item_reach(events: DataFrame) -> DataFrame:
 
 
 def top_items(events: DataFrame, count: int = popularity.TOP_ITEMS) -> DataFrame:
-    """The most viewed items with ``rank`` and ``view_estimate``, from one fixed-size sketch.
+    """The most viewed items with ``rank`` and ``view_estimate``.
 
-    The sketch reports only items that stand out from its own error. If views are spread so
-    evenly that too few do, the items are counted exactly instead.
+    Each task keeps a Misra-Gries summary of a fixed size, and only those summaries are shuffled.
+    Unlike Spark's own sketch, it holds on to items that do not stand out, so the list is full
+    however evenly the views are spread.
     """
-    sketched = F.expr(f"approx_top_k(itemid, {count}, {TRACKED_ITEMS})").alias("top")
-    found = materialize(item_views(events).agg(sketched))
-    if len(found.first().top) < count:
-        entry = F.struct(F.col("itemid").alias("item"), F.col("view_count").alias("count"))
-        found = popularity.top_items(events, count).agg(F.collect_list(entry).alias("top"))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = views = np.zeros(0, np.int64)
+        for batch in batches:
+            items, item_no = np.unique(np.append(items, batch["itemid"]), return_inverse=True)
+            views = np.bincount(item_no, np.append(views, np.ones(len(batch)))).astype(np.int64)
+            if len(items) > TRACKED_ITEMS:
+                ranked = np.argpartition(-views, TRACKED_ITEMS)
+                kept = ranked[:TRACKED_ITEMS]
+                items, views = items[kept], views[kept] - views[ranked[TRACKED_ITEMS]]
+        yield pa.record_batch({"item": items, "views": views})
+
+    summaries = item_views(events).select("itemid").mapInArrow(summarise, "item long, views long")
+    totals = summaries.groupBy("item").agg(F.greatest(F.sum("views"), F.lit(1)).alias("count"))
+    best = totals.orderBy(F.desc("count"), "item").limit(count)
+    found = best.agg(F.collect_list(F.struct("item", "count")).alias("top"))
     keyed = F.transform("top", lambda top: F.array(-top["count"], top["item"]))
     return found.select(F.posexplode(F.sort_array(keyed))).select(
         (F.col("pos") + 1).alias("rank"),

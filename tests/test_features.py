@@ -1,6 +1,7 @@
 """Cleaning, catalog and feature tables on cases worked out by hand."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,11 +159,13 @@ def test_broken_branches_have_no_path(spark):
     ]
 
 
-def test_the_core_loses_a_whole_dangling_chain(spark):
+def test_the_core_loses_a_long_forked_chain_in_few_passes(spark):
     square = [(visitor, item, 2) for visitor in (-1, 0) for item in (-1, 0)]
-    chain = [(visitor, item, 1) for visitor in range(1, 5) for item in (visitor - 1, visitor)]
-    core = ratings.rating_core(frame(spark, [*square, *chain, (9, 9, 3)], schemas.RATINGS))
-    assert rows_of(core) == square
+    chain = [(visitor, item, 1) for visitor in range(1, 501) for item in (visitor - 1, visitor)]
+    given = frame(spark, [*square, *chain, (900, 1, 1), (999, 999, 3)], schemas.RATINGS)
+    with patch.object(ratings, "materialize", wraps=ratings.materialize) as writes:
+        assert rows_of(ratings.rating_core(given)) == square
+    assert writes.call_count < 20
 
 
 def test_a_fingerprint_follows_the_content_and_not_its_order(spark, clicks):
