@@ -31,9 +31,8 @@ def _run_daily(options: argparse.Namespace) -> None:
         Workspace(spark, options.root, options.lake, tables),
         LiveSources(options.export_dir, tuple(options.feed_url)),
         naive_utc(options.as_of or datetime.now(timezone.utc).replace(microsecond=0)),
-        Training(options.factors, options.k, options.fit_on, options.sample),
+        Training(options.factors, options.k, options.fit_on),
         stop_on_failed_check=options.strict,
-        trial_events=options.trial_events,
     )
     if options.stage:
         daily.STAGES[options.stage](run)
@@ -84,11 +83,9 @@ def _add_daily_options(run: argparse.ArgumentParser) -> None:
     run.add_argument("--jdbc-url", help="load this SQL database instead of the catalog")
     run.add_argument("--strict", action="store_true", help="stop if a quality check fails")
     run.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry")
-    run.add_argument("--trial-events", type=int, help="for a trial, use only the earliest events")
     run.add_argument("--factors", type=int, default=Training.n_factors, help="size of the model")
     run.add_argument("--k", type=int, default=Training.k, help="length of the evaluated lists")
     run.add_argument("--fit-on", choices=("all", "train"), default=Training.fit_on)
-    run.add_argument("--sample", type=int, help="evaluate only this many visitors")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -34,7 +34,6 @@ class DailyRun:
     as_of: datetime
     training: Training = Training()
     stop_on_failed_check: bool = False
-    trial_events: int | None = None
 
 
 # The stages in order. Each can be run again without doubling its output.
@@ -42,7 +41,7 @@ STAGES: dict[str, Callable[[DailyRun], object]] = {
     "ingest": lambda run: ingest(run.workspace, run.sources, run.as_of),
     "validate": lambda run: validate(run.workspace, run.as_of, run.stop_on_failed_check),
     "prepare": lambda run: prepare(run.workspace),
-    "transform": lambda run: transform(run.workspace, run.trial_events),
+    "transform": lambda run: transform(run.workspace),
     "feature_store": lambda run: publish_features(run.workspace, run.as_of),
     "train": lambda run: train(run.workspace, run.as_of, run.training),
 }

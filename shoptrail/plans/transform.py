@@ -10,7 +10,6 @@ from shoptrail.operators import coviews, features
 from shoptrail.operators.activity import pair_activity
 from shoptrail.operators.profiling import stack_labelled
 from shoptrail.operators.ratings import ratings_from_activity
-from shoptrail.operators.sampling import earliest_events
 from shoptrail.plans.workspace import Workspace
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize, working_folder
@@ -35,14 +34,9 @@ def feature_tables(activity: DataFrame, attributes: DataFrame) -> dict[str, Data
     }
 
 
-def transform(workspace: Workspace, trial_events: int | None = None) -> None:
-    """Run the stage on all prepared events, or for a trial on the earliest ``trial_events``.
-
-    The events are shuffled once for all four tables.
-    """
+def transform(workspace: Workspace) -> None:
+    """Run the stage on all prepared events, which are shuffled once for all four tables."""
     events, attributes = workspace.read("events_cleaned"), workspace.read("item_attributes")
-    if trial_events is not None:
-        events = earliest_events(events, trial_events)
     with working_folder(workspace.spark, "transform") as folder:
         workspace.write_all(feature_tables(materialize(pair_activity(events), folder), attributes))
     load_warehouse(workspace)

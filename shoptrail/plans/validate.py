@@ -1,25 +1,32 @@
-"""Stage 2: check the latest snapshots and write the quality report."""
+"""Stage 2: check the latest snapshots and write the quality report.
+
+The report is a JSON document of checks, summaries and findings. Junk can make the findings as many
+as the records, so the document shows the gravest, and the folder beside it has all as JSON records.
+"""
 
 import logging
 from datetime import datetime
-from functools import partial
-from typing import Any
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators import profiling, quality
-from shoptrail.plans.ingest import typed_records
+from shoptrail.operators.findings import FINDING, snapshot_findings
+from shoptrail.plans.ingest import parsed_lines
 from shoptrail.plans.workspace import Workspace
 from shoptrail.session import run_together
 from shoptrail.sources import storage
 from shoptrail.sources.csv_records import header_drift
 from shoptrail.sources.raw_zone import in_snapshots
+from shoptrail.sources.tables import replace_json_records
 
 logger = logging.getLogger(__name__)
 
 REPORT = "data_quality_report"
+SHOWN_FINDINGS = 1_000
 SUMMARIES = {
     schemas.CLICKSTREAM: ("events_summary", profiling.event_summary),
     schemas.CATALOG: ("item_properties_summary", profiling.catalog_summary),
@@ -38,18 +45,46 @@ class QualityError(Exception):
     """A check failed and the caller asked for that to stop the run."""
 
 
-def _assess(workspace: Workspace, source_type: str, snapshot_id: str) -> tuple[list[dict], dict]:
+class _Snapshot(NamedTuple):
+    source_type: str
+    records: DataFrame
+    files: DataFrame
+
+
+def _load(workspace: Workspace, source_type: str, snapshot_id: str) -> _Snapshot:
+    records = parsed_lines(workspace, source_type, snapshot_id).where(F.isnull("reason"))
+    files = workspace.raw.manifest.read().where(in_snapshots({source_type: [snapshot_id]}))
+    return _Snapshot(source_type, records, files)
+
+
+def _findings_path(workspace: Workspace) -> str:
+    return workspace.report_path(f"{REPORT}.findings")
+
+
+def _write_findings(
+    workspace: Workspace, snapshots: list[_Snapshot], as_of: datetime
+) -> list[dict]:
+    """Write all findings, and return those that the document shows."""
+    found = reduce(DataFrame.union, (snapshot_findings(*snapshot, as_of) for snapshot in snapshots))
+    stamped = found.withColumn("run_time", F.lit(as_of.isoformat()))
+    written = replace_json_records(stamped, _findings_path(workspace)).drop("run_time")
+    is_unknown_event = (F.col("finding") == "event") & (F.col("status") == quality.FAIL)
+    gravity = F.array_position(F.lit([quality.FAIL, quality.WARN, quality.PASS]), F.col("status"))
+    ordered = written.orderBy(is_unknown_event, gravity, F.desc("observed"), *written.columns)
+    return [row.asDict() for row in ordered.take(SHOWN_FINDINGS)]
+
+
+def _assess(source_type: str, records: DataFrame, files: DataFrame) -> tuple[list[dict], dict]:
     """A snapshot's ledger entries in order, and its summary; a dozen rows in all."""
-    records = typed_records(workspace, source_type, snapshot_id).drop("file_name")
+    records = records.select(schemas.SOURCE_SCHEMAS[source_type].names)
     ledgers = [quality.run_checks(records, quality.standard_checks(source_type))]
     if source_type != schemas.TAXONOMY:
-        files = workspace.raw.manifest.read().where(in_snapshots({source_type: [snapshot_id]}))
         drifting = F.count_if(F.col("status") == quality.FAIL)
         check = quality.Check("schema", drifting, "files with other columns", quality.FAIL)
         ledgers.insert(0, quality.run_checks(header_drift(files), [check]))
     # The ledger has counted the duplicates, which spares the summary a shuffle of all records.
     tables = [SUMMARIES[source_type][1](records).drop("duplicate_rows"), *ledgers]
-    (summary,), *results = run_together(workspace.spark, [table.collect for table in tables])
+    (summary,), *results = run_together(records.sparkSession, [table.collect for table in tables])
     entries = [
         {"source_type": source_type, **{name: row[name] for name in ENTRY.names[1:]}}
         for rows in results
@@ -66,11 +101,20 @@ def validate(
     WARN and FAIL are only recorded, unless ``stop_on_failure`` makes a FAIL an error.
     """
     latest = workspace.raw.latest_snapshots(list(SUMMARIES))
-    assessments = [partial(_assess, workspace, *snapshot) for snapshot in latest.items()]
+    loads = [partial(_load, workspace, *snapshot) for snapshot in latest.items()]
+    snapshots = run_together(workspace.spark, loads)
+    findings, *assessments = run_together(
+        workspace.spark,
+        [
+            partial(_write_findings, workspace, snapshots, as_of),
+            *(partial(_assess, *snapshot) for snapshot in snapshots),
+        ],
+    )
     report = {"run_time": as_of.isoformat(), "snapshots": latest, "checks": []}
-    for source_type, (entries, summary) in zip(latest, run_together(workspace.spark, assessments)):
+    for source_type, (entries, summary) in zip(latest, assessments):
         report["checks"] += entries
         report[SUMMARIES[source_type][0]] = summary
+    report |= {"findings": findings, "all_findings": _findings_path(workspace)}
     storage.write_json(workspace.spark, workspace.report_path(REPORT), report)
 
     failures = [entry for entry in report["checks"] if entry["status"] == quality.FAIL]
@@ -86,3 +130,9 @@ def read_checks(workspace: Workspace) -> DataFrame:
     """The entries of the written report."""
     reader = workspace.spark.read.schema(f"checks array<{ENTRY.simpleString()}>")
     return reader.json(workspace.report_path(REPORT), multiLine=True).select(F.inline("checks"))
+
+
+def read_findings(workspace: Workspace) -> DataFrame:
+    """All findings of the written report."""
+    schema = schemas.table(ENTRY["source_type"], *FINDING)
+    return workspace.spark.read.schema(schema).json(_findings_path(workspace))

@@ -15,7 +15,7 @@ from shoptrail.plans.ingest import LiveSources
 from shoptrail.plans.validate import QualityError
 from shoptrail.plans.workspace import Workspace
 from shoptrail.queries.index import all_queries
-from tests.support import file_versions, rows_of
+from tests.support import file_versions, landed_bytes, rows_of
 
 MONDAY, TUESDAY = datetime(2025, 6, 30, 3), datetime(2025, 7, 1, 3)
 EVENTS = """timestamp,visitorid,event,itemid,transactionid
@@ -67,7 +67,7 @@ def test_one_command_runs_all_stages(spark, command_line, export, tmp_path):
     shown = command_line("daily", root, export, "--feed-url", feed_url, "--as-of", MONDAY)
     assert "|enrichment|1|" in shown
     assert "|model_components|1|" in shown
-    assert (root / "lake/raw/clickstream/20250630_030000/events.csv").read_text() == EVENTS
+    assert landed_bytes(root / "lake/raw/clickstream/20250630_030000/events.csv") == EVENTS.encode()
 
     def report(name):
         return json.loads((root / "reports" / f"{name}.json").read_text())
@@ -84,8 +84,42 @@ def test_one_command_runs_all_stages(spark, command_line, export, tmp_path):
     assert "|1|2025-06-3003:00:00|3|2|0|1|2|0.0|0.5|0|" in looked_up and "|3|NULL|" in looked_up
     assert "|30|2|1.0|" in command_line("feed", root)
 
-    command_line("daily", root, export, "--stage", "transform", "--trial-events", 2)
-    assert rows_of(spark.table("shop.user_item_interactions")) == [(1, 10, 1), (1, 20, 1)]
+    trained_on = json.loads((root / "models/20250630_030000/training_data.json").read_text())
+    assert trained_on["row_count"] == spark.table("shop.user_item_interactions").count() == 4
+
+
+def test_ingesting_again_repairs_a_lake_file_of_the_right_size(workspace, export, tmp_path):
+    run = daily.DailyRun(workspace, LiveSources(str(export)), MONDAY)
+    daily.STAGES["ingest"](run)
+    (part,) = (tmp_path / "shop/lake/raw/clickstream/20250630_030000/events.csv").iterdir()
+    part.write_text(EVENTS.upper())
+    daily.STAGES["ingest"](run)
+    assert part.read_text() == EVENTS
+
+
+def test_popularity_is_published_from_a_snapshot_that_no_stage_has_parsed(workspace, export):
+    workspace.raw.land_files(str(export), "first")
+    published = publish.publish_popularity(workspace)
+    assert rows_of(published) == [(10, 2, 1.0), (20, 1, 0.5), (30, 2, 1.0)]
+
+
+def test_the_report_says_what_failed(workspace, export, tmp_path):
+    (export / "events.csv").write_text(EVENTS + "4102444800000,3x,click,10,\n")
+    (export / "item_properties_part2.csv").write_text("timestamp,itemid,property,colour\n")
+    workspace.raw.land_files(str(export), "first")
+    daily.STAGES["validate"](daily.DailyRun(workspace, Mock(), MONDAY))
+    report = json.loads((tmp_path / "shop/reports/data_quality_report.json").read_text())
+    assert {tuple(finding.values())[1:] for finding in report["findings"]} >= {
+        ("missing_column", "item_properties_part2.csv", "value", "FAIL", 1, None),
+        ("extra_column", "item_properties_part2.csv", "colour", "FAIL", 1, None),
+        ("bad_integers", "", "visitorid", "FAIL", 1, None),
+        ("nulls", "", "transactionid", "WARN", 7, 87.5),
+        ("event", "", "click", "FAIL", 1, None),
+        ("event", "", "view", "PASS", 5, None),
+        ("future", "", "timestamp", "WARN", 1, None),
+        ("time_range", "", "1970-01-01 to 2100-01-01", "PASS", 8, None),
+        ("shape", "", "rows", "PASS", 8, None),
+    }
 
 
 def test_a_stopped_run_resumes_and_the_next_day_adds_to_the_history(workspace, export, tmp_path):
