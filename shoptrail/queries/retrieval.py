@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.feature_store import retrieval, views
+from shoptrail.feature_store import drift, retrieval, views
 from shoptrail.feature_store.online import OnlineTable, online_rows
 from shoptrail.feature_store.views import ITEM_VIEW, VISITOR_VIEW
 from shoptrail.operators.profiling import stack_labelled
@@ -130,3 +130,38 @@ WHERE date IS NOT NULL GROUP BY date"""
         ("item_features", "item_feature_log", "itemid"),
     ]
 )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each served feature's distribution has moved within the last month."""
+    return drift.feature_drift(_feature_logs(spark, data_dir), EARLIER_LOAD, inputs.AS_OF)
+
+
+def _drift_sql(view: views.FeatureView, log: str, feature: str) -> str:
+    return f"""(
+WITH served AS (
+    SELECT is_new, IF(isfinite(CAST({feature} AS DOUBLE)), {feature}, NULL) AS value
+    FROM {log}, (VALUES (false, TIMESTAMP '{EARLIER_LOAD}'), (true, TIMESTAMP '{inputs.AS_OF}'))
+         AS moments (is_new, moment)
+    WHERE event_timestamp BETWEEN moment - INTERVAL 720 HOUR AND moment
+    QUALIFY row_number() OVER (PARTITION BY is_new, {view.entity}
+                               ORDER BY event_timestamp DESC) = 1),
+gaps AS (
+    SELECT count_if(is_new) OVER (ORDER BY value) / nullif(count_if(is_new) OVER (), 0)
+           - count_if(NOT is_new) OVER (ORDER BY value) / nullif(count_if(NOT is_new) OVER (), 0)
+           AS gap
+    FROM served WHERE value IS NOT NULL)
+SELECT '{view.name}' AS view_name, '{feature}' AS feature,
+       count(value) FILTER (NOT is_new) AS old_count, count(value) FILTER (is_new) AS new_count,
+       count(*) FILTER (NOT is_new) - old_count AS old_missing,
+       count(*) FILTER (is_new) - new_count AS new_missing,
+       avg(value) FILTER (NOT is_new) AS old_mean, avg(value) FILTER (is_new) AS new_mean,
+       (SELECT max(abs(gap)) FROM gaps) AS distance
+FROM served)"""
+
+
+FEATURE_DRIFT_SQL = " UNION ALL ".join(
+    _drift_sql(view, log, feature)
+    for view, log in [(VISITOR_VIEW, "visitor_feature_log"), (ITEM_VIEW, "item_feature_log")]
+    for feature in view.features.names
+)
