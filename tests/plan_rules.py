@@ -1,8 +1,10 @@
 """What no plan may contain if it is to run on a cluster."""
 
 import re
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 SINGLE_TASK_SORT = re.compile(r"Sort \[.*\n.*Exchange SinglePartition")
@@ -17,3 +19,17 @@ def assert_scalable_plan(rows: DataFrame) -> None:
     plan = physical_plan(rows)
     assert not [name for name in FORBIDDEN_OPERATORS if name in plan], plan
     assert not SINGLE_TASK_SORT.search(plan), plan
+
+
+@contextmanager
+def checking_written_plans():
+    """Applies ``assert_scalable_plan`` to every table that is written within the block."""
+    new_writer = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert_scalable_plan(rows)
+        new_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
