@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import stored
-from shoptrail.operators.skew import skew_join
 from shoptrail.session import partitions_for
 
 ROWS_PER_BUCKET = 512
@@ -49,19 +48,24 @@ def shuffled(
     n_tasks = min(n_buckets, partitions_for(rows))
 
     def scatter(table: DataFrame) -> DataFrame:
-        repeated = counts.where(F.col("count") > 1) if distinct < total else None
         draw = F.xxhash64(F.lit(seed), "fingerprint", "copy")
         bucket = F.pmod(draw, F.lit(n_buckets))
-        drawn = _number_copies(table, repeated).withColumns({"draw": draw, "bucket": bucket})
+        drawn = table.withColumns({"draw": draw, "bucket": bucket})
         return drawn.withColumn("task", F.expr(f"int(bucket * {n_tasks} div {n_buckets})"))
 
     # The fingerprints alone tell how many rows each task gets, and so where its rows begin.
-    sizes = dict(scatter(counts.drop("count")).groupBy("task").count().collect())
+    sizes = dict(scatter(_number_copies(counts, n_tasks)).groupBy("task").count().collect())
     starts = accumulate((sizes.get(task, 0) for task in range(n_tasks)), initial=0)
     task_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("task")]
 
     in_task = Window.partitionBy("task").orderBy("bucket", "draw")
     in_bucket = Window.partitionBy("task", "bucket")
+    if distinct < total:
+        # Copies are merged map-side and dealt out anew, as they would all draw the same bucket.
+        originals = records.dropDuplicates(["fingerprint"]).join(counts, "fingerprint")
+        records = _number_copies(originals, n_tasks)
+    else:
+        records = records.withColumn("copy", _first_copy())
     ranked = scatter(records).repartitionById(n_tasks, "task")
     ranked = ranked.withColumn("rank", task_start + F.row_number().over(in_task) - 1)
     ranked = ranked.withColumns(
@@ -90,22 +94,23 @@ def fisher_yates_place(index: Column, size: Column, seed: Column) -> Column:
 
 
 def _fingerprint(rows: DataFrame) -> Column:
-    """A hash of the whole row. Spark's own skips nulls and refuses maps."""
+    """A 128-bit hash of the whole row. Spark's own skips nulls and refuses maps."""
     columns = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
     values = [F.to_json(column) if "map<" in kind else column for column, kind in columns]
-    return F.xxhash64(*values, *(value.isNull() for value in values))
+    nulls = [value.isNull() for value in values]
+    return F.struct(*(F.xxhash64(F.lit(half), *values, *nulls) for half in (0, 1)))
 
 
-def _number_copies(records: DataFrame, repeated: DataFrame | None) -> DataFrame:
-    """Tell the copies of a row apart by ``copy``: they are merged map-side and dealt out anew."""
-    first_copies = records.withColumn("copy", F.lit(0).cast("long"))
-    if repeated is None:
-        return first_copies
-    key, last = ["fingerprint"], F.col("count") - 1
-    originals = skew_join(records, repeated, key).dropDuplicates(key)
+def _first_copy() -> Column:
+    return F.lit(0).cast("long")
+
+
+def _number_copies(counted: DataFrame, n_tasks: int) -> DataFrame:
+    """Repeat each row ``count`` times, numbered as ``copy``. No task makes very many copies."""
+    last = F.col("count") - 1
     run_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))
-    runs = originals.withColumn("run", F.explode(run_starts))
+    runs = counted.where(last > 0).withColumn("run", F.explode(run_starts))
     numbers = F.sequence("run", F.least(F.col("run") + COPIES_PER_TASK - 1, last))
-    dealt = runs.repartition(partitions_for(records), "fingerprint", "run")
-    copies = dealt.select(*records.columns, F.explode(numbers).alias("copy"))
-    return skew_join(first_copies, repeated, key, "left_anti").unionByName(copies)
+    dealt = runs.repartition(n_tasks, "fingerprint", "run")
+    copies = dealt.select(*counted.columns, F.explode(numbers).alias("copy"))
+    return counted.where(last == 0).withColumn("copy", _first_copy()).union(copies)
