@@ -49,7 +49,7 @@ class Criteria:
     max_chance: float = 1e-7
     max_items: int = 16
     min_similarity: float = 0.5
-    ample_words: int = 20
+    ample_words: int = 13
     few_words: int = 8
 
     def least_score(self, n_words: int) -> float:
