@@ -1,9 +1,12 @@
 """Ready-made queries over a folder with ``documents``, ``pages`` and ``benchmark`` as Parquet.
 
 Each is a function of ``(spark, data_dir)`` that applies one operator to its whole table and reports
-sizes and digests in place of bulky texts.
+sizes and digests in place of bulky texts. The DuckDB statements beside the corpus-wide ones state
+their results in the plainest way, and the tests compare the two.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +67,28 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.groups(read(spark, data_dir), n=4, threshold=0.85)
 
 
+JACCARD_GROUPS_SQL = f"""WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+                                      '{quality.WORD}') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle
+    FROM worded, generate_series(1, greatest(len(words) - 3, 1)) AS starts (start)
+    WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id AS origin, doc_id FROM documents
+    UNION SELECT origin, other FROM reached JOIN links USING (doc_id))
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
+       min(origin) AS component_id
+FROM reached GROUP BY doc_id"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the four base kinds, and all spans."""
     base_kinds = [recognizer.kind for recognizer in pii.BASE_RECOGNIZERS]
@@ -120,3 +145,23 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     kept = substrings.remove_repeats(read(spark, data_dir))
     return kept.withColumn("kept_sha256", F.sha2(F.trim(spaced), 256)).drop("text")
+
+
+SUBSTRING_DEDUP_SQL = f"""WITH
+words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '{quality.WORD}') AS list FROM documents)),
+passages AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM words),
+starts AS (
+    SELECT *, len(passage) = 20
+              AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM passages),
+marked AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
+    FROM starts)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,3 +66,9 @@ def records(rows: DataFrame, key: str = "doc_id") -> dict:
 
 def stored_rows(data_dir: str, table: str = "documents") -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return database.sql(statement).fetchall()

@@ -12,6 +12,7 @@ from tests.llm.support import (
     documents,
     edited,
     prose,
+    sql_rows,
     stored_rows,
     with_clashing_columns,
     words_of,
@@ -106,4 +107,6 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
 
 def test_the_query_matches_a_comparison_of_all_pairs(spark, medium_tables):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(medium_tables)]
-    assert_same_rows(queries.jaccard_groups(spark, medium_tables), expected_groups(rows, 4, 0.85))
+    found = queries.jaccard_groups(spark, medium_tables).toArrow()
+    assert_same_rows(found, expected_groups(rows, 4, 0.85))
+    assert_same_rows(found, sql_rows(queries.JACCARD_GROUPS_SQL, medium_tables))

@@ -13,6 +13,7 @@ from tests.llm.support import (
     documents,
     edited,
     prose,
+    sql_rows,
     stored_rows,
     with_clashing_columns,
     words_of,
@@ -76,4 +77,6 @@ def test_the_query_matches_a_plain_scan(spark, medium_tables):
         (doc_id, n_words, n_removed, hashlib.sha256(kept.encode()).hexdigest())
         for doc_id, (n_words, n_removed, kept) in zip(ids, plain_scan(texts, 20))
     ]
-    assert_same_rows(queries.substring_dedup(spark, medium_tables), expected)
+    found = queries.substring_dedup(spark, medium_tables).toArrow()
+    assert_same_rows(found, expected)
+    assert_same_rows(found, sql_rows(queries.SUBSTRING_DEDUP_SQL, medium_tables))
