@@ -10,7 +10,7 @@ from shoptrail.operators import quality
 from shoptrail.queries import inputs
 from shoptrail.queries.index import all_queries
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, rows_of, run_ahead
+from tests.support import assert_same_rows, run_ahead
 
 JUNE_1 = epoch_ms(datetime(2025, 6, 1))
 JUNE_2, JULY_3 = JUNE_1 + DAY_MS, JUNE_1 + 32 * DAY_MS
