@@ -79,8 +79,8 @@ class SetJoin:
 
         An n-gram's rank in the order is the binary length of its frequency, followed by its hash.
         """
-        size, gram = F.size("grams").alias("size"), F.explode("grams").alias("gram")
-        postings = sets.select("node", size, gram)
+        sized = sets.withColumn("size", F.size("grams"))
+        postings = sized.select("node", "size", F.explode("grams").alias("gram"))
         frequencies = stored(postings.groupBy("gram").count().where("count > 1"), self.folder)
         band = F.floor(F.log2("count"))
         volumes = sorted(frequencies.groupBy(band).sum("count").collect())
@@ -109,9 +109,11 @@ class SetJoin:
     def _prefix_entries(self, ordered: DataFrame) -> DataFrame:
         """A row per n-gram that may be a pair's first common one; ``rest`` counts from there."""
         ranks = F.flatten("segments")
-        length = F.size(ranks) - self._least_overlap(F.col("size")) + 1
+        # Beside the generator, the size would be computed anew for each of its rows.
+        counted = ordered.withColumn("n_shared", F.size(ranks))
+        length = F.col("n_shared") - self._least_overlap(F.col("size")) + 1
         prefix = F.posexplode(F.slice(ranks, 1, length.cast("int"))).alias("place", "gram")
-        entries = ordered.select("node", "size", F.size(ranks).alias("n_shared"), prefix)
+        entries = counted.select("node", "size", "n_shared", prefix)
         return entries.select("gram", "node", "size", F.expr("n_shared - place").alias("rest"))
 
     def _candidates(self, pairs: DataFrame) -> DataFrame:

@@ -98,10 +98,12 @@ def test_components_join_across_tasks(spark, tmp_path, monkeypatch):
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows = [(5, "a b c d e"), (None, "a b c d"), (7, "A b c d"), (7, "q"), (7, "q"), (None, "z")]
-    docs = with_clashing_columns(frame(spark, [*rows, (8, None), (9, "")], DOCUMENTS))
+    long = " ".join(map(str, range(300_000)))
+    rows += [(8, None), (9, ""), (10, long), (11, long[1_000:])]
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     kept = near_duplicates.keep_one_per_group(docs, n=1, threshold=0.8)
     assert kept.columns == docs.columns
-    expected = [(5, "a b c d e"), (7, "q"), (None, "z"), (8, None), (9, "")]
+    expected = [(5, "a b c d e"), (7, "q"), (None, "z"), (8, None), (9, ""), (10, long)]
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
