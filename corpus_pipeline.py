@@ -6,6 +6,8 @@ that they were given. Null and empty texts fail the quality rules; a later stage
 keeps it. The second stage reduces repeated rows to one, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from shoptrail.llm import bpe, decontamination, near_duplicates, pii, quality
 from shoptrail.llm.documents import stored
 from shoptrail.llm.queries import BYTE_VOCABULARY, read
 from shoptrail.llm.tokenizer_files import tokenizer_path
+from shoptrail.session import build_session
 from shoptrail.sources.scratch import working_folder
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = stored(stage(spark, docs, sf_dir), folder)
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
