@@ -2,13 +2,15 @@
 
 The markup is stripped to lines, with blank ones wherever the layout changes. Text lengths are
 summed over a sliding window of lines. The main text lies between a surge, where that sum climbs
-near the page's peak, and the next dive, where it falls to nothing. Links weigh nothing.
+near the page's peak, and the next dive, where it falls to nothing. Links weigh nothing, and a
+heading that announces reader comments ends the search, however long they are.
 
 A null page, an empty one and one of only furniture give the empty text; broken markup is read as
 far as it goes, and long pages whole. Pages are independent, so repeated rows get equal results.
 Other columns pass through, except that the output replaces a column named ``text``.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 
@@ -22,6 +24,13 @@ WINDOW_LINES = 3
 SURGE_SHARE = 0.5
 # Beside a surge in the same container, a window with this much text is prose and no notice.
 PARAGRAPH_CHARS = 150
+# How English, German, French and Spanish pages announce their readers' comments.
+_COMMENTS = "comments?|kommentare?|commentaires?|comentarios?"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?:readers?'? |user |\d+ )?(?:{_COMMENTS})(?: ?\(\d+\))?|\d+ (?:replies|responses)"
+    r"|(?:leave|add|post|write) a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
 
 
 def extract(
@@ -43,7 +52,7 @@ def extract(
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: float = SURGE_SHARE) -> str:
     """One page's main text."""
-    stretches = list(_stretches(_contenders(text_lines(html)), window))
+    stretches = list(_stretches(_contenders(_before_comments(text_lines(html))), window))
     if not stretches:
         return ""
     threshold = surge * max(peak for peak, _ in stretches)
@@ -61,6 +70,18 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: float = SURGE_SHARE)
     return " ".join(line.text for line in kept)
 
 
+def _before_comments(lines: list[Line]) -> list[Line]:
+    """The lines up to a heading that announces comments after prose, outside any article."""
+    has_prose = False
+    for number, line in enumerate(lines):
+        may_end = has_prose and line.is_heading and line.emphasis < IN_ARTICLE
+        if may_end and _COMMENTS_HEADING.fullmatch(line.text):
+            is_before_title = any(later.is_title for later in lines[number + 1 :])
+            return lines if is_before_title else lines[:number]
+        has_prose |= len(line.text) >= PARAGRAPH_CHARS and not line.is_link
+    return lines
+
+
 def _contenders(lines: list[Line]) -> list[Line]:
     """The lines that the page marks as its content, unless they look like teasers; or else all."""
     marked = [line for line in lines if line.emphasis == IN_ARTICLE]

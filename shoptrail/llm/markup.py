@@ -25,6 +25,7 @@ BLOCKS = CONTAINERS | frozenset(
     table tbody tfoot th thead tr ul
     """.split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # The words in a class, id or ARIA role by which sites name what surrounds an article.
 FURNITURE_WORDS = frozenset(
@@ -62,6 +63,7 @@ class Element:
     emphasis: int = 0
     in_link: bool = False
     in_title: bool = False
+    in_heading: bool = False
     is_furniture: bool = False
     wraps_article: bool = False
     n_lines: int = 0
@@ -75,6 +77,7 @@ class Line:
     text: str
     is_link: bool
     is_title: bool
+    is_heading: bool
     region: int
     emphasis: int
 
@@ -148,7 +151,10 @@ class _Page:
                 holder.n_lines += 1
                 found.append((text, 2 * linked > len(text) and not holder.in_title, holder))
         self._assign_regions()
-        return [Line(*line, held.in_title, held.region, held.emphasis) for *line, held in found]
+        return [
+            Line(*line, held.in_title, held.in_heading, held.region, held.emphasis)
+            for *line, held in found
+        ]
 
     def _assign_regions(self) -> None:
         """A container of a single line is just a paragraph of the one around it."""
@@ -175,6 +181,7 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
         emphasis=max(parent.emphasis, IN_ARTICLE * is_article, IN_MAIN * ("main" in kinds)),
         in_link=parent.in_link or "href" in values,
         in_title=parent.in_title or tag == "h1",
+        in_heading=parent.in_heading or tag in HEADINGS,
         is_furniture=tag in FURNITURE or (tag not in ("html", "body") and _is_set_aside(values)),
     )
 

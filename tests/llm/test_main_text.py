@@ -44,6 +44,20 @@ def test_only_the_article_remains(layout):
         assert main_text(LAYOUTS[layout].format(interruption)) == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["Comments", "<b>12</b> replies", "Kommentare (3)"])
+def test_a_heading_ends_the_article_before_unnamed_comments(heading):
+    body, comments = BODY.format(""), f"<h3>{heading}</h3>{CHATTER * 3}"
+    assert main_text(f"<div>{body}</div><div>{comments}</div>") == ARTICLE
+    assert main_text(body + comments) == ARTICLE
+
+
+def test_an_article_may_speak_of_comments():
+    expected = f"Flood {FIRST} No. Comments {LAST} End."
+    assert main_text(f"<article>{BODY.format('<h2>Comments</h2>')}</article>") == expected
+    assert main_text(BODY.format("<p>Comments</p>")) == expected
+    assert main_text(f"{CHATTER}<h3>Comments</h3><article>{BODY.format('')}</article>") == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
