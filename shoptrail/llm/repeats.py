@@ -8,10 +8,11 @@ size, and the repeats found there return to their documents.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from shoptrail.functions.blocks import run_starts
 from shoptrail.llm.batches import bounded, cut_bytes, flat_bytes
@@ -22,7 +23,7 @@ INPUT_BYTES_PER_FRAGMENT = 8 << 20
 MAX_FRAGMENTS_PER_TASK = 1_024
 # A spot is a document's variant in the high half and a place in the low half. Blocks without keys
 # hold repeats that are already settled.
-_BLOCKS = "target long, keys binary, ids binary, spots binary"
+_BLOCKS = "target int, keys binary, ids binary, spots binary"
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,13 @@ class Fingerprints:
 
 
 def fragments_for(docs: DataFrame) -> int:
-    """So many fragments that each fits in a task's memory and every core has several."""
+    """So many fragments that each fits in memory, every core has several and tasks equally many."""
     spark = docs.sparkSession
-    most = MAX_FRAGMENTS_PER_TASK * shuffle_partitions(spark)
-    needed = min(estimated_bytes(docs) // INPUT_BYTES_PER_FRAGMENT, most)
-    return max(needed, 4 * spark.sparkContext.defaultParallelism)
+    width = shuffle_partitions(spark)
+    needed = min(estimated_bytes(docs) // INPUT_BYTES_PER_FRAGMENT, MAX_FRAGMENTS_PER_TASK * width)
+    needed = max(needed, 4 * spark.sparkContext.defaultParallelism)
+    n_tasks = min(needed, width)
+    return ceil(needed / n_tasks) * n_tasks
 
 
 def shared_places(
@@ -102,8 +105,14 @@ def _search(
         columns = [ids[firsts], variants[firsts].astype(np.int32), lists]
         return pa.table(columns, ["id", "variant", "places"])
 
-    repeats = texts.mapInArrow(scatter, _BLOCKS).groupBy("target").applyInArrow(compare, _BLOCKS)
-    return repeats.groupBy("target").applyInArrow(gather, "id long, variant int, places array<int>")
+    def by_target(blocks: DataFrame) -> GroupedData:
+        # Targets are few and equally large. Hashed, several would meet in one task and leave others
+        # idle, so they are dealt in turn.
+        n_tasks = min(n_fragments, shuffle_partitions(texts.sparkSession))
+        return blocks.repartitionById(n_tasks, "target").groupBy("target")
+
+    repeats = by_target(texts.mapInArrow(scatter, _BLOCKS)).applyInArrow(compare, _BLOCKS)
+    return by_target(repeats).applyInArrow(gather, "id long, variant int, places array<int>")
 
 
 def _compare(keys: np.ndarray, ids: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +145,7 @@ def _blocks(targets: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
             return pa.nulls(len(starts), pa.binary())
         return cut_bytes(values[order], bounds * values.itemsize).cast(pa.binary())
 
-    arrays = [targets[order[starts]].astype(np.int64), *map(packed, columns)]
+    arrays = [targets[order[starts]].astype(np.int32), *map(packed, columns)]
     return pa.record_batch(arrays, ["target", "keys", "ids", "spots"])
 
 
