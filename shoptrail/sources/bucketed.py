@@ -1,14 +1,20 @@
 """Parquet folders that are bucketed by a key, so that joins on the key do not shuffle them."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain, zip_longest
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.sources import storage
 
+# With this many numbers to spare for each bucket, hardly any bucket runs short of keys.
+_SPARE_KEYS = 16
+
 
 @contextmanager
 def bucketed_table(
@@ -36,3 +42,17 @@ def bucketed_table(
         yield name
     finally:
         spark.sql(f"DROP TABLE {name}")
+
+
+def even_keys(spark: SparkSession, count: int, n_buckets: int) -> Column:
+    """An array of ``count`` distinct long keys that fill the buckets evenly.
+
+    Consecutive numbers would not: 0 to 7 hash into four of eight buckets, idling half the tasks.
+    """
+    numbers = spark.range(0, 2 * count + _SPARE_KEYS * n_buckets, numPartitions=1)
+    by_bucket = defaultdict(list)
+    for number, bucket in numbers.select("id", F.pmod(F.hash("id"), n_buckets)).collect():
+        by_bucket[bucket].append(number)
+    in_turn = chain.from_iterable(zip_longest(*by_bucket.values()))
+    keys = [key for key in in_turn if key is not None][:count]
+    return F.from_json(F.lit(str(keys)), "array<long>")

@@ -4,6 +4,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.models.factor_model import FactorModel
@@ -11,6 +12,7 @@ from shoptrail.models.krylov import StoredBasis
 from shoptrail.models.sparse import SplitMatrix
 from shoptrail.models.svd import train_svd
 from shoptrail.queries import jobs, recommendations, training
+from shoptrail.sources.bucketed import even_keys
 from tests.dense_model import DenseModel, items_by_visitor, mean_metrics
 from tests.plan_rules import physical_plan
 from tests.support import frame, ratings_with_split, rows_of, run_ahead
@@ -83,6 +85,14 @@ def test_a_pass_shuffles_its_messages_but_neither_the_ratings_nor_the_basis(spar
         assert physical_plan(product).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("count, n_buckets", [(1, 1), (8, 8), (21, 8), (200, 200)])
+def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
+    keys = spark.range(1).select(F.explode(even_keys(spark, count, n_buckets)).alias("key"))
+    sizes = dict(rows_of(keys.distinct().groupBy(F.pmod(F.hash("key"), n_buckets)).count()))
+    assert (len(sizes), sum(sizes.values())) == (n_buckets, count)
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
 def test_one_visitor_is_nothing_to_factorise(spark):
     with pytest.raises(ValueError, match="at least two"):
         train_svd(frame(spark, [(1, 1, 1), (1, 2, 1), (2, 1, None)], schemas.RATINGS))
