@@ -83,7 +83,8 @@ INSTRUCTION_TEMPLATE = Template(
 def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
     """One row per turn: ``conv_id``, ``position`` from 0, ``role``, ``in_order`` and ``segments``.
 
-    Segments are structs of ``text`` and ``loss``. Their texts, by position, are the conversation.
+    Segments are structs of ``text`` and ``loss``. Their texts, by position, are the conversation,
+    which ends with the turn that ``is_last``.
     """
     role, state = F.col("role"), F.col("state")
     may_begin = template.by_role(role, lambda known: known.may_begin, False)
@@ -103,9 +104,8 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) ->
         segment(closing, lambda known: known.loss_on_closing),
     )
     in_order = F.when(state.isNull(), may_begin).otherwise(may_follow)
-    return _with_states(turns).select(
-        "conv_id", "position", "role", in_order.alias("in_order"), segments.alias("segments")
-    )
+    formatted = _with_states(turns).withColumns({"in_order": in_order, "segments": segments})
+    return formatted.select("conv_id", "position", "is_last", "role", "in_order", "segments")
 
 
 def verdicts(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
@@ -152,11 +152,13 @@ def _with_states(turns: DataFrame) -> DataFrame:
         "slice",
         (F.sum("size").over(in_sequence) - F.col("size")).alias("turns_before"),
         F.lag("last_role").over(in_sequence).alias("entry_state"),
+        F.isnull(F.lead("size").over(in_sequence)).alias("is_last_slice"),
     )
     in_slice = Window.partitionBy("slice").orderBy(F.asc_nulls_last("turn"), "role", "text")
     return rows.join(handed_on, "slice").select(
         "slice.conv_id",
         (F.col("turns_before") + F.row_number().over(in_slice) - 1).alias("position"),
+        (F.col("is_last_slice") & F.isnull(F.lead("role").over(in_slice))).alias("is_last"),
         F.coalesce(F.lag("role").over(in_slice), "entry_state").alias("state"),
         "role",
         "text",

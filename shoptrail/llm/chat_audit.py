@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shoptrail.llm.chat import INSTRUCTION_TEMPLATE, Template, read_turn
 
 _DIGESTS = (
-    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+    "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary,"
     " formatted_chars long, in_order boolean"
 )
 _ROWS_PER_BATCH = 10_000
@@ -26,40 +26,71 @@ def audit(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> Da
     ``turns_sha256`` covers role, line feed, text, line feed of every turn as parsed from the
     formatted text; ``loss_sha256`` covers the unescaped text under the loss. A digest is sequential
     by nature, so a conversation's turns stream through it in order and are never held together.
+
+    A conversation that lies whole and in order within one batch is digested where it was formatted.
+    Only the turns of the others are shuffled again.
     """
     rendered = F.concat_ws("", "segments.text")
     trained = F.concat_ws("", F.filter("segments", lambda segment: segment["loss"])["text"])
     turn = read_turn(rendered, template)
-    turns = formatted.select(
-        "conv_id",
+    read_back = F.struct(
         "position",
+        "is_last",
         F.concat_ws("\n", turn["role"], turn["text"], F.lit("")).cast("binary").alias("parsed"),
         template.unescaped(trained).alias("trained"),
         F.length(rendered).alias("length"),
         "in_order",
     )
-    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
+    turns = formatted.select("conv_id", read_back.alias("turn"))
+    key, digests = turns.schema["conv_id"], StructField("digests", StructType.fromDDL(_DIGESTS))
+    finished = StructType([key, digests])
+    mixed = StructType([key, digests, turns.schema["turn"]]).toNullable()
+    finished_layout, mixed_layout = to_arrow_schema(finished), to_arrow_schema(mixed)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(_combined(batch.to_pylist())), mixed_layout)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        totals = ((key, *_digests(group)) for key, group in groupby(rows, itemgetter("conv_id")))
+        totals = (_digested(*run) for run in groupby(rows, itemgetter("conv_id")))
         for chunk in batched(totals, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+            yield pa.RecordBatch.from_pylist(list(chunk), finished_layout)
+
+    combined = turns.mapInArrow(combine, mixed)
+    ordered = combined.repartition("conv_id").sortWithinPartitions("conv_id", "turn.position")
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return ordered.mapInArrow(finish, finished).select("conv_id", "digests.*").withColumns(in_hex)
+
 
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInArrow(digest, schema)
+def _combined(rows: list[dict]) -> Iterator[dict]:
+    """The rows, with each run that is a whole conversation replaced by its digests."""
+    for conv_id, run in groupby(rows, itemgetter("conv_id")):
+        run = list(run)
+        is_gapless = all(row["turn"]["position"] == place for place, row in enumerate(run))
+        yield from [_digested(conv_id, run)] if is_gapless and run[-1]["turn"]["is_last"] else run
 
 
-def _digests(turns: Iterable[dict]) -> tuple:
+def _digested(conv_id: object, rows: Iterable[dict]) -> dict:
+    """A conversation's row of digests, from its turns in order or from that row itself."""
     parsed, trained = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     in_order = True
-    for turn in turns:
+    for row in rows:
+        if (turn := row["turn"]) is None:
+            return row
         parsed.update(turn["parsed"])
         trained.update(turn["trained"].encode())
         n_turns += 1
         loss_chars += len(turn["trained"])
         formatted_chars += turn["length"]
         in_order &= turn["in_order"]
-    return n_turns, parsed.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars, in_order
+    digests = {
+        "n_turns": n_turns,
+        "turns_sha256": parsed.digest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": trained.digest(),
+        "formatted_chars": formatted_chars,
+        "in_order": in_order,
+    }
+    return {"conv_id": conv_id, "digests": digests}

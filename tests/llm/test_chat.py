@@ -6,9 +6,11 @@ from collections import defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm import chat
 from shoptrail.llm.chat_audit import audit
+from shoptrail.session import session_settings
 from tests.llm.support import ODD_TEXTS, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -87,6 +89,19 @@ def test_stored_conversations_and_none_read_back(spark, medium_tables):
     assert_reads_back(spark, [])
 
 
+@pytest.mark.parametrize("order", ["conv_id, position", "conv_id, -position", "position"])
+def test_the_audit_needs_no_order_of_rows_or_size_of_batches(spark, monkeypatch, order):
+    monkeypatch.setattr(chat, "TURNS_PER_SLICE", 4)
+    rows = [(n, turn, "assistant", f"{n} {turn}") for n in range(1, 12) for turn in range(n)]
+    formatted = chat.format_turns(frame(spark, rows, TURNS))
+    last_turns = formatted.where("is_last").select("conv_id", "position")
+    assert_same_rows(last_turns, [(n, n - 1) for n in range(1, 12)])
+    arranged = formatted.coalesce(1).sortWithinPartitions(*map(F.expr, order.split(",")))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        result = audit(arranged).drop("formatted_chars", "in_order")
+        assert_same_rows(result, list(expected_audit(rows)))
+
+
 def test_an_ambiguous_template_is_refused():
     with pytest.raises(ValueError):
         chat.Template([chat.Role("a", "<<", ">>", []), chat.Role("b", "<<b", ">>", [])])
