@@ -50,15 +50,25 @@ def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     integers = _integers(schema)
     bad = (F.when(F.col(f"_has_{name}") & F.isnull(name), name) for name in integers)
-    # The one-row generator keeps Spark from splitting the line again in every later filter.
-    return (
-        lines.withColumn("fields", F.explode(F.array(csv_fields.split_fields("line"))))
+    texts = (
+        _computed_once(lines, {"fields": csv_fields.split_fields("line")})
         .withColumns({name: F.get("fields", name) for name in schema.names})
         .withColumns({name: csv_fields.field_text(name) for name in schema.names})
-        .withColumns({f"_has_{name}": F.isnotnull(name) for name in integers})
-        .withColumns({name: csv_fields.to_integer(name) for name in integers})
-        .withColumn("bad_integers", F.concat_ws(",", *bad))
     )
+    values = {name: F.col(name) for name in schema.names}
+    for name in integers:
+        values |= {name: csv_fields.to_integer(name), f"_has_{name}": F.isnotnull(name)}
+    return _computed_once(texts, values).withColumn("bad_integers", F.concat_ws(",", *bad))
+
+
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns through a one-row generator.
+
+    Spark would otherwise copy their expressions into every later filter, once for each mention.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*others, F.inline(F.array(values)))
 
 
 def count_damage(parsed: DataFrame, file_key: Sequence[str]) -> DataFrame:
