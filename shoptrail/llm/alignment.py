@@ -33,6 +33,14 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return best
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: as if every word that the passage has were in place."""
+    ordered = np.sort(passage)
+    is_present = ordered.searchsorted(item, "right") > ordered.searchsorted(item)
+    totals = np.append(0, np.where(is_present, MATCH, max(MISMATCH, GAP)).cumsum())
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def passage_start(item: np.ndarray, passage: np.ndarray, found: Alignment) -> int:
     """Where the alignment begins in the passage, found by aligning backwards from its end."""
     backwards = align(item[: found.item_end][::-1], passage[: found.passage_end][::-1])

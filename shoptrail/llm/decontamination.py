@@ -1,9 +1,10 @@
 """Finding benchmark items in training text, also where they were edited or reworded.
 
 Every position of an item gets a seed: the shortest n-gram from there that is rare, judged by how
-often its words occur in the whole corpus and by how many items share it. The corpus's n-grams are
-joined to the seeds, and the passage around each hit is scored against the item by Smith-Waterman
-alignment. Only a bounded filter is broadcast, so the benchmark may have any size.
+often its words occur in the whole corpus, or else the longest. The corpus's n-grams are joined to
+the seeds, and the passage around each hit is scored against the item by Smith-Waterman alignment.
+Any number of items may share a seed or be suspected in one document: they are taken in blocks.
+Only a bounded filter is broadcast, so the benchmark may have any size.
 
 Words are runs of letters and digits, without case. A null or empty text matches nothing, and
 neither does an item of fewer words than the longest seed, which prose would contain by chance. Rows
@@ -27,9 +28,12 @@ from shoptrail.llm.batches import bounded
 from shoptrail.llm.bloom import BloomFilter
 from shoptrail.llm.documents import KEY, keyed, stored
 from shoptrail.llm.words import Words
-from shoptrail.operators.skew import skew_join
+from shoptrail.operators.skew import every_shard, shard_of, skew_join
+from shoptrail.session import shuffle_partitions
 from shoptrail.sources.scratch import working_folder
 
+# Sizes the units of work; no result depends on it.
+ITEMS_PER_BLOCK = 64
 _SCORED = (
     "id long, variant int, doc_id long, item long, score int, similarity double, start int, end int"
 )
@@ -39,15 +43,14 @@ _SCORED = (
 class Criteria:
     """What makes a seed rare and an alignment a copy.
 
-    A seed is rare if independent words would form it with at most ``max_chance`` and at most
-    ``max_items`` different items have it. A passage is a copy if it reaches ``min_similarity`` of
-    an item's perfect score, or the score of ``ample_words`` matching words. An item of up to
-    ``few_words`` words must appear whole, and a longer one must score at least as many.
+    A seed is rare if independent words would form it with at most ``max_chance``. A passage is a
+    copy if it reaches ``min_similarity`` of an item's perfect score, or the score of
+    ``ample_words`` matching words. An item of up to ``few_words`` words must appear whole, and a
+    longer one must score at least as many.
     """
 
     seed_lengths: tuple[int, ...] = (2, 3, 5)
     max_chance: float = 1e-7
-    max_items: int = 16
     min_similarity: float = 0.5
     ample_words: int = 13
     few_words: int = 8
@@ -109,15 +112,40 @@ def _item_table(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
 def _copies(docs: DataFrame, items: DataFrame, criteria: Criteria, folder: str) -> DataFrame:
     texts = keyed(docs).drop("record")
     items = stored(items.drop("item_id").dropDuplicates(["item"]), folder)
-    seeds = stored(_seeds(_with_word_chances(items, texts, folder), criteria, folder), folder)
+    seeds = stored(_seeds(_with_word_chances(items, texts, folder), criteria), folder)
     hits = stored(_hits(texts, BloomFilter(seeds.select("gram")), criteria), folder)
-    seeded = skew_join(hits, seeds, ["gram"]).groupBy(*KEY, "item")
-    pairs = seeded.agg(F.collect_set(F.expr("place - item_place")).alias("diagonals"))
-    pairs = skew_join(stored(pairs, folder), items.select("item", "words"), ["item"])
-    suspects = pairs.groupBy(*KEY).agg(
+    pairs = stored(_pairs(hits, seeds, folder), folder)
+    pairs = skew_join(pairs, items.select("item", "words"), ["item"])
+    suspects = pairs.groupBy(*KEY, "block").agg(
         F.collect_list(F.struct("item", "words", "diagonals")).alias("suspected")
     )
-    return _aligned(texts.join(stored(suspects, folder), KEY), criteria).distinct()
+    return _aligned(_with_texts(stored(suspects, folder), texts), criteria).distinct()
+
+
+def _pairs(hits: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
+    """Each document's seeded items, with their ``diagonals`` and numbered by ``block``.
+
+    A seed's items are dealt over shards that each get its hits, so no join key has many of them.
+    """
+    shards = F.ceil(F.count("*") / ITEMS_PER_BLOCK).alias("shards")
+    sizes = stored(seeds.groupBy("gram").agg(shards), folder)
+    shard = shard_of(["item", "item_place"], F.col("shards"))
+    dealt = stored(skew_join(seeds, sizes, ["gram"]).withColumn("shard", shard), folder)
+    copied = skew_join(hits, sizes, ["gram"]).withColumn("shard", every_shard(F.col("shards")))
+    seeded = skew_join(copied.drop("shards"), dealt.drop("shards"), ["gram", "shard"])
+    diagonals = F.collect_set(F.expr("place - item_place")).alias("diagonals")
+    number = F.row_number().over(Window.partitionBy(*KEY).orderBy("item")) - 1
+    pairs = seeded.groupBy(*KEY, "item").agg(diagonals)
+    return pairs.withColumn("block", F.floor(number / ITEMS_PER_BLOCK))
+
+
+def _with_texts(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each block with its document. Those after a document's first are spread over all tasks."""
+    first, further = texts.join(suspects.where("block = 0"), KEY), suspects.where("block > 0")
+    if further.isEmpty():
+        return first
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    return first.unionByName(texts.join(further, KEY).repartition(n_tasks, *KEY, "block"))
 
 
 def _with_word_chances(items: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
@@ -142,8 +170,8 @@ def _with_word_chances(items: DataFrame, texts: DataFrame, folder: str) -> DataF
     return items.join(counted.groupBy("item").agg(in_order.alias("log_chances")), "item")
 
 
-def _seeds(items: DataFrame, criteria: Criteria, folder: str) -> DataFrame:
-    """``gram``, ``item`` and ``item_place``. An item with no rare n-gram gets its least shared."""
+def _seeds(items: DataFrame, criteria: Criteria) -> DataFrame:
+    """Per ``item`` and ``item_place``, the shortest rare ``gram``, or else the longest."""
 
     def described(length: int) -> Column:
         def describe(gram: Column, place: Column) -> Column:
@@ -153,20 +181,15 @@ def _seeds(items: DataFrame, criteria: Criteria, folder: str) -> DataFrame:
                 gram.alias("gram"),
                 place.alias("item_place"),
                 F.lit(length).alias("length"),
-                (chance <= log(criteria.max_chance)).alias("is_unlikely"),
+                (chance <= log(criteria.max_chance)).alias("is_rare"),
             )
 
         return F.transform(f"grams_{length}", describe)
 
     every_length = F.concat(*map(described, criteria.seed_lengths))
-    grams = stored(items.select("item", F.inline(every_length)), folder)
-    sharing = grams.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
-    is_rare = F.col("is_unlikely") & (F.col("n_items") <= criteria.max_items)
+    grams = items.select("item", F.inline(every_length))
     is_longest = F.col("length") == max(criteria.seed_lengths)
-    tier = F.when(is_rare, 0).when(is_longest, F.col("n_items"))
-    graded = skew_join(grams, sharing, ["gram"])
-    graded = graded.withColumn("is_best", tier == F.min(tier).over(Window.partitionBy("item")))
-    by_place = graded.where("is_best").groupBy("item", "item_place")
+    by_place = grams.where(F.col("is_rare") | is_longest).groupBy("item", "item_place")
     return by_place.agg(F.min_by("gram", "length").alias("gram"))
 
 
@@ -217,13 +240,16 @@ def _best_copy(
     reach = len(item) * alignment.MATCH // -alignment.GAP
     diagonals = np.sort(diagonals)
     apart = np.flatnonzero(np.diff(diagonals) > len(item) + 2 * reach) + 1
-    passages = []
+    least_score, passages = criteria.least_score(len(item)), []
     for near in np.split(diagonals, apart):
         offset = max(near[0] - reach, 0)
         passage = text[offset : near[-1] + len(item) + reach]
-        passages.append((alignment.align(item, passage), offset, passage))
+        if alignment.score_bound(item, passage) >= least_score:
+            passages.append((alignment.align(item, passage), offset, passage))
+    if not passages:
+        return None
     found, offset, passage = max(passages, key=lambda scored: scored[0].score)
-    if found.score < criteria.least_score(len(item)):
+    if found.score < least_score:
         return None
     return {
         "score": found.score,

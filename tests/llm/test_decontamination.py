@@ -45,6 +45,12 @@ def test_alignment_matches_the_plain_table(item, passage):
     assert found.score == plain_score(item, passage) == plain_score(item, span)
 
 
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    bound = alignment.score_bound(np.array(item, int), np.array(passage, int))
+    assert bound >= plain_score(item, passage)
+
+
 def test_edited_copies_score_as_if_all_pairs_were_aligned(spark, monkeypatch, large_scale_plans):
     monkeypatch.setattr(bloom, "MAX_BITS", 256)
     rng = random.Random(9)
@@ -63,6 +69,27 @@ def test_edited_copies_score_as_if_all_pairs_were_aligned(spark, monkeypatch, la
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+def test_items_that_share_a_passage_score_as_if_all_pairs_were_aligned(spark, large_scale_plans):
+    rng = random.Random(4)
+    reading, before, after = prose(rng, 60), prose(rng, 12), prose(rng, 12)
+    common = prose(rng, 16, vocabulary=3)
+    items = [reading + prose(rng, 6) for _ in range(17)]
+    items += [[*before, str(number), *after] for number in range(30)]
+    items += [common + prose(rng, 10) for _ in range(2)]
+    quotes = [reading, edited(rng, reading, 9), items[0], [*before, "99", *after], common]
+    texts = [prose(rng, 30) + quote + prose(rng, 30) for quote in [*quotes, reading[:6]]]
+    texts += [prose(rng, 150) for _ in range(20)] + [[word] * 300 for word in sorted(set(common))]
+    pairs = product(enumerate(texts), enumerate(items))
+    scores = [(d, i, plain_score(item, text)) for (d, text), (i, item) in pairs]
+    expected = [row for row in scores if row[2] >= DEFAULT_CRITERIA.least_score(len(items[row[1]]))]
+    assert len(expected) == 3 * 17 + 30 + 2
+    docs = documents(spark, list(map(" ".join, texts)))
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    assert_same_rows(find_copies(docs, benchmark).select("doc_id", "item_id", "score"), expected)
+    clean = [(d,) for d in range(len(quotes), len(texts))]
+    assert_same_rows(drop_contaminated(docs, benchmark).select("doc_id"), clean)
+
+
 def test_mass_leaks_layout_and_odd_rows(spark):
     item = "Which planet has the longest day, Venus or Mars?"
     benchmark = frame(spark, [(1, item), (1, item), (None, item), (2, None), (3, "one")], ITEMS)

@@ -11,6 +11,7 @@ TINY_LIMITS = {
     "operators.matching.MAX_BROADCAST_BYTES": 1_000,
     "operators.matching.CANDIDATES_PER_TASK": 4,
     "operators.matching.QUERIES_PER_TASK": 10,
+    "llm.decontamination.ITEMS_PER_BLOCK": 4,
     "models.basket_rules.ENTRIES_PER_TASK": 4,
     "models.neighbours.MIN_CRAWLER_ITEMS": 4,
     "models.neighbours.MAX_CRAWLERS": 3,
