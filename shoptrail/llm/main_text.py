@@ -3,7 +3,9 @@
 The markup is stripped to lines, with blank ones wherever the layout changes. Text lengths are
 summed over a sliding window of lines. The main text lies between a surge, where that sum climbs
 near the page's peak, and the next dive, where it falls to nothing. Links weigh nothing, and a
-heading that announces reader comments ends the search, however long they are.
+heading that announces reader comments ends the search, however long they are. Prose under a title
+counts as a surge too. ``<article>`` and ``<main>`` only settle between regions that surge, and an
+article that surges is kept to its end.
 
 A null page, an empty one and one of only furniture give the empty text; broken markup is read as
 far as it goes, and long pages whole. Pages are independent, so repeated rows get equal results.
@@ -32,6 +34,8 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+Stretch = tuple[int, list[Line]]
+
 
 def extract(
     pages: DataFrame, window: int = WINDOW_LINES, surge: float = SURGE_SHARE, html: str = "html"
@@ -52,12 +56,12 @@ def extract(
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: float = SURGE_SHARE) -> str:
     """One page's main text."""
-    stretches = list(_stretches(_contenders(_before_comments(text_lines(html))), window))
+    stretches = list(_stretches(_before_comments(text_lines(html)), window))
     if not stretches:
         return ""
-    threshold = surge * max(peak for peak, _ in stretches)
-    surging = [number for number, (peak, _) in enumerate(stretches) if peak >= threshold]
-    regions = {stretches[number][1][0].region for number in surging}
+    surges = _surges(stretches, surge)
+    regions = _main_regions(stretches, set(surges.values()))
+    surging = [number for number, region in surges.items() if region in regions]
 
     kept = []
     for number, (peak, lines) in enumerate(stretches):
@@ -82,18 +86,51 @@ def _before_comments(lines: list[Line]) -> list[Line]:
     return lines
 
 
-def _contenders(lines: list[Line]) -> list[Line]:
-    """The lines that the page marks as its content, unless they look like teasers; or else all."""
-    marked = [line for line in lines if line.emphasis == IN_ARTICLE]
-    if titled := {line.region for line in marked if line.is_title}:
-        return [line for line in marked if line.region in titled]
-    if len({line.region for line in marked if not line.is_link}) == 1:
-        return marked
-    has_main = any(line.emphasis == IN_MAIN and not line.is_link for line in lines)
-    return [line for line in lines if line.emphasis or not has_main]
+def _surges(stretches: list[Stretch], surge: float) -> dict[int, int]:
+    """The region of each stretch that surges, by the stretch's number.
 
+    The highest prose of a region with a title always does, so a longer comment cannot drown it.
+    """
+    threshold = surge * max(peak for peak, _ in stretches)
+    titled = {line.region: 0 for _, lines in stretches for line in lines if line.is_title}
+    for peak, lines in stretches:
+        if lines[0].region in titled and peak >= PARAGRAPH_CHARS:
+            titled[lines[0].region] = max(titled[lines[0].region], peak)
+    return {
+        number: lines[0].region
+        for number, (peak, lines) in enumerate(stretches)
+        if peak >= threshold or peak == titled.get(lines[0].region)
+    }
 
-def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:
+
+def _main_regions(stretches: list[Stretch], surging: set[int]) -> set[int]:
+    """The surging regions, less those without a title that the markup sets apart from a story.
+
+    A story has a title and, unlike a teaser or a lead-in, several paragraphs or the most text.
+    """
+    sizes: dict[int, list[int]] = {}
+    emphasis, titled = {}, set()
+    for line in (line for _, lines in stretches for line in lines):
+        if line.region in surging and not line.is_link:
+            sizes.setdefault(line.region, []).append(len(line.text))
+            emphasis[line.region] = line.emphasis
+            if line.is_title:
+                titled.add(line.region)
+    longest = max(sizes, key=lambda region: sum(sizes[region]))
+    stories = [
+        region
+        for region in titled
+        if region == longest or sum(size >= PARAGRAPH_CHARS for size in sizes[region]) > 1
+    ]
+    if stories:
+        least = min(emphasis[region] for region in stories)
+        return titled | {region for region in surging if least <= emphasis[region] < IN_ARTICLE}
+    if emphasis[longest] == IN_MAIN:
+        return titled | {region for region in surging if emphasis[region]}
+    return surging
+
+
+def _stretches(lines: list[Line], window: int) -> Iterator[Stretch]:
     """The lines from each rise of the window sums to the next dive, with their highest sum."""
     blanks = [None] * window
     spaced: list[Line | None] = list(blanks)

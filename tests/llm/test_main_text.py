@@ -29,6 +29,10 @@ LAYOUTS = {
     "teasers": f"<main><article>{BODY}</article><article><p>Next: drought</p></article></main>",
     "unnamed replies": f"<article>{BODY}</article><div><article>{CHATTER}</article></div>",
     "only teasers marked": f"<div>{BODY}</div>" + "<article><p>Next: drought</p></article>" * 2,
+    "one teaser": f"<div>{BODY}</div><article><p>Next: drought</p></article>",
+    "one titled teaser": f"<div>{BODY}</div><article><h1>Drought</h1><p>Read on</p></article>",
+    "one unnamed reply": f"<div>{BODY}</div><article>{CHATTER}</article>",
+    "only a notice marked": f"<main><p>Welcome</p></main><div>{BODY}</div>",
     "flat": f"<p>Welcome</p>{LINKS}{BODY}{LINKS}<div>All rights reserved</div>",
     "wrapped paragraphs": f"<div>Log in</div><div><h1>Flood</h1><div><div id=p1><p>{FIRST}</div>"
     f"<div id=p2><p>No.</div>{{}}<div id=p3><p>{LAST}</div><div>End.</div></div></div>Imprint",
@@ -44,6 +48,17 @@ def test_only_the_article_remains(layout):
         assert main_text(LAYOUTS[layout].format(interruption)) == ARTICLE
 
 
+def test_the_surge_decides_on_a_page_with_an_article_element():
+    page = f"<div><p>{FIRST}<p>{LAST}</div><article><p>{LAST}</article>"
+    assert main_text(page) == f"{FIRST} {LAST}"
+    assert main_text(page, surge=0.25) == f"{FIRST} {LAST} {LAST}"
+
+
+def test_a_lead_in_does_not_displace_the_article():
+    page = f"<div><h1>Flood</h1><p>{LAST}</div><article><p>{FIRST}<p>{LAST}</article>"
+    assert main_text(page) == f"Flood {LAST} {FIRST} {LAST}"
+
+
 @pytest.mark.parametrize("heading", ["Comments", "<b>12</b> replies", "Kommentare (3)"])
 def test_a_heading_ends_the_article_before_unnamed_comments(heading):
     body, comments = BODY.format(""), f"<h3>{heading}</h3>{CHATTER * 3}"
