@@ -10,10 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.blocks import run_starts, to_arrays, to_matrix
+from shoptrail.functions.blocks import random_vectors, run_starts, to_arrays, to_matrix
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators.activity import PAIR
 from shoptrail.operators.matching import best_matches
@@ -32,7 +33,9 @@ MAX_CRAWLERS = 512
 PRODUCTS_PER_TILE = 4_000_000
 MAX_TASKS = 100_000
 _PAIRS_PER_STEP = 4_096
+_PRODUCTS_PER_STEP = 32_768
 _COUNTS = table(itemid=LONG, neighbour_id=LONG, from_baskets=LONG, from_crawlers=LONG)
+_PARCELS = "task int, counts binary"
 
 
 def coview_neighbours(matrix: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -100,16 +103,24 @@ class CoviewTiles:
         return paired.select(_tile(), "itemid", "profile")
 
     def best_counts(self, k: int) -> DataFrame:
-        """Per tile, each item's best ``k`` complete counts, and all that are yet to be summed."""
+        """Each item's best ``k`` counts; for an item of several slices, that many per task.
+
+        An item has a list in every tile of its slice. These travel packed and are merged at once.
+        """
         width, n_tiles = len(self.crawlers), self._n_slices * (self._n_slices + 1) // 2
         n_tasks = min(n_tiles, MAX_TASKS)
         cells, profiles = (
             sent.repartitionById(n_tasks, "tile").groupBy("tile")
             for sent in (self.sent_cells(), self.sent_profiles())
         )
-        return cells.cogroup(profiles).applyInArrow(
-            lambda cells, profiles: _count_tile(cells, profiles, width, k), _COUNTS
-        )
+
+        def count(cells: pa.Table, profiles: pa.Table) -> pa.Table:
+            hot = cells["itemid"].filter(cells["is_shard"]).unique().to_numpy()
+            return _parcels(_count_tile(cells, profiles, width, k), hot, n_tasks)
+
+        parcels = cells.cogroup(profiles).applyInArrow(count, _PARCELS)
+        by_task = parcels.repartitionById(n_tasks, "task").groupBy("task")
+        return by_task.applyInArrow(lambda received: _merged(received, k), _COUNTS)
 
     def _sliced(self, rows: DataFrame, shard: Column) -> DataFrame:
         sharded = rows.join(F.broadcast(self._hot), "itemid", "left").fillna(1, ["shards"])
@@ -138,46 +149,90 @@ def _profiles(cells: DataFrame, crawlers: list[int]) -> DataFrame:
     return listed.mapInArrow(spread, "itemid long, profile array<long>")
 
 
-def _count_tile(cells: pa.Table, profiles: pa.Table, width: int, k: int) -> pa.Table:
-    cells = cells.sort_by([("visitorid", "ascending"), ("side", "ascending")])
-    column = {name: cells[name].to_numpy() for name in cells.column_names}
-    ids, first, item_no = np.unique(column["itemid"], return_index=True, return_inverse=True)
-    basket = 3 * np.unique(column["visitorid"], return_inverse=True)[1]
-    halves = basket + column["side"], basket - column["side"]
-    rows, cols, sums = _cross_sums(*halves, item_no, column["views"])
-
+def _count_tile(cells: pa.Table, profiles: pa.Table, width: int, k: int) -> Iterator[np.ndarray]:
+    """Rows of ``_COUNTS``, for some of the tile's items at a time."""
+    ids = np.sort(cells["itemid"].unique())
+    item_no = pc.index_in(cells["itemid"], pa.array(ids)).to_numpy()
+    is_shard = np.zeros(len(ids), bool)
+    is_shard[item_no] = cells["is_shard"].to_numpy()
     profiles = profiles.filter(np.isin(profiles["itemid"], ids))
-    dense, shares = np.zeros((len(ids), width), np.int64), np.zeros_like(sums)
+    dense = np.zeros((len(ids), width), np.int64)
     dense[np.searchsorted(ids, profiles["itemid"])] = to_matrix(profiles["profile"], width)
-    for start in range(0, len(rows), _PAIRS_PER_STEP):
-        step = slice(start, start + _PAIRS_PER_STEP)
-        shares[step] = np.einsum("pw,pw->p", dense[rows[step]], dense[cols[step]])
 
-    is_shard = column["is_shard"][first]
-    is_partial = is_shard[rows] | is_shard[cols]
-    # The sort is stable and each row's columns ascend by id, which breaks the ties.
-    best_first = np.lexsort((-(sums + shares), rows))
-    place = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(ids)))[rows]
-    kept = best_first[(place < k) | is_partial[best_first]]
-    return pa.table([ids[rows[kept]], ids[cols[kept]], sums[kept], shares[kept]], _COUNTS.names)
+    for rows, cols, sums in _cross_sums(cells, item_no):
+        shares = np.zeros_like(sums)
+        for start in range(0, len(rows), _PAIRS_PER_STEP):
+            step = slice(start, start + _PAIRS_PER_STEP)
+            shares[step] = np.einsum("pw,pw->p", dense[rows[step]], dense[cols[step]])
+        kept = _among_best(rows, sums + shares, k) | is_shard[rows] | is_shard[cols]
+        yield np.column_stack([ids[rows[kept]], ids[cols[kept]], sums[kept], shares[kept]])
 
 
-def _cross_sums(
-    half: np.ndarray, other_half: np.ndarray, item_no: np.ndarray, views: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of a tile of MᵀM off its diagonal, in order.
+def _cross_sums(cells: pa.Table, item_no: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, columns and values of a tile of MᵀM off its diagonal, some whole rows at a time.
 
     Each entry pairs with the other half of its basket, which in a diagonal tile is its own half.
     """
-    starts, ends = (np.searchsorted(half, other_half, side) for side in ("left", "right"))
-    left = np.repeat(np.arange(len(half)), ends - starts)
-    right = np.arange(len(left)) + np.repeat(ends - np.cumsum(ends - starts), ends - starts)
-    left, right = left[left != right], right[left != right]
-    cells = item_no[left] * len(item_no) + item_no[right]
-    order = np.argsort(cells)
-    runs = run_starts(cells[order])
-    sums = np.add.reduceat((views[left] * views[right])[order], runs)
-    return *np.divmod(cells[order[runs]], len(item_no)), sums
+    if not cells:
+        return
+    views, side = cells["views"].to_numpy(), cells["side"].to_numpy()
+    middle = 3 * pc.index_in(cells["visitorid"], cells["visitorid"].unique()).to_numpy() + 1
+    sizes = np.bincount(middle + side, minlength=middle.max() + 2)
+    ends, by_half, by_item = np.cumsum(sizes), np.argsort(middle + side), np.argsort(item_no)
+    firsts = run_starts(item_no[by_item])
+    steps = np.cumsum(sizes[middle - side][by_item])[firsts] // _PRODUCTS_PER_STEP
+    for entries in np.split(by_item, firsts[run_starts(steps)[1:]]):
+        other = middle[entries] - side[entries]
+        counts = sizes[other]
+        left = np.repeat(entries, counts)
+        right = by_half[np.arange(len(left)) + np.repeat(ends[other] - np.cumsum(counts), counts)]
+        left, right = left[left != right], right[left != right]
+        rows, cols = item_no[left], item_no[right]
+        pairs, sums = _sums_by_pair(rows, cols, views[left] * views[right])
+        yield rows[pairs], cols[pairs], sums
+
+
+def _sums_by_pair(
+    rows: np.ndarray, cols: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct pair of small numbers, in their order, and its values' sum."""
+    pairs = rows.astype(np.int64) << 32 | cols
+    order = np.argsort(pairs)
+    runs = run_starts(pairs[order])
+    return order[runs], np.add.reduceat(values[order], runs)
+
+
+def _among_best(rows: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
+    """Whether each count is among its row's ``k`` highest. Rows ascend; ties go to the earlier."""
+    starts = run_starts(rows)
+    place = np.arange(len(rows)) - np.repeat(starts, np.diff(starts, append=len(rows)))
+    chosen = np.zeros(len(rows), bool)
+    chosen[np.lexsort((-counts, rows))] = place < k
+    return chosen
+
+
+def _parcels(steps: Iterator[np.ndarray], hot: np.ndarray, n_tasks: int) -> pa.Table:
+    """A tile's counts dealt to tasks by their item, or by their neighbour if the item is hot."""
+    counts = np.vstack([np.empty((0, len(_COUNTS)), np.int64), *steps])
+    keys = np.where(np.isin(counts[:, 0], hot), counts[:, 1], counts[:, 0])
+    tasks = np.int32((random_vectors(keys, 1)[:, 0] + 0.5) * n_tasks) % n_tasks
+    order = np.argsort(tasks, kind="stable")
+    starts = run_starts(tasks[order])
+    contents = (counts[rows].T.tobytes() for rows in np.split(order, starts)[1:])
+    return pa.table({"task": tasks[order[starts]], "counts": pa.array(contents, pa.binary())})
+
+
+def _merged(parcels: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` counts of each item, once the shares of its hot pairs are summed."""
+    parts = (np.frombuffer(parcel.as_buffer(), np.int64) for parcel in parcels["counts"])
+    items, others, sums, shares = np.hstack([part.reshape(len(_COUNTS), -1) for part in parts])
+    rows, cols = (
+        pc.index_in(ids, pc.unique(ids).sort()).to_numpy() for ids in map(pa.array, (items, others))
+    )
+    pairs, sums = _sums_by_pair(rows, cols, sums)
+    best = _among_best(rows[pairs], sums + shares[pairs], k)
+    kept = pairs[best]
+    return pa.table([items[kept], others[kept], sums[best], shares[kept]], _COUNTS.names)
 
 
 def _favoured_by_crawlers(profiles: DataFrame, width: int, k: int) -> DataFrame:

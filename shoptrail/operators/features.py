@@ -11,6 +11,7 @@ from shoptrail.functions.events import FUNNEL, funnel_counts, funnel_sums
 from shoptrail.functions.numbers import per_view_rate
 from shoptrail.operators.activity import pair_activity
 from shoptrail.operators.cleaning import distinct_events
+from shoptrail.operators.skew import aggregate_in_shares
 
 VISITOR_FUNNEL = ("total_views", "total_carts", "total_transactions")
 ITEM_FUNNEL = ("total_views", "total_carts", "total_purchases")
@@ -57,7 +58,11 @@ def visitor_features(activity: DataFrame, min_rows: int = 1) -> DataFrame:
 
 def visitor_features_from_clicks(clicks: DataFrame) -> DataFrame:
     """The same for the cleaned events of raw clicks; here the visitor filter needs no join."""
-    return visitor_features(pair_activity(distinct_events(clicks)), min_rows=2)
+
+    def features_of(share: DataFrame) -> DataFrame:
+        return visitor_features(pair_activity(distinct_events(share)), min_rows=2)
+
+    return aggregate_in_shares(clicks, "visitorid", features_of)
 
 
 def item_demand(activity: DataFrame) -> DataFrame:

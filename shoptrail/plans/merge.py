@@ -97,7 +97,9 @@ class MergedVisitorFeatures(MergedTable):
         met = fresh.select(PAIR).dropna().distinct()
         self._pairs.upsert(met.join(self._pairs.lookup(met, number), PAIR, "left_anti"), number)
         new_items = self._pairs.upserted(number).withColumn("unique_items_viewed", F.lit(1))
-        added = features.visitor_features(pair_activity(fresh)).drop("unique_items_viewed")
+        # The pairs count the items. Without those, a visitor's events combine before one shuffle.
+        activity = pair_activity(fresh.withColumn("itemid", F.lit(None).cast("long")))
+        added = features.visitor_features(activity).drop("unique_items_viewed")
         parts = self.table.lookup(fresh), added, new_items
         counts = ["total_events", *features.VISITOR_FUNNEL, "unique_items_viewed"]
         totals = (

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -33,6 +34,22 @@ def _order(row):
     return exact, repr(row)
 
 
+def shuffles_on_disk(spark):
+    """The names of the shuffle files that a local session holds."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file.name for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def peak_megabytes(action):
+    """The most that Python and NumPy hold at once during the action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

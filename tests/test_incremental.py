@@ -69,6 +69,15 @@ def test_a_delivery_opens_no_other_day_of_the_ledger(spark, tmp_path):
     assert rows_of(table.table.read().select("total_views", "unique_items_viewed")) == [(4, 2)]
 
 
+def test_a_delivery_is_totalled_without_a_shuffle_by_item(spark, tmp_path):
+    table = MergedVisitorFeatures(spark, str(tmp_path))
+    with patch.object(table.table, "upsert") as upsert:
+        table.merge(frame(spark, [(n, 1, "view", n, None) for n in range(3)], schemas.EVENTS), 1)
+    totals = upsert.call_args.args[0]
+    assert not re.search(r"hashpartitioning\(visitorid#\w+, itemid", physical_plan(totals))
+    assert rows_of(totals.select("total_views", "unique_items_viewed")) == [(3, 3)]
+
+
 def test_a_lookup_does_not_shuffle_the_stored_table(spark, tmp_path, large_scale_plans):
     table = KeyedTable(spark, str(tmp_path), ROWS, ["key"], bucket_by=["key"])
     table.upsert(frame(spark, [(key, "old") for key in range(50)], ROWS), 1)

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.functions.blocks import to_arrays, units
+from shoptrail.operators import matching
 from shoptrail.operators.block_search import MATCHES, CandidateBlock
 from shoptrail.queries import recommendations, sql_parts
-from tests.support import assert_same_rows, ratings_with_split, rows_of, run_sql
+from tests.support import assert_same_rows, peak_megabytes, ratings_with_split, rows_of, run_sql
 
 
 def lists_by_key(rows):
@@ -54,6 +55,39 @@ def test_scores_too_close_for_single_precision_are_still_told_apart():
     assert np.array_equal(found["match_id"], np.argsort(-candidates[1:] @ query[0])[:10] + 1)
 
 
+def test_indexing_a_block_takes_little_more_than_one_copy_of_it():
+    vectors = np.random.default_rng(0).normal(size=(60_000, 50))
+    offered = pa.table({"match_id": range(len(vectors)), "vector": to_arrays(vectors)})
+    assert peak_megabytes(lambda: CandidateBlock(offered, 50)) < 1.6 * vectors.nbytes / 1e6
+
+
+def best_of_a_long_tail(spark):
+    """The two best of a hundred ever shorter candidates, of which the first is excluded."""
+    candidates = spark.range(1, 101).selectExpr("id", "array(1 / id)")
+    query, excluded = (spark.range(1).selectExpr("id", second) for second in ("array(2D)", "1L"))
+    return rows_of(matching.best_matches(query, candidates, excluded, 1, 2))
+
+
+def test_workers_receive_the_candidates_indexed(spark):
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        assert best_of_a_long_tail(spark) == [(0, 1, 2, 1.0), (0, 2, 3, 2 / 3)]
+    assert isinstance(broadcast.call_args.args[0], CandidateBlock)
+
+
+def test_candidates_too_short_for_any_list_are_not_indexed(spark, large_scale_plans):
+    with patch.object(matching, "_split_by_direction", side_effect=AssertionError):
+        assert best_of_a_long_tail(spark) == [(0, 1, 2, 1.0), (0, 2, 3, 2 / 3)]
+
+
+def test_candidates_beyond_the_broadcast_count_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_CANDIDATES", 2)
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        assert best_of_a_long_tail(spark) == [(0, 1, 2, 1.0), (0, 2, 3, 2 / 3)]
+    assert len(broadcast.call_args.args[0]._ids) == 2
+
+
 def clustered_search(noise, recall):
     """The share of the true best found among equally long vectors, and of the pairs screened."""
     rng = np.random.default_rng(1)

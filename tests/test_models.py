@@ -11,8 +11,16 @@ from shoptrail import schemas
 from shoptrail.functions.times import epoch_ms
 from shoptrail.models import evaluation, propensity, weighted
 from shoptrail.queries import inputs, recommendations, training
+from shoptrail.sources.scratch import materialize
 from tests.dense_model import items_by_visitor
-from tests.support import assert_same_rows, frame, ratings_with_split, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    frame,
+    ratings_with_split,
+    rows_of,
+    run_sql,
+    shuffles_on_disk,
+)
 
 CUTOFF = datetime(2025, 6, 1)
 
@@ -67,6 +75,21 @@ def test_sharded_equations_give_each_visitor_the_least_squares_vector(spark, mon
         assert vector == pytest.approx(best)
 
 
+def test_solving_a_side_leaves_no_shuffle_files_behind(spark, monkeypatch):
+    solve, left_behind = weighted._Side.solve, []
+
+    def watched(side, partners, *settings):
+        partners = materialize(partners)
+        files = shuffles_on_disk(spark)
+        vectors = solve(side, partners, *settings)
+        left_behind.append(shuffles_on_disk(spark) - files)
+        return vectors
+
+    monkeypatch.setattr(weighted._Side, "solve", watched)
+    weighted.train_weighted(frame(spark, [(1, 1, 3), (2, 2, 1)], schemas.RATINGS), 2, iterations=1)
+    assert left_behind == [set(), set()]
+
+
 def test_the_weighted_model_recalls_more_than_popularity(spark, medium_tables):
     lists = weighted_lists(spark, medium_tables)
     held_out = items_by_visitor(ratings_with_split(medium_tables), "test")

@@ -6,7 +6,7 @@ import pytest
 
 from shoptrail.models import neighbours
 from shoptrail.sources.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, peak_megabytes
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +43,18 @@ def test_what_is_shuffled_when_the_catalog_doubles(spark, monkeypatch, kept_dens
         return tiles.sent_cells().count() + tiles.sent_profiles().count() * len(tiles.crawlers)
 
     assert numbers_sent(400) <= growth * numbers_sent(200)
+
+
+def test_a_tile_never_holds_all_its_products():
+    ones = np.ones(2_000, np.int64)
+    basket = {"visitorid": ones, "itemid": range(2_000), "views": ones}
+    cells = pa.table({**basket, "side": ones - 1, "is_shard": ones == 0})
+    profiles = pa.schema({"itemid": pa.int64(), "profile": pa.list_(pa.int64())}).empty_table()
+    steps = []
+    assert peak_megabytes(lambda: steps.extend(neighbours._count_tile(cells, profiles, 0, 1))) < 10
+    assert np.vstack(steps).tolist() == [[item, int(item == 0), 1, 0] for item in range(2_000)]
+
+
+def test_an_item_has_one_list_however_many_tiles_there_are(spark):
+    counts = neighbours.CoviewTiles(crawled(spark, 150)[1]).best_counts(3)
+    assert max(size for _, size in counts.groupBy("itemid").count().collect()) == 3

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import skew
+from shoptrail.operators.features import visitor_features_from_clicks
 from shoptrail.operators.ordering import with_position
 from shoptrail.operators.timelines import as_of_join, validity_intervals
 from shoptrail.session import session_settings
@@ -90,3 +91,20 @@ def test_positions_have_no_gaps_across_partitions(spark):
     with session_settings(spark, FIXED_PARTITIONS):
         numbered = with_position(spark.range(5_000), "position", F.desc("id"))
     assert rows_of(numbered) == [(n, 4_999 - n) for n in range(5_000)]
+
+
+@pytest.mark.parametrize("crawled", [0, 2_000])
+def test_visitor_features_take_more_tasks_for_more_clicks(spark, monkeypatch, crawled):
+    clicks = spark.range(6_000).selectExpr(
+        "id % 5000 AS timestamp",
+        f"if(id < {crawled}, -1, nullif(id % 1000, 7)) AS visitorid",
+        "'view' AS event",
+        "nullif(id % 625, 3) AS itemid",
+        "CAST(NULL AS LONG) AS transactionid",
+    )
+    in_one_piece = visitor_features_from_clicks(clicks)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SHARD", 100)
+    in_shares = visitor_features_from_clicks(clicks)
+    assert_same_rows(in_shares, in_one_piece)
+    assert largest_share(in_shares) < 0.07

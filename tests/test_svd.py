@@ -15,7 +15,7 @@ from shoptrail.queries import jobs, recommendations, training
 from shoptrail.sources.bucketed import even_keys
 from tests.dense_model import DenseModel, items_by_visitor, mean_metrics
 from tests.plan_rules import physical_plan
-from tests.support import frame, ratings_with_split, rows_of, run_ahead
+from tests.support import frame, ratings_with_split, rows_of, run_ahead, shuffles_on_disk
 
 
 def random_ratings(visitors, items):
@@ -76,6 +76,25 @@ def test_with_many_slabs_long_rows_and_restarts(spark, tmp_path, monkeypatch, na
     check_saved_model(spark, name, str(tmp_path))
 
 
+def test_many_ratings_are_factorised_in_narrow_blocks(spark, monkeypatch):
+    widths = []
+
+    def basis_of(matrix, width):
+        widths.append(width)
+        return StoredBasis(matrix, width)
+
+    monkeypatch.setattr("shoptrail.models.svd.StoredBasis", basis_of)
+    monkeypatch.setattr("shoptrail.models.svd.MANY_RATINGS", 1)
+    monkeypatch.setattr("shoptrail.models.svd.NARROW_BLOCK", 3)
+    for diagonal, tried in (([6, 5, 4, 3, 2, 1], [3]), ([2, 2, 2, 2, 2, 1], [3, 6])):
+        widths.clear()
+        ratings = [(n, n, value) for n, value in enumerate(diagonal)]
+        model = train_svd(frame(spark, ratings, schemas.RATINGS), 4)
+        sides = (dict(rows_of(side)) for side in (model.visitors, model.items))
+        assert_decomposes(DenseModel(ratings, 4), model.sigmas, *sides)
+        assert widths == tried
+
+
 def test_a_pass_shuffles_its_messages_but_neither_the_ratings_nor_the_basis(spark):
     cells = frame(spark, random_ratings(9, 9), "row long, col long, value double")
     with ExitStack() as cleanup:
@@ -85,6 +104,16 @@ def test_a_pass_shuffles_its_messages_but_neither_the_ratings_nor_the_basis(spar
         assert physical_plan(product).count("Exchange") == 1
 
 
+def test_a_pass_leaves_no_shuffle_files_behind(spark):
+    cells = frame(spark, random_ratings(9, 9), "row long, col long, value double")
+    with ExitStack() as cleanup:
+        basis = StoredBasis(SplitMatrix(cells, 81, 9, cleanup), 2)
+        files, settings = shuffles_on_disk(spark), spark.conf.getAll
+        basis.start()
+        assert shuffles_on_disk(spark) <= files
+        assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("count, n_buckets", [(1, 1), (8, 8), (21, 8), (200, 200)])
 def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
     keys = spark.range(1).select(F.explode(even_keys(spark, count, n_buckets)).alias("key"))
@@ -93,6 +122,14 @@ def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
     assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_the_factor_tables_need_one_python_worker_per_task(spark, monkeypatch):
+    def plans(model, _):
+        return physical_plan(model.visitors) + physical_plan(model.items)
+
+    monkeypatch.setattr(FactorModel, "save", plans)
+    assert "MapInArrow" not in train_svd(frame(spark, MATRICES["smallest"][0], schemas.RATINGS))
+
+
 def test_one_visitor_is_nothing_to_factorise(spark):
     with pytest.raises(ValueError, match="at least two"):
         train_svd(frame(spark, [(1, 1, 1), (1, 2, 1), (2, 1, None)], schemas.RATINGS))
