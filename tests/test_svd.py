@@ -114,6 +114,18 @@ def test_a_pass_leaves_no_shuffle_files_behind(spark):
         assert spark.conf.getAll == settings
 
 
+def test_saving_the_model_leaves_no_shuffle_files_behind(spark, monkeypatch):
+    save = FactorModel.save
+
+    def left_by_saving(model, path):
+        files = shuffles_on_disk(spark)
+        save(model, path)
+        return shuffles_on_disk(spark) - files
+
+    monkeypatch.setattr(FactorModel, "save", left_by_saving)
+    assert train_svd(frame(spark, MATRICES["smallest"][0], schemas.RATINGS)) == set()
+
+
 @pytest.mark.parametrize("count, n_buckets", [(1, 1), (8, 8), (21, 8), (200, 200)])
 def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
     keys = spark.range(1).select(F.explode(even_keys(spark, count, n_buckets)).alias("key"))
