@@ -126,6 +126,14 @@ def test_saving_the_model_leaves_no_shuffle_files_behind(spark, monkeypatch):
     assert train_svd(frame(spark, MATRICES["smallest"][0], schemas.RATINGS)) == set()
 
 
+def test_wiring_the_matrix_leaves_no_shuffle_files_behind(spark):
+    cells = frame(spark, random_ratings(9, 9), "row long, col long, value double")
+    files = shuffles_on_disk(spark)
+    with ExitStack() as cleanup:
+        SplitMatrix(cells, 81, 9, cleanup)
+        assert shuffles_on_disk(spark) <= files
+
+
 @pytest.mark.parametrize("count, n_buckets", [(1, 1), (8, 8), (21, 8), (200, 200)])
 def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
     keys = spark.range(1).select(F.explode(even_keys(spark, count, n_buckets)).alias("key"))
