@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.models.factor_model import FactorModel
 from shoptrail.models.krylov import StoredBasis
-from shoptrail.models.sparse import SplitMatrix
+from shoptrail.models.sparse import WIRING, SplitMatrix
 from shoptrail.models.svd import train_svd
 from shoptrail.queries import jobs, recommendations, training
+from shoptrail.session import session_settings
 from shoptrail.sources.bucketed import even_keys
 from tests.dense_model import DenseModel, items_by_visitor, mean_metrics
 from tests.plan_rules import physical_plan
@@ -134,6 +135,14 @@ def test_wiring_the_matrix_leaves_no_shuffle_files_behind(spark):
         assert shuffles_on_disk(spark) <= files
 
 
+def test_each_part_has_its_own_task_however_narrow_the_shuffles(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.models.sparse.MAX_COLUMNS_PER_SLAB", 5)
+    cells = spark.range(30).selectExpr("id AS row", "id AS col", "1D AS value")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}), ExitStack() as cleanup:
+        slabs = SplitMatrix(cells, 30, 30, cleanup).pieces([WIRING])
+        assert slabs.groupBy("part").count().rdd.getNumPartitions() == 6
+
+
 @pytest.mark.parametrize("count, n_buckets", [(1, 1), (8, 8), (21, 8), (200, 200)])
 def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
     keys = spark.range(1).select(F.explode(even_keys(spark, count, n_buckets)).alias("key"))
