@@ -88,6 +88,15 @@ def test_candidates_beyond_the_broadcast_count_are_still_found(spark, monkeypatc
     assert len(broadcast.call_args.args[0]._ids) == 2
 
 
+def test_more_queries_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(matching, "QUERIES_PER_TASK", 200)
+    queries, candidates = (spark.range(n).selectExpr("id", "array(1D)") for n in (3_200, 2))
+    excluded = spark.range(1).selectExpr("id", "0L")
+    found = matching.best_matches(queries, candidates, excluded, 1, 1)
+    sizes = dict(rows_of(found.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+    assert sum(sizes.values()) == 3_200 and max(sizes.values()) < 300
+
+
 def clustered_search(noise, recall):
     """The share of the true best found among equally long vectors, and of the pairs screened."""
     rng = np.random.default_rng(1)
