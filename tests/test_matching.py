@@ -1,5 +1,6 @@
 """The pruned top-k search returns what scoring every pair would."""
 
+import re
 from collections import defaultdict
 from unittest.mock import patch
 
@@ -13,6 +14,8 @@ from shoptrail.functions.blocks import to_arrays, units
 from shoptrail.operators import matching
 from shoptrail.operators.block_search import MATCHES, CandidateBlock
 from shoptrail.queries import recommendations, sql_parts
+from shoptrail.sources.scratch import materialize
+from tests.plan_rules import physical_plan
 from tests.support import assert_same_rows, peak_megabytes, ratings_with_split, rows_of, run_sql
 
 
@@ -97,6 +100,32 @@ def test_more_queries_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     assert sum(sizes.values()) == 3_200 and max(sizes.values()) < 300
 
 
+def test_a_query_is_copied_for_its_bands_only_in_the_last_shuffle(
+    spark, large_scale_plans, monkeypatch
+):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(matching, "materialize", store)
+    vectors = units(np.random.default_rng(0).normal(size=(24, 20)))
+    points = spark.createDataFrame(pa.table({"id": range(24), "vector": to_arrays(vectors)}))
+    found = matching.best_matches(points, points, points.selectExpr("id", "id AS own"), 20, 3)
+    assert max(rows.count() for rows in stored if "vector" in rows.columns) == len(vectors)
+    assert not re.search(r"Join \[query_id#\w+, band#", physical_plan(found))
+
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    expected = [
+        (query, rank, match, float(scores[query, match]))
+        for query, best in enumerate(np.argsort(-scores)[:, :3].tolist())
+        for rank, match in enumerate(best, 1)
+    ]
+    assert_same_rows(found, expected)
+
+
 def clustered_search(noise, recall):
     """The share of the true best found among equally long vectors, and of the pairs screened."""
     rng = np.random.default_rng(1)
