@@ -34,6 +34,7 @@ PRODUCTS_PER_TILE = 4_000_000
 MAX_TASKS = 100_000
 _PAIRS_PER_STEP = 4_096
 _PRODUCTS_PER_STEP = 32_768
+_COUNTS_PER_STEP = 131_072
 _COUNTS = table(itemid=LONG, neighbour_id=LONG, from_baskets=LONG, from_crawlers=LONG)
 _PARCELS = "task int, counts binary"
 
@@ -213,7 +214,18 @@ def _among_best(rows: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
 
 def _parcels(steps: Iterator[np.ndarray], hot: np.ndarray, n_tasks: int) -> pa.Table:
     """A tile's counts dealt to tasks by their item, or by their neighbour if the item is hot."""
-    counts = np.vstack([np.empty((0, len(_COUNTS)), np.int64), *steps])
+    packed, held, size = [], [np.empty((0, len(_COUNTS)), np.int64)], 0
+    for counts in steps:
+        if size >= _COUNTS_PER_STEP:
+            packed.append(_dealt(np.vstack(held), hot, n_tasks))
+            held, size = [], 0
+        held.append(counts)
+        size += len(counts)
+    return pa.concat_tables([*packed, _dealt(np.vstack(held), hot, n_tasks)])
+
+
+def _dealt(counts: np.ndarray, hot: np.ndarray, n_tasks: int) -> pa.Table:
+    """One parcel per task. This makes several copies, so it takes only some counts at a time."""
     keys = np.where(np.isin(counts[:, 0], hot), counts[:, 1], counts[:, 0])
     tasks = np.int32((random_vectors(keys, 1)[:, 0] + 0.5) * n_tasks) % n_tasks
     order = np.argsort(tasks, kind="stable")

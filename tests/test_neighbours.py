@@ -55,6 +55,18 @@ def test_a_tile_never_holds_all_its_products():
     assert np.vstack(steps).tolist() == [[item, int(item == 0), 1, 0] for item in range(2_000)]
 
 
+def many_counts():
+    """A hundred steps that each give 20,000 items one neighbour, whose id is also its count."""
+    for neighbour in range(1, 101):
+        yield np.column_stack(np.broadcast_arrays(-np.arange(20_000), neighbour, neighbour, 0))
+
+
+def test_a_tile_packs_its_counts_without_holding_copies_of_them_all():
+    packed, hot = [], np.empty(0, np.int64)
+    assert peak_megabytes(lambda: packed.append(neighbours._parcels(many_counts(), hot, 7))) < 64
+    assert sum(parcel.as_buffer().size for parcel in packed[0]["counts"]) == 2_000_000 * 32
+
+
 def test_an_item_has_one_list_however_many_tiles_there_are(spark):
     counts = neighbours.CoviewTiles(crawled(spark, 150)[1]).best_counts(3)
     assert max(size for _, size in counts.groupBy("itemid").count().collect()) == 3
