@@ -235,9 +235,20 @@ def _dealt(counts: np.ndarray, hot: np.ndarray, n_tasks: int) -> pa.Table:
 
 
 def _merged(parcels: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` counts of each item, once the shares of its hot pairs are summed."""
+    """The best ``k`` counts of each item, for so few items at a time that the sorts stay small."""
     parts = (np.frombuffer(parcel.as_buffer(), np.int64) for parcel in parcels["counts"])
-    items, others, sums, shares = np.hstack([part.reshape(len(_COUNTS), -1) for part in parts])
+    counts = np.hstack([part.reshape(len(_COUNTS), -1) for part in parts])
+    items = pa.array(counts[0]).dictionary_encode()
+    n_steps = min(math.ceil(len(items) / _COUNTS_PER_STEP), len(items.dictionary))
+    steps = items.indices.to_numpy() % n_steps
+    return pa.concat_tables(
+        _best_of(counts.compress(steps == step, axis=1), k) for step in range(n_steps)
+    )
+
+
+def _best_of(counts: np.ndarray, k: int) -> pa.Table:
+    """The best ``k`` counts of each item, once the shares of its hot pairs are summed."""
+    items, others, sums, shares = counts
     rows, cols = (
         pc.index_in(ids, pc.unique(ids).sort()).to_numpy() for ids in map(pa.array, (items, others))
     )

@@ -67,6 +67,13 @@ def test_a_tile_packs_its_counts_without_holding_copies_of_them_all():
     assert sum(parcel.as_buffer().size for parcel in packed[0]["counts"]) == 2_000_000 * 32
 
 
+def test_lists_are_merged_for_some_items_at_a_time():
+    merged, parcels = [], neighbours._parcels(many_counts(), np.empty(0, np.int64), 1)
+    assert peak_megabytes(lambda: merged.append(neighbours._merged(parcels, 2))) < 1.5 * 64
+    expected = [(-item, best, best, 0) for item in range(20_000) for best in (99, 100)]
+    assert_same_rows(merged[0], expected)
+
+
 def test_an_item_has_one_list_however_many_tiles_there_are(spark):
     counts = neighbours.CoviewTiles(crawled(spark, 150)[1]).best_counts(3)
     assert max(size for _, size in counts.groupBy("itemid").count().collect()) == 3
