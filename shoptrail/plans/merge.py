@@ -8,7 +8,6 @@ searched where they lie, in their buckets.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial, reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from shoptrail import schemas
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators import features
 from shoptrail.operators.activity import PAIR, pair_activity
-from shoptrail.operators.cleaning import distinct_events, without_events_of
+from shoptrail.operators.cleaning import EVENT_COLUMNS
 from shoptrail.operators.ratings import implicit_ratings
 from shoptrail.plans.visitor_gate import Admission, VisitorGate
 from shoptrail.sources.incremental import DailyTable, KeyedTable
@@ -89,9 +88,9 @@ class MergedVisitorFeatures(MergedTable):
         self._pairs = KeyedTable(spark, f"{folder}/pairs", pair, PAIR, bucket_by=PAIR)
 
     def _changed_rows(self, admitted: Admission, number: int) -> DataFrame:
-        cleaned = without_events_of(distinct_events(admitted.events), admitted.one_off)
         counted = self._ledger.same_days(admitted.events, before=number)
-        self._ledger.append(_not_among(cleaned, counted), number)
+        barred = counted.unionByName(admitted.one_off)
+        self._ledger.append(_not_among(admitted.events, barred), number)
         fresh = self._ledger.read_batches([number])
 
         met = fresh.select(PAIR).dropna().distinct()
@@ -114,6 +113,9 @@ class MergedVisitorFeatures(MergedTable):
         return features.with_visitor_rates(totals)
 
 
-def _not_among(events: DataFrame, counted: DataFrame) -> DataFrame:
-    same = (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in events.columns)
-    return events.alias("new").join(counted.alias("old"), reduce(and_, same), "left_anti")
+def _not_among(events: DataFrame, barred: DataFrame) -> DataFrame:
+    """One copy of each event that is not barred, in one shuffle; nulls compare equal."""
+    offered = events.withColumn("is_barred", F.lit(False))
+    both = offered.unionByName(barred.withColumn("is_barred", F.lit(True)))
+    distinct = both.groupBy(EVENT_COLUMNS).agg(F.bool_or("is_barred").alias("is_barred"))
+    return distinct.where(~F.col("is_barred")).drop("is_barred")

@@ -78,6 +78,19 @@ def test_a_delivery_is_totalled_without_a_shuffle_by_item(spark, tmp_path):
     assert rows_of(totals.select("total_views", "unique_items_viewed")) == [(3, 3)]
 
 
+def test_new_events_are_found_in_one_shuffle(spark, tmp_path, large_scale_plans):
+    counted = [(1, 1, "view", None, None), (2, 1, None, 5, None)]
+    released, one_off = (None, 2, "view", 5, None), (None, 3, None, None, None)
+    new = [(1, 1, "view", 5, None), (3, 2, "view", 5, None)]
+    table = MergedVisitorFeatures(spark, str(tmp_path))
+    table.merge(frame(spark, [*counted, released], schemas.EVENTS), 1)
+    with patch.object(table._ledger, "append", wraps=table._ledger.append) as append:
+        table.merge(frame(spark, [*counted, *new, one_off] * 2, schemas.EVENTS), 2)
+    fresh = append.call_args.args[0]
+    assert physical_plan(fresh).count("Exchange") == 1
+    assert_same_rows(fresh, [*new, released])
+
+
 def test_a_lookup_does_not_shuffle_the_stored_table(spark, tmp_path, large_scale_plans):
     table = KeyedTable(spark, str(tmp_path), ROWS, ["key"], bucket_by=["key"])
     table.upsert(frame(spark, [(key, "old") for key in range(50)], ROWS), 1)
