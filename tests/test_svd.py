@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.models.factor_model import FactorModel
 from shoptrail.models.krylov import StoredBasis
-from shoptrail.models.sparse import WIRING, SplitMatrix
+from shoptrail.models.placement import with_home
+from shoptrail.models.sparse import WIRING, Part, SplitMatrix
 from shoptrail.models.svd import train_svd
 from shoptrail.queries import jobs, recommendations, training
 from shoptrail.session import session_settings
@@ -143,6 +144,33 @@ def test_each_part_has_its_own_task_however_narrow_the_shuffles(spark, monkeypat
         assert slabs.groupBy("part").count().rdd.getNumPartitions() == 6
 
 
+def test_rows_with_the_same_rare_column_need_its_vector_only_once(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.models.placement.MIN_GROUPED_CELLS", 1)
+    monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_TASK", 100)
+    # Each row has one of forty rare columns, and the one column that all have.
+    columns = "explode(array(id % 40, -1L)) AS col"
+    cells = spark.range(200).selectExpr("id AS row", columns, "1D AS value")
+    with ExitStack() as cleanup:
+        slabs = SplitMatrix(cells, 400, 41, cleanup).pieces([WIRING]).toArrow()
+    ports = sum(Part(slabs.slice(n, 1)).wiring.port_no[-1] + 1 for n in range(len(slabs)))
+    assert ports <= 40 + 4
+
+
+def test_neither_best_sellers_nor_crawlers_draw_rows_together(spark, tmp_path):
+    fans = [(row, -1) for row in range(2, 300)]
+    crawlers = [(row, col) for row in range(2) for col in range(300)]
+    cells = frame(spark, fans + crawlers, "row long, col long")
+    housed = with_home(cells, "row", "col", 10**9, str(tmp_path))
+    assert rows_of(housed) == sorted((row, col, row) for row, col in fans + crawlers)
+
+
+def test_grouped_rows_give_the_same_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.models.placement.MIN_GROUPED_CELLS", 1)
+    monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_TASK", 100)
+    monkeypatch.setattr("shoptrail.models.sparse.MAX_ROW_CELLS", 30)
+    check_saved_model(spark, "wide", str(tmp_path))
+
+
 @pytest.mark.parametrize("count, n_buckets", [(1, 1), (8, 8), (21, 8), (200, 200)])
 def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
     keys = spark.range(1).select(F.explode(even_keys(spark, count, n_buckets)).alias("key"))
