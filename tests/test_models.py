@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.functions.blocks import random_vectors, units
 from shoptrail.functions.times import epoch_ms
 from shoptrail.models import evaluation, propensity, weighted
 from shoptrail.queries import inputs, recommendations, training
 from shoptrail.sources.scratch import materialize
 from tests.dense_model import items_by_visitor
+from tests.plan_rules import physical_plan
 from tests.support import (
     assert_same_rows,
     frame,
@@ -75,6 +77,40 @@ def test_sharded_equations_give_each_visitor_the_least_squares_vector(spark, mon
         assert vector == pytest.approx(best)
 
 
+def test_start_vectors_are_drawn_where_they_are_needed(spark, monkeypatch):
+    plans = []
+
+    def store(rows, folder):
+        if "vector" in rows.columns:
+            plans.append(physical_plan(rows))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr(weighted, "materialize", store)
+    weighted.train_weighted(frame(spark, [(1, 1, 3), (2, 2, 1)], schemas.RATINGS), 2, iterations=1)
+    assert plans[0].count("Exchange") == 1 and "Join" not in plans[0]
+
+
+def test_grouped_visitors_get_the_vectors_of_dense_alternating_least_squares(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.models.placement.MIN_GROUPED_CELLS", 1)
+    monkeypatch.setattr("shoptrail.models.sparse.MIN_CELLS_PER_TASK", 50)
+    monkeypatch.setattr(weighted, "RATINGS_PER_SHARD", 8)
+    rng = np.random.default_rng(0)
+    dense = rng.integers(1, 4, (40, 30))
+    dense[1:, 1:] *= rng.random((39, 29)) < 0.1
+    cells = [(int(v), int(i), int(dense[v, i])) for v, i in zip(*np.nonzero(dense))]
+    model = weighted.train_weighted(frame(spark, cells, schemas.RATINGS), 4, iterations=1)
+
+    def best(row, partners):
+        weighed = partners.T * (1 + 10 * row)
+        penalty = np.count_nonzero(row) * np.eye(4)
+        return np.linalg.solve(weighed @ partners + penalty, weighed @ (row > 0))
+
+    expected = units(random_vectors(np.arange(40), 4))
+    for table, rows in ((model.items, dense.T), (model.visitors, dense)):
+        expected = np.array([best(row, expected) for row in rows])
+        assert np.array([vector for _, vector in rows_of(table)]) == pytest.approx(expected)
+
+
 def test_solving_a_side_leaves_no_shuffle_files_behind(spark, monkeypatch):
     solve, left_behind = weighted._Side.solve, []
 
