@@ -3,6 +3,7 @@
 from contextlib import ExitStack
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,14 +11,21 @@ from shoptrail import schemas
 from shoptrail.models.factor_model import FactorModel
 from shoptrail.models.krylov import StoredBasis
 from shoptrail.models.placement import with_home
-from shoptrail.models.sparse import WIRING, Part, SplitMatrix
+from shoptrail.models.sparse import WIRING, Part, SplitMatrix, Wiring
 from shoptrail.models.svd import train_svd
 from shoptrail.queries import jobs, recommendations, training
 from shoptrail.session import session_settings
 from shoptrail.sources.bucketed import even_keys
 from tests.dense_model import DenseModel, items_by_visitor, mean_metrics
 from tests.plan_rules import physical_plan
-from tests.support import frame, ratings_with_split, rows_of, run_ahead, shuffles_on_disk
+from tests.support import (
+    frame,
+    peak_megabytes,
+    ratings_with_split,
+    rows_of,
+    run_ahead,
+    shuffles_on_disk,
+)
 
 
 def random_ratings(visitors, items):
@@ -179,6 +187,19 @@ def test_parts_fill_their_buckets_evenly(spark, count, n_buckets):
     assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_a_part_holds_no_copy_of_its_messages():
+    ports = np.arange(100_000)
+    links = {"peer": ports % 10, "summed": ports < 0, "port": ports, "id": ports // 20}
+    wiring = Wiring.of(pa.table(links | {"value": np.full(len(ports), 2.0)}))
+    vectors = np.random.default_rng(0).normal(size=(5_000, 50))
+    sent = wiring.send(vectors, 0)
+    messages = pa.table({"sender": sent["part"], "content": sent["content"]})[::-1]
+    megabytes = messages.nbytes / 1e6
+    assert np.allclose(wiring.receive(messages), 80 * vectors)
+    assert peak_megabytes(lambda: wiring.send(vectors, 0)) < 1.3 * megabytes
+    assert peak_megabytes(lambda: wiring.receive(messages)) < 0.3 * megabytes
+
+
 def test_the_factor_tables_need_one_python_worker_per_task(spark, monkeypatch):
     def plans(model, _):
         return physical_plan(model.visitors) + physical_plan(model.items)
