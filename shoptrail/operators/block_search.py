@@ -18,6 +18,7 @@ VECTORS_PER_AXIS = 256
 LARGEST_SLAB = 1_024
 CALIBRATION_QUERIES = 256
 PAIRS_PER_STEP = 8_192
+COMPONENTS_PER_STEP = 8
 # Relative allowances for the rounding in a bound, and per component in a single-precision score.
 BOUND_ROUNDING = 1e-12
 ANGLE_ROUNDING = 1e-6
@@ -88,15 +89,18 @@ class CandidateBlock:
 
     def __init__(self, candidates: pa.Table, width: int):
         ids, vectors = candidates["match_id"].to_numpy(), to_matrix(candidates["vector"], width)
+        vectors = np.require(vectors, requirements=["OWNDATA", "WRITEABLE"])
         each = partial(in_steps, count=len(ids), width=width)
         lengths = each(lambda rows: np.linalg.norm(vectors[rows], axis=1))
         # The marks bring equal vectors together among those of equal length.
         marks = each(lambda rows: (vectors[rows] * np.sqrt(np.arange(2, width + 2))).sum(1))
         order = np.lexsort((ids, marks, -lengths))
-        groups = _groups(vectors[order], lengths[order])
-        order, groups = order[np.argsort(groups, kind="stable")], np.sort(groups)
-        self._ids = ids[order]
-        self._vectors = vectors = vectors[order]
+        _reorder(vectors, order)
+        groups = _groups(vectors, lengths[order])
+        by_group = np.argsort(groups, kind="stable")
+        _reorder(vectors, by_group)
+        order, groups = order[by_group], groups[by_group]
+        self._ids, self._vectors = ids[order], vectors
         self._by_id = np.argsort(self._ids)
         self.screened_pairs = 0
 
@@ -204,6 +208,13 @@ class CandidateBlock:
         return best
 
 
+def _reorder(vectors: np.ndarray, order: np.ndarray) -> None:
+    """Put the rows in that order in place, so that no second copy of them is needed."""
+    for first in range(0, vectors.shape[1], COMPONENTS_PER_STEP):
+        components = slice(first, first + COMPONENTS_PER_STEP)
+        vectors[:, components] = vectors[order, components]
+
+
 def _groups(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A group for each vector, longest first: the head's slabs, then each octave by direction."""
     groups = np.searchsorted(HEAD_SLABS, np.arange(len(vectors)), side="right")

@@ -64,6 +64,13 @@ def test_indexing_a_block_takes_little_more_than_one_copy_of_it():
     assert peak_megabytes(lambda: CandidateBlock(offered, 50)) < 1.6 * vectors.nbytes / 1e6
 
 
+def test_a_block_that_arrives_in_batches_takes_no_further_copy():
+    vectors = np.random.default_rng(0).normal(size=(60_000, 50))
+    batches = pa.chunked_array(map(to_arrays, np.split(vectors, 6)))
+    offered = pa.table({"match_id": range(len(vectors)), "vector": batches})
+    assert peak_megabytes(lambda: CandidateBlock(offered, 50)) < 1.6 * vectors.nbytes / 1e6
+
+
 def best_of_a_long_tail(spark):
     """The two best of a hundred ever shorter candidates, of which the first is excluded."""
     candidates = spark.range(1, 101).selectExpr("id", "array(1 / id)")
